@@ -68,19 +68,17 @@ def steps_seeing(time: Column | str, range_seconds: Column | int, step_seconds:
     return F.when(first <= last, F.sequence(first, last))
 
 
-# ISO-8601 calendar dates with an optional time of day and zone, with and without separators.
+# ISO-8601 calendar dates with an optional time of day, with and without separators. Only a time
+# of day can have a zone.
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?"
-_EXTENDED = rf"\A(?!0000)(\d{{4}}-\d\d-\d\d)(?:([T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?){_ZONE})?\z"
-_BASIC = rf"\A(?!0000)(\d{{8}})(?:(T\d{{4}}(?:\d\d(?:[.,]\d{{1,6}})?)?){_ZONE})?\z"
+_EXTENDED = rf"\A(?!0000)(\d{{4}}-\d\d-\d\d(?:\z|[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?)){_ZONE}\z"
+_BASIC = rf"\A(?!0000)(\d{{8}}(?:\z|T\d{{4}}(?:\d\d(?:\.\d{{1,6}})?)?)){_ZONE}\z"
 
 
 def parse_iso_time(text: Column) -> Column:
     """The wall-clock time that ISO-8601 text shows, its zone dropped; null if it is no real time."""
-
-    def without_zone(pattern: str) -> Column:
-        return F.translate(F.regexp_replace(text, pattern, "$1$2"), ",", ".")
-
-    return F.when(text.rlike(_EXTENDED), without_zone(_EXTENDED).try_cast("timestamp")).when(
-        text.rlike(_BASIC),
-        F.try_to_timestamp(without_zone(_BASIC), F.lit("yyyyMMdd['T'HHmm[ss[.SSSSSS]]]")),
+    text = F.replace(text, F.lit(","), F.lit("."))
+    return F.coalesce(
+        F.regexp_extract(text, _EXTENDED, 1).try_cast("timestamp"),
+        F.try_to_timestamp(F.regexp_extract(text, _BASIC, 1), F.lit("yyyyMMdd['T'HHmm[ss[.SSSSSS]]]")),
     )

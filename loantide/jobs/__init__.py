@@ -1 +1,5 @@
 """Batch jobs. Each reads and writes the tables of a warehouse folder and is safe to run again."""
+
+
+class JobFailed(RuntimeError):
+    """A job ran as it should and found that the data is not in order."""

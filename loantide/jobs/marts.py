@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loantide.jobs import JobFailed
 from loantide.operators.combine import stack
 from loantide.operators.lookup import literal_rows, measured
 from loantide.plans.features import loan_features
@@ -29,7 +30,7 @@ from loantide.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-class ChecksFailed(RuntimeError):
+class ChecksFailed(JobFailed):
     """Some data checks failed. The marts and the check report have been written all the same."""
 
 

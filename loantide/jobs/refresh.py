@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from loantide.jobs import JobFailed
 from loantide.jobs.ingest import IngestSummary, ingest
 from loantide.jobs.marts import transform
 from loantide.jobs.replication import land_topic, publish_outbox
@@ -11,7 +12,7 @@ from loantide.sources.pages import PageSource
 from loantide.warehouse import Warehouse
 
 
-class IngestFailed(RuntimeError):
+class IngestFailed(JobFailed):
     """A run gave up on a page after three attempts. The pages before it have been applied."""
 
 

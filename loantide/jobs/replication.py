@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loantide.jobs import JobFailed
 from loantide.operators.lookup import literal_rows
 from loantide.plans import evolution, messages
 from loantide.plans.reconcile import drift_and_lag
-from loantide.plans.topic import with_fields
 from loantide.schemas import INT, TEXT, struct
 from loantide.session import cached
 from loantide.sources.table import Table
@@ -26,7 +26,7 @@ SCHEMA_REGISTRY = "schema_registry"
 _REGISTRY_SCHEMA = struct(schema_version=INT, field_name=TEXT, json_type=TEXT)
 
 
-class OutOfSync(RuntimeError):
+class OutOfSync(JobFailed):
     """The raw log disagrees with the source table right after a job made them agree."""
 
 
@@ -85,8 +85,8 @@ def land_with_schemas(warehouse: Warehouse, batch: DataFrame, label: str) -> Non
     """
     stored = warehouse.table(SCHEMA_REGISTRY, schema=_REGISTRY_SCHEMA)
     registered = [evolution.Field(*row) for row in sorted(stored.read().collect())]
-    with cached(messages.classify_messages(batch)) as classified:
-        candidates = with_fields(classified)
+    classified = evolution.with_deviations(messages.classify_messages(batch))
+    with cached(messages.without_spent_text(classified, unless=F.size("deviations") > 0)) as candidates:
         registry = evolution.extend_registry(candidates, registered or evolution.FIRST_SCHEMA)
         if registry != registered:
             stored.replace(literal_rows(warehouse.spark, list(map(dataclasses.asdict, registry)), _REGISTRY_SCHEMA))

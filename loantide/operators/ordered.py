@@ -64,7 +64,8 @@ def in_key_order(
     )
     marked = rows.join(F.broadcast(hot_keys), key, "left")
     width = F.col("_width")
-    short = marked.where(width.isNull()).drop("_width").repartition(key).distinct()
+    is_copy = F.lag(by).over(Window.partitionBy(key).orderBy(by)).eqNullSafe(F.col(by))
+    short = marked.where(width.isNull()).withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_width", "_copy")
     hot = marked.where(width.isNotNull()).distinct()
     return apply(short, Ordering([key], by)).unionByName(
         apply(hot, Ordering([key], by, floor_div(F.col(by), width))).drop("_width")
@@ -195,11 +196,12 @@ def _join_pieces(
     """Merge each piece of a run whose successor is not known yet with an equal piece after it."""
     by = boundary[0]
     window = Window.partitionBy(*group).orderBy(by)
-    continues = F.lag(F.col(f"next_{by}").isNull(), default=False).over(window)
+    is_open = F.col(f"next_{by}").isNull()
+    continues = F.lag(is_open, default=False).over(window)
     for name in same:
         continues &= F.lag(name).over(window).eqNullSafe(F.col(name))
     successors = {
-        f"next_{name}": F.coalesce(f"next_{name}", F.lead(name).over(window)) for name in boundary
+        f"next_{name}": F.when(is_open, F.lead(name).over(window)).otherwise(F.col(f"next_{name}")) for name in boundary
     }
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

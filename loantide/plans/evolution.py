@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from loantide.functions.documents import json_type, text_map
 from loantide.operators.combine import stack
 from loantide.plans.messages import ACCEPTED, MESSAGE_KEY
-from loantide.plans.topic import EXPECTED_FIELDS
+from loantide.plans.topic import EXPECTED_FIELDS, with_fields
 from loantide.schemas import RAW_LOG
 
 # Messages with a field beyond this many are held back, so that junk cannot widen the log forever.
 MAX_FIELDS = 500
 
+UNREGISTERED = "unregistered_field"
+
 _COLUMN_NAME = r"\A[a-z][a-z0-9_]{0,62}\z"
 _RESERVED_NAMES = (*RAW_LOG.names, "schema_version", "posted_ym", "write")
 
@@ -42,30 +44,42 @@ class Field:
 FIRST_SCHEMA = tuple(Field(1, name, kind) for name, kind in EXPECTED_FIELDS.items())
 
 
+def with_deviations(messages: DataFrame) -> DataFrame:
+    """Add ``deviations``: the name, JSON type and text of each field that version 1 does not cover."""
+
+    def deviates(entry: Column) -> Column:
+        expected = text_map(EXPECTED_FIELDS)[entry["key"]]
+        return ~F.is_variant_null(entry["value"]) & ~json_type(entry["value"]).eqNullSafe(expected)
+
+    def described(entry: Column) -> Column:
+        return F.struct(
+            entry["key"].alias("field_name"),
+            json_type(entry["value"]).alias("json_type"),
+            entry["value"].cast("string").alias("text"),
+        )
+
+    deviations = F.transform(F.filter(F.map_entries("fields"), deviates), described)
+    return with_fields(messages).withColumn("deviations", deviations).drop("fields")
+
+
 def judge_messages(messages: DataFrame, registry: Sequence[Field]) -> DataFrame:
-    """Check classified messages that have their ``fields`` against the registry.
+    """Check classified messages that have their ``deviations`` against the registry.
 
     An accepted message with a changed type or an unregistered field gets that as its outcome.
     ``schema_version`` is the lowest version that covers a message.
     """
     types = text_map({field.field_name: field.json_type for field in registry})
     versions = text_map({field.field_name: str(field.schema_version) for field in registry})
-    names = F.col("filled_fields")
-    changed = F.array_min(F.filter(names, lambda name: json_type(F.col("fields")[name]) != types[name]))
+    names = F.col("deviations.field_name")
+    changed = F.filter("deviations", lambda field: field["json_type"] != types[field["field_name"]])["field_name"]
     outcome = (
         F.when(F.col("outcome") != ACCEPTED, F.col("outcome"))
-        .when(changed.isNotNull(), F.concat(F.lit("type_changed: "), changed))
-        .when(F.exists(names, lambda name: types[name].isNull()), "unregistered_field")
+        .when(F.size(changed) > 0, F.concat(F.lit("type_changed: "), F.array_min(changed)))
+        .when(F.exists(names, lambda name: types[name].isNull()), UNREGISTERED)
         .otherwise(ACCEPTED)
     )
     version = F.array_max(F.transform(names, lambda name: versions[name].cast("int")))
-    return messages.withColumn("filled_fields", _filled_fields()).withColumns(
-        {"outcome": outcome, "schema_version": version}
-    )
-
-
-def _filled_fields() -> Column:
-    return F.filter(F.map_keys("fields"), lambda name: ~F.is_variant_null(F.col("fields")[name]))
+    return messages.withColumns({"outcome": outcome, "schema_version": F.coalesce(version, F.lit(1))})
 
 
 def extend_registry(messages: DataFrame, registry: Sequence[Field], max_fields: int = MAX_FIELDS) -> list[Field]:
@@ -73,34 +87,34 @@ def extend_registry(messages: DataFrame, registry: Sequence[Field], max_fields:
 
     Fields that first appear in the same message form one version.
     """
-    known = [field.field_name for field in registry]
+    taken = [*_RESERVED_NAMES, *(field.field_name for field in registry)]
     name = F.col("field_name")
     place = F.struct(F.unix_micros("message_ts"), *MESSAGE_KEY)
     newcomers = (
         judge_messages(messages, registry)
-        .where(F.col("outcome") == "unregistered_field")
-        .withColumn("field_name", F.explode("filled_fields"))
-        .where(name.rlike(_COLUMN_NAME) & ~name.isin(*known, *_RESERVED_NAMES))
+        .where(F.col("outcome") == UNREGISTERED)
+        .select(place.alias("place"), F.inline("deviations"))
+        .where(name.rlike(_COLUMN_NAME) & ~name.isin(taken))
         .groupBy(name)
-        .agg(F.min(place).alias("place"), F.min_by(json_type(F.col("fields")[name]), place).alias("json_type"))
-        .orderBy("place", name)
+        .agg(F.min("place").alias("first_place"), F.min_by("json_type", "place").alias("json_type"))
+        .orderBy("first_place", name)
         .take(max(max_fields - len(registry), 0))
     )
-    next_version = max(field.schema_version for field in registry) + 1
-    groups = (group for _, group in itertools.groupby(newcomers, key=lambda row: row.place))
-    return [
-        *registry,
-        *(Field(number, row.field_name, row.json_type) for number, group in enumerate(groups, next_version) for row in group),
-    ]
+    extended = list(registry)
+    for _, together in itertools.groupby(newcomers, key=lambda row: row.first_place):
+        version = max(field.schema_version for field in extended) + 1
+        extended += [Field(version, row.field_name, row.json_type) for row in together]
+    return extended
 
 
 def evolved_changes(judged: DataFrame, registry: Sequence[Field]) -> DataFrame:
     """The compatible messages as raw-log rows, with their version and a column per added field."""
-    added = (
-        F.col("fields")[field.field_name].try_cast(_COLUMN_TYPES[field.json_type]).alias(field.field_name)
-        for field in registry
-        if field.schema_version > 1
-    )
+
+    def value_of(field: Field) -> Column:
+        found = F.filter("deviations", lambda deviation: deviation["field_name"] == field.field_name)
+        return F.get(found, 0)["text"].try_cast(_COLUMN_TYPES[field.json_type]).alias(field.field_name)
+
+    added = (value_of(field) for field in registry if field.schema_version > 1)
     return judged.where(F.col("outcome") == ACCEPTED).select("landed.*", "schema_version", *added).distinct()
 
 

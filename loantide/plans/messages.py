@@ -155,7 +155,7 @@ def rejected_messages(classified: DataFrame) -> DataFrame:
     )
 
 
-def without_spent_text(classified: DataFrame) -> DataFrame:
+def without_spent_text(classified: DataFrame, unless: Column | bool = False) -> DataFrame:
     """Drop the raw text of accepted messages, which only weighs on a cache."""
-    needed = F.col("outcome") != ACCEPTED
+    needed = (F.col("outcome") != ACCEPTED) | unless
     return classified.withColumns({name: F.when(needed, F.col(name)) for name in ("message_key", "message_value")})

@@ -34,7 +34,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     problems = F.array_compact("loans.problem")
     return (
         responses.withColumn("document", json_object(body, "struct<loans variant>"))
-        .withColumn("loans", F.explode(F.array(F.transform(raw_records, _typed_record))))
+        # As a one-row generator, the typing is not repeated for every column that uses it.
+        .withColumn("loans", F.explode(F.array(F.transform(F.transform(raw_records, _typed), _judged))))
         .select(
             *RESPONSE_KEY,
             "fetched_at",
@@ -48,24 +49,30 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _typed_record(raw: Column) -> Column:
-    """A record in the source table's types, with its first ``problem``. Bad values become null."""
+def _typed(raw: Column) -> Column:
+    """A raw record next to its values in the source table's types. One that does not fit is null."""
     text = {
         name: raw["location"][name] if name in ("country", "town") else raw[name]
         for name in ("id", *BUSINESS_COLUMNS)
     }
-    typed = {
+    values = {
         **text,
         "id": text["id"].try_cast("long"),
         **{name: text[name].try_cast(MONEY) for name in AMOUNT_COLUMNS},
         "posted_date": parse_iso_time(text["posted_date"]),
     }
+    return F.struct(raw.alias("raw"), F.struct(*(value.alias(name) for name, value in values.items())).alias("typed"))
+
+
+def _judged(record: Column) -> Column:
+    """A record's typed values, and the first ``problem`` that makes it invalid."""
+    raw, typed = record["raw"], record["typed"]
     problem = F.when(typed["id"].isNull(), "id is missing or not an integer")
     for name, limit in TEXT_LIMITS.items():
-        problem = problem.when(F.length(text[name]) > limit, f"{name} is longer than {limit} characters")
+        problem = problem.when(F.length(typed[name]) > limit, f"{name} is longer than {limit} characters")
     for name in (*AMOUNT_COLUMNS, "posted_date"):
-        problem = problem.when(text[name].isNotNull() & typed[name].isNull(), f"{name} does not fit its type")
-    return F.struct(*(value.alias(name) for name, value in typed.items()), problem.alias("problem"))
+        problem = problem.when(raw[name].isNotNull() & typed[name].isNull(), f"{name} does not fit its type")
+    return F.struct(typed.alias("typed"), problem.alias("problem"))
 
 
 def distinct_responses(parsed: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def distinct_responses(parsed: DataFrame) -> DataFrame:
 def flatten_records(parsed: DataFrame) -> DataFrame:
     """One row per record, with its position ``pos`` on the page."""
     records = parsed.select(*RESPONSE_KEY, "fetched_at", F.posexplode("loans").alias("pos", "record"))
-    return records.select(*RESPONSE_KEY, "fetched_at", "pos", "record.*").drop("problem")
+    return records.select(*RESPONSE_KEY, "fetched_at", "pos", "record.typed.*")
 
 
 def page_verdicts(parsed: DataFrame) -> DataFrame:

@@ -35,14 +35,15 @@ def observations(polls: DataFrame) -> DataFrame:
 
     A connector is healthy, with state 1, if it is running and has tasks that all run.
     """
-    reachable = F.col("status").isNotNull()
-    tasks = F.col("status.tasks").try_cast("array<struct<state string>>")["state"]
+    parsed = polls.withColumn("status", json_object("status_json", "struct<connector variant, tasks variant>"))
+    parsed = parsed.withColumn("tasks", F.col("status.tasks").try_cast("array<struct<state string>>")["state"])
+    reachable, tasks = F.col("status").isNotNull(), F.col("tasks")
     healthy = (F.try_variant_get("status.connector", "$.state", "string") == "RUNNING") & (
         F.array_distinct(tasks) == F.array(F.lit("RUNNING"))
     )
     failed_tasks = F.zeroifnull(F.array_size(tasks) - F.array_size(F.array_remove(tasks, "FAILED")))
     failures = (F.isnull("source_count"), F.isnull("target_count"), ~F.col("lag_probe_ok"), ~reachable)
-    return polls.withColumn("status", json_object("status_json", "struct<connector variant, tasks variant>")).select(
+    return parsed.select(
         "deployment_id",
         "polled_at",
         "connector",

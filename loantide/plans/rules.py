@@ -84,6 +84,9 @@ def ingestion_stalled(threshold: float = 0.0001, for_seconds: int = 5 * MINUTE)
     return Rule("ingestion_stalled", names.INSERTED_ROWS, "rate", "lt", threshold, for_seconds, "No rows arrive")
 
 
+BUILT_IN = (row_drift(), replication_lag(), connector_down(), ingestion_stalled())
+
+
 def load_rules(table: DataFrame) -> list[Rule]:
     """The rules of an ``alert_rules`` table. Those that cannot be evaluated are logged and skipped."""
     rows = table.select(*ALERT_RULES.names).take(MAX_RULES + 1)

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# These only affect speed, and can only be chosen before a session starts.
+START_SETTINGS = {
+    # Recording the Python line of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than the default cache holds until the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied only where the session has not made its own choice.
 DEFAULT_SETTINGS = {
     # Split a skewed join even when the next operator could have reused its partitioning.
@@ -25,6 +33,12 @@ DEFAULT_SETTINGS = {
 }
 
 
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A configured session, for programs that do not bring their own."""
+    builder = SparkSession.builder.appName("loantide").config(map={**START_SETTINGS, **(settings or {})})
+    return configure(builder.getOrCreate())
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Put the session on UTC, which every stored time means, and fill in the defaults."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -20,15 +20,15 @@ import json
 import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loantide.operators.combine import stack
 from loantide.operators.lookup import literal_rows
 from loantide.operators.ranking import first_per_key
-from loantide.schemas import LONG
+from loantide.schemas import INT, struct
 from loantide.sources.folder import Folder
 
 _DIGITS = 12
@@ -133,11 +133,10 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Start a new table from existing Parquet files, which are neither copied nor changed."""
-        if self.has("adopted"):
-            return
-        if self.exists():
-            raise ValueError(f"{self.path} already holds data")
-        self._publish(dataclasses.replace(self.commit(), number=1, adopted=path), "adopted")
+        if not self.exists():
+            self._publish(dataclasses.replace(self.commit(), number=1, adopted=path), "adopted")
+        elif not self.has("adopted") or self.commit(1).adopted != path:
+            raise ValueError(f"{self.path} already holds other data")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. A column that only the old or only the new rows have is null in the others."""
@@ -171,17 +170,17 @@ class Table:
         self._publish(Commit(number, [*kept.folders, *folders], kept.adopted, schema.jsonValue(), notes), label)
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
+        target = f"{self.path}/{folder}"
         if self.partitioning is None:
-            (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write.parquet(
-                f"{self.path}/{folder}"
-            )
+            ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+            ordered.write.parquet(target)
             return [folder]
         column = self.partitioning.column
-        # Rebalancing splits a crowded partition over many tasks and packs small ones together.
-        laid_out = rows.withColumn(column, self.partitioning.value).hint("rebalance", column)
-        laid_out.sortWithinPartitions(column, *self.sort_by).write.partitionBy(column).parquet(
-            f"{self.path}/{folder}"
-        )
+        order = [column, *self.sort_by]
+        # Ranges of the sort order split a crowded partition over many tasks and still give few
+        # files. Ending on the input task lets even the copies of a single row be split.
+        ranges = rows.withColumn(column, self.partitioning.value).repartitionByRange(*order, F.spark_partition_id())
+        ranges.sortWithinPartitions(*order).write.partitionBy(column).parquet(target)
         return sorted(f"{folder}/{name}" for name in self._folder.matches(f"{folder}/{column}=*"))
 
     def _scan(self, commit: Commit) -> DataFrame:
@@ -189,20 +188,20 @@ class Table:
         if commit.schema is None:
             raise LookupError(f"{self.path} has not been written yet")
         schema = StructType.fromJson(commit.schema)
+        parts = [self._scan_folders(commit.folders, schema)] if commit.folders else []
+        if commit.adopted:
+            parts.append(self._as_stored(self.spark.read.schema(schema).parquet(commit.adopted).select(*schema.names)))
+        return stack(*parts) if parts else self._as_stored(literal_rows(self.spark, [], schema))
+
+    def _scan_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        in_paths = [self.partitioning.column, "write"] if self.partitioning else ["write"]
+        reader = self.spark.read.schema(StructType([*schema, *struct(**dict.fromkeys(in_paths, INT))]))
+        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in folders))
+        return rows.select(*schema.names, *in_paths)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
         derived = {self.partitioning.column: self.partitioning.value} if self.partitioning else {}
-        parts = []
-        if commit.folders:
-            stored = reduce(lambda s, name: s.add(name, "integer"), derived, StructType(list(schema)))
-            reader = self.spark.read.schema(stored.add("write", LONG)).option("basePath", self.path)
-            parts.append(reader.parquet(*(f"{self.path}/{name}" for name in commit.folders)))
-        if commit.adopted or not parts:
-            outside = (
-                self.spark.read.schema(schema).parquet(commit.adopted).select(*schema.names)
-                if commit.adopted
-                else literal_rows(self.spark, [], schema)
-            )
-            parts.append(outside.withColumns({**derived, "write": F.lit(0)}))
-        return reduce(DataFrame.unionByName, parts)
+        return rows.withColumns({**derived, "write": F.lit(0)})
 
     def _commit_files(self, number: str = _ANY_NUMBER, label: str = "*") -> Iterator[str]:
         return self._folder.matches(f"_commits/{number}-{label}.json")

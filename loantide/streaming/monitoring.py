@@ -159,7 +159,7 @@ def _samples_in(kept: Table, ranges: DataFrame) -> DataFrame:
 
 def _sample_table(warehouse: Warehouse, name: str) -> Table:
     by_hour = Partitioning("hour", floor_div(step_ceil("ts"), SLICE_STEPS).cast("int"))
-    return warehouse.table(name, schema=METRIC_SAMPLES, partitioning=by_hour)
+    return warehouse.table(name, schema=METRIC_SAMPLES, partitioning=by_hour, sort_by=["deployment_id", "ts"])
 
 
 def _gauges(warehouse: Warehouse) -> KeyedTable:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -53,3 +55,10 @@ def _agree(column: str, left, right) -> bool:
     if column in INEXACT and None not in (left, right):
         return math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-10)
     return left == right
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
