@@ -16,7 +16,7 @@ from loantide.plans.models import create_views
 from loantide.plans.reconcile import drift_and_lag
 from loantide.queries.catalog import all_queries
 from loantide.schemas import ALERT_RULES, CHANGE_MESSAGES, METRIC_SAMPLES, MONITOR_POLLS, RAW_LOG, SOURCE_LOANS
-from loantide.sources.external import stream_topic
+from loantide.sources.external import connector_status, stream_topic
 from loantide.sources.inputs import read_parquet, stream_parquet
 from loantide.sources.pages import HttpFetch, LivePages, RecordedPages
 from loantide.streaming import changes, portfolio
@@ -57,7 +57,7 @@ def bootstrap(warehouse: Warehouse) -> None:
 
 def refresh(warehouse: Warehouse, *, pages: str, label: str, now: datetime | None = None) -> None:
     """Ingest recorded API pages, replicate the changes, rebuild both marts and run the checks."""
-    refresh_job.refresh(warehouse, RecordedPages(pages), label, now)
+    refresh_job.refresh(warehouse, RecordedPages(pages), f"pages-{label}", now)
 
 
 def refresh_live(warehouse: Warehouse, *, url: str, run_id: int, last_page: int | None = None) -> None:
@@ -69,14 +69,14 @@ def refresh_live(warehouse: Warehouse, *, url: str, run_id: int, last_page: int
 def capture(warehouse: Warehouse, *, old: str, new: str, label: str) -> None:
     """Publish and land the changes between two snapshots of the source table."""
     before, after = (read_parquet(warehouse.spark, path, SOURCE_LOANS) for path in (old, new))
-    replication.publish(warehouse, snapshot_changes(before, after, "id"), label)
+    replication.publish(warehouse, snapshot_changes(before, after, "id"), f"captured-{label}")
     replication.land_topic(warehouse)
 
 
 def land(warehouse: Warehouse, *, messages: str, label: str, evolve: bool = False) -> None:
     """Append a batch of change messages to the raw log; with --evolve, under versioned schemas."""
     job = replication.land_with_schemas if evolve else replication.land
-    job(warehouse, read_parquet(warehouse.spark, messages, CHANGE_MESSAGES), label)
+    job(warehouse, read_parquet(warehouse.spark, messages, CHANGE_MESSAGES), f"messages-{label}")
 
 
 def transform(warehouse: Warehouse, *, as_of: date | None = None) -> None:
@@ -118,9 +118,16 @@ def repair(warehouse: Warehouse) -> DataFrame:
     return upkeep.repair(warehouse).groupBy("_op").count()
 
 
-def monitor(warehouse: Warehouse, *, polls: str) -> None:
-    """Turn recorded polls into metrics, alert states and events."""
-    monitoring.monitor(warehouse, read_parquet(warehouse.spark, polls, MONITOR_POLLS))
+def poll(warehouse: Warehouse, *, deployment: int, connect_url: str, connector: str) -> None:
+    """Record one poll of this warehouse and of the Kafka Connect connector that feeds it."""
+    status = partial(connector_status, connect_url, connector)
+    monitoring.record_poll(warehouse, deployment, connector, status)
+
+
+def monitor(warehouse: Warehouse, *, polls: str | None = None) -> None:
+    """Turn recorded polls, by default this warehouse's own, into metrics, alert states and events."""
+    recorded = read_parquet(warehouse.spark, polls, MONITOR_POLLS) if polls else warehouse.polls.read()
+    monitoring.monitor(warehouse, recorded)
 
 
 def alert(warehouse: Warehouse, *, samples: str, rules: str | None = None) -> None:
@@ -140,19 +147,23 @@ def stream(
     warehouse: Warehouse,
     *,
     job: str,
-    source: str,
-    every: str | None = None,
-    rules: str | None = None,
+    source: str | None = None,
     brokers: str | None = None,
+    rules: str | None = None,
+    every: str | None = None,
 ) -> None:
-    """Run a continuous job on a folder or, with --brokers, on a Kafka topic of change messages."""
+    """Run a continuous job on a folder, a Kafka topic (with --brokers) or the warehouse's raw log."""
     start, schema = _chosen(STREAMS, job)
     if job == "alerts":
         start = partial(start, rules=_rules(warehouse.spark, rules))
-    if brokers and schema != CHANGE_MESSAGES:
-        raise UsageError(f"{job} does not consume change messages")
-    spark = warehouse.spark
-    rows = stream_topic(spark, brokers, source) if brokers else stream_parquet(spark, source, schema)
+    if source and not brokers:
+        rows = stream_parquet(warehouse.spark, source, schema)
+    elif source and schema == CHANGE_MESSAGES:
+        rows = stream_topic(warehouse.spark, brokers, source)
+    elif not brokers and schema == RAW_LOG:
+        rows = warehouse.raw_log.stream()
+    else:
+        raise UsageError(f"{job} needs a folder as --source")
     start(warehouse, rows, every=every).awaitTermination()
 
 
@@ -195,6 +206,7 @@ COMMANDS = (
     compact,
     reconcile,
     repair,
+    poll,
     monitor,
     alert,
     train,

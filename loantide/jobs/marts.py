@@ -7,7 +7,8 @@ landed since, so running it twice, or after a rebuild, never counts a change aga
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,6 +30,8 @@ from loantide.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_MART_INPUTS = ("id", "funded_amount", "loan_amount", "sector", "country", "posted_date")
+
 
 class ChecksFailed(JobFailed):
     """Some data checks failed. The marts and the check report have been written all the same."""
@@ -76,18 +79,33 @@ def rebuild_history(warehouse: Warehouse) -> None:
     warehouse.loan_history.replace(validity_periods(warehouse.raw_log.read()))
 
 
+@contextmanager
+def _marts_rebuilt(warehouse: Warehouse, as_of: date, also: Collection[str] = ()) -> Iterator[DataFrame]:
+    """Rebuild both marts from one pass over the log, which ``also`` yields some enriched columns."""
+    state = LogState.current(warehouse)
+    enriched = enrich_loans(stage_loans(state.live, "id"))
+    with cached(enriched.select(*sorted({*_MART_INPUTS, *also}))) as live:
+        rebuild_sector_mart(warehouse, LogState(state.commit, live))
+        rebuild_feature_mart(warehouse, as_of, LogState(state.commit, live))
+        yield live
+
+
+def rebuild_marts(warehouse: Warehouse, as_of: date) -> None:
+    """Rebuild both marts without checking them."""
+    with _marts_rebuilt(warehouse, as_of):
+        logger.info("Rebuilt both marts as of %s", as_of)
+
+
 def transform(warehouse: Warehouse, as_of: date, checks: Sequence[Check] = MODEL_CHECKS) -> None:
     """Build both views and both marts, check them, write the report, and raise if a check failed."""
-    commit = warehouse.raw_log.commit()
-    log = warehouse.raw_log.read(commit)
+    log = warehouse.raw_log.read()
     create_views(log)
-    with cached(live_loans(log)) as live:
-        rebuild_sector_mart(warehouse, LogState(commit, live))
-        rebuild_feature_mart(warehouse, as_of, LogState(commit, live))
+    checked = {name for check in checks if check.model in ("staged", "enriched") for name in check.columns}
+    with _marts_rebuilt(warehouse, as_of, checked) as enriched:
         models = {
             "raw": log,
-            "staged": stage_loans(live),
-            "enriched": enrich_loans(stage_loans(live)),
+            "staged": enriched,
+            "enriched": enriched,
             "sector_mart": warehouse.sector_mart.read(),
             "feature_mart": warehouse.feature_mart.read(),
         }

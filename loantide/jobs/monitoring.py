@@ -3,20 +3,58 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loantide.functions.times import moment
+from loantide.operators.lookup import literal_rows
 from loantide.plans.alerts import alert_states
 from loantide.plans.incidents import notification_events
 from loantide.plans.polls import monitor_state, published_metrics
+from loantide.plans.raw_log import live_loans
 from loantide.plans.rules import Rule, connector_down, replication_lag, row_drift
+from loantide.schemas import MONITOR_POLLS
 from loantide.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 MONITOR_RULES = (row_drift(), replication_lag(), connector_down())
 
 
+def record_poll(
+    warehouse: Warehouse, deployment_id: int, connector: str, status: Callable[[], str], now: datetime | None = None
+) -> None:
+    """Probe the source, the target and the connector, and append what they said to the polls.
+
+    A probe that raises is recorded as failed and does not stop the others. The target's count
+    and its newest update come from the same pass over the raw log.
+    """
+
+    def probe_target() -> dict:
+        live = live_loans(warehouse.raw_log.read())
+        count, seconds = live.agg(F.count("*"), F.unix_seconds(F.max("source_updated_at"))).first()
+        newest = datetime.fromtimestamp(seconds or 0, timezone.utc)
+        return {"target_count": count, "max_updated_at": newest, "lag_probe_ok": True}
+
+    probes = {
+        "source": lambda: {"source_count": warehouse.source.read().count()},
+        "target": probe_target,
+        "connector": lambda: {"status_json": status()},
+    }
+    poll = {"deployment_id": deployment_id, "connector": connector, "lag_probe_ok": False}
+    for name, probe in probes.items():
+        try:
+            poll.update(probe())
+        except Exception:
+            logger.exception("The %s probe failed", name)
+    polled = literal_rows(warehouse.spark, [poll], MONITOR_POLLS).withColumn("polled_at", moment(now))
+    warehouse.polls.append(polled)
+
+
 def export_metrics(warehouse: Warehouse, polls: DataFrame) -> None:
     """Write the monitor's eight metrics for every poll of every deployment."""
     warehouse.metrics.replace(published_metrics(monitor_state(polls)))

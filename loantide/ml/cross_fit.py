@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loantide.functions.numbers import flag
+from loantide.functions.numbers import at_least_zero, flag
 from loantide.ml.funding import FundingModel, fit
 from loantide.plans.features import LABEL, flag_names
 from loantide.session import checkpointed
@@ -23,7 +23,7 @@ def out_of_sample_predictions(features: DataFrame, folds: int = FOLDS) -> DataFr
     """Split the loans into folds by id, and score each fold with a model fitted on the others."""
     traits = {
         "size": F.coalesce("log_loan_amount", F.lit(0.0)),
-        "newness": F.greatest(1 - F.abs("days_since_posted") / RAISING_DAYS, F.lit(0.0)),
+        "newness": F.exp(-at_least_zero(F.col("days_since_posted")) / RAISING_DAYS),
         **{name: F.col(name) for name in (*flag_names("sector"), *flag_names("country"))},
     }
     fold = F.col("fold")

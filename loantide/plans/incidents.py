@@ -88,8 +88,8 @@ def overlap_with_outages(all_incidents: DataFrame, outage_rule: str = "connector
         "deployment_id", "slice", F.col("first").alias("outage_first"), F.col("last").alias("outage_last")
     )
     overlap_start = F.greatest("first", "outage_first")
-    counts = (overlap_start <= F.least("last", "outage_last")) & (floor_div(overlap_start, SLICE_STEPS) == F.col("slice"))
-    began = F.when(counts, F.col("outage_first"))
+    overlaps = overlap_start <= F.least("last", "outage_last")
+    began = F.when(overlaps & (floor_div(overlap_start, SLICE_STEPS) == F.col("slice")), F.col("outage_first"))
     return (
         spans.where(~is_outage)
         .join(outages, ["deployment_id", "slice"], "left")

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from loantide.functions.documents import json_object
 from loantide.functions.numbers import flag
-from loantide.functions.times import HOUR, MICROS, seconds_between, staleness, step_floor
+from loantide.functions.times import MICROS, MINUTE, seconds_between, staleness, step_floor
 from loantide.operators.ordered import Ordering, carried, running_sum, runs, scan
 from loantide.plans import metric_names as names
 
+# The drift and lag up to which replication counts as healthy.
 MAX_DRIFT = 5
 MAX_LAG_SECONDS = 120
 
+# No task sorts more of a deployment's polls than this.
+SLICE_SECONDS = 15 * MINUTE
+
 # These keep their last value while their probe fails.
 CARRIED = ("source_rows", "target_rows", "drift", "lag_seconds", "failed_tasks", "last_success_at")
 GAUGES = ("source_rows", "target_rows", "drift", "lag_seconds", "connector_state", "failed_tasks")
@@ -59,15 +63,15 @@ def observations(polls: DataFrame) -> DataFrame:
     )
 
 
-def _by_hour() -> Ordering:
-    return Ordering(["deployment_id"], "polled_at", step_floor("polled_at", HOUR))
+def _in_time() -> Ordering:
+    return Ordering(["deployment_id"], "polled_at", step_floor("polled_at", SLICE_SECONDS))
 
 
 def monitor_state(polls: DataFrame) -> DataFrame:
     """The monitor's gauges, error totals and last success after each distinct poll."""
     return scan(
         observations(polls).distinct(),
-        _by_hour(),
+        _in_time(),
         **{name: carried(F.col(name)) for name in CARRIED},
         **{name: running_sum(F.col(name)) for name in ERROR_LABELS},
     )
@@ -127,8 +131,9 @@ def published_metrics(state: DataFrame) -> DataFrame:
 
 def outages(polls: DataFrame) -> DataFrame:
     """Each unbroken run of polls with an unhealthy connector, and the drift that built up in it."""
-    seen = observations(polls).select("deployment_id", "polled_at", "connector_state", F.abs("drift").alias("peak_drift"))
-    spells = runs(seen.distinct(), _by_hour(), same=["connector_state"], measures={"peak_drift": F.max})
+    drift = F.abs("drift").alias("peak_drift")
+    seen = observations(polls).select("deployment_id", "polled_at", "connector_state", drift).distinct()
+    spells = runs(seen, _in_time(), same=["connector_state"], measures={"peak_drift": F.max})
     return spells.where(F.col("connector_state") == 0).select(
         "deployment_id",
         F.col("polled_at").alias("started_at"),

@@ -50,32 +50,37 @@ def failing_rows(rows: DataFrame, condition: Column | str, *shown: str) -> DataF
 
 @dataclass(frozen=True)
 class Check:
-    """A named test of one column of one model. ``failures`` selects what is wrong with it."""
+    """A named test of one model, reported under the first of the ``columns`` that it reads."""
 
     name: str
     model: str
-    column: str
+    columns: Sequence[str]
     failures: Callable[[DataFrame], DataFrame]
 
 
+def row_check(name: str, model: str, columns: Sequence[str], failing: str) -> Check:
+    """Fails once per row that meets the SQL condition ``failing``."""
+    return Check(name, model, columns, lambda rows: failing_rows(rows, failing))
+
+
 def not_null(model: str, column: str) -> Check:
     """Fails once per row with a null."""
-    return Check("not_null", model, column, lambda rows: failing_rows(rows, F.col(column).isNull()))
+    return row_check("not_null", model, [column], f"`{column}` IS NULL")
 
 
 def unique(model: str, column: str) -> Check:
     """Fails once per repeated value."""
-    return Check("unique", model, column, lambda rows: repeated_values(rows, column))
+    return Check("unique", model, [column], lambda rows: repeated_values(rows, column))
 
 
 def accepted_values(model: str, column: str, accepted: Sequence) -> Check:
     """Fails once per value that is not accepted."""
-    return Check("accepted_values", model, column, lambda rows: unaccepted_values(rows, column, accepted))
+    return Check("accepted_values", model, [column], lambda rows: unaccepted_values(rows, column, accepted))
 
 
 def non_negative(model: str, column: str) -> Check:
     """Fails once per row below zero."""
-    return Check("non_negative", model, column, lambda rows: failing_rows(rows, F.col(column) < 0))
+    return row_check("non_negative", model, [column], f"`{column}` < 0")
 
 
 MODEL_CHECKS = (
@@ -98,12 +103,13 @@ MODEL_CHECKS = (
 
 
 def check_report(models: Mapping[str, DataFrame], checks: Sequence[Check] = MODEL_CHECKS) -> DataFrame:
-    """One row per check with its number of failures. Every check reads only its own column."""
-    failures = stack(
-        *(check.failures(models[check.model]).select(F.lit(n).alias("number")) for n, check in enumerate(checks))
-    )
+    """One row per check with its number of failures. Every check reads only its own columns."""
     schema = struct(number=INT, check_name=TEXT, model=TEXT, column_name=TEXT)
-    listed = [dict(zip(schema.names, (n, c.name, c.model, c.column))) for n, c in enumerate(checks)]
+    listed, found = [], []
+    for number, check in enumerate(checks):
+        listed.append(dict(zip(schema.names, (number, check.name, check.model, check.columns[0]))))
+        found.append(check.failures(models[check.model]).select(F.lit(number).alias("number")))
+    failures = stack(*found)
     count = F.zeroifnull("count")
     return (
         literal_rows(failures.sparkSession, listed, schema)

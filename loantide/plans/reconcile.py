@@ -77,8 +77,9 @@ def _disagreements(source: DataFrame, log: DataFrame) -> DataFrame:
         .when(in_source, MISSING_IN_TARGET)
         .when(in_target, MISSING_IN_SOURCE)
     )
+    target = latest_versions(log).select("id", *BUSINESS_COLUMNS, "is_deleted", "_version")
     return (
-        side_by_side("id", source=source, target=latest_versions(log).select("id", *BUSINESS_COLUMNS, "is_deleted", "_version"))
+        side_by_side("id", source=source, target=target)
         .withColumn("expected", F.struct(*landed_columns(F.col("source").getField)))
         .withColumns({"problem": problem, "differing_columns": F.when(in_source & in_target, differing)})
         .where(F.col("problem").isNotNull())

@@ -6,6 +6,7 @@ failed; NaN and infinity count as failures too. Results carry the grid point as
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ LOOKBACK_SECONDS = 5 * MINUTE
 # A gap of this many mean spacings before a window's edge means that the series began or ended.
 EDGE_SPACINGS = 1.1
 
+# Work on the minute grid is cut into slices of an hour.
 SLICE_STEPS = 60
 
 
@@ -81,10 +83,10 @@ def counter_rates(samples: DataFrame, ranges: Sequence[int]) -> DataFrame:
     last sample is extended towards the edges of the range, but not beyond where the series
     seems to begin or end, nor back past the counter's zero.
 
-    A series is sorted an hour at a time. Samples near the end of an hour are copied into the
-    next, so that every range lies within one of them.
+    A series is sorted in slices five times as long as the longest range. Samples near the end
+    of a slice are copied into the next, so that every range lies within one of them.
     """
-    width = max(SLICE_STEPS, 4 * max(ranges) // MINUTE)
+    width = 5 * math.ceil(max(ranges) / MINUTE)
     reach = steps_seeing("ts", max(ranges))
     in_time = Window.partitionBy(*SERIES, "slice").orderBy("ts")
     value, before = F.col("value"), F.lag("value").over(in_time)

@@ -65,14 +65,47 @@ def audit_partitions(messages: DataFrame, width: int = RANGE_WIDTH) -> DataFrame
     return stretches
 
 
+def audit_keys(messages: DataFrame) -> DataFrame:
+    """Per partition, how its accepted messages are keyed, and how many its busiest loan has.
+
+    Offsets order a loan's changes only while its key sends them all to one partition. Missing
+    and wrong keys put that at risk, and ``split_loans`` have lost it.
+    """
+    keyed_id, loan_id = F.from_json("message_key", "id bigint")["id"], F.col("landed.id")
+    counts = {
+        "messages": F.count("*"),
+        "without_key": F.count_if(F.col("wrong_key").isNull()),
+        "with_wrong_key": F.count_if("wrong_key"),
+    }
+    return (
+        classify_messages(messages)
+        .where(F.col("outcome") == ACCEPTED)
+        .select(*MESSAGE_KEY, loan_id, (keyed_id != loan_id).alias("wrong_key"))
+        .distinct()
+        .groupBy("id", "topic_partition")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("is_split", F.count("*").over(Window.partitionBy("id")) > 1)
+        .groupBy("topic_partition")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.count("*").alias("loans"),
+            F.count_if("is_split").alias("split_loans"),
+            F.max("messages").alias("busiest_loan_messages"),
+        )
+    )
+
+
 def throughput(messages: DataFrame, range_seconds: int = 5 * MINUTE) -> DataFrame:
-    """Distinct messages by outcome, and their bytes, in the range up to each minute. Works on streams."""
+    """Distinct messages by outcome, and their bytes, in the range up to each minute.
+
+    On a stream every offset is remembered, unless the stream has a watermark on ``message_ts``.
+    """
     outcome = F.col("outcome")
     landed = F.count_if(outcome == ACCEPTED)
     return (
         classify_messages(messages)
         .select(*MESSAGE_KEY, "message_ts", outcome, F.zeroifnull(F.octet_length("message_value")).alias("bytes"))
-        .dropDuplicates(list(MESSAGE_KEY))
+        .dropDuplicates([*MESSAGE_KEY, "message_ts"])
         .withColumn("step", F.explode(steps_seeing("message_ts", range_seconds)))
         .groupBy(step_time(F.col("step")).alias("tick"))
         .agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantide.functions.numbers import from_hundredths, hundredths
@@ -19,19 +19,22 @@ UPDATED_COLUMNS = ("status", "funded_amount", "updated_at")
 _BEFORE_ALL_RUNS = -(2**63)
 
 
+def _arrival() -> Column:
+    return F.struct("run_id", "page", "pos")
+
+
 def upserted_rows(source: DataFrame, records: DataFrame) -> DataFrame:
     """The final source row of every id that has a record, with ``op`` 'c' if it is new, else 'u'.
 
     The effect is that of applying the records one by one: the first creates the row, and the
     last decides the columns that can change, even where it holds a null.
     """
-    arrival = F.struct("run_id", "page", "pos")
     row = F.struct(
         *BUSINESS_COLUMNS, F.col("fetched_at").alias("ingested_at"), F.col("fetched_at").alias("updated_at")
     )
     update = F.struct(*(row[name].alias(name) for name in UPDATED_COLUMNS))
     incoming = records.groupBy("id").agg(
-        F.min_by(row, arrival).alias("first"), F.max_by(update, arrival).alias("last")
+        F.min_by(row, _arrival()).alias("first"), F.max_by(update, _arrival()).alias("last")
     )
     columns = SOURCE_LOANS.names[1:]
     kept = F.coalesce("stored", "first")
@@ -42,6 +45,29 @@ def upserted_rows(source: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def unapplied_values(source: DataFrame, records: DataFrame) -> DataFrame:
+    """Where a loan's last record disagrees with the source in a column that upserts never change.
+
+    Such a correction never reaches the warehouse, and no reconciliation with the source shows it.
+    """
+    frozen = [name for name in BUSINESS_COLUMNS if name not in UPDATED_COLUMNS]
+    values = F.struct(*frozen)
+    offered = records.groupBy("id").agg(F.max_by(values, _arrival()).alias("offered"), F.max("run_id").alias("run_id"))
+    comparisons = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col("stored")[name].cast("string").alias("source_value"),
+            F.col("offered")[name].cast("string").alias("api_value"),
+        )
+        for name in frozen
+    )
+    return (
+        offered.join(source.select("id", values.alias("stored")), "id")
+        .select("id", "run_id", F.inline(F.array(*comparisons)))
+        .where(F.col("api_value").isNotNull() & ~F.col("api_value").eqNullSafe(F.col("source_value")))
+    )
+
+
 def run_report(totals: DataFrame, records: DataFrame, source: DataFrame) -> DataFrame:
     """Split each run's ingested records into inserts, the first sight of an id, and updates."""
     inserts = (

@@ -9,42 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from loantide.jobs import monitoring
 from loantide.plans import incidents, rules
 from loantide.plans.alerts import alert_states, with_severity
-from loantide.queries.common import read_log, warehouse_over
+from loantide.queries.common import read_log, read_polls, read_rules, read_samples, warehouse_over
 from loantide.session import checkpointed
-from loantide.sources.inputs import read_table
-
-
-def _samples(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "metric_samples")
-
-
-def _configured(spark: SparkSession, folder: str) -> list[rules.Rule]:
-    return rules.load_rules(read_table(spark, folder, "alert_rules"))
 
 
 def _states_of(spark: SparkSession, folder: str, rule: rules.Rule) -> DataFrame:
-    return with_severity(alert_states(_samples(spark, folder), [rule]), [rule]).drop("rule_uid")
+    return with_severity(alert_states(read_samples(spark, folder), [rule]), [rule]).drop("rule_uid")
 
 
 def evaluate_alert_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The value and state of every configured rule, for every series and minute."""
     warehouse = warehouse_over(spark, folder)
-    monitoring.evaluate_rules(warehouse, _samples(spark, folder), _configured(spark, folder))
+    monitoring.evaluate_rules(warehouse, read_samples(spark, folder), read_rules(spark, folder))
     return warehouse.alert_states.read()
 
 
 def alert_events(spark: SparkSession, folder: str) -> DataFrame:
     """Firing and resolved events, grouped by folder and alert name, with the number firing."""
-    warehouse, configured = warehouse_over(spark, folder), _configured(spark, folder)
-    monitoring.evaluate_rules(warehouse, _samples(spark, folder), configured)
+    warehouse, configured = warehouse_over(spark, folder), read_rules(spark, folder)
+    monitoring.evaluate_rules(warehouse, read_samples(spark, folder), configured)
     monitoring.record_events(warehouse, configured)
     return warehouse.alert_events.read()
 
 
 def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """When each alert began, fired and resolved, and how bad it got."""
-    configured = _configured(spark, folder)
-    return incidents.incidents(alert_states(_samples(spark, folder), configured), configured)
+    configured = read_rules(spark, folder)
+    return incidents.incidents(alert_states(read_samples(spark, folder), configured), configured)
 
 
 def incidents_during_outages(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +48,7 @@ def polls_to_alerts(
 ) -> DataFrame:
     """The drift, lag and connector alerts, all the way from the raw polls."""
     warehouse = warehouse_over(spark, folder)
-    monitoring.monitor(warehouse, read_table(spark, folder, "monitor_polls"), monitor_rules)
+    monitoring.monitor(warehouse, read_polls(spark, folder), monitor_rules)
     states = with_severity(warehouse.alert_states.read(), monitor_rules)
     return states.select("deployment_id", "rule_uid", "tick", "value", "state", "severity")
 

@@ -4,7 +4,8 @@ WITH rules (rule_uid, comparison, threshold, for_seconds, no_data_state, error_s
     ('connector_down', 'lt', 1e0, 120, 'Alerting', 'Alerting', 'critical')
 ), ticks AS (
     SELECT deployment_id, unnest(generate_series(
-        date_trunc('minute', min(polled_at) - INTERVAL 1 MICROSECOND) + INTERVAL 1 MINUTE, max(polled_at), INTERVAL 1 MINUTE
+        date_trunc('minute', min(polled_at) - INTERVAL 1 MICROSECOND) + INTERVAL 1 MINUTE,
+        max(polled_at), INTERVAL 1 MINUTE
     )) AS tick
     FROM monitor_polls
     GROUP BY deployment_id

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loantide.plans.features import loan_features
 from loantide.plans.raw_log import live_loans
+from loantide.plans.rules import Rule, load_rules
 from loantide.sources.inputs import read_table, table_path
 from loantide.warehouse import Warehouse
 
@@ -30,6 +31,31 @@ def warehouse_over(spark: SparkSession, folder: str, source: bool = False, log:
     return warehouse
 
 
+def read_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's source table."""
+    return read_table(spark, folder, "source_loans")
+
+
+def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's change messages."""
+    return read_table(spark, folder, "change_messages")
+
+
+def read_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's monitor polls."""
+    return read_table(spark, folder, "monitor_polls")
+
+
+def read_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's metric samples."""
+    return read_table(spark, folder, "metric_samples")
+
+
+def read_rules(spark: SparkSession, folder: str) -> list[Rule]:
+    """The folder's alert rules."""
+    return load_rules(read_table(spark, folder, "alert_rules"))
+
+
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's raw log."""
     return read_table(spark, folder, "loan_versions")

@@ -11,9 +11,9 @@ from loantide.jobs import ingest, marts
 from loantide.jobs.refresh import refresh
 from loantide.operators.lookup import measured
 from loantide.plans import pages, upsert
-from loantide.queries.common import REPORT_TIME, read_live, warehouse_over
+from loantide.queries.common import REPORT_TIME, read_live, read_source, warehouse_over
 from loantide.session import checkpointed
-from loantide.sources.inputs import read_table, table_path
+from loantide.sources.inputs import table_path
 from loantide.sources.pages import RecordedPages
 
 _LABEL = "recorded"
@@ -27,6 +27,13 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return pages.parse_responses(_recorded(folder).responses(spark))
 
 
+def _runs_and_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The totals of each run and the records that an ingest would apply, from one parse of the pages."""
+    answers = checkpointed(pages.page_answers(_parsed(spark, folder)).drop("body"))
+    stops = measured(pages.run_stops(answers))
+    return pages.run_totals(answers, stops), pages.accepted_records(pages.pages_read(answers, stops))
+
+
 def read_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that each run reads, with three attempts each, up to the first empty or failed one."""
     read = ingest.read_pages(warehouse_over(spark, folder), _recorded(folder), _LABEL)
@@ -52,10 +59,14 @@ def ingest_loans(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: pages read and rejected, records inserted and updated, and whether it failed."""
-    answers = checkpointed(pages.page_answers(_parsed(spark, folder)))
-    stops = measured(pages.run_stops(answers))
-    records = pages.accepted_records(pages.pages_read(answers, stops))
-    return upsert.run_report(pages.run_totals(answers, stops), records, read_table(spark, folder, "source_loans"))
+    runs, records = _runs_and_records(spark, folder)
+    return upsert.run_report(runs, records, read_source(spark, folder))
+
+
+def unapplied_api_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The API's corrections to existing loans that the upsert ignores, one row per loan and column."""
+    _, records = _runs_and_records(spark, folder)
+    return upsert.unapplied_values(read_source(spark, folder), records)
 
 
 def refresh_end_to_end(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
@@ -68,7 +79,5 @@ def refresh_end_to_end(spark: SparkSession, folder: str, now: datetime = REPORT_
 
 def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, drift and funded capital as they would stand after each waiting refresh."""
-    answers = checkpointed(pages.page_answers(_parsed(spark, folder)))
-    records = pages.accepted_records(pages.pages_read(answers, measured(pages.run_stops(answers))))
-    source = read_table(spark, folder, "source_loans")
-    return upsert.state_after_each_run(answers, records, source, read_live(spark, folder))
+    runs, records = _runs_and_records(spark, folder)
+    return upsert.state_after_each_run(runs, records, read_source(spark, folder), read_live(spark, folder))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loantide.jobs import marts, replication
 from loantide.plans import models, portfolio
 from loantide.plans.raw_log import live_loans
-from loantide.queries.common import REPORT_DATE, read_live, read_log, warehouse_over
-from loantide.sources.inputs import read_table
+from loantide.queries.common import REPORT_DATE, read_live, read_log, read_messages, warehouse_over
 from loantide.warehouse import Warehouse
 
 OPEN_AMOUNTS_BY_STATUS = f"""
@@ -22,7 +21,7 @@ OPEN_AMOUNTS_BY_STATUS = f"""
 
 
 def _land_backlog(warehouse: Warehouse, folder: str) -> None:
-    replication.land(warehouse, read_table(warehouse.spark, folder, "change_messages"), "backlog")
+    replication.land(warehouse, read_messages(warehouse.spark, folder), "backlog")
 
 
 def staged_loans(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +59,7 @@ def build_feature_mart(spark: SparkSession, folder: str, as_of: date = REPORT_DA
 def changes_to_sector_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The sector mart from the change topic alone, with bad messages set aside."""
     warehouse = warehouse_over(spark, folder)
-    with replication.sifted(warehouse.rejects, read_table(spark, folder, "change_messages"), "backlog") as changes:
+    with replication.sifted(warehouse.rejects, read_messages(spark, folder), "backlog") as changes:
         marts.write_sector_mart(warehouse.sector_mart, portfolio.loan_totals(live_loans(changes), portfolio.MART_KEY))
     return marts.read_sector_mart(warehouse.sector_mart)
 

@@ -10,63 +10,54 @@ from pyspark.sql import DataFrame, SparkSession
 from loantide.functions.times import MINUTE, seconds_between
 from loantide.jobs.monitoring import export_metrics
 from loantide.plans import metric_names, panels, polls, series
-from loantide.queries.common import warehouse_over
-from loantide.sources.inputs import read_table
+from loantide.queries.common import read_polls, read_samples, warehouse_over
 
 _POLL = ("deployment_id", "polled_at")
 CHARTED_GAUGES = (metric_names.MEMORY, metric_names.SOURCE_ROWS, metric_names.TARGET_ROWS)
 
 
-def _polls(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "monitor_polls")
-
-
-def _samples(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "metric_samples")
-
-
 def connector_health(spark: SparkSession, folder: str) -> DataFrame:
     """At each poll, whether the connector answered and was healthy, and how many tasks had failed."""
-    seen = polls.observations(_polls(spark, folder))
+    seen = polls.observations(read_polls(spark, folder))
     return seen.select(*_POLL, "reachable", "connector_state", "failed_tasks").distinct()
 
 
 def poll_gauges(spark: SparkSession, folder: str) -> DataFrame:
     """The gauges after each poll. A failed probe leaves its gauge as it was."""
-    return polls.monitor_state(_polls(spark, folder)).select(*_POLL, *polls.GAUGES)
+    return polls.monitor_state(read_polls(spark, folder)).select(*_POLL, *polls.GAUGES)
 
 
 def poll_error_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each probe's failures so far, at each poll."""
-    return polls.monitor_state(_polls(spark, folder)).select(*_POLL, *polls.ERROR_LABELS)
+    return polls.monitor_state(read_polls(spark, folder)).select(*_POLL, *polls.ERROR_LABELS)
 
 
 def last_successful_poll(spark: SparkSession, folder: str) -> DataFrame:
     """At each poll, when all four probes last succeeded together and how long ago that was."""
     since = seconds_between("last_success_at", "polled_at").alias("seconds_since_success")
-    return polls.monitor_state(_polls(spark, folder)).select(*_POLL, "last_success_at", since)
+    return polls.monitor_state(read_polls(spark, folder)).select(*_POLL, "last_success_at", since)
 
 
 def export_monitor_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor's eight published metrics as a long table of samples."""
     warehouse = warehouse_over(spark, folder)
-    export_metrics(warehouse, _polls(spark, folder))
+    export_metrics(warehouse, read_polls(spark, folder))
     return warehouse.metrics.read()
 
 
 def connector_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Each connector outage with its start, its recovery and the drift that built up."""
-    return polls.outages(_polls(spark, folder))
+    return polls.outages(read_polls(spark, folder))
 
 
 def replication_service_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Per deployment and hour, how often the connector was up and drift and lag were in bounds."""
-    return polls.service_levels(polls.monitor_state(_polls(spark, folder)))
+    return polls.service_levels(polls.monitor_state(read_polls(spark, folder)))
 
 
 def counter_rate(spark: SparkSession, folder: str, ranges: Sequence[int] = (MINUTE, 5 * MINUTE)) -> DataFrame:
     """Per-second rates of the byte, request and inserted-row counters, corrected for resets."""
-    counters = series.of_metrics(_samples(spark, folder), metric_names.COUNTERS)
+    counters = series.of_metrics(read_samples(spark, folder), metric_names.COUNTERS)
     return series.with_ticks(series.counter_rates(counters, ranges))
 
 
@@ -79,24 +70,24 @@ def sample_series(
     step_seconds: int = MINUTE,
 ) -> DataFrame:
     """Gauges on a regular grid for charts, looking back five minutes."""
-    return panels.chart_series(_samples(spark, folder), metrics, start, end, step_seconds)
+    return panels.chart_series(read_samples(spark, folder), metrics, start, end, step_seconds)
 
 
 def latest_metric_values(spark: SparkSession, folder: str) -> DataFrame:
     """The latest usable value of every series."""
-    return series.latest_values(_samples(spark, folder))
+    return series.latest_values(read_samples(spark, folder))
 
 
 def worst_connector_state(spark: SparkSession, folder: str) -> DataFrame:
     """The state of each deployment's worst connector at every minute."""
-    return panels.worst_connector(_samples(spark, folder))
+    return panels.worst_connector(read_samples(spark, folder))
 
 
 def status_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Drift, lag and up-or-down series coloured by the dashboard's thresholds."""
-    return panels.colour_bands(_samples(spark, folder))
+    return panels.colour_bands(read_samples(spark, folder))
 
 
 def operations_dashboard(spark: SparkSession, folder: str, minutes: int = 30) -> DataFrame:
     """The data of all eleven operational panels for the last ``minutes`` of every deployment."""
-    return panels.panel_data(_samples(spark, folder), minutes)
+    return panels.panel_data(read_samples(spark, folder), minutes)

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from loantide.jobs import marts, upkeep
 from loantide.plans import quality, reconcile
 from loantide.plans.models import stage_loans
-from loantide.queries.common import REPORT_DATE, SNAPSHOT_TIME, read_live, read_log, warehouse_over
-from loantide.sources.inputs import read_table
-
-
-def _source(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "source_loans")
+from loantide.queries.common import (
+    REPORT_DATE,
+    SNAPSHOT_TIME,
+    read_live,
+    read_log,
+    read_messages,
+    read_source,
+    warehouse_over,
+)
 
 
 def quality_gate(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -31,7 +34,7 @@ def quality_gate(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) ->
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The nulls in the checked columns at the source, before the raw log's defaults hide them."""
-    return quality.null_cells(_source(spark, folder), "id", ["status", "loan_amount", "country"])
+    return quality.null_cells(read_source(spark, folder), "id", ["status", "loan_amount", "country"])
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,11 +56,10 @@ def check_negative_amounts(spark: SparkSession, folder: str) -> DataFrame:
 def validate_stages(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """How many rows each stage holds and how fresh they are, with both marts built first."""
     warehouse = warehouse_over(spark, folder, log=True)
-    marts.rebuild_sector_mart(warehouse)
-    marts.rebuild_feature_mart(warehouse, as_of)
+    marts.rebuild_marts(warehouse, as_of)
     return reconcile.stage_counts(
-        _source(spark, folder),
-        read_table(spark, folder, "change_messages"),
+        read_source(spark, folder),
+        read_messages(spark, folder),
         warehouse.raw_log.read(),
         warehouse.sector_mart.read(),
         warehouse.feature_mart.read(),
@@ -66,17 +68,17 @@ def validate_stages(spark: SparkSession, folder: str, as_of: date = REPORT_DATE)
 
 def reconcile_source_target(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Source and target row counts, their drift, and how stale the target is at ``now``."""
-    return reconcile.drift_and_lag(_source(spark, folder), read_log(spark, folder), now)
+    return reconcile.drift_and_lag(read_source(spark, folder), read_log(spark, folder), now)
 
 
 def reconcile_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Source against target per posting month, to show which months need a backfill."""
-    return reconcile.drift_by_month(_source(spark, folder), read_log(spark, folder))
+    return reconcile.drift_by_month(read_source(spark, folder), read_log(spark, folder))
 
 
 def reconcile_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The very loans on which source and target disagree, and in which columns."""
-    return reconcile.row_differences(_source(spark, folder), read_log(spark, folder))
+    return reconcile.row_differences(read_source(spark, folder), read_log(spark, folder))
 
 
 def repair_target(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -11,7 +11,8 @@ FROM (VALUES
     ('not_null', 'feature_mart', 'loan_id', (SELECT count(*) - count(loan_id) FROM features)),
     ('not_null', 'feature_mart', 'target_is_fully_funded',
         (SELECT count(*) - count(target_is_fully_funded) FROM features)),
-    ('unique', 'staged', 'loan_id', (SELECT count(*) FROM (SELECT 1 FROM enriched GROUP BY loan_id HAVING count(*) > 1))),
+    ('unique', 'staged', 'loan_id',
+        (SELECT count(*) FROM (SELECT 1 FROM enriched GROUP BY loan_id HAVING count(*) > 1))),
     ('unique', 'feature_mart', 'loan_id',
         (SELECT count(*) FROM (SELECT 1 FROM features GROUP BY loan_id HAVING count(*) > 1))),
     ('accepted_values', 'staged', 'loan_status', (SELECT count(*) FROM {check_accepted_values})),

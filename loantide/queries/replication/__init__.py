@@ -9,14 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loantide.jobs import replication, upkeep
 from loantide.operators.combine import snapshot_changes
 from loantide.plans import evolution, messages, sizing, topic
-from loantide.queries.common import LAST_MONTH, SNAPSHOT_TIME, read_log, warehouse_over
+from loantide.queries.common import LAST_MONTH, SNAPSHOT_TIME, read_log, read_messages, warehouse_over
 from loantide.sources.inputs import read_table
 
 
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "change_messages")
-
-
 def capture_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The creates, updates and deletes between the two snapshots of the source table."""
     old, new = (read_table(spark, folder, name) for name in ("source_loans_prior", "source_loans"))
@@ -32,14 +28,14 @@ def publish_changes(spark: SparkSession, folder: str, captured_at: datetime = SN
 
 def decode_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted message as a typed row of the raw log."""
-    changes = messages.accepted_changes(messages.classify_messages(_messages(spark, folder)))
+    changes = messages.accepted_changes(messages.classify_messages(read_messages(spark, folder)))
     return changes.select("topic_partition", *changes.drop("topic_partition").columns).distinct()
 
 
 def rejected_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that cannot be landed, each with its reason, for repair and replay."""
     rejects = warehouse_over(spark, folder).rejects
-    rejects.append(messages.rejected_messages(messages.classify_messages(_messages(spark, folder))))
+    rejects.append(messages.rejected_messages(messages.classify_messages(read_messages(spark, folder))))
     return rejects.read()
 
 
@@ -54,7 +50,7 @@ def append_raw_log(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each posting month once the log is stored and the waiting messages are appended."""
     warehouse = warehouse_over(spark, folder)
     warehouse.raw_log.append(read_log(spark, folder), "loaded")
-    replication.land(warehouse, _messages(spark, folder), "backlog")
+    replication.land(warehouse, read_messages(spark, folder), "backlog")
     return sizing.month_sizes(warehouse.raw_log.read())
 
 
@@ -74,17 +70,22 @@ def expire_old_versions(spark: SparkSession, folder: str, cutoff: datetime = LAS
 
 def topic_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition of the topic: messages, repeats, tombstones and holes in the offsets."""
-    return topic.audit_partitions(_messages(spark, folder))
+    return topic.audit_partitions(read_messages(spark, folder))
+
+
+def message_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition, whether keys keep each loan's changes together, as ordering by offset assumes."""
+    return topic.audit_keys(read_messages(spark, folder))
 
 
 def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """New fields, vanished fields and changed types in the change messages."""
-    return topic.schema_drift(_messages(spark, folder))
+    return topic.schema_drift(read_messages(spark, folder))
 
 
 def evolve_log_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Land the messages under versioned schemas; count the log's rows by version and the held-back by reason."""
     warehouse = warehouse_over(spark, folder, log=True)
-    replication.land_with_schemas(warehouse, _messages(spark, folder), "backlog")
+    replication.land_with_schemas(warehouse, read_messages(spark, folder), "backlog")
     registry = warehouse.table(replication.SCHEMA_REGISTRY).read()
     return evolution.landing_report(warehouse.raw_log.read(), warehouse.rejects.read(), registry)

@@ -7,9 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loantide.ml import funding
-from loantide.plans.rules import load_rules
-from loantide.queries.common import SNAPSHOT_TIME, read_features, warehouse_over
-from loantide.sources.inputs import read_table, stream_table
+from loantide.queries.common import SNAPSHOT_TIME, read_features, read_rules, warehouse_over
+from loantide.sources.inputs import stream_table
 from loantide.streaming import changes, monitoring, portfolio
 
 
@@ -79,6 +78,6 @@ def stream_counter_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The states of all configured alert rules, maintained as samples arrive."""
-    warehouse, rules = warehouse_over(spark, folder), load_rules(read_table(spark, folder, "alert_rules"))
+    warehouse, rules = warehouse_over(spark, folder), read_rules(spark, folder)
     monitoring.track_alerts(warehouse, stream_table(spark, folder, "metric_samples"), rules).awaitTermination()
     return monitoring.read_alerts(warehouse)

@@ -9,12 +9,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# These only affect speed, and can only be chosen before a session starts.
+# These change no result, and can only be chosen before a session starts.
 START_SETTINGS = {
     # Recording the Python line of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch generates more classes than the default cache holds until the next one.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream would otherwise pile up checkpoints for as long as it runs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Applied only where the session has not made its own choice.

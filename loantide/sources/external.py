@@ -1,11 +1,14 @@
-"""The source table over JDBC and the change topic over Kafka.
+"""Systems outside the warehouse: the source database, the Kafka topic and its connector.
 
-Both need their connector on Spark's class path. They yield the same columns as the Parquet
+The readers need their jars on Spark's class path. They yield the same columns as the Parquet
 inputs, so every job takes them in place of those.
 """
 
 from __future__ import annotations
 
+import urllib.parse
+import urllib.request
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,5 +45,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return _conformed(records.withColumnsRenamed(_KAFKA_COLUMNS), CHANGE_MESSAGES)
 
 
+def connector_status(connect_url: str, connector: str, timeout_seconds: float = 5) -> str:
+    """The JSON document in which Kafka Connect reports on a connector and its tasks."""
+    url = f"{connect_url.rstrip('/')}/connectors/{urllib.parse.quote(connector, safe='')}/status"
+    with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
+        return response.read().decode(errors="replace")
+
+
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in schema))

@@ -16,6 +16,10 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._files.isFile(self._root)
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._files.exists(self._resolve(name))

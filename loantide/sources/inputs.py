@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from loantide.schemas import INPUT_TABLES
 from loantide.session import configure
+from loantide.sources.folder import Folder
 
 # A backlog is worked off in micro-batches of this size, so a stop loses little work.
 DEFAULT_BATCH_BYTES = 256 * 1024**3
@@ -18,14 +19,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = DEFAULT_BATCH_BYTES, **options
 ) -> DataFrame:
-    """A Parquet file, or the files that appear anywhere below a folder, as a stream."""
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    reader = configure(spark).readStream.schema(schema)
-    reader = reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
-    # The file source takes a plain path for a folder. A pattern may also match a single file.
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    """A Parquet file, or the files that appear in a folder, as a stream."""
+    if Folder(spark, path).is_file():
+        # The file source takes any plain path for a folder, but a pattern may match a file.
+        parent, separator, name = path.rpartition("/")
+        path = f"{parent}{separator}{{{name}}}"
+    return configure(spark).readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **options).parquet(path)
 
 
 def table_path(folder: str, name: str) -> str:

@@ -18,6 +18,7 @@ import dataclasses
 import itertools
 import json
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -30,6 +31,7 @@ from loantide.operators.lookup import literal_rows
 from loantide.operators.ranking import first_per_key
 from loantide.schemas import INT, struct
 from loantide.sources.folder import Folder
+from loantide.sources.inputs import stream_parquet
 
 _DIGITS = 12
 _ANY_NUMBER = "[0-9]" * _DIGITS
@@ -38,7 +40,7 @@ _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
 @dataclass(frozen=True)
 class Partitioning:
-    """An integer column that a table derives from its rows and lays its files out by."""
+    """A non-null integer column that a table derives from its rows and lays its files out by."""
 
     column: str
     value: Column
@@ -71,8 +73,12 @@ class Commit:
 
     def in_partitions(self, values: Collection[int]) -> Commit:
         """The written part of a partitioned table that has one of these partition values."""
-        wanted = {str(value) for value in values}
-        return self.only([name for name in self.folders if name.rpartition("=")[2] in wanted])
+        wanted = set(values)
+        return self.only([name for name, value in zip(self.folders, self.partitions()) if value in wanted])
+
+    def partitions(self) -> list[int]:
+        """The partition value of each folder of a partitioned table."""
+        return [int(name.rpartition("=")[2]) for name in self.folders]
 
 
 class Table:
@@ -126,6 +132,13 @@ class Table:
             raise LookupError(f"{self.path} has no write labelled {label!r}")
         return self._scan(self._load(name).added()).drop("write")
 
+    def stream(self) -> DataFrame:
+        """The declared columns of everything that is written to the table, as a stream.
+
+        Retried writes and rewrites deliver their rows again, so consumers must absorb repeats.
+        """
+        return stream_parquet(self.spark, f"{self.path}/write=*", self.schema, recursiveFileLookup=True)
+
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned writes, which may be cleared once no job is using them."""
         used = {name.split("/")[0] for name in self.commit().folders}
@@ -155,6 +168,14 @@ class Table:
         kept = current.only([name for name in current.folders if name not in replaced])
         self._write(rows.where(self.partitioning.value.isin(list(values))), kept, None, notes)
 
+    def merge_quiet_partitions(self, min_folders: int = 4) -> None:
+        """Rewrite in one piece each partition that many appends built and the last one left alone."""
+        current = self.commit()
+        folders, busy = Counter(current.partitions()), set(current.added().partitions())
+        quiet = [value for value, count in folders.items() if count >= min_folders and value not in busy]
+        if quiet:
+            self.replace_partitions(self.read(current.in_partitions(quiet)), quiet)
+
     def _write(self, rows: DataFrame, kept: Commit, label: str | None, notes: Mapping | None = None) -> None:
         if label is not None and self.has(label):
             return

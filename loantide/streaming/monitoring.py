@@ -59,6 +59,7 @@ def track_rates(
 
     def write(batch: DataFrame, label: str) -> None:
         kept.append(batch, label)
+        kept.merge_quiet_partitions()
         affected = _samples_in(kept, _minutes_with_samples(batch))
         rates.upsert(with_ticks(counter_rates(affected, [MINUTE]).drop("range_seconds")), label)
 
@@ -88,6 +89,7 @@ def track_alerts(
         if evaluated.has(label):
             return
         kept.append(of_metrics(batch, [rule.metric for rule in rules]), label)
+        kept.merge_quiet_partitions()
         spans.upsert(_widened(spans.read(), watched_steps(batch)), label)
         active = spans.written_as(label)
         instances = _with_progress(alert_instances(batch, active, rules), evaluated.read(), active)

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from loantide.functions.times import year_month
-from loantide.schemas import CHANGE_MESSAGES, RAW_LOG, SOURCE_LOANS
+from loantide.schemas import CHANGE_MESSAGES, MONITOR_POLLS, RAW_LOG, SOURCE_LOANS
 from loantide.session import configure, scratch_folder
 from loantide.sources.table import KeyedTable, Partitioning, Table
 
@@ -92,6 +92,11 @@ class Warehouse:
         """The validity period of every state of every loan."""
         return self.table("loan_history")
 
+    @cached_property
+    def polls(self) -> Table:
+        """The polls that were taken of this warehouse."""
+        return self.table("monitor_polls", schema=MONITOR_POLLS)
+
     @cached_property
     def metrics(self) -> Table:
         """The samples that the monitor publishes."""

@@ -124,10 +124,11 @@ def _messages(dice: random.Random):
             fields = _business(dice, float)
             fields["posted_date"] = micros(fields["posted_date"] + dice.choice(NUDGES))
             fields = {**_with_nulls(dice, fields), **(dice.choice(oddities) if dice.random() < 0.3 else {})}
-            good = rows.change(_loan_id(dice), **fields)
-            value = dice.choice([*[good] * 5, f" {good}\n", rows.removal(_loan_id(dice)), None, dice.choice(BROKEN_JSON)])
+            loan_id = _loan_id(dice)
+            good, key = rows.change(loan_id, **fields), dice.choice([*[f'{{"id":{loan_id}}}'] * 8, '{"id":1}', None])
+            value = dice.choice([*[good] * 5, f" {good}\n", rows.removal(loan_id), None, dice.choice(BROKEN_JSON)])
             when = at(days=30, minutes=dice.randrange(90)) + dice.choice(NUDGES)
-            yield rows.message(offset, value, topic_partition=partition, message_ts=when)
+            yield rows.message(offset, value, topic_partition=partition, message_ts=when, message_key=key)
 
 
 def _versions(dice: random.Random):
@@ -175,7 +176,8 @@ def _polls(dice: random.Random):
             probes = _with_nulls(dice, {"source_count": 100, "target_count": 100 - behind, "max_updated_at": newest})
             if deployment == 4:
                 probes["target_count"] = None
-            seen = {"lag_probe_ok": dice.random() < 0.9, "connector": dice.choice(["feed", 'a"b']), "status_json": report}
+            probes["lag_probe_ok"] = dice.random() < 0.9
+            seen = {"connector": dice.choice(["feed", 'a"b']), "status_json": report}
             yield rows.poll(seconds, deployment_id=deployment, **probes, **seen)
 
 

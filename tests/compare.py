@@ -44,8 +44,8 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same column names, types and rows."""
     actual, expected = plain(actual), plain(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
-    assert actual.num_rows == expected.num_rows
+    assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows != {expected.num_rows} rows"
     for left, right in zip(rows_of(actual), rows_of(expected)):
         if left != right:
             assert all(map(_agree, actual.column_names, left, right)), f"{left} != {right}"

@@ -48,6 +48,11 @@ def awkward_tables(tmp_path_factory) -> Path:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_tables", "awkward_tables"])
+def folder(request) -> str:
+    return str(request.getfixturevalue(request.param))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")

@@ -93,6 +93,10 @@ def frame(spark: SparkSession, schema: StructType, *rows: dict) -> DataFrame:
     return literal_rows(spark, rows, schema)
 
 
+def table(spark: SparkSession, schema: StructType, rows: list[tuple]) -> DataFrame:
+    return frame(spark, schema, *(dict(zip(schema.names, row)) for row in rows))
+
+
 def write_file(path: Path, schema: StructType, rows: list[dict]) -> str:
     """Write rows as one Parquet file whose times carry no zone."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -12,10 +12,10 @@ from tests.compare import assert_same, run_sql
 STATED = [name for name in all_queries() if name in sql_sources()]
 
 
-@pytest.fixture(params=["sample_tables", "awkward_tables"])
-def folder(request, setting):
+@pytest.fixture(autouse=True)
+def many_keys_count_as_hot(setting):
     with setting(HOT_KEY_ROWS_SETTING, 12):
-        yield str(request.getfixturevalue(request.param))
+        yield
 
 
 @pytest.mark.parametrize("name", STATED)

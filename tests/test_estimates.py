@@ -7,11 +7,6 @@ from loantide.queries.catalog import expected_sql
 from tests.compare import run_sql
 
 
-@pytest.fixture(params=["sample_tables", "awkward_tables"])
-def folder(request):
-    return str(request.getfixturevalue(request.param))
-
-
 def grouped_values(sql: str, folder: str) -> dict:
     return dict(zip(*run_sql(sql, folder).to_pydict().values()))
 

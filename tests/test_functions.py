@@ -74,19 +74,20 @@ def test_iso_times_keep_their_wall_clock(spark, x):
         "2024-02-29": datetime(2024, 2, 29),
         "20240229": datetime(2024, 2, 29),
     }
-    unreal = ["2026-02-29", "20260229", "2026-08-10T25:00", "2026-8-1", "2026", "2026-08-10Z", "2026-08-10\n", "now", ""]
-    assert_maps(spark, TEXT, times.parse_iso_time(x), {**real, **dict.fromkeys([*unreal, None])})
+    unreal = ["2026-02-29", "20260229", "2026-08-10T25:00", "2026-8-1", "2026", "2026-08-10Z", "2026-08-10\n", "now"]
+    assert_maps(spark, TEXT, times.parse_iso_time(x), {**real, **dict.fromkeys([*unreal, "", None])})
 
 
 def test_only_a_single_strict_json_object_is_read(spark, x):
     # The corrupted documents are made up for the test.
-    broken = ['{"a":"1"} x', '{"a":"1"},{"a":"2"}', '{"a":"1"}]', '[{"a":"1"}]', "{'a':'1'}", '{"a":NaN}', "null", "", None]
-    cases = {' {"a":"1","b":[{}]}\n': {"a": "1"}, '{"A":"1"}': {"a": None}, **dict.fromkeys(broken)}
+    broken = ['{"a":"1"} x', '{"a":"1"},{"a":"2"}', '{"a":"1"}]', '[{"a":"1"}]', "{'a':'1'}", '{"a":NaN}', "null"]
+    cases = {' {"a":"1","b":[{}]}\n': {"a": "1"}, '{"A":"1"}': {"a": None}, **dict.fromkeys([*broken, "", None])}
     assert_maps(spark, TEXT, documents.json_object(x, "struct<a string>"), cases)
 
 
 def test_json_types_follow_how_a_value_is_written(spark, x):
     kinds = {'"1"': "string", "1": "number", "1.5": "number", "1e3": "number", "true": "boolean", "null": "null"}
-    assert_maps(spark, TEXT, documents.json_type(F.parse_json(x)), {**kinds, "{}": "object", "[1]": "array", None: None})
+    kinds |= {"{}": "object", "[1]": "array", None: None}
+    assert_maps(spark, TEXT, documents.json_type(F.parse_json(x)), kinds)
     integers = {"-1": True, str(2**63 - 1): True, str(2**63): False, "1.0": False, '"1"': False}
     assert_maps(spark, TEXT, documents.is_integer(F.parse_json(x)), integers)

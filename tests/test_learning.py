@@ -11,12 +11,7 @@ from loantide.queries.catalog import expected_sql
 from loantide.queries.common import LAST_QUARTER, REPORT_DATE
 from loantide.schemas import DOUBLE, LONG, RAW_LOG, struct
 from tests.compare import run_sql
-from tests.rows import frame, version
-
-
-@pytest.fixture(params=["sample_tables", "awkward_tables"])
-def folder(request):
-    return str(request.getfixturevalue(request.param))
+from tests.rows import frame, table, version
 
 
 @pytest.fixture
@@ -62,7 +57,8 @@ def test_the_backtest_scores_newer_loans_with_the_older_model(spark, folder, mar
     is_older = mart.posted_date < LAST_QUARTER
     newer = mart[~is_older].dropna(subset="log_loan_amount")
     p, label = probabilities(newer, true_weights(mart[is_older])), newer[LABEL]
-    scored = pd.DataFrame({"label": label, "p": p, "loss": -np.log(np.where(label, p, 1 - p)), "miss": (p - label) ** 2})
+    loss = -np.log(np.where(label, p, 1 - p))
+    scored = pd.DataFrame({"label": label, "p": p, "loss": loss, "miss": (p - label) ** 2})
     months = scored.groupby(newer.posted_date.dt.year * 100 + newer.posted_date.dt.month)
     expected = [[month, len(rows), rows.label.sum(), *rows[["p", "loss", "miss"]].mean()] for month, rows in months]
     found = np.array(sorted(learning.backtest_funding_model(spark, folder).collect()))
@@ -134,5 +130,5 @@ def test_few_distinct_points_get_a_segment_each(spark):
 
 def test_idle_and_missing_centres_are_restarted(spark):
     schema = struct(log_loan_amount=DOUBLE, log_funded_amount=DOUBLE, count=LONG)
-    points = frame(spark, schema, *(dict(zip(schema.names, row)) for row in [(0, 0, 3), (0, 1, 1), (5, 5, 1), (9, 0, 1)]))
+    points = table(spark, schema, [(0, 0, 3), (0, 1, 1), (5, 5, 1), (9, 0, 1)])
     assert sorted(segments.settle(points, [(1.0, 1.0), (99.0, 99.0)], 3)) == [(0, 0.25), (5, 5), (9, 0)]

@@ -4,13 +4,15 @@ import math
 
 import pytest
 
+from loantide.jobs.monitoring import record_poll
 from loantide.plans import metric_names as names
 from loantide.plans import panels, polls, rules, series
 from loantide.plans.alerts import alert_states
 from loantide.plans.incidents import incidents, notification_events
-from loantide.schemas import METRIC_SAMPLES, MONITOR_POLLS
+from loantide.schemas import METRIC_SAMPLES, MONITOR_POLLS, RAW_LOG
+from loantide.sources.external import connector_status
 from tests.compare import rows_of
-from tests.rows import at, frame, poll, sample, status
+from tests.rows import at, frame, poll, sample, status, version
 
 
 def each_minute(spark, metric, values, first_minute=0):
@@ -37,6 +39,23 @@ def test_a_connector_is_healthy_only_if_it_and_all_its_tasks_run(spark):
     ]
 
 
+def test_a_failed_probe_does_not_stop_the_others(spark, warehouse, tmp_path):
+    def unreachable():
+        raise TimeoutError
+
+    warehouse.raw_log.append(frame(spark, RAW_LOG, version(1, 1), version(1, 2)))
+    record_poll(warehouse, 1, "feed", unreachable, at(15))
+    warehouse.source.adopt(str(tmp_path / "vanished"))
+    document = tmp_path / "connectors" / "feed" / "status"
+    document.parent.mkdir(parents=True)
+    document.write_text(status())
+    record_poll(warehouse, 1, "feed", lambda: connector_status(tmp_path.as_uri(), "feed"), at(30))
+    assert rows_of(warehouse.polls.read()) == [
+        (1, at(15), 0, 1, at(0), True, "feed", None),
+        (1, at(30), None, 1, at(0), True, "feed", status()),
+    ]
+
+
 def test_a_gauge_is_carried_over_hours_of_failed_probes(spark):
     given = [poll(0, source_count=14), *(poll(3600 * hour, source_count=None) for hour in (1, 2, 30))]
     state = polls.monitor_state(frame(spark, MONITOR_POLLS, *given))

@@ -15,15 +15,11 @@ from loantide.operators.median import summarise_with_median
 from loantide.operators.ranking import leaders
 from loantide.schemas import DOUBLE, LONG, TEXT, struct
 from tests.compare import plan_of, rows_of
-from tests.rows import frame
+from tests.rows import table
 
 SEQUENCES = struct(key=LONG, position=LONG, value=LONG, weight=LONG)
 
 
-def table(spark, schema, rows):
-    return frame(spark, schema, *(dict(zip(schema.names, row)) for row in rows))
-
-
 @pytest.fixture(scope="module")
 def sequences() -> list[tuple]:
     """One long key and some short ones, with long runs, nulls and holes in the order."""

@@ -28,7 +28,8 @@ def test_published_snapshots_land_as_the_newer_one(spark, warehouse, awkward_tab
     assert row_differences(new, warehouse.raw_log.read()).isEmpty()
 
     topic = warehouse.topic.read()
-    assert rows_of(audit_partitions(topic).select("repeats", "first_offset", "missing_offsets").distinct()) == [(0, 0, 0)]
+    audit = audit_partitions(topic).select("repeats", "first_offset", "missing_offsets")
+    assert set(rows_of(audit)) == {(0, 0, 0)}
     place = ("topic_partition", "message_key")
     deletes = topic.where(F.get_json_object("message_value", "$.__op") == "d")
     tombstones = rows_of(topic.where("message_value IS NULL").select(*place, "message_offset"))
@@ -55,7 +56,8 @@ def test_wire_times_are_floored_to_seconds_at_any_magnitude(spark):
 
 def test_net_changes_ignore_outdated_and_repeated_versions(spark):
     known = frame(spark, RAW_LOG, version(1, 5), version(2, 5), version(3, 4), version(3, 5), version(4, 5))
-    incoming = [version(1, 4), version(2, 5), version(3, 6), deletion(3, 7), version(4, 5, topic_partition=0), version(5, 1)]
+    incoming = [version(1, 4), version(2, 5), version(3, 6), deletion(3, 7)]
+    incoming += [version(4, 5, topic_partition=0), version(5, 1)]
     found = net_changes(known, frame(spark, RAW_LOG, *incoming)).select("id", "sign", "_version")
     assert rows_of(found) == [(3, -1, 5), (3, 1, 7), (4, -1, 5), (4, 1, 5), (5, 1, 1)]
 

@@ -32,7 +32,12 @@ reconcile = partial(portfolio.track_reconciliation, now=SNAPSHOT_TIME)
 # By query: its input, how to start and read it, and the table before whose commit it is stopped.
 JOBS = {
     "stream_land_changes": ("change_messages", changes.land_changes, read_log, "raw_log"),
-    "stream_current_loans": ("change_messages", changes.track_current_loans, changes.read_current_loans, "current_loans"),
+    "stream_current_loans": (
+        "change_messages",
+        changes.track_current_loans,
+        changes.read_current_loans,
+        "current_loans",
+    ),
     "stream_landing_rate": ("change_messages", changes.track_throughput, changes.read_throughput, "throughput"),
     "stream_sector_mart": (
         "loan_versions",
@@ -40,7 +45,12 @@ JOBS = {
         portfolio.read_live_sector_mart,
         "live_sector_mart_loans",
     ),
-    "stream_executive_dashboard": ("loan_versions", portfolio.track_dashboard, portfolio.read_dashboard, "live_dashboard"),
+    "stream_executive_dashboard": (
+        "loan_versions",
+        portfolio.track_dashboard,
+        portfolio.read_dashboard,
+        "live_dashboard",
+    ),
     "stream_reconciliation": ("loan_versions", reconcile, read_last_reading, "live_reconciliation_loans"),
     "stream_poll_gauges": ("monitor_polls", monitoring.track_gauges, monitoring.read_gauges, "gauges"),
     "stream_counter_rate": ("metric_samples", monitoring.track_rates, monitoring.read_rates, "live_rates"),
@@ -156,7 +166,8 @@ def test_closed_and_deleted_loans_lose_their_score_for_good(warehouse, feed):
     arrivals = feed(CHANGE_MESSAGES)
 
     def scores_after(*numbered):
-        changes.score_open_loans(warehouse, arrivals.after(*(rows.message(*pair) for pair in numbered))).awaitTermination()
+        stream = arrivals.after(*(rows.message(*pair) for pair in numbered))
+        changes.score_open_loans(warehouse, stream).awaitTermination()
         return rows_of(changes.read_scores(warehouse))
 
     opened = [(n, rows.change(n, loan_amount=amount)) for n, amount in ((1, 99), (2, 99), (3, -1))]
@@ -165,11 +176,22 @@ def test_closed_and_deleted_loans_lose_their_score_for_good(warehouse, feed):
     assert scores_after(*opened) == [(3, 3, None)]
 
 
-def test_the_landed_log_feeds_the_live_mart(spark, warehouse, feed):
+def test_a_watermark_lets_the_throughput_job_forget_old_offsets(warehouse, feed):
+    arrivals = feed(CHANGE_MESSAGES)
+    for offsets in ([1, 2, 3], [86_400]):
+        stream = arrivals.after(*(rows.message(offset, None) for offset in offsets))
+        query = changes.track_throughput(warehouse, stream.withWatermark("message_ts", "1 hour"))
+        query.awaitTermination()
+    remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert remembered["dedupe"] == 1
+    assert rows_of(changes.read_throughput(warehouse).groupBy("tombstones").count()) == [(1, 5), (3, 5)]
+
+
+def test_the_landed_log_feeds_the_live_mart(warehouse, feed):
     arrivals = feed(CHANGE_MESSAGES)
     # The second batch ends with a corrupted message that is made up for the test.
     for batch in ([(1, rows.change(1)), (2, rows.change(2, sector="Food"))], [(3, rows.removal(2)), (4, '{"id":')]):
         changes.land_changes(warehouse, arrivals.after(*(rows.message(*pair) for pair in batch))).awaitTermination()
-        portfolio.track_sector_mart(warehouse, stream_parquet(spark, warehouse.raw_log.path, RAW_LOG)).awaitTermination()
+        portfolio.track_sector_mart(warehouse, warehouse.raw_log.stream()).awaitTermination()
     assert rows_of(portfolio.read_live_sector_mart(warehouse)) == [("Kenya", "Agriculture", 1, 100, 50, 50, 50)]
     assert rows_of(warehouse.rejects.read().select("message_value", "reason")) == [('{"id":', "malformed")]

@@ -85,6 +85,14 @@ def test_files_are_sorted_and_a_crowded_partition_is_split(spark, table, setting
         assert ids == sorted(ids)
 
 
+def test_scattered_partitions_are_merged_once_appends_move_on(table, rows):
+    for number in (1, 2, 11):
+        table.append(rows("a", number))
+        table.merge_quiet_partitions(min_folders=2)
+    assert table.commit().folders == ["write=3/tens=1", "write=4/tens=0"]
+    assert rows_of(table.read().select("id")) == [(1,), (2,), (11,)]
+
+
 def test_an_append_can_add_a_column(table, rows):
     table.append(rows("a", 1))
     table.append(rows("b", 2).withColumn("extra", F.lit(True)).drop("text"))
