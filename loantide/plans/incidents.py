@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantide.functions.numbers import floor_div
-from loantide.functions.times import HOUR, MINUTE, step_ceil, step_floor, step_time
+from loantide.functions.times import DAY, HOUR, MINUTE, step_ceil, step_floor, step_time
 from loantide.operators.intervals import slices_between
 from loantide.operators.ordered import Ordering, overall_max, previous, runs, scan
 from loantide.plans.alerts import FIRING, INSTANCE, PENDING
@@ -110,12 +110,13 @@ def landing_stalls(log: DataFrame, range_minutes: int = 5, hold_minutes: int = 5
     """
     busy = log.groupBy(step_ceil("message_ts").alias("step")).agg(F.max("message_ts").alias("newest"))
     step = F.col("step")
-    gaps = scan(busy, Ordering.in_ranges([], "step"), before=previous(step), newest=overall_max(F.col("newest")))
+    by_day = Ordering.in_ranges([], "step", DAY // MINUTE)
+    gaps = scan(busy, by_day, before=previous(step), newest=overall_max(F.col("newest")))
     pending = F.col("before") + range_minutes
     fired = pending + hold_minutes
     return gaps.where(fired < step).select(
         step_time(pending).alias("pending_since"),
         step_time(fired).alias("fired_at"),
-        F.when(step <= step_floor("newest", MINUTE), step_time(step)).alias("resolved_at"),
+        F.when(step <= step_floor("newest"), step_time(step)).alias("resolved_at"),
         (step - fired).alias("firing_minutes"),
     )

@@ -21,6 +21,8 @@ MAX_LAG_SECONDS = 120
 # No task sorts more of a deployment's polls than this.
 SLICE_SECONDS = 15 * MINUTE
 
+_LANES = 256
+
 # These keep their last value while their probe fails.
 CARRIED = ("source_rows", "target_rows", "drift", "lag_seconds", "failed_tasks", "last_success_at")
 GAUGES = ("source_rows", "target_rows", "drift", "lag_seconds", "connector_state", "failed_tasks")
@@ -81,13 +83,17 @@ def current_monitor_state(polls: DataFrame) -> DataFrame:
     """The monitor's state after each deployment's latest poll, in whatever order polls arrive.
 
     Works on streams. Only the error total could count a poll twice, so only polls with a failed
-    probe have to be remembered.
+    probe have to be remembered. A watermark on ``polled_at`` would let even those be forgotten.
     """
     seen = observations(polls).withColumn("probe_errors", sum(map(F.col, ERROR_LABELS)))
     failed = F.col("probe_errors") > 0
     latest = {name: carried(F.col(name)).summarise("polled_at").alias(name) for name in GAUGES}
     return (
         seen.where(failed)
+        # A stream drops no copy before its shuffle, so a flood of them is first thinned in lanes.
+        .withColumn("lane", F.spark_partition_id() % _LANES)
+        .dropDuplicates(["deployment_id", "polled_at", "lane"])
+        .drop("lane")
         .dropDuplicates(["deployment_id", "polled_at"])
         .unionByName(seen.where(~failed))
         .groupBy("deployment_id")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from loantide.functions.documents import json_object, json_type, text_map
 from loantide.functions.numbers import floor_div
-from loantide.functions.times import MINUTE, step_time, steps_seeing
-from loantide.operators.ordered import RANGE_WIDTH
+from loantide.functions.times import MINUTE, steps_seeing
 from loantide.plans.messages import ACCEPTED, MESSAGE_KEY, TOMBSTONE, classify_messages
 
 # The JSON type of every field that a change message is expected to have.
@@ -31,11 +30,11 @@ EXPECTED_FIELDS = {
 }
 
 
-def audit_partitions(messages: DataFrame, width: int = RANGE_WIDTH) -> DataFrame:
+def audit_partitions(messages: DataFrame, width: int = 1024) -> DataFrame:
     """Per partition, the messages, repeats, tombstones and holes in the offsets.
 
-    Holes are looked for within ranges of ``width`` offsets, then between those ranges, so no
-    task sorts a whole partition.
+    Offsets are merged into stretches of ``width``, those into stretches ``width`` times as long,
+    and only these into partitions. So no task sorts a whole partition.
     """
     offset = F.col("message_offset")
     stretches = messages.groupBy(*MESSAGE_KEY).agg(
@@ -46,13 +45,14 @@ def audit_partitions(messages: DataFrame, width: int = RANGE_WIDTH) -> DataFrame
         offset.alias("last_offset"),
         F.lit(0).alias("largest_gap"),
         F.max("message_ts").alias("newest_message"),
-        floor_div(offset, width).alias("range"),
+        offset.alias("stretch"),
     )
-    for group in (["topic_partition", "range"], ["topic_partition"]):
+    for group in (["topic_partition", "stretch"], ["topic_partition", "stretch"], ["topic_partition"]):
         before = F.lag("last_offset").over(Window.partitionBy(*group).orderBy("first_offset"))
         first, last = F.min("first_offset"), F.max("last_offset")
         stretches = (
-            stretches.withColumn("largest_gap", F.greatest("largest_gap", F.col("first_offset") - before - 1))
+            stretches.withColumn("stretch", floor_div(F.col("stretch"), width))
+            .withColumn("largest_gap", F.greatest("largest_gap", F.col("first_offset") - before - 1))
             .groupBy(*group)
             .agg(
                 *(F.sum(name).alias(name) for name in ("messages", "repeats", "tombstones")),
@@ -95,25 +95,26 @@ def audit_keys(messages: DataFrame) -> DataFrame:
     )
 
 
-def throughput(messages: DataFrame, range_seconds: int = 5 * MINUTE) -> DataFrame:
-    """Distinct messages by outcome, and their bytes, in the range up to each minute.
+def receipts(messages: DataFrame) -> DataFrame:
+    """Each message reduced to its place, time, outcome and size. Works on streams."""
+    size = F.zeroifnull(F.octet_length("message_value")).alias("bytes")
+    return classify_messages(messages).select(*MESSAGE_KEY, "message_ts", "outcome", size)
 
-    On a stream every offset is remembered, unless the stream has a watermark on ``message_ts``.
-    """
+
+def throughput(received: DataFrame, minutes: int) -> DataFrame:
+    """The distinct receipts by outcome, and their bytes, in the ``minutes`` up to each ``step``."""
     outcome = F.col("outcome")
     landed = F.count_if(outcome == ACCEPTED)
     return (
-        classify_messages(messages)
-        .select(*MESSAGE_KEY, "message_ts", outcome, F.zeroifnull(F.octet_length("message_value")).alias("bytes"))
-        .dropDuplicates([*MESSAGE_KEY, "message_ts"])
-        .withColumn("step", F.explode(steps_seeing("message_ts", range_seconds)))
-        .groupBy(step_time(F.col("step")).alias("tick"))
+        received.distinct()
+        .withColumn("step", F.explode(steps_seeing("message_ts", minutes * MINUTE)))
+        .groupBy("step")
         .agg(
             landed.alias("landed"),
             F.count_if(outcome == TOMBSTONE).alias("tombstones"),
             F.count_if(~outcome.isin(ACCEPTED, TOMBSTONE)).alias("rejected"),
             F.sum("bytes").alias("value_bytes"),
-            (landed / range_seconds).alias("rows_per_second"),
+            (landed / (minutes * MINUTE)).alias("rows_per_second"),
         )
     )
 

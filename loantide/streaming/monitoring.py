@@ -1,9 +1,4 @@
-"""Jobs that consume the streams of polls and metric samples.
-
-A late sample changes rates and alert states that were already written. So samples are kept in
-a table by hour, and each micro-batch recomputes just the minutes it can affect, with the same
-code as the batch jobs.
-"""
+"""Jobs that consume the streams of polls and metric samples."""
 
 from __future__ import annotations
 
@@ -13,27 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loantide.functions.numbers import floor_div
-from loantide.functions.times import MINUTE, step_ceil
+from loantide.functions.times import MINUTE
 from loantide.operators.combine import stack
-from loantide.operators.intervals import cover_by_slice
 from loantide.operators.lookup import measured
 from loantide.plans.alerts import INSTANCE, alert_instances, states_in_ranges
 from loantide.plans.metric_names import COUNTERS
 from loantide.plans.polls import current_monitor_state
 from loantide.plans.rules import Rule
-from loantide.plans.series import (
-    LOOKBACK_SECONDS,
-    SERIES,
-    SLICE_STEPS,
-    counter_rates,
-    of_metrics,
-    watched_steps,
-    with_ticks,
-)
-from loantide.schemas import LONG, METRIC_SAMPLES, TEXT, struct
+from loantide.plans.series import LOOKBACK_SECONDS, SERIES, counter_rates, of_metrics, watched_steps, with_ticks
+from loantide.schemas import LONG, TEXT, struct
 from loantide.session import cached
-from loantide.sources.table import KeyedTable, Partitioning, Table
+from loantide.sources.table import KeyedTable
+from loantide.streaming.kept import KeptRows
 from loantide.streaming.runner import start, start_aggregate
 from loantide.warehouse import Warehouse
 
@@ -55,12 +41,11 @@ def track_rates(
     warehouse: Warehouse, samples: DataFrame, every: str | None = None, counters: Sequence[str] = COUNTERS
 ) -> StreamingQuery:
     """Keep the one-minute rates of some counters."""
-    kept, rates = _sample_table(warehouse, "live_rates_samples"), _rates(warehouse)
+    kept, rates = KeptRows(warehouse, "live_rates_samples", "ts", ["deployment_id"]), _rates(warehouse)
 
     def write(batch: DataFrame, label: str) -> None:
-        kept.append(batch, label)
-        kept.merge_quiet_partitions()
-        affected = _samples_in(kept, _minutes_with_samples(batch))
+        kept.add(batch, label)
+        affected = kept.within(kept.ranges_of(batch))
         rates.upsert(with_ticks(counter_rates(affected, [MINUTE]).drop("range_seconds")), label)
 
     return start(warehouse, "live_rates", of_metrics(samples, counters), write, every)
@@ -79,7 +64,7 @@ def track_alerts(
     Time is that of the samples, so a silent series gets its no-data minutes as soon as any other
     series of its deployment moves on. The rules must stay the same across restarts.
     """
-    kept, states = _sample_table(warehouse, "live_alerts_samples"), _alerts(warehouse)
+    kept, states = KeptRows(warehouse, "live_alerts_samples", "ts", ["deployment_id"]), _alerts(warehouse)
     spans = warehouse.keyed_table("live_alerts_spans", ["deployment_id"], schema=_SPANS)
     evaluated = warehouse.keyed_table("live_alerts_instances", INSTANCE, schema=_INSTANCES)
     # How many minutes later a sample can still decide a state.
@@ -88,14 +73,12 @@ def track_alerts(
     def write(batch: DataFrame, label: str) -> None:
         if evaluated.has(label):
             return
-        kept.append(of_metrics(batch, [rule.metric for rule in rules]), label)
-        kept.merge_quiet_partitions()
+        kept.add(of_metrics(batch, [rule.metric for rule in rules]), label)
         spans.upsert(_widened(spans.read(), watched_steps(batch)), label)
         active = spans.written_as(label)
         instances = _with_progress(alert_instances(batch, active, rules), evaluated.read(), active)
-        with cached(instances), cached(_outdated_ranges(instances, batch, reach)) as ranges:
-            context = _samples_in(kept, ranges.withColumn("from_step", F.col("from_step") - reach))
-            states.upsert(states_in_ranges(context, ranges, rules), label)
+        with cached(instances), cached(_outdated_ranges(instances, kept.ranges_of(batch), reach)) as ranges:
+            states.upsert(states_in_ranges(kept.within(ranges, reach), ranges, rules), label)
             evaluated.upsert(instances.select(*_INSTANCES.names), label)
 
     return start(warehouse, "live_alerts", samples, write, every)
@@ -125,8 +108,8 @@ def _with_progress(seen: DataFrame, evaluated: DataFrame, spans: DataFrame) -> D
     )
 
 
-def _outdated_ranges(instances: DataFrame, batch: DataFrame, reach: int) -> DataFrame:
-    """The minutes to evaluate: those new at either end, and those that the batch's samples reach."""
+def _outdated_ranges(instances: DataFrame, arrived: DataFrame, reach: int) -> DataFrame:
+    """The minutes to evaluate: those new at either end, and those that the ``arrived`` ranges reach."""
     first, last, first_done = F.col("first_step"), F.col("last_step"), F.col("first_done")
 
     def ranges(rows: DataFrame, begin: Column, end: Column) -> DataFrame:
@@ -134,7 +117,7 @@ def _outdated_ranges(instances: DataFrame, batch: DataFrame, reach: int) -> Data
             *INSTANCE, first, F.greatest(begin, first).alias("from_step"), F.least(end, last).alias("to_step")
         )
 
-    sampled = instances.join(measured(_minutes_with_samples(batch)), "deployment_id")
+    sampled = instances.join(measured(arrived), "deployment_id")
     return stack(
         ranges(instances, F.col("last_done") + 1, last),
         ranges(instances.where(first < first_done), first, first_done + reach),
@@ -142,28 +125,6 @@ def _outdated_ranges(instances: DataFrame, batch: DataFrame, reach: int) -> Data
     ).where(F.col("from_step") <= F.col("to_step"))
 
 
-def _minutes_with_samples(samples: DataFrame) -> DataFrame:
-    minutes = samples.withColumns({"from_step": step_ceil("ts"), "to_step": step_ceil("ts")})
-    return cover_by_slice(minutes, ["deployment_id"], SLICE_STEPS).drop("slice")
-
-
-def _samples_in(kept: Table, ranges: DataFrame) -> DataFrame:
-    """The kept samples of some deployments' ranges of minutes. Other hours' files are not opened."""
-    wanted = measured(cover_by_slice(ranges, ["deployment_id"], SLICE_STEPS).withColumnRenamed("slice", "hour"))
-    hours = [row.hour for row in wanted.select("hour").distinct().collect()]
-    return (
-        kept.read(kept.commit().in_partitions(hours))
-        .join(wanted, ["deployment_id", "hour"])
-        .where(step_ceil("ts").between(F.col("from_step"), F.col("to_step")))
-        .select(*METRIC_SAMPLES.names)
-    )
-
-
-def _sample_table(warehouse: Warehouse, name: str) -> Table:
-    by_hour = Partitioning("hour", floor_div(step_ceil("ts"), SLICE_STEPS).cast("int"))
-    return warehouse.table(name, schema=METRIC_SAMPLES, partitioning=by_hour, sort_by=["deployment_id", "ts"])
-
-
 def _gauges(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("gauges", ["deployment_id"])
 

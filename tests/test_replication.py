@@ -11,11 +11,12 @@ from loantide.plans import evolution, messages
 from loantide.plans.raw_log import live_loans, net_changes
 from loantide.plans.reconcile import drift_and_lag, row_differences
 from loantide.plans.topic import audit_partitions
+from loantide.queries.catalog import expected_sql
 from loantide.queries.replication import decode_changes, evolve_log_schema, rejected_changes
 from loantide.schemas import CHANGE_MESSAGES, RAW_LOG, SOURCE_LOANS
 from loantide.sources.external import from_kafka_records
 from loantide.sources.inputs import read_table, table_path
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, rows_of, run_sql
 from tests.rows import EPOCH, at, change, deletion, frame, message, source_row, version
 
 
@@ -36,6 +37,11 @@ def test_published_snapshots_land_as_the_newer_one(spark, warehouse, awkward_tab
     assert tombstones and tombstones == rows_of(deletes.select(*place, F.col("message_offset") + 1))
 
 
+def test_holes_in_the_offsets_are_found_across_stretches(spark, awkward_tables):
+    audit = audit_partitions(read_table(spark, awkward_tables, "change_messages"), width=3)
+    assert_same(audit, run_sql(expected_sql("topic_audit"), awkward_tables))
+
+
 def test_a_stopped_bootstrap_resumes_without_doubling(spark, warehouse, stop_before_commit):
     warehouse.source.replace(frame(spark, SOURCE_LOANS, source_row(1), source_row(2)))
     with stop_before_commit("raw_log"):

@@ -11,7 +11,7 @@ from loantide.plans import metric_names as names
 from loantide.plans.rules import load_rules, row_drift
 from loantide.queries.catalog import expected_sql
 from loantide.queries.common import SNAPSHOT_TIME
-from loantide.schemas import CHANGE_MESSAGES, INPUT_TABLES, METRIC_SAMPLES, RAW_LOG, SOURCE_LOANS
+from loantide.schemas import CHANGE_MESSAGES, INPUT_TABLES, METRIC_SAMPLES, MONITOR_POLLS, RAW_LOG, SOURCE_LOANS
 from loantide.sources.inputs import read_table, stream_parquet, table_path
 from loantide.streaming import changes, monitoring, portfolio
 from tests import rows
@@ -107,7 +107,7 @@ def test_a_stopped_stream_of_late_rows_reaches_the_batch_result(
     assert_same(read(warehouse), run_sql(expected_sql(name), awkward_tables))
 
 
-@pytest.mark.parametrize("name", ["stream_land_changes", "stream_landing_rate", "stream_sector_mart"])
+@pytest.mark.parametrize("name", ["stream_land_changes", "stream_poll_gauges", "stream_sector_mart"])
 def test_a_batch_replayed_after_all_its_writes_changes_nothing(
     spark, warehouse, feed, awkward_tables, monkeypatch, setting, name
 ):
@@ -176,15 +176,23 @@ def test_closed_and_deleted_loans_lose_their_score_for_good(warehouse, feed):
     assert scores_after(*opened) == [(3, 3, None)]
 
 
-def test_a_watermark_lets_the_throughput_job_forget_old_offsets(warehouse, feed):
-    arrivals = feed(CHANGE_MESSAGES)
-    for offsets in ([1, 2, 3], [86_400]):
-        stream = arrivals.after(*(rows.message(offset, None) for offset in offsets))
-        query = changes.track_throughput(warehouse, stream.withWatermark("message_ts", "1 hour"))
+def test_a_watermark_lets_the_gauge_job_forget_old_failures(warehouse, feed):
+    arrivals = feed(MONITOR_POLLS)
+    for times in ([1, 2, 2, 3], [86_400]):
+        stream = arrivals.after(*(rows.poll(seconds, source_count=None) for seconds in times))
+        query = monitoring.track_gauges(warehouse, stream.withWatermark("polled_at", "1 hour"))
         query.awaitTermination()
-    remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
-    assert remembered["dedupe"] == 1
-    assert rows_of(changes.read_throughput(warehouse).groupBy("tombstones").count()) == [(1, 5), (3, 5)]
+    assert {state.numRowsTotal for state in query.lastProgress.stateOperators} == {1}
+    assert monitoring.read_gauges(warehouse).first().probe_errors == 4
+
+
+def test_a_late_message_corrects_the_windows_around_it_and_no_others(warehouse, feed):
+    arrivals = feed(CHANGE_MESSAGES)
+    for minutes in ([54, 57, 65], [60, 60]):
+        stream = arrivals.after(*(rows.message(60 * minute, None) for minute in minutes))
+        changes.track_throughput(warehouse, stream).awaitTermination()
+    expected = [(at(minutes=tick), sum(0 <= tick - m < 5 for m in (54, 57, 60, 65))) for tick in range(54, 70)]
+    assert rows_of(changes.read_throughput(warehouse).select("tick", "tombstones")) == expected
 
 
 def test_the_landed_log_feeds_the_live_mart(warehouse, feed):
