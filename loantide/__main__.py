@@ -59,8 +59,10 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         kind = (typing.get_args(hints[name]) or [hints[name]])[0]
         if kind is bool:
             parser.add_argument(option, action="store_true")
+        elif parameter.default is parameter.empty:
+            parser.add_argument(option, type=_PARSERS[kind], required=True)
         else:
-            parser.add_argument(option, type=_PARSERS[kind], required=parameter.default is parameter.empty)
+            parser.add_argument(option, type=_PARSERS[kind], default=parameter.default)
     if hints["return"] is DataFrame:
         parser.add_argument("--output", help="write all rows to this new folder instead of showing the first")
 

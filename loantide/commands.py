@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loantide.jobs import marts, monitoring, replication, upkeep
 from loantide.jobs import refresh as refresh_job
 from loantide.ml import funding
-from loantide.operators.combine import snapshot_changes
 from loantide.plans import rules as alert_rules
 from loantide.plans.models import create_views
 from loantide.plans.reconcile import drift_and_lag
 from loantide.queries.catalog import all_queries
 from loantide.schemas import ALERT_RULES, CHANGE_MESSAGES, METRIC_SAMPLES, MONITOR_POLLS, RAW_LOG, SOURCE_LOANS
-from loantide.sources.external import connector_status, stream_topic
+from loantide.sources.external import connector_status, read_source_table, stream_topic
 from loantide.sources.inputs import read_parquet, stream_parquet
 from loantide.sources.pages import HttpFetch, LivePages, RecordedPages
 from loantide.streaming import changes, portfolio
@@ -66,11 +65,15 @@ def refresh_live(warehouse: Warehouse, *, url: str, run_id: int, last_page: int
     refresh_job.refresh(warehouse, source, f"run-{run_id}", stop_on_failed_run=True)
 
 
-def capture(warehouse: Warehouse, *, old: str, new: str, label: str) -> None:
-    """Publish and land the changes between two snapshots of the source table."""
-    before, after = (read_parquet(warehouse.spark, path, SOURCE_LOANS) for path in (old, new))
-    replication.publish(warehouse, snapshot_changes(before, after, "id"), f"captured-{label}")
-    replication.land_topic(warehouse)
+def capture(
+    warehouse: Warehouse, *, snapshot: str, label: str, jdbc_url: str | None = None, connections: int = 8
+) -> None:
+    """Replicate what changed in a source table kept elsewhere: in Parquet or, with --jdbc-url, a database."""
+    if jdbc_url:
+        rows = read_source_table(warehouse.spark, jdbc_url, snapshot, connections)
+    else:
+        rows = read_parquet(warehouse.spark, snapshot, SOURCE_LOANS)
+    replication.capture(warehouse, rows, f"captured-{label}")
 
 
 def land(warehouse: Warehouse, *, messages: str, label: str, evolve: bool = False) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantide.jobs import JobFailed
+from loantide.operators.combine import snapshot_changes
 from loantide.operators.lookup import literal_rows
 from loantide.plans import evolution, messages
 from loantide.plans.reconcile import drift_and_lag
@@ -39,7 +40,8 @@ def publish(
 ) -> None:
     """Write source rows with an ``op`` to the topic, as messages that outrank all landed versions."""
     offsets = messages.next_offsets(warehouse.topic.read(), warehouse.raw_log.read(), partitions)
-    warehouse.topic.append(messages.encode_changes(changes, offsets, partitions, captured_at), label)
+    encoded = messages.encode_changes(changes, offsets, partitions, captured_at)
+    warehouse.topic.append(encoded, label, source_commit=warehouse.source.commit().number)
 
 
 def publish_outbox(warehouse: Warehouse, captured_at: datetime | None = None) -> None:
@@ -78,6 +80,18 @@ def bootstrap(warehouse: Warehouse, captured_at: datetime | None = None) -> None
         raise OutOfSync(f"The row drift after the snapshot is {drift}")
 
 
+def capture(warehouse: Warehouse, snapshot: DataFrame, label: str, captured_at: datetime | None = None) -> None:
+    """Make ``snapshot`` the source table, and replicate how it differs from the last one published.
+
+    This serves a source that is written elsewhere, such as a database. It is read only once.
+    """
+    source = warehouse.source
+    source.replace(snapshot, label)
+    published = source.read(source.commit(warehouse.topic.commit().notes.get("source_commit", 0)))
+    publish(warehouse, snapshot_changes(published, source.read(), "id"), label, captured_at)
+    land_topic(warehouse)
+
+
 def land_with_schemas(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Land messages under versioned schemas, registering the compatible changes among them.
 

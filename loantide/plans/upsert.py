@@ -16,8 +16,6 @@ from loantide.session import checkpointed
 # The only columns that a record changes in a loan that already exists.
 UPDATED_COLUMNS = ("status", "funded_amount", "updated_at")
 
-_BEFORE_ALL_RUNS = -(2**63)
-
 
 def _arrival() -> Column:
     return F.struct("run_id", "page", "pos")
@@ -96,37 +94,41 @@ def state_after_each_run(runs: DataFrame, records: DataFrame, source: DataFrame,
     differences are added up in the order of the runs. The starting state counts as a run of
     its own before all others.
     """
-    funded = hundredths(F.coalesce(F.col("funded_amount").cast("double"), F.lit(0.0)))
-    start, one = F.lit(_BEFORE_ALL_RUNS).alias("run_id"), F.lit(1)
-    states = stack(
-        source.select("id", start, one.alias("in_source")),
-        live.select("id", start, one.alias("in_target"), funded.alias("cents")),
-        records.select(
-            "id", "run_id", "page", "pos", one.alias("in_source"), one.alias("in_target"), funded.alias("cents")
-        ),
+    # What one loan adds to each total.
+    shares = {
+        "source_count": F.lit(1),
+        "target_count": F.lit(1),
+        "cents": hundredths(F.zeroifnull(F.col("funded_amount").cast("double"))),
+    }
+    in_source, *in_target = (share.alias(name) for name, share in shares.items())
+    start = (runs.agg(F.min("run_id")).scalar() - 1).alias("run_id")
+    sightings = stack(
+        source.select("id", start, in_source),
+        live.select("id", start, *in_target),
+        records.select("id", "run_id", "page", "pos", in_source, *in_target),
     )
-    states = states.groupBy("id", "run_id").agg(
-        F.max("in_source").alias("in_source"),
-        F.max("in_target").alias("in_target"),
+    states = sightings.groupBy("id", "run_id").agg(
+        F.max("source_count").alias("source_count"),
+        F.max("target_count").alias("target_count"),
         F.max(F.struct("page", "pos", "cents"))["cents"].alias("cents"),
     )
-    measures = ("in_source", "in_target", "cents")
-    earlier = {f"earlier_{name}": previous(F.col(name)) for name in measures}
+    earlier = {f"earlier_{name}": previous(F.col(name)) for name in shares}
     steps = in_key_order(checkpointed(states), "id", "run_id", partial(scan, **earlier))
+    differences = (F.sum(F.zeroifnull(name) - F.zeroifnull(f"earlier_{name}")).alias(name) for name in shares)
     per_run = (
-        stack(steps, runs.select("run_id"))
+        stack(steps, runs.select("run_id", F.lit(True).alias("is_run")))
         .groupBy("run_id")
-        .agg(*(F.sum(F.zeroifnull(name) - F.zeroifnull(f"earlier_{name}")).alias(name) for name in measures))
+        .agg(F.max("is_run").alias("is_run"), *differences)
     )
-    totals = {name: running_sum(F.col(name)) for name in measures}
+    totals = {name: running_sum(F.col(name)) for name in shares}
     return (
         scan(checkpointed(per_run), Ordering.in_ranges([], "run_id"), **totals)
-        .where(F.col("run_id") > _BEFORE_ALL_RUNS)
+        .where("is_run")
         .select(
             "run_id",
-            F.col("in_source").alias("source_count"),
-            F.col("in_target").alias("target_count"),
-            (F.col("in_source") - F.col("in_target")).alias("drift"),
+            "source_count",
+            "target_count",
+            (F.col("source_count") - F.col("target_count")).alias("drift"),
             from_hundredths(F.col("cents")).alias("total_funded"),
         )
     )

@@ -16,9 +16,9 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from loantide.operators.combine import stack
 from loantide.plans.pages import MAX_ATTEMPTS, page_answers, parse_responses
 from loantide.schemas import API_PAGES
 from loantide.session import configure
@@ -85,15 +85,15 @@ class LivePages:
 
     def responses(self, spark: SparkSession) -> DataFrame:
         """Every attempt of this run."""
-        recorded = Table(configure(spark), self.recording, API_PAGES)
+        recorded, waves = Table(configure(spark), self.recording, API_PAGES), []
         for first in itertools.count(1, self.wave):
             end = first + self.wave if self.last_page is None else min(first + self.wave, self.last_page + 1)
             label = f"run-{self.run_id}-page-{first}"
             pages = spark.range(first, end, numPartitions=self.connections)
             recorded.append(pages.mapInArrow(self._fetch_pages, API_PAGES), label)
-            answers = page_answers(parse_responses(recorded.written_as(label)))
-            if answers.where("filled").count() < self.wave:
-                return recorded.read().where(F.col("run_id") == self.run_id)
+            waves.append(recorded.written_as(label))
+            if page_answers(parse_responses(waves[-1])).where("filled").count() < self.wave:
+                return stack(*waves)
 
     def _fetch_pages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Fetch a task's consecutive pages. Those after an empty or failed one are never read."""

@@ -151,9 +151,9 @@ class Table:
         elif not self.has("adopted") or self.commit(1).adopted != path:
             raise ValueError(f"{self.path} already holds other data")
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, **notes) -> None:
         """Add rows. A column that only the old or only the new rows have is null in the others."""
-        self._write(rows, self.commit(), label)
+        self._write(rows, self.commit(), label, notes)
 
     def replace(self, rows: DataFrame, label: str | None = None, **notes) -> None:
         """Make ``rows`` the whole table."""
@@ -182,6 +182,8 @@ class Table:
         # A stopped write leaves its folder behind, and that number is passed over.
         number = next(n for n in itertools.count(kept.number + 1) if not self._folder.exists(f"write={n}"))
         folders = self._write_files(rows, f"write={number}")
+        if self.commit().number != kept.number:
+            raise RuntimeError(f"Another job wrote to {self.path} meanwhile, so this write is not committed")
         schema = StructType.fromJson(kept.schema) if kept.schema else StructType()
         derived = [self.partitioning.column] if self.partitioning else []
         for column in rows.schema:

@@ -62,7 +62,7 @@ def track_alerts(
     """Keep the state of every alert instance at every minute, up to its deployment's latest sample.
 
     Time is that of the samples, so a silent series gets its no-data minutes as soon as any other
-    series of its deployment moves on. The rules must stay the same across restarts.
+    series of its deployment moves on. A rule changed between restarts applies from then on.
     """
     kept, states = KeptRows(warehouse, "live_alerts_samples", "ts", ["deployment_id"]), _alerts(warehouse)
     spans = warehouse.keyed_table("live_alerts_spans", ["deployment_id"], schema=_SPANS)

@@ -14,18 +14,20 @@ from loantide.plans.topic import audit_partitions
 from loantide.queries.catalog import expected_sql
 from loantide.queries.replication import decode_changes, evolve_log_schema, rejected_changes
 from loantide.schemas import CHANGE_MESSAGES, RAW_LOG, SOURCE_LOANS
-from loantide.sources.external import from_kafka_records
+from loantide.sources.external import from_kafka_records, read_source_table
 from loantide.sources.inputs import read_table, table_path
 from tests.compare import assert_same, rows_of, run_sql
 from tests.rows import EPOCH, at, change, deletion, frame, message, source_row, version
 
 
-def test_published_snapshots_land_as_the_newer_one(spark, warehouse, awkward_tables):
+def test_published_snapshots_land_as_the_newer_one(spark, warehouse, awkward_tables, stop_before_commit):
     old, new = (read_table(spark, awkward_tables, name) for name in ("source_loans_prior", "source_loans"))
     warehouse.source.replace(old)
     replication.bootstrap(warehouse)
-    replication.publish(warehouse, snapshot_changes(old, new, "id"), "changes")
-    replication.land_topic(warehouse)
+    with stop_before_commit("topic"):
+        replication.capture(warehouse, new, "abandoned")
+    replication.capture(warehouse, new, "next")
+    assert warehouse.raw_log.read().count() == old.count() + snapshot_changes(old, new, "id").count()
     assert row_differences(new, warehouse.raw_log.read()).isEmpty()
 
     topic = warehouse.topic.read()
@@ -151,6 +153,21 @@ def test_schema_evolution_accounts_for_every_message(spark, sample_tables):
     assert {row.outcome for row in report} == {"landed", "held_back"}
 
 
+def test_a_database_is_read_in_ranges_of_ids_and_in_the_declared_types(spark, monkeypatch):
+    source, ranges = frame(spark, SOURCE_LOANS, source_row(3), source_row(90)), []
+
+    def made_up_database(reader, url, table, *partitioning, properties):
+        ranges.extend(partitioning)
+        stored = source.withColumns({"id": F.col("id").cast("int"), "updated_at": F.to_timestamp_ntz("updated_at")})
+        stored.createOrReplaceTempView("stored_loans")
+        return spark.sql(f"SELECT * FROM {table}")
+
+    monkeypatch.setattr(type(spark.read), "jdbc", made_up_database)
+    found = read_source_table(spark, "jdbc:made-up", "stored_loans", connections=4)
+    assert ranges == ["id", 3, 90, 4] and found.schema == SOURCE_LOANS
+    assert_same(found, source)
+
+
 def test_kafka_records_become_change_messages(spark):
     given = frame(spark, CHANGE_MESSAGES, message(3, change(1, name="名前"), message_key='{"id":1}'), message(4, None))
     records = given.selectExpr(

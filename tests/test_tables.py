@@ -1,5 +1,6 @@
 """Writes happen completely or not at all, and never touch earlier files."""
 
+import copy
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -67,6 +68,20 @@ def test_a_replacement_leaves_earlier_readers_undisturbed(table, rows, stop_befo
     assert rows_of(earlier) == [(1, "old", 0), (11, "old", 1)]
 
 
+def test_a_rewrite_does_not_bury_what_another_job_appended_meanwhile(table, rows, monkeypatch):
+    rival, write_files = copy.copy(table), table._write_files
+
+    def write_while_the_rival_appends(*arguments):
+        folders = write_files(*arguments)
+        rival.append(rows("rival", 2))
+        return folders
+
+    monkeypatch.setattr(table, "_write_files", write_while_the_rival_appends)
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.replace(rows("rewritten", 1))
+    assert rows_of(table.read()) == [(2, "rival", 0)]
+
+
 def test_replacing_partitions_can_empty_one_and_spares_the_others(table, rows):
     table.replace(rows("old", -1, 1, 11, 21))
     spared = {name for name in table.read().inputFiles() if "tens=2" in name or "tens=-1" in name}
