@@ -54,15 +54,19 @@ def bootstrap(warehouse: Warehouse) -> None:
     replication.bootstrap(warehouse)
 
 
-def refresh(warehouse: Warehouse, *, pages: str, label: str, now: datetime | None = None) -> None:
+def refresh(
+    warehouse: Warehouse, *, pages: str, label: str, now: datetime | None = None, incremental: bool = False
+) -> None:
     """Ingest recorded API pages, replicate the changes, rebuild both marts and run the checks."""
-    refresh_job.refresh(warehouse, RecordedPages(pages), f"pages-{label}", now)
+    refresh_job.refresh(warehouse, RecordedPages(pages), f"pages-{label}", now, incremental=incremental)
 
 
-def refresh_live(warehouse: Warehouse, *, url: str, run_id: int, last_page: int | None = None) -> None:
+def refresh_live(
+    warehouse: Warehouse, *, url: str, run_id: int, last_page: int | None = None, incremental: bool = False
+) -> None:
     """Refresh from the API itself. A page that fails three times stops the run."""
     source = LivePages(HttpFetch(url), run_id, f"{warehouse.root}/api_pages", last_page)
-    refresh_job.refresh(warehouse, source, f"run-{run_id}", stop_on_failed_run=True)
+    refresh_job.refresh(warehouse, source, f"run-{run_id}", stop_on_failed_run=True, incremental=incremental)
 
 
 def capture(
@@ -89,8 +93,7 @@ def transform(warehouse: Warehouse, *, as_of: date | None = None) -> None:
 
 def update_marts(warehouse: Warehouse) -> None:
     """Apply what has landed since the marts were built, without rebuilding them."""
-    marts.update_sector_mart(warehouse)
-    marts.update_feature_mart(warehouse)
+    marts.update_marts(warehouse)
 
 
 def backfill(warehouse: Warehouse, *, month: int) -> None:

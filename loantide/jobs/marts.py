@@ -147,6 +147,12 @@ def update_feature_mart(warehouse: Warehouse) -> None:
         mart.replace_partitions(stack(fresh, kept), months, log_commit=state.commit.number)
 
 
+def update_marts(warehouse: Warehouse) -> None:
+    """Bring both marts up to date without rebuilding them."""
+    update_sector_mart(warehouse)
+    update_feature_mart(warehouse)
+
+
 def backfill_feature_month(warehouse: Warehouse, posted_ym: int) -> None:
     """Rebuild one posting month, such as 202606, of the feature mart and leave the others alone."""
     mart = warehouse.feature_mart

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from loantide.jobs import JobFailed
 from loantide.jobs.ingest import IngestSummary, ingest
-from loantide.jobs.marts import transform
+from loantide.jobs.marts import transform, update_marts
 from loantide.jobs.replication import land_topic, publish_outbox
 from loantide.sources.pages import PageSource
 from loantide.warehouse import Warehouse
@@ -22,12 +22,16 @@ def refresh(
     label: str,
     now: datetime | None = None,
     stop_on_failed_run: bool = False,
+    incremental: bool = False,
 ) -> IngestSummary:
     """Ingest pages, publish and land the changes, rebuild both marts and run the checks.
 
     An error in a stage stops the later ones; failed checks raise ``ChecksFailed``. ``label``
     names this lot of pages. Every stage picks up whatever the one before has finished, so after
     a stop any later refresh, under this label or a new one, completes the work exactly once.
+
+    An ``incremental`` refresh only updates marts that have been built before. It leaves out the
+    checks, which read every loan.
     """
     now = now or datetime.now(timezone.utc)
     summary = ingest(warehouse, source, label)
@@ -35,5 +39,8 @@ def refresh(
         raise IngestFailed(f"{summary.failed_runs} runs failed")
     publish_outbox(warehouse, now)
     land_topic(warehouse)
-    transform(warehouse, now.date())
+    if incremental and warehouse.feature_mart.exists():
+        update_marts(warehouse)
+    else:
+        transform(warehouse, now.date())
     return summary

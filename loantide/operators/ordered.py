@@ -27,18 +27,24 @@ Aggregate = Callable[[Column], Column]
 class Ordering:
     """Rows grouped by ``keys`` and ordered by ``slice``, then by the unique column ``by``.
 
-    Leave out ``slice`` only if every key is known to be small.
+    Leave out ``slice`` only if every key is known to be small. ``tasks`` fixes how many tasks
+    share the slices; otherwise adaptive execution decides by their compressed size.
     """
 
     keys: Sequence[str]
     by: str
     slice: Column | None = None
+    tasks: int | None = None
 
     @classmethod
     def in_ranges(cls, keys: Sequence[str], by: str, width: int = RANGE_WIDTH) -> Ordering:
         """Order by a fairly dense integer, at most ``width`` rows to a slice."""
         return cls(keys, by, floor_div(F.col(by), width))
 
+    def spread(self, sliced: DataFrame) -> DataFrame:
+        """Rows that have their ``_slice``, ready for a window over each slice."""
+        return sliced.repartition(self.tasks, *self.keys, "_slice") if self.tasks else sliced
+
 
 def in_key_order(
     rows: DataFrame, key: str, by: str, apply: Callable[[DataFrame, Ordering], DataFrame]
@@ -52,7 +58,8 @@ def in_key_order(
     The list of hot keys is broadcast and holds the ``MAX_HOT_KEYS`` largest. A key that misses
     the list has less than that fraction of the rows and is simply treated as a short one.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    settings = rows.sparkSession.conf
+    hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     span = F.max(by).cast("double") - F.min(by) + 1
     hot_keys = (
         rows.groupBy(key)
@@ -67,9 +74,9 @@ def in_key_order(
     is_copy = F.lag(by).over(Window.partitionBy(key).orderBy(by)).eqNullSafe(F.col(by))
     short = marked.where(width.isNull()).withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_width", "_copy")
     hot = marked.where(width.isNotNull()).distinct()
-    return apply(short, Ordering([key], by)).unionByName(
-        apply(hot, Ordering([key], by, floor_div(F.col(by), width))).drop("_width")
-    )
+    # One key's rows compress so well that adaptive execution would merge their slices again.
+    sliced = Ordering([key], by, floor_div(F.col(by), width), int(settings.get("spark.sql.shuffle.partitions")))
+    return apply(short, Ordering([key], by)).unionByName(apply(hot, sliced).drop("_width"))
 
 
 @dataclass(frozen=True)
@@ -151,6 +158,7 @@ def scan(rows: DataFrame, ordering: Ordering, **folds: Fold) -> DataFrame:
     return (
         sliced.withColumns(values)
         .unionByName(openings, allowMissingColumns=True)
+        .transform(ordering.spread)
         .withColumns(folded(within, lambda fold: fold.until))
         .where(F.col("_opening").isNull())
         .drop("_slice", "_opening")
@@ -179,7 +187,8 @@ def runs(
     group = list(ordering.keys)
     if ordering.slice is not None:
         group.append("_slice")
-        pieces = _join_pieces(pieces.withColumn("_slice", ordering.slice), group, same, boundary, measures)
+        sliced = ordering.spread(pieces.withColumn("_slice", ordering.slice))
+        pieces = _join_pieces(sliced, group, same, boundary, measures)
         # Only the first and last piece of a slice can go on in another, so only those meet.
         inner = (F.col("_run") > 1) & F.col(f"next_{ordering.by}").isNotNull()
         pieces = pieces.withColumn("_slice", F.when(inner, F.col("_slice")))

@@ -33,6 +33,7 @@ from loantide.schemas import INT, struct
 from loantide.sources.folder import Folder
 from loantide.sources.inputs import stream_parquet
 
+_LANES = 8
 _DIGITS = 12
 _ANY_NUMBER = "[0-9]" * _DIGITS
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
@@ -199,11 +200,11 @@ class Table:
             ordered.write.parquet(target)
             return [folder]
         column = self.partitioning.column
-        order = [column, *self.sort_by]
-        # Ranges of the sort order split a crowded partition over many tasks and still give few
-        # files. Ending on the input task lets even the copies of a single row be split.
-        ranges = rows.withColumn(column, self.partitioning.value).repartitionByRange(*order, F.spark_partition_id())
-        ranges.sortWithinPartitions(*order).write.partitionBy(column).parquet(target)
+        # A crowded partition, even one of a single row's copies, goes out in lanes by input task.
+        # Rebalancing then splits large lanes further and packs small ones together.
+        lanes = rows.withColumns({column: self.partitioning.value, "_lane": F.spark_partition_id() % _LANES})
+        balanced = lanes.hint("rebalance", column, "_lane").drop("_lane")
+        balanced.sortWithinPartitions(column, *self.sort_by).write.partitionBy(column).parquet(target)
         return sorted(f"{folder}/{name}" for name in self._folder.matches(f"{folder}/{column}=*"))
 
     def _scan(self, commit: Commit) -> DataFrame:

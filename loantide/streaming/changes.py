@@ -18,7 +18,6 @@ from loantide.plans.raw_log import is_live, latest_versions, net_changes
 from loantide.plans.series import with_ticks
 from loantide.plans.topic import receipts, throughput
 from loantide.schemas import RAW_LOG
-from loantide.session import cached
 from loantide.sources.table import KeyedTable
 from loantide.streaming.kept import KeptRows
 from loantide.streaming.runner import start
@@ -72,15 +71,14 @@ def track_throughput(
     warehouse: Warehouse, messages: DataFrame, every: str | None = None, minutes: int = 5
 ) -> StreamingQuery:
     """Keep the rows landed, the rejects and the bytes received in the ``minutes`` up to each minute."""
-    kept, windows = KeptRows(warehouse, "throughput_receipts", "message_ts"), _throughput(warehouse)
+    kept, windows = KeptRows(warehouse, "throughput_receipts", "message_ts", hours=6), _throughput(warehouse)
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            kept.add(batch, label)
-            affected = kept.ranges_of(batch).withColumn("to_step", F.col("to_step") + (minutes - 1))
-            steps = affected.select(F.explode(F.sequence("from_step", "to_step")).alias("step"))
-            recounted = throughput(kept.within(affected, minutes - 1), minutes)
-            windows.upsert(with_ticks(recounted.join(steps, "step", "left_semi")), label)
+        kept.add(batch, label)
+        affected = kept.ranges_added(label).withColumn("to_step", F.col("to_step") + (minutes - 1))
+        steps = affected.select(F.explode(F.sequence("from_step", "to_step")).alias("step"))
+        recounted = throughput(kept.within(affected, minutes - 1), minutes)
+        windows.upsert(with_ticks(recounted.join(steps, "step", "left_semi")), label)
 
     return start(warehouse, "throughput", receipts(messages), write, every)
 

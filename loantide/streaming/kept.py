@@ -14,40 +14,38 @@ from loantide.operators.lookup import measured
 from loantide.sources.table import Partitioning
 from loantide.warehouse import Warehouse
 
-_HOUR_STEPS = HOUR // MINUTE
-
 
 class KeptRows:
-    """A table of rows by the hour of their ``time``, from which ranges of minutes are read again.
+    """A table of rows in slices of ``hours`` by their ``time``, from which minutes are read again.
 
     A micro-batch recomputes just the minutes that it can affect, with the batch code. Its cost
     does not grow with the history, and old rows rest in Parquet instead of in a state store.
-    A range is a row of ``keys``, ``from_step`` and ``to_step``.
+    A range of minutes is a row of ``keys``, ``from_step`` and ``to_step``.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, time: str, keys: Sequence[str] = ()):
-        self._keys, self._step = keys, step_ceil(time)
-        by_hour = Partitioning("hour", floor_div(self._step, _HOUR_STEPS).cast("int"))
-        self._table = warehouse.table(name, partitioning=by_hour, sort_by=[*keys, time])
+    def __init__(self, warehouse: Warehouse, name: str, time: str, keys: Sequence[str] = (), hours: int = 1):
+        self._keys, self._step, self._width = keys, step_ceil(time), hours * HOUR // MINUTE
+        by_slice = Partitioning("slice", floor_div(self._step, self._width).cast("int"))
+        self._table = warehouse.table(name, partitioning=by_slice)
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Keep the rows of a micro-batch."""
         self._table.append(rows, label)
         self._table.merge_quiet_partitions()
 
-    def ranges_of(self, rows: DataFrame) -> DataFrame:
-        """Ranges, at most one per hour and key, that cover the minutes of some rows."""
-        minutes = rows.withColumns({"from_step": self._step, "to_step": self._step})
-        return cover_by_slice(minutes, self._keys, _HOUR_STEPS).drop("slice")
+    def ranges_added(self, label: str) -> DataFrame:
+        """Ranges, at most one per slice and key, that cover the minutes of a micro-batch's rows."""
+        minutes = self._table.written_as(label).withColumns({"from_step": self._step, "to_step": self._step})
+        return cover_by_slice(minutes, self._keys, self._width).drop("slice")
 
     def within(self, ranges: DataFrame, lead_minutes: int = 0) -> DataFrame:
-        """The kept rows in the ranges and in the minutes leading up to them. Other hours stay unread."""
+        """The kept rows in the ranges and in the minutes leading up to them. Other slices stay unread."""
         extended = ranges.withColumn("from_step", F.col("from_step") - lead_minutes)
-        wanted = measured(cover_by_slice(extended, self._keys, _HOUR_STEPS).withColumnRenamed("slice", "hour"))
-        hours = [row.hour for row in wanted.select("hour").distinct().collect()]
+        wanted = measured(cover_by_slice(extended, self._keys, self._width))
+        slices = [row.slice for row in wanted.select("slice").distinct().collect()]
         return (
-            self._table.read(self._table.commit().in_partitions(hours))
-            .join(wanted, [*self._keys, "hour"])
+            self._table.read(self._table.commit().in_partitions(slices))
+            .join(wanted, [*self._keys, "slice"])
             .where(self._step.between(F.col("from_step"), F.col("to_step")))
-            .drop("hour", "from_step", "to_step")
+            .drop("slice", "from_step", "to_step")
         )

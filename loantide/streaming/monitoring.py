@@ -17,7 +17,7 @@ from loantide.plans.polls import current_monitor_state
 from loantide.plans.rules import Rule
 from loantide.plans.series import LOOKBACK_SECONDS, SERIES, counter_rates, of_metrics, watched_steps, with_ticks
 from loantide.schemas import LONG, TEXT, struct
-from loantide.session import cached
+from loantide.session import checkpointed
 from loantide.sources.table import KeyedTable
 from loantide.streaming.kept import KeptRows
 from loantide.streaming.runner import start, start_aggregate
@@ -45,7 +45,7 @@ def track_rates(
 
     def write(batch: DataFrame, label: str) -> None:
         kept.add(batch, label)
-        affected = kept.within(kept.ranges_of(batch))
+        affected = kept.within(kept.ranges_added(label))
         rates.upsert(with_ticks(counter_rates(affected, [MINUTE]).drop("range_seconds")), label)
 
     return start(warehouse, "live_rates", of_metrics(samples, counters), write, every)
@@ -74,12 +74,13 @@ def track_alerts(
         if evaluated.has(label):
             return
         kept.add(of_metrics(batch, [rule.metric for rule in rules]), label)
-        spans.upsert(_widened(spans.read(), watched_steps(batch)), label)
+        # Spans only ever widen, so their outdated layers do no harm and need no merging.
+        spans.upsert(_widened(spans.read_layers(), watched_steps(batch)), label)
         active = spans.written_as(label)
-        instances = _with_progress(alert_instances(batch, active, rules), evaluated.read(), active)
-        with cached(instances), cached(_outdated_ranges(instances, kept.ranges_of(batch), reach)) as ranges:
-            states.upsert(states_in_ranges(kept.within(ranges, reach), ranges, rules), label)
-            evaluated.upsert(instances.select(*_INSTANCES.names), label)
+        instances = checkpointed(_with_progress(alert_instances(batch, active, rules), evaluated.read_layers(), active))
+        ranges = checkpointed(_outdated_ranges(instances, kept.ranges_added(label), reach))
+        states.upsert(states_in_ranges(kept.within(ranges, reach), ranges, rules), label)
+        evaluated.upsert(instances.select(*_INSTANCES.names), label)
 
     return start(warehouse, "live_alerts", samples, write, every)
 
@@ -103,7 +104,7 @@ def _with_progress(seen: DataFrame, evaluated: DataFrame, spans: DataFrame) -> D
     return (
         stack(seen, done)
         .groupBy(*INSTANCE)
-        .agg(F.max("first_done").alias("first_done"), F.max("last_done").alias("last_done"))
+        .agg(F.min("first_done").alias("first_done"), F.max("last_done").alias("last_done"))
         .join(spans, "deployment_id")
     )
 

@@ -23,6 +23,9 @@ def test_a_warehouse_from_its_first_start_to_a_repair(run, warehouse, tmp_path,
 
     assert run("init", "--source", source) == run("bootstrap") == 0
     assert run("refresh", "--pages", pages, "--label", "first", "--now", "2026-07-01") == 0
+    assert run("refresh", "--pages", pages, "--label", "second", "--incremental") == 0
+    assert warehouse.check_report.commit().number == 1
+    assert warehouse.sector_mart.commit().notes["log_commit"] == warehouse.raw_log.commit().number == 3
     assert run("stream", "--job", "land", "--source", messages) == 0
     assert run("transform") == 1
     assert "non_negative on staged.loan_amount" in capsys.readouterr().err
