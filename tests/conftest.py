@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.enabled": "false",
@@ -48,7 +49,7 @@ def awkward_tables(tmp_path_factory) -> Path:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["sample_tables", "awkward_tables"])
+@pytest.fixture(scope="module", params=["sample_tables", "awkward_tables"])
 def folder(request) -> str:
     return str(request.getfixturevalue(request.param))
 

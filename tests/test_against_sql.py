@@ -1,6 +1,7 @@
 """Every query with a fixed result equals its DuckDB statement."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,17 +13,26 @@ from tests.compare import assert_same, run_sql
 STATED = [name for name in all_queries() if name in sql_sources()]
 
 
-@pytest.fixture(autouse=True)
-def many_keys_count_as_hot(setting):
-    with setting(HOT_KEY_ROWS_SETTING, 12):
-        yield
+@pytest.fixture(scope="module")
+def result_of(request, spark, folder):
+    """Gives a query's result. The selected batch queries run side by side, each in its own session."""
+
+    def run(name):
+        session = spark.newSession()
+        session.conf.set(HOT_KEY_ROWS_SETTING, 12)
+        return all_queries()[name](session, folder).toArrow()
+
+    selected = {item.callspec.params["name"] for item in request.session.items if "result_of" in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        started = {name: pool.submit(run, name) for name in sorted(selected) if not name.startswith("stream_")}
+    return lambda name: started[name].result() if name in started else run(name)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, folder, name):
+def test_query_equals_its_sql(result_of, folder, name):
     expected = run_sql(expected_sql(name), folder)
     assert expected.num_rows > 0
-    assert_same(all_queries()[name](spark, folder), expected)
+    assert_same(result_of(name), expected)
 
 
 def test_published_messages_say_what_changed(spark, folder):
