@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Any character but a blank, tab, line feed, vertical tab, form feed or carriage return.
+# Words end at a blank, tab, line feed, vertical tab, form feed or carriage return.
+WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantide.llm.columns import WORD_CHARACTER, let, texts_of
+from loantide.llm.columns import WHITE_SPACE, WORD_CHARACTER, let, texts_of
 from loantide.operators.lookup import measured
 
 BUCKETS = 1 << 14
@@ -33,11 +33,11 @@ def fit_log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCK
     trusted text every ratio is 0. So is that of a bucket that the corpus never fills.
     """
     marks = measured(trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True)))
-    pairs = let(_words(), lambda words: F.arrays_zip(words.alias("word"), _following(words).alias("following")))
     counts = (
         texts_of(documents)
         .join(marks, "doc_id", "left")
-        .select("is_trusted", F.inline(pairs).alias("word", "following"))
+        .select("is_trusted", _words().alias("words"))
+        .select("is_trusted", F.inline(F.arrays_zip("words", _following(F.col("words")))).alias("word", "following"))
         .select("is_trusted", F.explode(F.array(*_buckets(F.col("word"), F.col("following"), buckets))).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target"))
@@ -85,7 +85,7 @@ def apply_rules(documents: DataFrame, log_ratios: Sequence[float], min_log_ratio
 
 
 def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(f"{WORD_CHARACTER}+"), 0)
+    return F.array_remove(F.split("text", WHITE_SPACE), "")
 
 
 def _following(words: Column) -> Column:
@@ -111,8 +111,9 @@ def _surplus(values: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
+    """A 64-bit hash of every three words in a row. Only those of one text are ever compared."""
     third_words = F.slice(words, 3, F.size(words))
-    return F.transform(third_words, lambda third, at: F.concat_ws(" ", words[at], words[at + 1], third))
+    return F.transform(third_words, lambda third, at: F.xxhash64(words[at], words[at + 1], third))
 
 
 def _covered_by_repeats(windows: Column) -> Column:
@@ -120,10 +121,11 @@ def _covered_by_repeats(windows: Column) -> Column:
 
     def repeated(ordered: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, rank - 1)["words"], F.get(ordered, rank + 1)["words"])
+            before, after = (F.get(ordered, rank + step)["window"] for step in (-1, 1))
+            return (entry["window"] == before) | (entry["window"] == after)
 
         return F.filter(ordered, has_twin)["at"]
 
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("at")))
+    placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
     covered = F.flatten(F.transform(let(F.sort_array(placed), repeated), lambda at: F.array(at, at + 1, at + 2)))
     return F.when(_surplus(windows) > 0, F.size(F.array_distinct(covered))).otherwise(0)
