@@ -68,6 +68,7 @@ class LogBilinear:
         entries of a matrix product. Scoring then needs no pass over the vocabulary.
         """
         shifts = (self.context_vectors @ self.position_matrices).astype(np.float64)
+        shifts[:, :, -1] = 0
         sums = np.zeros((self.contexts, self.contexts))
         for begin in range(0, len(self.unigram), 1024):
             targets, unigram = self.target_vectors[begin : begin + 1024], self.unigram[begin : begin + 1024]
