@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +50,11 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the bytes that repeat an earlier document, and a digest of what remains without them."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return remove_repeats(read_corpus(spark, folder)).select(
         "doc_id",
         "n_bytes",
-        F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start).alias("n_removed"),
+        removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -92,3 +94,8 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None
 def multilingual_codec(tokenizer_folder: str | None = None) -> BytePairCodec:
     """The vocabulary ``RANK_FILE`` from that folder, or from the one that ``TOKENIZER_DIR`` names."""
     return BytePairCodec.from_ranks(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
+def statement(name: str) -> str:
+    """One of the DuckDB statements beside this module, over views named like the corpus tables."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
