@@ -3,30 +3,37 @@
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A field name that no document can know.
+_END_MARK = f"end_{secrets.token_hex(16)}"
 
 
 def json_object(text: Column | str, schema: str) -> Column:
     """``text`` read as ``schema``, or null unless it is exactly one valid JSON object.
 
-    ``from_json`` stops after the first value and ignores what follows. Reading the text as
-    the first of two array elements makes the parser go through to its end. Declare a field
-    as VARIANT or STRING if a value of an unexpected type must not void the document.
+    ``from_json`` stops after the first value and ignores what follows. So the text is read as the
+    first of two array elements, and the second must come back with a mark that the text cannot
+    forge. ``schema`` is a struct or a map. Declare a field as VARIANT or STRING if a value of an
+    unexpected type must not void the document.
 
     The result is a one-row generator, so give it a column of its own. That keeps Catalyst
     from copying the parse into every later filter.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
-    sole = F.transform(
-        F.array(pair),
-        lambda parsed: F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0)),
-    )
-    return F.explode(sole)
+    is_struct = schema.startswith("struct<")
+    marked = schema.replace("<", f"<{_END_MARK} string, ", 1) if is_struct else schema
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"end"}}]')), f"array<{marked}>", _STRICT)
+
+    def sole(parsed: Column) -> Column:
+        is_whole = (F.size(parsed) == 2) & F.get(parsed, 1)[_END_MARK].isNotNull()
+        return F.when(is_whole, parsed[0].dropFields(_END_MARK) if is_struct else parsed[0])
+
+    return F.explode(F.transform(F.array(pair), sole))
 
 
 def is_absent(value: Column) -> Column:

@@ -25,10 +25,11 @@ def hundredths(value: Column) -> Column:
     """A two-place double as a whole number, which adds up exactly and without overflow.
 
     Going through a long is several times faster than the direct cast, which only serves
-    values too large for one.
+    values too large for one. A value of 10^26 or more fails the job, rather than leaving the sum.
     """
     scaled = F.rint(value * 100)
-    return F.coalesce(scaled.try_cast("long").cast(WHOLE_NUMBER), scaled.try_cast(WHOLE_NUMBER))
+    refusal = F.when(value.isNotNull(), F.raise_error(F.concat(F.lit("Cannot add up exactly: "), value)))
+    return F.coalesce(scaled.try_cast("long").cast(WHOLE_NUMBER), scaled.try_cast(WHOLE_NUMBER), refusal)
 
 
 def from_hundredths(value: Column) -> Column:

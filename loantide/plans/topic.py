@@ -66,7 +66,7 @@ def audit_partitions(messages: DataFrame, width: int = 1024) -> DataFrame:
 
 
 def audit_keys(messages: DataFrame) -> DataFrame:
-    """Per partition, how its accepted messages are keyed, and how many its busiest loan has.
+    """Per partition, how its accepted messages are keyed, and its busiest loan (in a tie, the smallest id).
 
     Offsets order a loan's changes only while its key sends them all to one partition. Missing
     and wrong keys put that at risk, and ``split_loans`` have lost it.
@@ -90,6 +90,7 @@ def audit_keys(messages: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in counts),
             F.count("*").alias("loans"),
             F.count_if("is_split").alias("split_loans"),
+            F.min_by("id", F.struct(-F.col("messages"), "id")).alias("busiest_loan"),
             F.max("messages").alias("busiest_loan_messages"),
         )
     )

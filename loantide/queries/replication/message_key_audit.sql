@@ -9,6 +9,7 @@ WITH accepted AS (
 )
 SELECT topic_partition, count(*) AS messages, count(*) FILTER (keyed_id IS NULL) AS without_key,
        count(*) FILTER (keyed_id <> id) AS with_wrong_key, count(DISTINCT id) AS loans,
-       count(DISTINCT id) FILTER (here < anywhere) AS split_loans, max(here) AS busiest_loan_messages
+       count(DISTINCT id) FILTER (here < anywhere) AS split_loans,
+       first(id ORDER BY here DESC, id) AS busiest_loan, max(here) AS busiest_loan_messages
 FROM placed
 GROUP BY topic_partition

@@ -36,6 +36,12 @@ def test_money_adds_up_exactly_beyond_the_range_of_a_long(spark, x):
     assert_maps(spark, DOUBLE, numbers.hundredths(x), {0.29: 29, -1.1: -110, 1e17: 10**19})
 
 
+def test_an_amount_too_large_to_add_up_fails_instead_of_leaving_the_sum(spark, x):
+    assert evaluate(spark, DOUBLE, [None], numbers.hundredths(x)) == [None]
+    with pytest.raises(Exception, match="Cannot add up exactly: 1.0E27"):
+        evaluate(spark, DOUBLE, [1e27], numbers.hundredths(x))
+
+
 def test_only_real_numbers_are_finite(spark, x):
     values = [0.0, -1e308, math.nan, math.inf, -math.inf, None]
     assert evaluate(spark, DOUBLE, values, numbers.is_finite(x)) == [True, True, False, False, False, None]
