@@ -11,10 +11,17 @@ from loantide.jobs import marts, monitoring, replication, upkeep
 from loantide.jobs import refresh as refresh_job
 from loantide.ml import funding
 from loantide.plans import rules as alert_rules
-from loantide.plans.models import create_views
-from loantide.plans.reconcile import drift_and_lag
+from loantide.plans.polls import MAX_DRIFT
 from loantide.queries.catalog import all_queries
-from loantide.schemas import ALERT_RULES, CHANGE_MESSAGES, METRIC_SAMPLES, MONITOR_POLLS, RAW_LOG, SOURCE_LOANS
+from loantide.schemas import (
+    ALERT_RULES,
+    CHANGE_MESSAGES,
+    MESSAGE_REPAIRS,
+    METRIC_SAMPLES,
+    MONITOR_POLLS,
+    RAW_LOG,
+    SOURCE_LOANS,
+)
 from loantide.sources.external import connector_status, read_source_table, stream_topic
 from loantide.sources.inputs import read_parquet, stream_parquet
 from loantide.sources.pages import HttpFetch, LivePages, RecordedPages
@@ -34,6 +41,7 @@ STREAMS = {
     "gauges": (live_monitoring.track_gauges, MONITOR_POLLS),
     "rates": (live_monitoring.track_rates, METRIC_SAMPLES),
     "alerts": (live_monitoring.track_alerts, METRIC_SAMPLES),
+    "alert-events": (live_monitoring.track_alert_events, METRIC_SAMPLES),
 }
 
 
@@ -41,12 +49,16 @@ class UsageError(ValueError):
     """A command was given an option that makes no sense."""
 
 
-def init(warehouse: Warehouse, *, source: str | None = None, log: str | None = None) -> None:
+def init(
+    warehouse: Warehouse, *, source: str | None = None, log: str | None = None, topic_partitions: int | None = None
+) -> None:
     """Start a warehouse from an existing source table or raw log, without copying them."""
     if source:
         warehouse.source.adopt(source)
     if log:
         warehouse.raw_log.adopt(log)
+    if topic_partitions is not None:
+        replication.create_topic(warehouse, topic_partitions)
 
 
 def bootstrap(warehouse: Warehouse) -> None:
@@ -86,14 +98,21 @@ def land(warehouse: Warehouse, *, messages: str, label: str, evolve: bool = Fals
     job(warehouse, read_parquet(warehouse.spark, messages, CHANGE_MESSAGES), f"messages-{label}")
 
 
+def replay(warehouse: Warehouse, *, repairs: str, label: str, messages: str | None = None) -> DataFrame:
+    """Land repairs of rejected messages, and show what they change. --messages is the topic, if not this one's."""
+    topic = read_parquet(warehouse.spark, messages, CHANGE_MESSAGES) if messages else warehouse.topic.read()
+    handed_in = read_parquet(warehouse.spark, repairs, MESSAGE_REPAIRS)
+    return replication.replay(warehouse, handed_in, topic, f"repairs-{label}")
+
+
 def transform(warehouse: Warehouse, *, as_of: date | None = None) -> None:
     """Rebuild both marts and run the data checks."""
     marts.transform(warehouse, as_of or datetime.now(timezone.utc).date())
 
 
-def update_marts(warehouse: Warehouse) -> None:
+def update_marts(warehouse: Warehouse, *, as_of: date | None = None) -> None:
     """Apply what has landed since the marts were built, without rebuilding them."""
-    marts.update_marts(warehouse)
+    marts.update_marts(warehouse, as_of)
 
 
 def backfill(warehouse: Warehouse, *, month: int) -> None:
@@ -106,6 +125,12 @@ def history(warehouse: Warehouse) -> None:
     marts.rebuild_history(warehouse)
 
 
+def catalog(warehouse: Warehouse) -> DataFrame:
+    """Publish the catalog of all columns of the raw log, the views and the built marts."""
+    marts.publish_catalog(warehouse)
+    return warehouse.column_catalog.read()
+
+
 def compact(warehouse: Warehouse, *, before: datetime | None = None) -> None:
     """Drop superseded versions from the raw log: all of them, or those that arrived before a time."""
     if before is None:
@@ -114,9 +139,19 @@ def compact(warehouse: Warehouse, *, before: datetime | None = None) -> None:
         upkeep.expire(warehouse, before)
 
 
-def reconcile(warehouse: Warehouse, *, now: datetime | None = None) -> DataFrame:
-    """Compare source and target row counts, and show how stale the target is."""
-    return drift_and_lag(warehouse.source.read(), warehouse.raw_log.read(), now)
+def compact_tables(warehouse: Warehouse) -> None:
+    """Drop overridden rows from the source table and from the tables that updates and streams append to."""
+    upkeep.compact_keyed_tables(warehouse)
+
+
+def erase(warehouse: Warehouse) -> None:
+    """Erase the names of deleted loans from the raw log; fail, naming them, while replaced files still hold any."""
+    upkeep.erase_deleted_borrowers(warehouse)
+
+
+def reconcile(warehouse: Warehouse, *, now: datetime | None = None, tolerance: int = MAX_DRIFT) -> DataFrame:
+    """Compare source and target row counts and show how stale the target is; fail beyond the tolerated drift."""
+    return replication.reconcile(warehouse, now, tolerance)
 
 
 def repair(warehouse: Warehouse) -> DataFrame:
@@ -160,26 +195,22 @@ def stream(
 ) -> None:
     """Run a continuous job on a folder, a Kafka topic (with --brokers) or the warehouse's raw log."""
     start, schema = _chosen(STREAMS, job)
-    if job == "alerts":
+    if job in ("alerts", "alert-events"):
         start = partial(start, rules=_rules(warehouse.spark, rules))
     if source and not brokers:
         rows = stream_parquet(warehouse.spark, source, schema)
     elif source and schema == CHANGE_MESSAGES:
         rows = stream_topic(warehouse.spark, brokers, source)
     elif not brokers and schema == RAW_LOG:
-        rows = warehouse.raw_log.stream()
+        rows = warehouse.raw_log
     else:
         raise UsageError(f"{job} needs a folder as --source")
     start(warehouse, rows, every=every).awaitTermination()
 
 
 def sql(warehouse: Warehouse, *, text: str) -> DataFrame:
-    """Answer SQL over staged_loans, enriched_loans and, once built, sector_mart and feature_mart."""
-    create_views(warehouse.raw_log.read())
-    if warehouse.sector_mart.exists():
-        marts.read_sector_mart(warehouse.sector_mart).createOrReplaceTempView("sector_mart")
-    if warehouse.feature_mart.exists():
-        warehouse.feature_mart.read().createOrReplaceTempView("feature_mart")
+    """Answer SQL over source_loans, raw_log, staged_loans, enriched_loans, sector_mart and feature_mart."""
+    marts.name_tables(warehouse)
     return warehouse.spark.sql(text)
 
 
@@ -205,11 +236,15 @@ COMMANDS = (
     refresh_live,
     capture,
     land,
+    replay,
     transform,
     update_marts,
     backfill,
     history,
+    catalog,
     compact,
+    compact_tables,
+    erase,
     reconcile,
     repair,
     poll,

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loantide.operators.lookup import having_keys, measured
+from loantide.operators.lookup import measured
 from loantide.plans import pages
-from loantide.plans.upsert import upserted_rows
+from loantide.plans.upsert import first_and_last, upserted_rows
 from loantide.session import cached, checkpointed
 from loantide.sources.pages import PageSource
 from loantide.warehouse import Warehouse
@@ -38,9 +38,9 @@ def ingest(warehouse: Warehouse, source: PageSource, label: str) -> IngestSummar
         with cached(pages.page_answers(pages.parse_responses(source.responses(warehouse.spark)))) as answers:
             read = _read_and_report(warehouse, answers, label)
             warehouse.quarantine.append(pages.rejected_pages(read), label)
-            records = pages.accepted_records(read)
-            existing = having_keys(warehouse.source.read(), records.select("id").distinct())
-            warehouse.outbox.append(upserted_rows(existing, records), label)
+            with cached(first_and_last(pages.accepted_records(read))) as incoming:
+                existing = warehouse.source.read(ids=incoming.select("id"))
+                warehouse.outbox.append(upserted_rows(existing, incoming), label)
         _apply_outbox(warehouse)
     return _summarise(warehouse, label)
 
@@ -69,7 +69,7 @@ def _read_and_report(warehouse: Warehouse, answers: DataFrame, label: str) -> Da
 
 def _apply_outbox(warehouse: Warehouse) -> None:
     for label in warehouse.source.labels_pending_from(warehouse.outbox):
-        warehouse.source.upsert(warehouse.outbox.written_as(label).drop("op"), label)
+        warehouse.source.append(warehouse.outbox.written_as(label).drop("op"), label)
 
 
 def _summarise(warehouse: Warehouse, label: str) -> IngestSummary:

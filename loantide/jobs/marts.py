@@ -1,16 +1,17 @@
-"""Building the marts from the raw log, and bringing them up to date.
+"""Building the marts from the raw log, bringing them up to date, and checking them.
 
-A mart notes the commit of the raw log that it reflects. An update applies exactly what has
-landed since, so running it twice, or after a rebuild, never counts a change again.
+Updates never read the old part of the log. They work from a narrow table of each loan's newest
+version, and a mart notes the commit of that table that it reflects. An update applies exactly what
+has come since, so running it twice, or after a rebuild, never counts a change again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,39 +19,28 @@ from pyspark.sql import functions as F
 from loantide.jobs import JobFailed
 from loantide.operators.combine import stack
 from loantide.operators.lookup import literal_rows, measured
+from loantide.plans.catalog import column_catalog
 from loantide.plans.features import loan_features
 from loantide.plans.history import validity_periods
 from loantide.plans.models import create_views, enrich_loans, stage_loans
 from loantide.plans.portfolio import EXACT_COLUMNS, MART_KEY, adjusted_totals, loan_totals, sector_mart
 from loantide.plans.quality import MODEL_CHECKS, Check, check_report
-from loantide.plans.raw_log import is_live, live_loans, net_changes
+from loantide.plans.raw_log import VERSION_COLUMNS, is_live, latest_versions, live_loans, net_changes
 from loantide.session import cached
-from loantide.sources.table import Commit, Table
+from loantide.sources.table import Table
 from loantide.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_MART_INPUTS = ("id", "funded_amount", "loan_amount", "sector", "country", "posted_date")
+# What the marts and the built-in checks read of a loan, and what they do not under its raw and its staged name.
+_TRACKED = (*VERSION_COLUMNS, "status", "funded_amount", "loan_amount", "sector", "country", "posted_date")
+_UNTRACKED = {"name": "entrepreneur_name", "activity": "activity", "town": "town"}
 
 
 class ChecksFailed(JobFailed):
     """Some data checks failed. The marts and the check report have been written all the same."""
 
 
-@dataclass(frozen=True)
-class LogState:
-    """The live loans as of one commit of the raw log."""
-
-    commit: Commit
-    live: DataFrame
-
-    @classmethod
-    def current(cls, warehouse: Warehouse) -> LogState:
-        """The state that the raw log describes now."""
-        commit = warehouse.raw_log.commit()
-        return cls(commit, live_loans(warehouse.raw_log.read(commit)))
-
-
 def read_sector_mart(table: Table) -> DataFrame:
     """A stored sector mart without its bookkeeping columns."""
     return table.read().drop(*EXACT_COLUMNS)
@@ -61,17 +51,33 @@ def write_sector_mart(table: Table, totals: DataFrame, label: str | None = None,
     table.replace(sector_mart(totals).orderBy(*MART_KEY), label, **notes)
 
 
-def rebuild_sector_mart(warehouse: Warehouse, state: LogState | None = None) -> None:
-    """Replace the sector mart by one built from the whole raw log."""
-    state = state or LogState.current(warehouse)
-    write_sector_mart(warehouse.sector_mart, loan_totals(state.live, MART_KEY), log_commit=state.commit.number)
+def track_newest_versions(warehouse: Warehouse, afresh: bool = False) -> int:
+    """Add what has landed to the table of newest versions, and return the number of that table's commit."""
+    log, newest = warehouse.raw_log, warehouse.newest_versions
+    now, then = log.commit(), log.commit(newest.commit().notes.get("log_commit", 0))
+    if afresh or not newest.exists() or not now.extends(then):
+        newest.replace(latest_versions(log.read(now).select(*_TRACKED)), log_commit=now.number)
+    elif now != then:
+        newest.append(latest_versions(log.added(then, now).select(*_TRACKED)), log_commit=now.number)
+    return newest.commit().number
+
+
+def rebuild_sector_mart(warehouse: Warehouse, tracked: int | None = None) -> None:
+    """Replace the sector mart, from that commit of the newest versions or else from the whole raw log."""
+    write_sector_mart(warehouse.sector_mart, loan_totals(_live(warehouse, tracked), MART_KEY), tracked=tracked)
 
 
-def rebuild_feature_mart(warehouse: Warehouse, as_of: date, state: LogState | None = None) -> None:
-    """Replace the feature mart by one built from the whole raw log, with ages as of a date."""
-    state = state or LogState.current(warehouse)
-    features = loan_features(state.live, as_of)
-    warehouse.feature_mart.replace(features, log_commit=state.commit.number, as_of=as_of.isoformat())
+def rebuild_feature_mart(warehouse: Warehouse, as_of: date, tracked: int | None = None) -> None:
+    """Replace the feature mart in the same way, with ages as of a date."""
+    features = loan_features(_live(warehouse, tracked), as_of)
+    warehouse.feature_mart.replace(features, tracked=tracked, as_of=as_of.isoformat(), backfilled=[])
+
+
+def rebuild_marts(warehouse: Warehouse, as_of: date) -> None:
+    """Rebuild both marts from one pass over the raw log, ready for later updates."""
+    tracked = track_newest_versions(warehouse, afresh=True)
+    rebuild_sector_mart(warehouse, tracked)
+    rebuild_feature_mart(warehouse, as_of, tracked)
 
 
 def rebuild_history(warehouse: Warehouse) -> None:
@@ -79,97 +85,146 @@ def rebuild_history(warehouse: Warehouse) -> None:
     warehouse.loan_history.replace(validity_periods(warehouse.raw_log.read()))
 
 
-@contextmanager
-def _marts_rebuilt(warehouse: Warehouse, as_of: date, also: Collection[str] = ()) -> Iterator[DataFrame]:
-    """Rebuild both marts from one pass over the log, which ``also`` yields some enriched columns."""
-    state = LogState.current(warehouse)
-    enriched = enrich_loans(stage_loans(state.live, "id"))
-    with cached(enriched.select(*sorted({*_MART_INPUTS, *also}))) as live:
-        rebuild_sector_mart(warehouse, LogState(state.commit, live))
-        rebuild_feature_mart(warehouse, as_of, LogState(state.commit, live))
-        yield live
+def update_marts(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Apply the loans that changed to the marts that exist, and move all ages on to ``as_of`` if it is given.
 
+    A mart is rebuilt instead if it was built straight from the raw log, or from before a compaction.
+    """
+    sectors, features = warehouse.sector_mart, warehouse.feature_mart
+    if not (sectors.exists() or features.exists()):
+        raise LookupError(f"The marts in {warehouse.root} have to be built before they can be updated")
+    tracked = track_newest_versions(warehouse)
+    with _lacking_changes(warehouse) as lacking:
+        if sectors.exists():
+            _update_sector_mart(warehouse, lacking(sectors), tracked)
+        if features.exists():
+            _update_feature_mart(warehouse, lacking(features), tracked, as_of or features.as_of())
 
-def rebuild_marts(warehouse: Warehouse, as_of: date) -> None:
-    """Rebuild both marts without checking them."""
-    with _marts_rebuilt(warehouse, as_of):
-        logger.info("Rebuilt both marts as of %s", as_of)
+
+def backfill_feature_month(warehouse: Warehouse, posted_ym: int) -> None:
+    """Rebuild one posting month, such as 202606, of the feature mart and leave the others alone."""
+    mart = warehouse.feature_mart
+    features = loan_features(_live(warehouse), mart.as_of())
+    mart.replace_partitions(features, [posted_ym], backfilled=sorted({*mart.commit().notes["backfilled"], posted_ym}))
 
 
-def transform(warehouse: Warehouse, as_of: date, checks: Sequence[Check] = MODEL_CHECKS) -> None:
-    """Build both views and both marts, check them, write the report, and raise if a check failed."""
-    log = warehouse.raw_log.read()
-    create_views(log)
-    checked = {name for check in checks if check.model in ("staged", "enriched") for name in check.columns}
-    with _marts_rebuilt(warehouse, as_of, checked) as enriched:
-        models = {
-            "raw": log,
-            "staged": enriched,
-            "enriched": enriched,
-            "sector_mart": warehouse.sector_mart.read(),
-            "feature_mart": warehouse.feature_mart.read(),
-        }
-        report = check_report(models, checks)
-        results = [row.asDict() for row in report.collect()]
+def transform(
+    warehouse: Warehouse, as_of: date, checks: Sequence[Check] = MODEL_CHECKS, incremental: bool = False
+) -> None:
+    """Build both views and both marts, check them, write the report, and raise if a check failed.
+
+    An ``incremental`` run updates the marts if both exist. The checks cover every loan either way.
+    """
+    create_views(warehouse.raw_log.read())
+    if incremental and warehouse.sector_mart.exists() and warehouse.feature_mart.exists():
+        update_marts(warehouse, as_of)
+    else:
+        rebuild_marts(warehouse, as_of)
+    report = check_report(_checked_models(warehouse, checks), checks)
+    results = [row.asDict() for row in report.collect()]
     failed = ["{check_name} on {model}.{column_name}".format(**row) for row in results if not row["passed"]]
-    status = F.lit("failed" if failed else "passed")
-    written = literal_rows(warehouse.spark, results, report.schema).withColumn("run_status", status)
-    warehouse.check_report.replace(written)
+    run = {"as_of": F.lit(as_of), "run_status": F.lit("failed" if failed else "passed")}
+    warehouse.check_report.replace(literal_rows(warehouse.spark, results, report.schema).withColumns(run))
     if failed:
         logger.error("Data checks failed: %s", ", ".join(failed))
         raise ChecksFailed(", ".join(failed))
 
 
-def update_sector_mart(warehouse: Warehouse) -> None:
-    """Take the loans that changed out of their old groups and add them to their new ones."""
-    mart, state = warehouse.sector_mart, LogState.current(warehouse)
-    changes = _changes_since_built(warehouse.raw_log, state.commit, mart)
-    if changes is None:
-        rebuild_sector_mart(warehouse, state)
-    else:
-        write_sector_mart(mart, adjusted_totals(mart.read(), changes), log_commit=state.commit.number)
+def model_sizes(warehouse: Warehouse) -> DataFrame:
+    """After a transform, each ``model``'s rows (for the raw log, its loans) and the feature mart's total age."""
+    newest, rows = warehouse.newest_versions.resolved(), F.count("*").alias("model_rows")
+    live = F.count_if(is_live())
+    loans = newest.agg(F.count("*").alias("raw"), live.alias("staged"), live.alias("enriched"))
+    total_age = F.zeroifnull(F.sum("days_since_posted")).alias("total_age_days")
+    return stack(
+        loans.unpivot([], loans.columns, "model", "model_rows"),
+        warehouse.sector_mart.read().agg(F.lit("sector_mart").alias("model"), rows),
+        warehouse.feature_mart.read().agg(F.lit("feature_mart").alias("model"), rows, total_age),
+    )
 
 
-def update_feature_mart(warehouse: Warehouse) -> None:
-    """Merge the loans that changed into the feature mart, rewriting only the months they touch."""
-    mart, state = warehouse.feature_mart, LogState.current(warehouse)
-    as_of = _as_of(mart)
-    changes = _changes_since_built(warehouse.raw_log, state.commit, mart)
-    if changes is None:
-        rebuild_feature_mart(warehouse, as_of, state)
-        return
-    with cached(changes.where(F.col("sign") == 1)) as winners:
-        changed = measured(winners.select(F.col("id").alias("loan_id")))
-        fresh = loan_features(winners.where(is_live()), as_of, "posted_ym")
-        touched = stack(fresh, mart.read().join(changed, "loan_id", "left_semi"))
-        months = [row.posted_ym for row in touched.select("posted_ym").distinct().collect()]
-        kept = mart.read(mart.commit().in_partitions(months)).join(changed, "loan_id", "left_anti")
-        mart.replace_partitions(stack(fresh, kept), months, log_commit=state.commit.number)
+def publish_catalog(warehouse: Warehouse, checks: Sequence[Check] = MODEL_CHECKS) -> None:
+    """Write the column catalog of the raw log, both views and both stored marts."""
+    log = warehouse.raw_log.read()
+    with cached(stage_loans(live_loans(log))) as staged:
+        models = {
+            "raw": log.dropDuplicates(["id", "_version", "topic_partition"]).drop("topic_partition", "posted_ym"),
+            "staged": staged,
+            "enriched": enrich_loans(staged),
+            "sector_mart": read_sector_mart(warehouse.sector_mart),
+            "feature_mart": warehouse.feature_mart.read().drop("posted_ym"),
+        }
+        warehouse.column_catalog.replace(column_catalog(models, checks))
+
 
+def name_tables(warehouse: Warehouse) -> None:
+    """Let this session's SQL read source_loans, raw_log, both model views and the marts that exist."""
+    log = warehouse.raw_log.read()
+    log.createOrReplaceTempView("raw_log")
+    create_views(log)
+    warehouse.source.read().createOrReplaceTempView("source_loans")
+    if warehouse.sector_mart.exists():
+        read_sector_mart(warehouse.sector_mart).createOrReplaceTempView("sector_mart")
+    if warehouse.feature_mart.exists():
+        warehouse.feature_mart.read().createOrReplaceTempView("feature_mart")
 
-def update_marts(warehouse: Warehouse) -> None:
-    """Bring both marts up to date without rebuilding them."""
-    update_sector_mart(warehouse)
-    update_feature_mart(warehouse)
 
+def _live(warehouse: Warehouse, tracked: int | None = None) -> DataFrame:
+    newest = warehouse.newest_versions
+    return live_loans(warehouse.raw_log.read()) if tracked is None else newest.read(newest.commit(tracked))
 
-def backfill_feature_month(warehouse: Warehouse, posted_ym: int) -> None:
-    """Rebuild one posting month, such as 202606, of the feature mart and leave the others alone."""
-    mart = warehouse.feature_mart
-    mart.replace_partitions(loan_features(LogState.current(warehouse).live, _as_of(mart)), [posted_ym])
+
+def _checked_models(warehouse: Warehouse, checks: Sequence[Check]) -> dict[str, DataFrame]:
+    """The views are checked on the newest versions, unless a check reads a column that only the log has."""
+    if any(name in _UNTRACKED.values() for check in checks for name in check.columns):
+        live = _live(warehouse)
+    else:
+        live = warehouse.newest_versions.read().withColumns(dict.fromkeys(_UNTRACKED, F.lit(None).cast("string")))
+    return {
+        "raw": warehouse.raw_log.read(),
+        "staged": stage_loans(live),
+        "enriched": enrich_loans(stage_loans(live)),
+        "sector_mart": warehouse.sector_mart.read(),
+        "feature_mart": warehouse.feature_mart.read(),
+    }
+
+
+@contextmanager
+def _lacking_changes(warehouse: Warehouse) -> Iterator[Callable[[Table], DataFrame | None]]:
+    """Gives the net changes that a mart lacks, or None if they are unknown. Marts in step share them."""
+    newest = warehouse.newest_versions
+    now = newest.commit()
+    with ExitStack() as caches:
+
+        @cache
+        def since(tracked: int | None) -> DataFrame | None:
+            if tracked is None or not now.extends(then := newest.commit(tracked)):
+                return None
+            changes = net_changes(newest.stored(then), newest.added(then, now))
+            return caches.enter_context(cached(changes.drop("status")))
+
+        yield lambda mart: since(mart.commit().notes.get("tracked"))
 
 
-def _as_of(feature_mart: Table) -> date:
-    """The date that the mart's ages count to. A partial rebuild has to keep it."""
-    if not feature_mart.exists():
-        raise LookupError(f"{feature_mart.path} has to be built before it can be updated")
-    return date.fromisoformat(feature_mart.commit().notes["as_of"])
+def _update_sector_mart(warehouse: Warehouse, changes: DataFrame | None, tracked: int) -> None:
+    """Take the loans that changed out of their old groups and add them to their new ones."""
+    mart = warehouse.sector_mart
+    if changes is None:
+        rebuild_sector_mart(warehouse, tracked)
+    else:
+        write_sector_mart(mart, adjusted_totals(mart.read(), changes), tracked=tracked)
 
 
-def _changes_since_built(log: Table, now: Commit, mart: Table) -> DataFrame | None:
-    """The net changes that the mart lacks; None if it is new or the log has been rewritten since."""
-    if not mart.exists():
-        return None
-    then = log.commit(mart.commit().notes["log_commit"])
-    landed = now.added_since(then)
-    return None if landed is None else net_changes(log.read(then), log.read(landed))
+def _update_feature_mart(warehouse: Warehouse, changes: DataFrame | None, tracked: int, as_of: date) -> None:
+    """Rewrite only the months that the changed loans leave or enter, and those where a backfill may have put them."""
+    mart = warehouse.feature_mart
+    if changes is None:
+        rebuild_feature_mart(warehouse, as_of, tracked)
+        return
+    touched = changes.where(is_live()).select(mart.partitioning.value).distinct().collect()
+    months = {*(month for month, in touched), *mart.commit().notes["backfilled"]}
+    winners = changes.where(F.col("sign") == 1)
+    changed = measured(winners.select(F.col("id").alias("loan_id")))
+    kept = mart.stored(partitions=months).join(changed, "loan_id", "left_anti")
+    rows = stack(loan_features(winners.where(is_live()), as_of), kept)
+    mart.replace_partitions(rows, months, tracked=tracked, as_of=as_of.isoformat(), backfilled=[])

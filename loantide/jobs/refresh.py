@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from loantide.jobs import JobFailed
 from loantide.jobs.ingest import IngestSummary, ingest
-from loantide.jobs.marts import transform, update_marts
+from loantide.jobs.marts import transform
 from loantide.jobs.replication import land_topic, publish_outbox
 from loantide.sources.pages import PageSource
 from loantide.warehouse import Warehouse
@@ -30,8 +30,8 @@ def refresh(
     names this lot of pages. Every stage picks up whatever the one before has finished, so after
     a stop any later refresh, under this label or a new one, completes the work exactly once.
 
-    An ``incremental`` refresh only updates marts that have been built before. It leaves out the
-    checks, which read every loan.
+    An ``incremental`` refresh updates marts that have been built before instead of rebuilding
+    them. Its marts, ages and check report are those of a full one.
     """
     now = now or datetime.now(timezone.utc)
     summary = ingest(warehouse, source, label)
@@ -39,8 +39,5 @@ def refresh(
         raise IngestFailed(f"{summary.failed_runs} runs failed")
     publish_outbox(warehouse, now)
     land_topic(warehouse)
-    if incremental and warehouse.feature_mart.exists():
-        update_marts(warehouse)
-    else:
-        transform(warehouse, now.date())
+    transform(warehouse, now.date(), incremental=incremental)
     return summary

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -15,33 +14,45 @@ from loantide.operators.combine import snapshot_changes
 from loantide.operators.lookup import literal_rows
 from loantide.plans import evolution, messages
 from loantide.plans.reconcile import drift_and_lag
-from loantide.schemas import INT, TEXT, struct
-from loantide.session import cached
+from loantide.plans.replay import judge_repairs, open_rejects, replay_effects
+from loantide.schemas import CHANGE_MESSAGES
+from loantide.session import cached, checkpointed
 from loantide.sources.table import Table
 from loantide.warehouse import Warehouse
 
-# A topic must keep its number of partitions, or a loan's changes would lose their order.
-TOPIC_PARTITIONS = 8
-
+DEFAULT_TOPIC_PARTITIONS = 8
 SCHEMA_REGISTRY = "schema_registry"
-_REGISTRY_SCHEMA = struct(schema_version=INT, field_name=TEXT, json_type=TEXT)
 
 
 class OutOfSync(JobFailed):
-    """The raw log disagrees with the source table right after a job made them agree."""
+    """The raw log disagrees with the source table."""
+
 
+def create_topic(warehouse: Warehouse, partitions: int) -> None:
+    """Fix the number of partitions for good: with another one, a loan's changes would lose their order."""
+    topic = warehouse.topic
+    if partitions < 1 or (topic.exists() and len(topic.commit().notes["first_offsets"]) != partitions):
+        raise ValueError(f"{topic.path} cannot have {partitions} partitions")
+    if not topic.exists():
+        topic.append(literal_rows(warehouse.spark, [], CHANGE_MESSAGES), first_offsets=[0] * partitions)
 
-def publish(
-    warehouse: Warehouse,
-    changes: DataFrame,
-    label: str,
-    captured_at: datetime | None = None,
-    partitions: int = TOPIC_PARTITIONS,
-) -> None:
-    """Write source rows with an ``op`` to the topic, as messages that outrank all landed versions."""
-    offsets = messages.next_offsets(warehouse.topic.read(), warehouse.raw_log.read(), partitions)
-    encoded = messages.encode_changes(changes, offsets, partitions, captured_at)
-    warehouse.topic.append(encoded, label, source_commit=warehouse.source.commit().number)
+
+def publish(warehouse: Warehouse, changes: DataFrame, label: str, captured_at: datetime | None = None) -> None:
+    """Write source rows with an ``op`` to the topic, as messages that outrank all landed versions.
+
+    The topic notes where its last write began and how much of the raw log that allowed for. Only that
+    write and what has landed since are read to find the next offsets.
+    """
+    topic, log = warehouse.topic, warehouse.raw_log
+    if topic.has(label):
+        return
+    notes, now = topic.commit().notes, log.commit()
+    floors = notes.get("first_offsets", [0] * DEFAULT_TOPIC_PARTITIONS)
+    landed = log.added(log.commit(notes.get("log_commit", 0)), now)
+    used = dict(messages.next_offsets(topic.written_as(), landed, len(floors)).collect())
+    offsets = [max(floor, used.get(partition, 0)) for partition, floor in enumerate(floors)]
+    notes = {"first_offsets": offsets, "log_commit": now.number, "source_commit": warehouse.source.commit().number}
+    topic.append(messages.encode_changes(changes, offsets, captured_at), label, **notes)
 
 
 def publish_outbox(warehouse: Warehouse, captured_at: datetime | None = None) -> None:
@@ -72,12 +83,18 @@ def sifted(rejects: Table, batch: DataFrame, label: str) -> Iterator[DataFrame]:
 
 def bootstrap(warehouse: Warehouse, captured_at: datetime | None = None) -> None:
     """Start replication: publish and land every source row as a snapshot read, then compare counts."""
-    source = warehouse.source.read()
-    publish(warehouse, source.withColumn("op", F.lit("r")), "snapshot", captured_at)
+    publish(warehouse, warehouse.source.read().withColumn("op", F.lit("r")), "snapshot", captured_at)
     land_topic(warehouse)
-    drift = drift_and_lag(source, warehouse.raw_log.read()).select("drift").first()[0]
-    if drift:
-        raise OutOfSync(f"The row drift after the snapshot is {drift}")
+    reconcile(warehouse)
+
+
+def reconcile(warehouse: Warehouse, now: datetime | None = None, tolerance: int = 0) -> DataFrame:
+    """Both row counts, their drift and the lag. Raises if the drift exceeds ``tolerance`` in either direction."""
+    reading = checkpointed(drift_and_lag(warehouse.source.read(), warehouse.raw_log.read(), now))
+    source, target, drift = reading.select("source_count", "target_count", "drift").first()
+    if abs(drift) > tolerance:
+        raise OutOfSync(f"The row drift is {drift}: {source} loans in the source, {target} in the target")
+    return reading
 
 
 def capture(warehouse: Warehouse, snapshot: DataFrame, label: str, captured_at: datetime | None = None) -> None:
@@ -95,15 +112,26 @@ def capture(warehouse: Warehouse, snapshot: DataFrame, label: str, captured_at:
 def land_with_schemas(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Land messages under versioned schemas, registering the compatible changes among them.
 
-    New fields become columns of the raw log. Incompatible messages are held back in the rejects.
+    New fields go to the raw log's ``added_fields``. Incompatible messages are held back in the rejects.
     """
-    stored = warehouse.table(SCHEMA_REGISTRY, schema=_REGISTRY_SCHEMA)
-    registered = [evolution.Field(*row) for row in sorted(stored.read().collect())]
+    registry = warehouse.table(SCHEMA_REGISTRY, schema=evolution.REGISTRY)
+    if not registry.exists():
+        registry.append(evolution.first_schema(warehouse.spark))
     classified = evolution.with_deviations(messages.classify_messages(batch))
     with cached(messages.without_spent_text(classified, unless=F.size("deviations") > 0)) as candidates:
-        registry = evolution.extend_registry(candidates, registered or evolution.FIRST_SCHEMA)
-        if registry != registered:
-            stored.replace(literal_rows(warehouse.spark, list(map(dataclasses.asdict, registry)), _REGISTRY_SCHEMA))
-        judged = evolution.judge_messages(candidates, registry)
+        registry.append(evolution.new_fields(candidates, registry.read()), label)
+        judged = evolution.judge_messages(candidates, registry.read())
         warehouse.rejects.append(messages.rejected_messages(judged), label)
-        warehouse.raw_log.append(evolution.evolved_changes(judged, registry), label)
+        warehouse.raw_log.append(evolution.evolved_changes(judged), label)
+
+
+def replay(warehouse: Warehouse, repairs: DataFrame, topic: DataFrame, label: str) -> DataFrame:
+    """Land repairs of rejected messages of ``topic``, list what stays open, and tell what changed per loan."""
+    log = warehouse.raw_log
+    if not log.has(label):
+        rejects = warehouse.rejects.read()
+        with cached(judge_repairs(repairs, topic, log.read())) as judged:
+            warehouse.unrepaired.replace(open_rejects(rejects, judged, log.read()))
+            log.append(messages.accepted_changes(judged), label)
+    after = log.commits.labelled(label)
+    return replay_effects(log.written_as(label), log.read(log.commit(after.number - 1)), log.read(after))

@@ -1,4 +1,4 @@
-"""Keeping the raw log small and right. Pause landing while these run: a table has one writer."""
+"""Keeping the tables small and right. Pause the streams while these run: a table has one writer."""
 
 from __future__ import annotations
 
@@ -6,17 +6,45 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from loantide.jobs import JobFailed
 from loantide.jobs.replication import OutOfSync
-from loantide.plans.raw_log import latest_versions, unexpired_versions
+from loantide.plans.raw_log import latest_versions, unexpired_versions, without_deleted_names
 from loantide.plans.reconcile import corrections, row_differences
+from loantide.streaming import changes, monitoring, portfolio
 from loantide.warehouse import Warehouse
 
 
+class ErasureIncomplete(JobFailed):
+    """The log no longer shows the names, but files from earlier runs still hold them."""
+
+
 def compact(warehouse: Warehouse) -> None:
     """Keep only the newest version of each loan. The live loans stay the same."""
     warehouse.raw_log.replace(latest_versions(warehouse.raw_log.read()))
 
 
+def compact_keyed_tables(warehouse: Warehouse) -> None:
+    """Drop the overridden rows of the source table, the newest versions and the tables that streams keep."""
+    streamed = (table for module in (changes, monitoring, portfolio) for table in module.keyed_tables(warehouse))
+    for table in (warehouse.source, warehouse.newest_versions, *streamed):
+        table.compact()
+
+
+def erase_deleted_borrowers(warehouse: Warehouse) -> None:
+    """Rewrite the raw log without the names of deleted loans. The live loans stay the same.
+
+    Replaced files that this run wrote itself are removed. Older and adopted ones are the operator's to
+    remove, so the job fails and names them until they are gone.
+    """
+    log = warehouse.raw_log
+    current = log.commit()
+    if current.notes.get("erased_in") != current.number:
+        log.replace(without_deleted_names(log.read()), erased_in=current.number + 1)
+    log.discard_own_replaced()
+    if left := log.replaced_folders():
+        raise ErasureIncomplete(f"Remove these once no job is reading them: {', '.join(left)}")
+
+
 def expire(warehouse: Warehouse, cutoff: datetime) -> None:
     """Drop the superseded versions that arrived before ``cutoff``. The live loans stay the same."""
     warehouse.raw_log.replace(unexpired_versions(warehouse.raw_log.read(), cutoff))
@@ -28,4 +56,4 @@ def repair(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
     log.append(corrections(source, log.read(), now))
     if not row_differences(source, log.read()).isEmpty():
         raise OutOfSync("Loans still differ after the repair")
-    return log.read(log.commit().added())
+    return log.written_as()

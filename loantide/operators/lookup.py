@@ -14,6 +14,7 @@ from loantide.session import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.loantide.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+ID_RANGES = 16
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -22,14 +23,12 @@ def measured(rows: DataFrame) -> DataFrame:
     Knowing the size before planning spares the large side its shuffle altogether. Beyond the
     limit the join is a sort-merge join, whose skewed partitions adaptive execution splits.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     stored = checkpointed(rows)
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
     for name, kind in rows.dtypes:
         if kind == "string":
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    return _hinted(stored, stored.agg(F.sum(row_bytes)).first()[0] or 0)
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -37,6 +36,26 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(measured(keys), keys.columns, "left_semi")
 
 
+def having_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """As ``having_keys`` for one integer column, with a few ranges around the ids pushed into the scan.
+
+    Files that are sorted by that column are then read only where such ids can be.
+    """
+    (name,), stored = ids.columns, checkpointed(ids.dropna())
+    count, lowest, highest = stored.agg(F.count("*"), F.min(name), F.max(name)).first()
+    if not count:
+        return rows.limit(0)
+    stretch = F.floor(F.col(name) / ((highest - lowest + 1) / ID_RANGES))
+    ranges = stored.groupBy(stretch).agg(F.min(name), F.max(name)).collect()
+    nearby = " OR ".join(f"(`{name}` >= {first}L AND `{name}` <= {last}L)" for _, first, last in sorted(ranges))
+    return rows.where(nearby).join(_hinted(stored, 16 * count), name, "left_semi").select(*rows.columns)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
     """A few rows of settings or results as a table that is part of the plan itself."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def _hinted(rows: DataFrame, size: int) -> DataFrame:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return F.broadcast(rows) if size <= limit else rows.hint("merge")

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loantide.functions.numbers import floor_div
+from loantide.operators.lookup import measured
 
 HOT_KEY_ROWS_SETTING = "spark.loantide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 100_000
 RANGE_WIDTH = 65_536
 
 Aggregate = Callable[[Column], Column]
@@ -54,9 +54,6 @@ def in_key_order(
     Slicing a short key gains nothing, so those take one shuffle and a plain window. A hot key
     loses its copies before any shuffle and is cut by the square root of its span in ``by``,
     which bounds both the rows of a slice and the number of slices.
-
-    The list of hot keys is broadcast and holds the ``MAX_HOT_KEYS`` largest. A key that misses
-    the list has less than that fraction of the rows and is simply treated as a short one.
     """
     settings = rows.sparkSession.conf
     hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -65,11 +62,9 @@ def in_key_order(
         rows.groupBy(key)
         .agg(F.count("*").alias("_rows"), F.ceil(F.sqrt(span)).alias("_width"))
         .where(F.col("_rows") > hot_rows)
-        .orderBy(F.desc("_rows"), key)
-        .limit(MAX_HOT_KEYS)
         .drop("_rows")
     )
-    marked = rows.join(F.broadcast(hot_keys), key, "left")
+    marked = rows.join(measured(hot_keys), key, "left")
     width = F.col("_width")
     is_copy = F.lag(by).over(Window.partitionBy(key).orderBy(by)).eqNullSafe(F.col(by))
     short = marked.where(width.isNull()).withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_width", "_copy")

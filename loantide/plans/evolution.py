@@ -1,121 +1,94 @@
 """Versioned schemas for change messages.
 
-Version 1 is the schema that the landing job knows. A new optional field is a compatible change:
-it is registered with the type it first appears with and becomes a column of the raw log. Leaving
-a field out is compatible too. A message that gives a registered field another type is not.
+Version 1 is the schema that the landing job knows. A new optional field, whatever its name, is a
+compatible change: it is registered with the type it first appears with, and its value lands as JSON text in
+the raw log's map ``added_fields``. The log therefore never gets wider, and no digit is lost. Leaving a
+field out is compatible too. A message that gives a registered field another type is not.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.functions.documents import json_type, text_map
+from loantide.functions.times import step_floor
 from loantide.operators.combine import stack
+from loantide.operators.lookup import literal_rows, measured
+from loantide.operators.ordered import Ordering, running_sum, scan
 from loantide.plans.messages import ACCEPTED, MESSAGE_KEY
 from loantide.plans.topic import EXPECTED_FIELDS, with_fields
-from loantide.schemas import RAW_LOG
-
-# Messages with a field beyond this many are held back, so that junk cannot widen the log forever.
-MAX_FIELDS = 500
-
-UNREGISTERED = "unregistered_field"
-
-_COLUMN_NAME = r"\A[a-z][a-z0-9_]{0,62}\z"
-_RESERVED_NAMES = (*RAW_LOG.names, "schema_version", "posted_ym", "write")
+from loantide.schemas import INT, TEXT, struct
+from loantide.session import checkpointed
 
-# Objects and arrays are stored as JSON text.
-_COLUMN_TYPES = {"string": "string", "number": "double", "boolean": "boolean", "object": "string", "array": "string"}
+# A registered field belongs to its schema version and to all later ones.
+REGISTRY = struct(schema_version=INT, field_name=TEXT, json_type=TEXT)
 
 
-@dataclass(frozen=True)
-class Field:
-    """A registered field, which belongs to ``schema_version`` and all later versions."""
-
-    schema_version: int
-    field_name: str
-    json_type: str
-
-
-FIRST_SCHEMA = tuple(Field(1, name, kind) for name, kind in EXPECTED_FIELDS.items())
+def first_schema(spark: SparkSession) -> DataFrame:
+    """The registry before any change."""
+    return literal_rows(spark, [dict(zip(REGISTRY.names, (1, *field))) for field in EXPECTED_FIELDS.items()], REGISTRY)
 
 
 def with_deviations(messages: DataFrame) -> DataFrame:
-    """Add ``deviations``: the name, JSON type and text of each field that version 1 does not cover."""
+    """Add ``deviations``: the name, JSON type and JSON text of each field that version 1 does not cover."""
 
     def deviates(entry: Column) -> Column:
         expected = text_map(EXPECTED_FIELDS)[entry["key"]]
         return ~F.is_variant_null(entry["value"]) & ~json_type(entry["value"]).eqNullSafe(expected)
 
     def described(entry: Column) -> Column:
-        return F.struct(
-            entry["key"].alias("field_name"),
-            json_type(entry["value"]).alias("json_type"),
-            entry["value"].cast("string").alias("text"),
-        )
+        value = entry["value"]
+        return F.struct(entry["key"].alias("field_name"), json_type(value).alias("found"), F.to_json(value).alias("json"))
 
     deviations = F.transform(F.filter(F.map_entries("fields"), deviates), described)
     return with_fields(messages).withColumn("deviations", deviations).drop("fields")
 
 
-def judge_messages(messages: DataFrame, registry: Sequence[Field]) -> DataFrame:
-    """Check classified messages that have their ``deviations`` against the registry.
+def new_fields(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    """The rows to add to the registry for classified messages that have their ``deviations``.
 
-    An accepted message with a changed type or an unregistered field gets that as its outcome.
-    ``schema_version`` is the lowest version that covers a message.
+    Only otherwise compatible messages count. Fields that first appear in the same message form one
+    version, and versions are numbered in order of appearance.
     """
-    types = text_map({field.field_name: field.json_type for field in registry})
-    versions = text_map({field.field_name: str(field.schema_version) for field in registry})
-    names = F.col("deviations.field_name")
-    changed = F.filter("deviations", lambda field: field["json_type"] != types[field["field_name"]])["field_name"]
-    outcome = (
-        F.when(F.col("outcome") != ACCEPTED, F.col("outcome"))
-        .when(F.size(changed) > 0, F.concat(F.lit("type_changed: "), F.array_min(changed)))
-        .when(F.exists(names, lambda name: types[name].isNull()), UNREGISTERED)
-        .otherwise(ACCEPTED)
+    place = F.struct("message_ts", *MESSAGE_KEY)
+    verdicts = _verdicts(messages, registry).where(F.isnull("changed"))
+    versions = (
+        verdicts.select(place.alias("place"), F.inline("unknown"))
+        .groupBy("field_name")
+        .agg(F.min(F.struct("place", "found")).alias("first"))
+        .groupBy(F.col("first.place").alias("place"))
+        .agg(F.collect_list(F.struct("field_name", F.col("first.found").alias("json_type"))).alias("fields"))
     )
-    version = F.array_max(F.transform(names, lambda name: versions[name].cast("int")))
-    return messages.withColumns({"outcome": outcome, "schema_version": F.coalesce(version, F.lit(1))})
+    in_time = Ordering([], "place", step_floor("place.message_ts"))
+    numbered = scan(checkpointed(versions), in_time, number=running_sum(F.lit(1)))
+    version = registry.agg(F.max("schema_version")).scalar() + F.col("number")
+    return numbered.select(version.cast("int").alias("schema_version"), F.inline("fields"))
 
 
-def extend_registry(messages: DataFrame, registry: Sequence[Field], max_fields: int = MAX_FIELDS) -> list[Field]:
-    """The registry with the new fields of otherwise compatible messages, in order of appearance.
+def judge_messages(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    """Give an accepted message with a changed type that as its outcome, once its ``new_fields`` are registered.
 
-    Fields that first appear in the same message form one version.
+    ``schema_version`` is the lowest version that covers a message.
     """
-    taken = [*_RESERVED_NAMES, *(field.field_name for field in registry)]
-    name = F.col("field_name")
-    place = F.struct(F.unix_micros("message_ts"), *MESSAGE_KEY)
-    newcomers = (
-        judge_messages(messages, registry)
-        .where(F.col("outcome") == UNREGISTERED)
-        .select(place.alias("place"), F.inline("deviations"))
-        .where(name.rlike(_COLUMN_NAME) & ~name.isin(taken))
-        .groupBy(name)
-        .agg(F.min("place").alias("first_place"), F.min_by("json_type", "place").alias("json_type"))
-        .orderBy("first_place", name)
-        .take(max(max_fields - len(registry), 0))
+    verdicts = measured(_verdicts(messages, registry).drop("message_ts", "unknown"))
+    return messages.join(verdicts, list(MESSAGE_KEY), "left").withColumns(
+        {
+            "outcome": F.coalesce(F.concat(F.lit("type_changed: "), "changed"), "outcome"),
+            "schema_version": F.coalesce("schema_version", F.lit(1)),
+        }
     )
-    extended = list(registry)
-    for _, together in itertools.groupby(newcomers, key=lambda row: row.first_place):
-        version = max(field.schema_version for field in extended) + 1
-        extended += [Field(version, row.field_name, row.json_type) for row in together]
-    return extended
-
-
-def evolved_changes(judged: DataFrame, registry: Sequence[Field]) -> DataFrame:
-    """The compatible messages as raw-log rows, with their version and a column per added field."""
 
-    def value_of(field: Field) -> Column:
-        found = F.filter("deviations", lambda deviation: deviation["field_name"] == field.field_name)
-        return F.get(found, 0)["text"].try_cast(_COLUMN_TYPES[field.json_type]).alias(field.field_name)
 
-    added = (value_of(field) for field in registry if field.schema_version > 1)
-    return judged.where(F.col("outcome") == ACCEPTED).select("landed.*", "schema_version", *added).distinct()
+def evolved_changes(judged: DataFrame) -> DataFrame:
+    """The compatible messages as raw-log rows, each once, with their version and their ``added_fields``."""
+    names, values = F.col("deviations.field_name"), F.col("deviations.json")
+    # A message may name a field twice. As everywhere, the last value counts.
+    distinct = F.array_distinct(names)
+    last_values = F.transform(distinct, lambda name: F.reverse(values)[F.array_position(F.reverse(names), name) - 1])
+    added = F.map_from_arrays(distinct, F.when(distinct == names, values).otherwise(last_values))
+    rows = judged.where(F.col("outcome") == ACCEPTED).select("landed.*", "schema_version", "deviations").distinct()
+    return rows.withColumn("added_fields", added).drop("deviations")
 
 
 def landing_report(log: DataFrame, rejects: DataFrame, registry: DataFrame) -> DataFrame:
@@ -131,3 +104,19 @@ def landing_report(log: DataFrame, rejects: DataFrame, registry: DataFrame) -> D
         versions.join(landed, "schema_version", "left").withColumn("outcome", F.lit("landed")),
         held_back.withColumn("outcome", F.lit("held_back")),
     ).select("outcome", "schema_version", "detail", F.zeroifnull("count").alias("row_count"))
+
+
+def _verdicts(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per accepted message that deviates: a ``changed`` field, the ``unknown`` ones, and the others' newest version."""
+    place = [*MESSAGE_KEY, "message_ts"]
+    return (
+        messages.where(F.col("outcome") == ACCEPTED)
+        .select(*place, F.inline("deviations"))
+        .join(registry, "field_name", "left")
+        .groupBy(*place)
+        .agg(
+            F.min(F.when(F.col("found") != F.col("json_type"), F.col("field_name"))).alias("changed"),
+            F.collect_set(F.when(F.isnull("json_type"), F.struct("field_name", "found"))).alias("unknown"),
+            F.max("schema_version").alias("schema_version"),
+        )
+    )

@@ -32,6 +32,11 @@ def flag_names(category: str) -> list[str]:
     return [f"is_{category}_{value.lower()}" for value in FLAGGED[category]]
 
 
+def days_since_posted(as_of: date) -> Column:
+    """The midnights between a loan's posting and ``as_of``."""
+    return F.datediff(F.lit(as_of), "posted_date")
+
+
 def loan_features(live: DataFrame, as_of: date, *also: str) -> DataFrame:
     """The rows of the feature mart, from live rows of the raw log, and the columns ``also``."""
     asked, raised = F.col("loan_amount"), F.col("funded_amount")
@@ -54,7 +59,7 @@ def loan_features(live: DataFrame, as_of: date, *also: str) -> DataFrame:
         "posted_date",
         F.month("posted_date").alias("posted_month"),
         (F.weekday("posted_date") + 1).alias("posted_day_of_week"),
-        F.datediff(F.lit(as_of), "posted_date").alias("days_since_posted"),
+        days_since_posted(as_of).alias("days_since_posted"),
         flag(raised >= asked).alias(LABEL),
         *also,
     )

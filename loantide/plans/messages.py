@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -45,17 +46,17 @@ def next_offsets(topic: DataFrame, log: DataFrame, partitions: int) -> DataFrame
     )
 
 
-def encode_changes(changes: DataFrame, offsets: DataFrame, partitions: int, captured_at: datetime | None) -> DataFrame:
+def encode_changes(changes: DataFrame, offsets: Sequence[int], captured_at: datetime | None) -> DataFrame:
     """Source rows with an ``op``, one per id, as messages with consecutive offsets.
 
     A delete is directly followed by its tombstone, a message with a key and no value.
-    ``offsets`` comes from :func:`next_offsets`, so it has at most ``partitions`` rows.
+    ``offsets`` holds the first free offset of each partition of the topic.
     """
     is_delete = F.col("op") == "d"
     now = moment(captured_at)
     slices = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = scan(
-        changes.withColumn("topic_partition", partition_of("id", partitions)),
+        changes.withColumn("topic_partition", partition_of("id", len(offsets))),
         Ordering(["topic_partition"], "id", F.pmod(F.xxhash64("id"), F.lit(slices))),
         sent=running_sum(1 + flag(is_delete)),
     )
@@ -66,10 +67,9 @@ def encode_changes(changes: DataFrame, offsets: DataFrame, partitions: int, capt
         is_delete.cast("string").alias("__deleted"),
     )
     tombstone = F.col("tombstone")
-    own_offset = F.zeroifnull("next_offset") + F.col("sent") - 1 - flag(is_delete)
+    own_offset = F.lit(list(offsets)).cast("array<long>")[F.col("topic_partition")] + F.col("sent") - 1 - flag(is_delete)
     return (
-        numbered.join(F.broadcast(offsets), "topic_partition", "left")
-        .withColumn("tombstone", F.explode(F.sequence(F.lit(0), flag(is_delete))))
+        numbered.withColumn("tombstone", F.explode(F.sequence(F.lit(0), flag(is_delete))))
         .select(
             (own_offset + tombstone).alias("message_offset"),
             "topic_partition",

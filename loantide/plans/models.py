@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from loantide.functions.numbers import percentage
 from loantide.plans.raw_log import live_loans
+from loantide.schemas import PERSONAL_DATA
 
 STAGED_VIEW = "staged_loans"
 ENRICHED_VIEW = "enriched_loans"
 
-# Column metadata that marks personal data.
-PERSONAL_DATA = {"contains_pii": True}
-
 # The funding tiers, and the share of a loan that may still be open in the middle one.
 FULLY_FUNDED = "Fully Funded"
 ALMOST_FUNDED = "Almost Funded"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,12 +57,26 @@ class Check:
     name: str
     model: str
     columns: Sequence[str]
+
+
+@dataclass(frozen=True)
+class RowCheck(Check):
+    """Fails once per row that is ``failing`` or, ``per_value``, once per value of its first column in such rows."""
+
+    failing: Callable[[], Column]
+    per_value: bool = False
+
+
+@dataclass(frozen=True)
+class TableCheck(Check):
+    """Fails once per row that ``failures`` makes of the whole model."""
+
     failures: Callable[[DataFrame], DataFrame]
 
 
 def row_check(name: str, model: str, columns: Sequence[str], failing: str) -> Check:
     """Fails once per row that meets the SQL condition ``failing``."""
-    return Check(name, model, columns, lambda rows: failing_rows(rows, failing))
+    return RowCheck(name, model, columns, lambda: F.expr(failing))
 
 
 def not_null(model: str, column: str) -> Check:
@@ -70,12 +86,12 @@ def not_null(model: str, column: str) -> Check:
 
 def unique(model: str, column: str) -> Check:
     """Fails once per repeated value."""
-    return Check("unique", model, [column], lambda rows: repeated_values(rows, column))
+    return TableCheck("unique", model, [column], lambda rows: repeated_values(rows, column))
 
 
 def accepted_values(model: str, column: str, accepted: Sequence) -> Check:
     """Fails once per value that is not accepted."""
-    return Check("accepted_values", model, [column], lambda rows: unaccepted_values(rows, column, accepted))
+    return RowCheck("accepted_values", model, [column], lambda: ~F.col(column).isin(*accepted), per_value=True)
 
 
 def non_negative(model: str, column: str) -> Check:
@@ -103,16 +119,31 @@ MODEL_CHECKS = (
 
 
 def check_report(models: Mapping[str, DataFrame], checks: Sequence[Check] = MODEL_CHECKS) -> DataFrame:
-    """One row per check with its number of failures. Every check reads only its own columns."""
+    """One row per check with its number of failures. The row checks of a model share one filtered scan."""
     schema = struct(number=INT, check_name=TEXT, model=TEXT, column_name=TEXT)
-    listed, found = [], []
+    listed, counted, by_model = [], [], {}
     for number, check in enumerate(checks):
         listed.append(dict(zip(schema.names, (number, check.name, check.model, check.columns[0]))))
-        found.append(check.failures(models[check.model]).select(F.lit(number).alias("number")))
-    failures = stack(*found)
-    count = F.zeroifnull("count")
+        if isinstance(check, RowCheck):
+            by_model.setdefault(check.model, {})[number] = check
+        else:
+            counted.append(_counts(check.failures(models[check.model]), {number: F.count("*")}))
+    for model, own in by_model.items():
+        suspects = models[model].where(reduce(operator.or_, (check.failing() for check in own.values())))
+        counted.append(_counts(suspects, {number: _failure_count(check) for number, check in own.items()}))
     return (
-        literal_rows(failures.sparkSession, listed, schema)
-        .join(failures.groupBy("number").count(), "number", "left")
-        .select("check_name", "model", "column_name", count.alias("failures"), (count == 0).alias("passed"))
+        literal_rows(counted[0].sparkSession, listed, schema)
+        .join(stack(*counted), "number")
+        .select("check_name", "model", "column_name", "failures", (F.col("failures") == 0).alias("passed"))
     )
+
+
+def _failure_count(check: RowCheck) -> Column:
+    if check.per_value:
+        return F.count_distinct(F.when(check.failing(), F.col(check.columns[0])))
+    return F.count_if(check.failing())
+
+
+def _counts(rows: DataFrame, counts: Mapping[int, Column]) -> DataFrame:
+    pairs = (F.struct(F.lit(number).alias("number"), count.alias("failures")) for number, count in counts.items())
+    return rows.agg(F.array(*pairs).alias("counts")).select(F.inline("counts"))

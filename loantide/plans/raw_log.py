@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from loantide.functions.times import MICROS, moment
 from loantide.operators.combine import stack
-from loantide.operators.lookup import having_keys
+from loantide.operators.lookup import having_ids, measured
 from loantide.operators.ranking import first_per_key
-from loantide.schemas import AMOUNT_COLUMNS, BUSINESS_COLUMNS, TEXT_COLUMNS
+from loantide.schemas import AMOUNT_COLUMNS, BUSINESS_COLUMNS, PERSONAL_DATA, TEXT_COLUMNS
+
+# All that it takes to tell which version of a loan counts.
+VERSION_COLUMNS = ("id", "_version", "topic_partition", "is_deleted")
 
 _EARLIEST_WHOLE_SECOND = -(2**63 // MICROS)
 
@@ -69,17 +72,25 @@ def unexpired_versions(log: DataFrame, cutoff: datetime) -> DataFrame:
     return log.where(recent).distinct().unionByName(latest_versions(log).where(~recent))
 
 
+def without_deleted_names(log: DataFrame) -> DataFrame:
+    """Each version once, with an empty name up to its loan's last delete. A loan created again keeps the later ones."""
+    deletes = measured(log.where(~is_live()).groupBy("id").agg(F.max("_version").alias("last_delete")))
+    name = F.when(F.col("_version") <= F.col("last_delete"), "").otherwise(F.col("name"))
+    erased = log.dropDuplicates(list(VERSION_COLUMNS)).join(deletes, "id", "left").withColumn("name", name)
+    return erased.withMetadata("name", PERSONAL_DATA).drop("last_delete")
+
+
 def net_changes(known: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """How ``incoming`` versions change the state that the ``known`` ones describe.
 
     For each loan whose newest version changes, the new one has ``sign`` 1 and the one it
     displaces, if any, -1. Outdated and repeated versions give nothing. Of the known versions,
-    only those of incoming loans are shuffled.
+    only the id ranges of incoming loans are read, and only those loans are shuffled.
     """
     candidates = incoming.withColumn("sign", F.lit(1))
     if known is None:
         return latest_versions(candidates)
-    rivals = having_keys(known, incoming.select("id").distinct()).withColumn("sign", F.lit(-1))
+    rivals = having_ids(known, incoming.select("id").distinct()).withColumn("sign", F.lit(-1))
     finalists = first_per_key(stack(candidates, rivals), ["id", "sign"], newest_first())
     winner = F.first("sign").over(Window.partitionBy("id").orderBy(*newest_first(), "sign"))
     return finalists.withColumn("winner", winner).where(F.col("winner") == 1).select(*candidates.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loantide.functions.numbers import from_hundredths, hundredths
 from loantide.operators.combine import stack
 from loantide.operators.ordered import Ordering, in_key_order, previous, running_sum, scan
-from loantide.schemas import BUSINESS_COLUMNS, SOURCE_LOANS
+from loantide.schemas import BUSINESS_COLUMNS, PERSONAL_DATA, SOURCE_LOANS
 from loantide.session import checkpointed
 
 # The only columns that a record changes in a loan that already exists.
@@ -21,19 +21,23 @@ def _arrival() -> Column:
     return F.struct("run_id", "page", "pos")
 
 
-def upserted_rows(source: DataFrame, records: DataFrame) -> DataFrame:
-    """The final source row of every id that has a record, with ``op`` 'c' if it is new, else 'u'.
-
-    The effect is that of applying the records one by one: the first creates the row, and the
-    last decides the columns that can change, even where it holds a null.
-    """
+def first_and_last(records: DataFrame) -> DataFrame:
+    """Per id, the row that its ``first`` record would create and the update that its ``last`` one makes."""
     row = F.struct(
         *BUSINESS_COLUMNS, F.col("fetched_at").alias("ingested_at"), F.col("fetched_at").alias("updated_at")
     )
     update = F.struct(*(row[name].alias(name) for name in UPDATED_COLUMNS))
-    incoming = records.groupBy("id").agg(
+    return records.groupBy("id").agg(
         F.min_by(row, _arrival()).alias("first"), F.max_by(update, _arrival()).alias("last")
     )
+
+
+def upserted_rows(source: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The final source row of every id in ``incoming``, with ``op`` 'c' if it is new, else 'u'.
+
+    The effect is that of applying the records one by one: the first creates the row, and the
+    last decides the columns that can change, even where it holds a null.
+    """
     columns = SOURCE_LOANS.names[1:]
     kept = F.coalesce("stored", "first")
     return incoming.join(source.select("id", F.struct(*columns).alias("stored")), "id", "left").select(
@@ -44,25 +48,33 @@ def upserted_rows(source: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def unapplied_values(source: DataFrame, records: DataFrame) -> DataFrame:
-    """Where a loan's last record disagrees with the source in a column that upserts never change.
+    """Where a loan's last record disagrees with its source row in a column that upserts never change.
 
-    Such a correction never reaches the warehouse, and no reconciliation with the source shows it.
+    That row is the one in ``source`` or, for a loan that these records create, its first record. Such a
+    correction never reaches the warehouse, and no reconciliation with the source shows it. Both values
+    may be a borrower's name.
     """
     frozen = [name for name in BUSINESS_COLUMNS if name not in UPDATED_COLUMNS]
     values = F.struct(*frozen)
-    offered = records.groupBy("id").agg(F.max_by(values, _arrival()).alias("offered"), F.max("run_id").alias("run_id"))
+    offered = records.groupBy("id").agg(
+        F.min_by(values, _arrival()).alias("first"),
+        F.max_by(values, _arrival()).alias("offered"),
+        F.max("run_id").alias("run_id"),
+    )
     comparisons = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.col("stored")[name].cast("string").alias("source_value"),
+            F.coalesce("stored", "first")[name].cast("string").alias("source_value"),
             F.col("offered")[name].cast("string").alias("api_value"),
         )
         for name in frozen
     )
     return (
-        offered.join(source.select("id", values.alias("stored")), "id")
+        offered.join(source.select("id", values.alias("stored")), "id", "left")
         .select("id", "run_id", F.inline(F.array(*comparisons)))
         .where(F.col("api_value").isNotNull() & ~F.col("api_value").eqNullSafe(F.col("source_value")))
+        .withMetadata("source_value", PERSONAL_DATA)
+        .withMetadata("api_value", PERSONAL_DATA)
     )
 
 

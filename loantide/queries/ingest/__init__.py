@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loantide.jobs import ingest, marts
 from loantide.jobs.refresh import refresh
 from loantide.operators.lookup import measured
 from loantide.plans import pages, upsert
-from loantide.queries.common import REPORT_TIME, read_live, read_source, warehouse_over
+from loantide.queries.common import REPORT_DATE, REPORT_TIME, SNAPSHOT_TIME, read_live, read_source, warehouse_over
 from loantide.session import checkpointed
 from loantide.sources.inputs import table_path
 from loantide.sources.pages import RecordedPages
+from loantide.warehouse import Warehouse
 
 _LABEL = "recorded"
 
@@ -34,6 +36,12 @@ def _runs_and_records(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     return pages.run_totals(answers, stops), pages.accepted_records(pages.pages_read(answers, stops))
 
 
+def _report_with_sizes(warehouse: Warehouse) -> DataFrame:
+    passed = (F.col("run_status") == "passed").alias("run_passed")
+    names = ("as_of", "check_name", "model", "column_name", "failures", "passed", "model_rows", "total_age_days")
+    return warehouse.check_report.read().join(marts.model_sizes(warehouse), "model").select(*names, passed)
+
+
 def read_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that each run reads, with three attempts each, up to the first empty or failed one."""
     read = ingest.read_pages(warehouse_over(spark, folder), _recorded(folder), _LABEL)
@@ -77,6 +85,19 @@ def refresh_end_to_end(spark: SparkSession, folder: str, now: datetime = REPORT_
     return marts.read_sector_mart(warehouse.sector_mart)
 
 
+def checked_incremental_refresh(
+    spark: SparkSession, folder: str, built_as_of: date = SNAPSHOT_TIME.date(), as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The checks, model sizes and total age after a full build, and after an incremental refresh with the pages."""
+    warehouse = warehouse_over(spark, folder, source=True, log=True)
+    with suppress(marts.ChecksFailed):
+        marts.transform(warehouse, built_as_of)
+    first = _report_with_sizes(warehouse)
+    with suppress(marts.ChecksFailed):
+        refresh(warehouse, _recorded(folder), _LABEL, datetime.combine(as_of, time()), incremental=True)
+    return first.union(_report_with_sizes(warehouse))
+
+
 def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, drift and funded capital as they would stand after each waiting refresh."""
     runs, records = _runs_and_records(spark, folder)

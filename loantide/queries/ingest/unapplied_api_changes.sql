@@ -1,7 +1,7 @@
 WITH both_sides AS (
     SELECT id, run_id, name, loan_amount::VARCHAR AS loan_amount, activity, sector, country, town,
            posted_date::VARCHAR AS posted_date
-    FROM (FROM {applied_records} WHERE from_last = 1 UNION ALL BY NAME FROM source_loans)
+    FROM (FROM {applied_records} WHERE from_last = 1 UNION ALL BY NAME FROM {ingest_loans})
 ), cells AS (
     FROM both_sides UNPIVOT INCLUDE NULLS (
         value FOR column_name IN (name, loan_amount, activity, sector, country, town, posted_date)

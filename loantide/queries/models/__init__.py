@@ -19,6 +19,20 @@ OPEN_AMOUNTS_BY_STATUS = f"""
     GROUP BY loan_status, funding_tier
 """
 
+STATUS_AGAINST_LAST_CHANGE = """
+    WITH landed AS (
+        SELECT id, count(*) AS versions, max_by(_op, _version) AS last_op,
+               max_by(source_updated_at, _version) AS last_update
+        FROM (SELECT DISTINCT id, _version, _op, source_updated_at FROM raw_log)
+        GROUP BY id
+    )
+    SELECT source_loans.id IS NOT NULL AS in_source, coalesce(status, '') AS source_status,
+           coalesce(last_op, 'none') AS last_op, count(*) AS loans, coalesce(sum(versions), 0) AS versions,
+           max(updated_at) AS newest_source_update, max(last_update) AS newest_landed_update
+    FROM source_loans FULL JOIN landed ON source_loans.id = landed.id
+    GROUP BY ALL
+"""
+
 
 def _land_backlog(warehouse: Warehouse, folder: str) -> None:
     replication.land(warehouse, read_messages(warehouse.spark, folder), "backlog")
@@ -42,6 +56,20 @@ def model_views_sql(spark: SparkSession, folder: str, sql: str = OPEN_AMOUNTS_BY
     return spark.sql(sql)
 
 
+def source_and_log_sql(spark: SparkSession, folder: str, sql: str = STATUS_AGAINST_LAST_CHANGE) -> DataFrame:
+    """The answer to ``sql`` over source_loans, raw_log and both views; by default, status against last change."""
+    marts.name_tables(warehouse_over(spark, folder, source=True, log=True))
+    return spark.sql(sql)
+
+
+def build_column_catalog(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Every column of the raw log and the four models: lineage, personal-data tag, checks and how it is filled."""
+    warehouse = warehouse_over(spark, folder, log=True)
+    marts.rebuild_marts(warehouse, as_of)
+    marts.publish_catalog(warehouse)
+    return warehouse.column_catalog.read()
+
+
 def build_sector_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The mart of loans, volumes and funding rate per country and sector."""
     warehouse = warehouse_over(spark, folder, log=True)
@@ -67,18 +95,18 @@ def changes_to_sector_mart(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_sector_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The sector mart, built from the raw log and then adjusted for the waiting messages."""
     warehouse = warehouse_over(spark, folder, log=True)
-    marts.rebuild_sector_mart(warehouse)
+    marts.rebuild_sector_mart(warehouse, marts.track_newest_versions(warehouse))
     _land_backlog(warehouse, folder)
-    marts.update_sector_mart(warehouse)
+    marts.update_marts(warehouse)
     return marts.read_sector_mart(warehouse.sector_mart)
 
 
 def incremental_feature_mart(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The feature mart, built from the raw log and then merged with the waiting messages."""
     warehouse = warehouse_over(spark, folder, log=True)
-    marts.rebuild_feature_mart(warehouse, as_of)
+    marts.rebuild_feature_mart(warehouse, as_of, marts.track_newest_versions(warehouse))
     _land_backlog(warehouse, folder)
-    marts.update_feature_mart(warehouse)
+    marts.update_marts(warehouse)
     return warehouse.feature_mart.read().drop("posted_ym")
 
 

@@ -29,7 +29,7 @@ def quality_gate(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) ->
     warehouse = warehouse_over(spark, folder, log=True)
     with suppress(marts.ChecksFailed):
         marts.transform(warehouse, as_of)
-    return warehouse.check_report.read().drop("run_status")
+    return warehouse.check_report.read().drop("as_of", "run_status")
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,14 @@ def rejected_changes(spark: SparkSession, folder: str) -> DataFrame:
     return rejects.read()
 
 
+def replay_rejected_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the repairs of rejected messages under their original offsets, and tell what each does to its loan."""
+    warehouse, waiting = warehouse_over(spark, folder), read_messages(spark, folder)
+    warehouse.raw_log.append(read_log(spark, folder), "loaded")
+    replication.land(warehouse, waiting, "backlog")
+    return replication.replay(warehouse, read_table(spark, folder, "message_repairs"), waiting, "repairs")
+
+
 def bootstrap_raw_log(spark: SparkSession, folder: str, captured_at: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The raw log after the first start of replication: one snapshot version per source row."""
     warehouse = warehouse_over(spark, folder, source=True)
@@ -68,13 +76,21 @@ def expire_old_versions(spark: SparkSession, folder: str, cutoff: datetime = LAS
     return warehouse.raw_log.read().drop("topic_partition", "posted_ym")
 
 
+def erase_deleted_borrowers(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored copy of the raw log once the borrower's name is gone from every version up to a loan's last delete."""
+    warehouse = warehouse_over(spark, folder)
+    warehouse.raw_log.append(read_log(spark, folder), "loaded")
+    upkeep.erase_deleted_borrowers(warehouse)
+    return warehouse.raw_log.read().drop("topic_partition", "posted_ym")
+
+
 def topic_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition of the topic: messages, repeats, tombstones and holes in the offsets."""
     return topic.audit_partitions(read_messages(spark, folder))
 
 
 def message_key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per partition, whether keys keep each loan's changes together, as ordering by offset assumes."""
+    """Per partition, whether keys keep each loan's changes together, and which loan is the busiest."""
     return topic.audit_keys(read_messages(spark, folder))
 
 

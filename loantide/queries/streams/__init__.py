@@ -81,3 +81,10 @@ def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, rules = warehouse_over(spark, folder), read_rules(spark, folder)
     monitoring.track_alerts(warehouse, stream_table(spark, folder, "metric_samples"), rules).awaitTermination()
     return monitoring.read_alerts(warehouse)
+
+
+def stream_alert_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Firing and resolved events by folder and alert name, maintained and corrected as samples arrive."""
+    warehouse, rules = warehouse_over(spark, folder), read_rules(spark, folder)
+    monitoring.track_alert_events(warehouse, stream_table(spark, folder, "metric_samples"), rules).awaitTermination()
+    return monitoring.read_alert_events(warehouse)

@@ -12,6 +12,9 @@ MONEY = T.DecimalType(15, 2)
 TEXT = T.StringType()
 TIME = T.TimestampType()
 
+# Column metadata that marks personal data.
+PERSONAL_DATA = {"contains_pii": True}
+
 
 def struct(**fields: T.DataType) -> T.StructType:
     """A schema of nullable fields, in the order given."""
@@ -45,6 +48,12 @@ CHANGE_MESSAGES = struct(
     message_offset=LONG, topic_partition=INT, message_ts=TIME, message_key=TEXT, message_value=TEXT
 )
 
+REJECTED_MESSAGES = struct(
+    topic_partition=INT, message_offset=LONG, message_ts=TIME, message_key=TEXT, message_value=TEXT, reason=TEXT
+)
+
+MESSAGE_REPAIRS = T.StructType([*struct(repair_id=LONG), *CHANGE_MESSAGES])
+
 # topic_partition is null for versions that were loaded from files or written by a repair.
 RAW_LOG = struct(
     id=LONG,
@@ -56,6 +65,7 @@ RAW_LOG = struct(
     message_ts=TIME,
     topic_partition=INT,
 )
+RAW_LOG["name"].metadata = PERSONAL_DATA
 
 MONITOR_POLLS = struct(
     deployment_id=LONG,
@@ -89,6 +99,7 @@ INPUT_TABLES = {
     "source_loans": SOURCE_LOANS,
     "source_loans_prior": SOURCE_LOANS,
     "change_messages": CHANGE_MESSAGES,
+    "message_repairs": MESSAGE_REPAIRS,
     "loan_versions": RAW_LOG,
     "monitor_polls": MONITOR_POLLS,
     "metric_samples": METRIC_SAMPLES,

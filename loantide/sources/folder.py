@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """Names are relative to the folder. Nothing here removes or overwrites a file."""
+    """Names are relative to the folder. Nothing here overwrites a file."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -24,15 +23,17 @@ class Folder:
         """Whether a file or folder of that name is there."""
         return self._files.exists(self._resolve(name))
 
-    def matches(self, pattern: str) -> Iterator[str]:
-        """The last path components that match a glob pattern, in descending order."""
-        found = self._files.globStatus(self._resolve(pattern)) or []
-        for index in reversed(range(len(found))):
-            yield found[index].getPath().getName()
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern. Only its parts with wildcards cost a listing."""
+        return [found.getPath().toString() for found in self._files.globStatus(self._resolve(pattern)) or []]
 
-    def size(self, name: str) -> int:
-        """The bytes in and below ``name``."""
-        return self._files.getContentSummary(self._resolve(name)).getLength()
+    def create_empty(self, name: str) -> None:
+        """Create a file that says something by its name alone, unless it is there."""
+        self._files.createNewFile(self._resolve(name))
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller has made itself."""
+        self._files.delete(self._resolve(name), True)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

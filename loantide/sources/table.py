@@ -1,42 +1,36 @@
 """Parquet tables whose writes happen completely or not at all.
 
-Overwriting a Parquet folder in place loses the table if the job stops midway, and a retried
-append doubles rows. So every write goes to a new ``write=N`` folder, and a small commit file
-then lists the folders that make up the table::
+Overwriting a Parquet folder in place loses the table if the job stops midway, and a retried append
+doubles rows. So rows carry the number of their write as a partition column, and a small marker says
+up to which number they count. Replacing a table starts a new ``base`` folder::
 
-    raw_log/write=1/posted_ym=202605/part-....parquet
-    raw_log/write=2/posted_ym=202606/part-....parquet
-    raw_log/_commits/000000000002-backlog.json
+    raw_log/base=0/posted_ym=202605/write=1/part-....parquet
+    raw_log/base=0/posted_ym=202605/write=2/part-....parquet
+    raw_log/commits/2.json
 
 A write may carry a *label*. A label that is already committed is skipped, which makes retries
-safe. No file is ever removed, so readers are never disturbed. A table has one writer at a time.
+safe. Writes never disturb readers. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import itertools
-import json
-import re
-from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loantide.functions.documents import text_map
 from loantide.operators.combine import stack
-from loantide.operators.lookup import literal_rows
+from loantide.operators.lookup import having_ids, literal_rows
 from loantide.operators.ranking import first_per_key
 from loantide.schemas import INT, struct
+from loantide.sources.commits import Commit, Commits
 from loantide.sources.folder import Folder
-from loantide.sources.inputs import stream_parquet
 
 _LANES = 8
-_DIGITS = 12
-_ANY_NUMBER = "[0-9]" * _DIGITS
-_LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
 
 @dataclass(frozen=True)
@@ -47,41 +41,6 @@ class Partitioning:
     value: Column
 
 
-@dataclass(frozen=True)
-class Commit:
-    """A table at one moment. ``notes`` are facts that jobs keep with it from write to write."""
-
-    number: int = 0
-    folders: Sequence[str] = ()
-    adopted: str | None = None
-    schema: Mapping | None = None
-    notes: Mapping = field(default_factory=dict)
-
-    def only(self, folders: Sequence[str]) -> Commit:
-        """The part of the table that lies in ``folders``."""
-        return dataclasses.replace(self, folders=folders, adopted=None)
-
-    def added(self) -> Commit:
-        """The part of the table that this very commit wrote."""
-        return self.only([name for name in self.folders if name.split("/")[0] == f"write={self.number}"])
-
-    def added_since(self, earlier: Commit) -> Commit | None:
-        """The part appended after ``earlier``, or None if the table was rewritten in between."""
-        known = set(earlier.folders)
-        if self.adopted != earlier.adopted or not known <= set(self.folders):
-            return None
-        return self.only([name for name in self.folders if name not in known])
-
-    def in_partitions(self, values: Collection[int]) -> Commit:
-        """The written part of a partitioned table that has one of these partition values."""
-        wanted = set(values)
-        return self.only([name for name, value in zip(self.folders, self.partitions()) if value in wanted])
-
-    def partitions(self) -> list[int]:
-        """The partition value of each folder of a partitioned table."""
-        return [int(name.rpartition("=")[2]) for name in self.folders]
-
-
 class Table:
     """A table at ``path``. With a declared ``schema`` it reads as empty until it is written."""
 
@@ -98,154 +57,159 @@ class Table:
         self.schema = schema
         self.partitioning = partitioning
         self.sort_by = sort_by
+        self.commits = Commits(spark, path)
         self._folder = Folder(spark, path)
+        self._own_writes = set()
 
     def commit(self, number: int | None = None) -> Commit:
         """The newest commit, or the one with this number. Number 0 is the table before any write."""
-        name = next(self._commit_files(_ANY_NUMBER if number is None else f"{number:0{_DIGITS}d}"), None)
-        if name:
-            return self._load(name)
-        if number:
-            raise LookupError(f"{self.path} has no commit {number}")
-        return Commit(schema=self.schema.jsonValue() if self.schema else None)
+        number = self.commits.newest() if number is None else number
+        return self.commits.load(number) if number else Commit(schema=self.schema.jsonValue() if self.schema else None)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return any(self._commit_files())
+        return self.commits.newest() > 0
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
-        return any(self._commit_files(label=_checked(label)))
+        return self.commits.labelled(label) is not None
 
     def labels_pending_from(self, upstream: Table) -> list[str]:
         """The labels that ``upstream`` got after the last one this table has too, oldest first."""
-        labels = filter(None, (name[_DIGITS + 1 : -len(".json")] for name in upstream._commit_files()))
+        labels = filter(None, (upstream.commit(number).label for number in range(upstream.commits.newest(), 0, -1)))
         return list(itertools.takewhile(lambda label: not self.has(label), labels))[::-1]
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows of the table, now or as of ``commit``."""
-        return self._scan(commit or self.commit()).drop("write")
-
-    def written_as(self, label: str) -> DataFrame:
-        """The rows of the write with this label."""
-        name = next(self._commit_files(label=_checked(label)), None)
-        if name is None:
+        return self.stored(commit)
+
+    def stored(self, commit: Commit | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows just as they were written: all, or those of some partitions without listing the others."""
+        return self._numbered(commit or self.commit(), partitions).drop("write")
+
+    def added(self, earlier: Commit, later: Commit) -> DataFrame:
+        """The rows appended between two commits, without listing older files. After a rewrite, all rows."""
+        if not later.extends(earlier):
+            return self.stored(later)
+        return self._of_writes(later, range(earlier.write + 1, later.write + 1))
+
+    def written_as(self, label: str | None = None) -> DataFrame:
+        """The rows of the write with this label, or of the last write."""
+        commit = self.commit() if label is None else self.commits.labelled(label)
+        if commit is None:
             raise LookupError(f"{self.path} has no write labelled {label!r}")
-        return self._scan(self._load(name).added()).drop("write")
-
-    def stream(self) -> DataFrame:
-        """The declared columns of everything that is written to the table, as a stream.
-
-        Retried writes and rewrites deliver their rows again, so consumers must absorb repeats.
-        """
-        return stream_parquet(self.spark, f"{self.path}/write=*", self.schema, recursiveFileLookup=True)
-
-    def unused_folders(self) -> list[str]:
-        """Replaced and abandoned writes, which may be cleared once no job is using them."""
-        used = {name.split("/")[0] for name in self.commit().folders}
-        return sorted(f"{self.path}/{name}" for name in self._folder.matches("write=*") if name not in used)
+        return self._of_writes(commit, [commit.write])
 
     def adopt(self, path: str) -> None:
         """Start a new table from existing Parquet files, which are neither copied nor changed."""
         if not self.exists():
-            self._publish(dataclasses.replace(self.commit(), number=1, adopted=path), "adopted")
-        elif not self.has("adopted") or self.commit(1).adopted != path:
+            self.commits.publish(replace(self.commit(), number=1, adopted=path))
+        elif self.commit(1).adopted != path:
             raise ValueError(f"{self.path} already holds other data")
 
     def append(self, rows: DataFrame, label: str | None = None, **notes) -> None:
         """Add rows. A column that only the old or only the new rows have is null in the others."""
-        self._write(rows, self.commit(), label, notes)
+        self._write(rows, label, notes, replaced=())
 
     def replace(self, rows: DataFrame, label: str | None = None, **notes) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, dataclasses.replace(self.commit().only([]), schema=None), label, notes)
+        self._write(rows, label, notes, replaced=None)
 
     def replace_partitions(self, rows: DataFrame, values: Collection[int], **notes) -> None:
         """Make ``rows`` the content of these partitions, even if that leaves one empty."""
-        current = self.commit()
-        if current.adopted:
+        if self.commit().adopted:
             raise ValueError(f"{self.path} holds adopted files, which have no partitions to replace")
-        replaced = set(current.in_partitions(values).folders)
-        kept = current.only([name for name in current.folders if name not in replaced])
-        self._write(rows.where(self.partitioning.value.isin(list(values))), kept, None, notes)
-
-    def merge_quiet_partitions(self, min_folders: int = 4) -> None:
-        """Rewrite in one piece each partition that many appends built and the last one left alone."""
-        current = self.commit()
-        folders, busy = Counter(current.partitions()), set(current.added().partitions())
-        quiet = [value for value, count in folders.items() if count >= min_folders and value not in busy]
-        if quiet:
-            self.replace_partitions(self.read(current.in_partitions(quiet)), quiet)
-
-    def _write(self, rows: DataFrame, kept: Commit, label: str | None, notes: Mapping | None = None) -> None:
+        self._write(rows.where(self.partitioning.value.isin(list(values))), None, notes, replaced=values)
+
+    def replaced_folders(self) -> list[str]:
+        """Where rows from before the table was last replaced still lie, adopted ones included."""
+        adopted = self.commit(1).adopted if self.commit().base else None
+        outside = [adopted] if adopted and Folder(self.spark, adopted).exists(".") else []
+        return [*outside, *(f"{self.path}/base={base}" for base, _ in self._replaced_bases())]
+
+    def discard_own_replaced(self) -> None:
+        """Remove those replaced folders in which this very object wrote every file."""
+        for base, following in self._replaced_bases():
+            if self._own_writes.issuperset(range(max(base, 1), following)):
+                self._folder.remove(f"base={base}")
+
+    def _replaced_bases(self) -> list[tuple[int, int]]:
+        current = self.commit().base
+        bases = (int(path.rpartition("=")[2]) for path in self._folder.matches("base=*"))
+        return list(itertools.pairwise([*sorted(base for base in bases if base < current), current]))
+
+    def _write(self, rows: DataFrame, label: str | None, notes: Mapping, replaced: Collection[int] | None) -> None:
+        """``replaced`` names the partitions whose earlier rows stop counting; None stands for the whole table."""
         if label is not None and self.has(label):
             return
-        # A stopped write leaves its folder behind, and that number is passed over.
-        number = next(n for n in itertools.count(kept.number + 1) if not self._folder.exists(f"write={n}"))
-        folders = self._write_files(rows, f"write={number}")
-        if self.commit().number != kept.number:
-            raise RuntimeError(f"Another job wrote to {self.path} meanwhile, so this write is not committed")
-        schema = StructType.fromJson(kept.schema) if kept.schema else StructType()
+        before = self.commit()
+        commit = before.followed_by(self.commits.claim_write(before), replaced)
+        self._own_writes.add(commit.write)
+        self._write_files(rows, commit)
+        schema = StructType.fromJson(commit.schema) if commit.schema else StructType()
         derived = [self.partitioning.column] if self.partitioning else []
         for column in rows.schema:
             if column.name not in schema.names + derived:
                 schema.add(column.name, column.dataType, metadata=column.metadata)
-        notes = {**kept.notes, **(notes or {})}
-        self._publish(Commit(number, [*kept.folders, *folders], kept.adopted, schema.jsonValue(), notes), label)
+        self.commits.publish(replace(commit, label=label, schema=schema.jsonValue(), notes={**before.notes, **notes}))
 
-    def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
-        target = f"{self.path}/{folder}"
+    def _write_files(self, rows: DataFrame, commit: Commit) -> None:
+        base = f"{self.path}/base={commit.base}"
         if self.partitioning is None:
             ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-            ordered.write.parquet(target)
-            return [folder]
+            ordered.write.parquet(f"{base}/write={commit.write}")
+            return
         column = self.partitioning.column
         # A crowded partition, even one of a single row's copies, goes out in lanes by input task.
         # Rebalancing then splits large lanes further and packs small ones together.
         lanes = rows.withColumns({column: self.partitioning.value, "_lane": F.spark_partition_id() % _LANES})
-        balanced = lanes.hint("rebalance", column, "_lane").drop("_lane")
-        balanced.sortWithinPartitions(column, *self.sort_by).write.partitionBy(column).parquet(target)
-        return sorted(f"{folder}/{name}" for name in self._folder.matches(f"{folder}/{column}=*"))
+        balanced = lanes.withColumn("write", F.lit(commit.write)).hint("rebalance", column, "_lane").drop("_lane")
+        ordered = balanced.sortWithinPartitions(column, "write", *self.sort_by)
+        ordered.write.partitionBy(column, "write").parquet(base, mode="append")
+
+    def _numbered(self, commit: Commit, partitions: Collection[int] | None = None) -> DataFrame:
+        if partitions is None:
+            return self._scan(commit, [""])
+        column = self.partitioning.column
+        rows = self._scan(commit, [f"/{column}={value}" for value in set(partitions)])
+        return rows.where(F.col(column).isin(list(partitions)))
+
+    def _of_writes(self, commit: Commit, writes: Sequence[int]) -> DataFrame:
+        level = "/*=*" if self.partitioning else ""
+        return self._scan(replace(commit, adopted=None), [f"{level}/write={write}" for write in writes]).drop("write")
 
-    def _scan(self, commit: Commit) -> DataFrame:
-        """The commit's rows, each with the number of the ``write`` that brought it."""
+    def _scan(self, commit: Commit, patterns: Sequence[str]) -> DataFrame:
+        """The adopted rows and the committed ones under these patterns, each with the number of its ``write``."""
         if commit.schema is None:
             raise LookupError(f"{self.path} has not been written yet")
         schema = StructType.fromJson(commit.schema)
-        parts = [self._scan_folders(commit.folders, schema)] if commit.folders else []
+        paths = [path for pattern in patterns for path in self._folder.matches(f"base={commit.base}{pattern}")]
+        parts = [self._scan_paths(commit, paths, schema)] if paths else []
         if commit.adopted:
             parts.append(self._as_stored(self.spark.read.schema(schema).parquet(commit.adopted).select(*schema.names)))
         return stack(*parts) if parts else self._as_stored(literal_rows(self.spark, [], schema))
 
-    def _scan_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan_paths(self, commit: Commit, paths: Sequence[str], schema: StructType) -> DataFrame:
         in_paths = [self.partitioning.column, "write"] if self.partitioning else ["write"]
+        write = F.col("write")
+        committed = (write <= commit.write) & ~write.isin(list(commit.abandoned))
+        if commit.rewritten:
+            firsts = text_map({value: str(first) for value, first in commit.rewritten.items()})
+            committed &= write >= F.zeroifnull(firsts[F.col(in_paths[0]).cast("string")].cast("int"))
         reader = self.spark.read.schema(StructType([*schema, *struct(**dict.fromkeys(in_paths, INT))]))
-        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows.select(*schema.names, *in_paths)
+        rows = reader.option("basePath", f"{self.path}/base={commit.base}").parquet(*paths)
+        return rows.where(committed).select(*schema.names, *in_paths)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         derived = {self.partitioning.column: self.partitioning.value} if self.partitioning else {}
         return rows.withColumns({**derived, "write": F.lit(0)})
 
-    def _commit_files(self, number: str = _ANY_NUMBER, label: str = "*") -> Iterator[str]:
-        return self._folder.matches(f"_commits/{number}-{label}.json")
-
-    def _load(self, name: str) -> Commit:
-        return Commit(**json.loads(self._folder.read_text(f"_commits/{name}")))
-
-    def _publish(self, commit: Commit, label: str | None) -> None:
-        name = f"_commits/{commit.number:0{_DIGITS}d}-{label or ''}.json"
-        self._folder.publish_text(name, json.dumps(dataclasses.asdict(commit)))
-
 
 class KeyedTable(Table):
-    """A table with one row per key, where an upsert costs only as much as the rows it brings.
-
-    Upserts are stored as layers that override earlier ones. Every ``max_layers`` upserts the
-    layers are merged; the large bottom one is rewritten only once the others outweigh it.
+    """A table that is appended to and read as one row per key. A write brings at most one row per key.
 
-    A row that meets the condition ``removed`` hides its key. It stays stored, so that a writer
-    can still tell a late, outdated row from a new one.
+    The row that counts is the first in ``order``, and then the last one written. If it meets the
+    condition ``removed``, it hides its key.
     """
 
     def __init__(
@@ -253,47 +217,29 @@ class KeyedTable(Table):
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        schema: StructType | None = None,
+        order: Sequence[Column] = (),
         removed: Column | None = None,
-        max_layers: int = 16,
+        **layout,
     ):
-        super().__init__(spark, path, schema, sort_by=keys)
+        super().__init__(spark, path, sort_by=keys, **layout)
         self.keys = list(keys)
+        self.order = order
         self.removed = removed
-        self.max_layers = max_layers
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The last row upserted for each key that is not removed."""
-        rows = self._merged(commit or self.commit())
+    def read(self, commit: Commit | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """The row of each key that is not removed, or only of the keys with these ``ids``."""
+        rows = self.resolved(commit, ids)
         return rows if self.removed is None else rows.where(~self.removed)
 
-    def read_layers(self) -> DataFrame:
-        """Every stored row, overridden and removed ones included. It takes no shuffle."""
-        return super().read()
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert or replace rows, of which there must be at most one per key."""
-        self.append(rows, label)
-        current = self.commit()
-        if current.adopted:
-            self.replace(self._merged(current))
-        elif len(current.folders) > self.max_layers:
-            bottom, *upper = current.folders
-            if self._folder.size(bottom) > sum(map(self._folder.size, upper)):
-                self._write(self._merged(current.only(upper)), current.only([bottom]), None)
-            else:
-                self.replace(self._merged(current))
-
-    def _merged(self, commit: Commit) -> DataFrame:
-        depth = 0 if commit.adopted else 1
-        bottom = self._scan(dataclasses.replace(commit, folders=commit.folders[:depth])).drop("write")
-        if not commit.folders[depth:]:
-            return bottom
-        upper = first_per_key(self._scan(commit.only(commit.folders[depth:])), self.keys, [F.desc("write")])
-        return upper.drop("write").unionByName(bottom.join(upper.select(*self.keys), self.keys, "left_anti"))
-
-
-def _checked(label: str) -> str:
-    if not _LABEL.fullmatch(label):
-        raise ValueError(f"A label may only hold letters, digits, '_', '.' and '-': {label!r}")
-    return label
+    def resolved(self, commit: Commit | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """As ``read``, but with the removed keys."""
+        commit = commit or self.commit()
+        rows = self._numbered(commit) if ids is None else having_ids(self._numbered(commit), ids)
+        if commit.parts() > 1:
+            rows = first_per_key(rows, self.keys, [*self.order, F.desc("write")])
+        return rows.drop("write")
+
+    def compact(self) -> None:
+        """Drop the overridden rows, and store the others in ranges of their keys."""
+        if self.commit().parts() > 1:
+            self.replace(self.resolved().repartitionByRange(*self.keys))

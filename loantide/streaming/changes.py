@@ -14,10 +14,11 @@ from loantide.ml import funding
 from loantide.plans.features import loan_features
 from loantide.plans.messages import accepted_changes, classify_messages
 from loantide.plans.models import stage_loans
-from loantide.plans.raw_log import is_live, latest_versions, net_changes
+from loantide.plans.raw_log import is_live, latest_versions
 from loantide.plans.series import with_ticks
 from loantide.plans.topic import receipts, throughput
 from loantide.schemas import RAW_LOG
+from loantide.session import cached
 from loantide.sources.table import KeyedTable
 from loantide.streaming.kept import KeptRows
 from loantide.streaming.runner import start
@@ -32,13 +33,16 @@ def land_changes(warehouse: Warehouse, messages: DataFrame, every: str | None =
 
 
 def track_current_loans(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep one row per loan, starting from the raw log and merging in each message that is newer."""
+    """Keep one row per loan, starting from the raw log and merging in each message that is newer.
+
+    A batch only appends its own newest versions and reads nothing stored. Readers pick the winner.
+    """
     loans, rejects = _current_loans(warehouse), warehouse.table("current_loans_rejects")
     loans.replace(latest_versions(warehouse.raw_log.read()).select(*RAW_LOG.names), "start")
 
     def merge(batch: DataFrame, label: str) -> None:
         with sifted(rejects, batch, label) as changes:
-            loans.upsert(_newer_than_stored(loans, changes), label)
+            loans.append(latest_versions(changes), label)
 
     return start(warehouse, "current_loans", messages, merge, every)
 
@@ -55,9 +59,9 @@ def score_open_loans(warehouse: Warehouse, messages: DataFrame, every: str | Non
     bookkeeping = ("id", "_version", "topic_partition", "is_open")
 
     def score(changes: DataFrame, label: str) -> None:
-        newer = _newer_than_stored(scores, changes).withColumn("is_open", is_live() & (F.col("status") == OPEN_STATUS))
-        features = loan_features(newer, date.today(), *bookkeeping)
-        scores.upsert(features.select(*bookkeeping, probability.alias("probability")), label)
+        newest = latest_versions(changes).withColumn("is_open", is_live() & (F.col("status") == OPEN_STATUS))
+        features = loan_features(newest, date.today(), *bookkeeping)
+        scores.append(features.select(*bookkeeping, probability.alias("probability")), label)
 
     return start(warehouse, "scores", accepted_changes(classify_messages(messages)), score, every)
 
@@ -74,11 +78,12 @@ def track_throughput(
     kept, windows = KeptRows(warehouse, "throughput_receipts", "message_ts", hours=6), _throughput(warehouse)
 
     def write(batch: DataFrame, label: str) -> None:
-        kept.add(batch, label)
-        affected = kept.ranges_added(label).withColumn("to_step", F.col("to_step") + (minutes - 1))
-        steps = affected.select(F.explode(F.sequence("from_step", "to_step")).alias("step"))
-        recounted = throughput(kept.within(affected, minutes - 1), minutes)
-        windows.upsert(with_ticks(recounted.join(steps, "step", "left_semi")), label)
+        with cached(batch):
+            kept.add(batch, label)
+            affected = kept.ranges_of(batch).withColumn("to_step", F.col("to_step") + (minutes - 1))
+            steps = affected.select(F.explode(F.sequence("from_step", "to_step")).alias("step"))
+            recounted = throughput(kept.within(affected, minutes - 1), minutes)
+            windows.append(with_ticks(recounted.join(steps, "step", "left_semi")), label)
 
     return start(warehouse, "throughput", receipts(messages), write, every)
 
@@ -88,17 +93,17 @@ def read_throughput(warehouse: Warehouse) -> DataFrame:
     return _throughput(warehouse).read()
 
 
-def _newer_than_stored(table: KeyedTable, changes: DataFrame) -> DataFrame:
-    known = table.read_layers().select("id", "_version", "topic_partition") if table.exists() else None
-    return net_changes(known, changes).where(F.col("sign") == 1).drop("sign")
+def keyed_tables(warehouse: Warehouse) -> list[KeyedTable]:
+    """The tables of these jobs that gain from compaction."""
+    return [_current_loans(warehouse), _scores(warehouse), _throughput(warehouse)]
 
 
 def _current_loans(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("current_loans", ["id"], removed=~is_live())
+    return warehouse.loan_table("current_loans")
 
 
 def _scores(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("scores", ["id"], removed=~F.col("is_open"))
+    return warehouse.loan_table("scores", removed=~F.col("is_open"))
 
 
 def _throughput(warehouse: Warehouse) -> KeyedTable:

@@ -31,11 +31,10 @@ class KeptRows:
     def add(self, rows: DataFrame, label: str) -> None:
         """Keep the rows of a micro-batch."""
         self._table.append(rows, label)
-        self._table.merge_quiet_partitions()
 
-    def ranges_added(self, label: str) -> DataFrame:
+    def ranges_of(self, rows: DataFrame) -> DataFrame:
         """Ranges, at most one per slice and key, that cover the minutes of a micro-batch's rows."""
-        minutes = self._table.written_as(label).withColumns({"from_step": self._step, "to_step": self._step})
+        minutes = rows.withColumns({"from_step": self._step, "to_step": self._step})
         return cover_by_slice(minutes, self._keys, self._width).drop("slice")
 
     def within(self, ranges: DataFrame, lead_minutes: int = 0) -> DataFrame:
@@ -44,7 +43,7 @@ class KeptRows:
         wanted = measured(cover_by_slice(extended, self._keys, self._width))
         slices = [row.slice for row in wanted.select("slice").distinct().collect()]
         return (
-            self._table.read(self._table.commit().in_partitions(slices))
+            self._table.stored(partitions=slices)
             .join(wanted, [*self._keys, "slice"])
             .where(self._step.between(F.col("from_step"), F.col("to_step")))
             .drop("slice", "from_step", "to_step")

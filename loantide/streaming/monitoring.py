@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loantide.functions.times import MINUTE
+from loantide.functions.times import HOUR, MINUTE, step_floor
 from loantide.operators.combine import stack
-from loantide.operators.lookup import measured
+from loantide.operators.intervals import cover_by_slice
+from loantide.operators.lookup import having_ids, measured
+from loantide.operators.ranking import first_per_key
 from loantide.plans.alerts import INSTANCE, alert_instances, states_in_ranges
+from loantide.plans.incidents import notification_events
 from loantide.plans.metric_names import COUNTERS
 from loantide.plans.polls import current_monitor_state
 from loantide.plans.rules import Rule
 from loantide.plans.series import LOOKBACK_SECONDS, SERIES, counter_rates, of_metrics, watched_steps, with_ticks
 from loantide.schemas import LONG, TEXT, struct
-from loantide.session import checkpointed
-from loantide.sources.table import KeyedTable
+from loantide.session import cached, checkpointed
+from loantide.sources.table import KeyedTable, Partitioning
 from loantide.streaming.kept import KeptRows
 from loantide.streaming.runner import start, start_aggregate
 from loantide.warehouse import Warehouse
 
-_SPANS = struct(deployment_id=LONG, first_step=LONG, last_step=LONG)
+_EVENT_KEY = ("deployment_id", "folder", "title", "tick")
+# The minutes evaluated so far. A row without a rule stands for the deployment, which may have no instance yet.
 _INSTANCES = struct(rule_uid=TEXT, deployment_id=LONG, labels=TEXT, first_step=LONG, last_step=LONG)
 
+_Evaluate = Callable[[DataFrame], DataFrame]
+
 
 def track_gauges(warehouse: Warehouse, polls: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep every deployment's current gauges, error total and last successful poll."""
@@ -44,9 +50,10 @@ def track_rates(
     kept, rates = KeptRows(warehouse, "live_rates_samples", "ts", ["deployment_id"]), _rates(warehouse)
 
     def write(batch: DataFrame, label: str) -> None:
-        kept.add(batch, label)
-        affected = kept.within(kept.ranges_added(label))
-        rates.upsert(with_ticks(counter_rates(affected, [MINUTE]).drop("range_seconds")), label)
+        with cached(batch):
+            kept.add(batch, label)
+            affected = kept.within(kept.ranges_of(batch))
+        rates.append(with_ticks(counter_rates(affected, [MINUTE]).drop("range_seconds")), label)
 
     return start(warehouse, "live_rates", of_metrics(samples, counters), write, every)
 
@@ -64,25 +71,12 @@ def track_alerts(
     Time is that of the samples, so a silent series gets its no-data minutes as soon as any other
     series of its deployment moves on. A rule changed between restarts applies from then on.
     """
-    kept, states = KeptRows(warehouse, "live_alerts_samples", "ts", ["deployment_id"]), _alerts(warehouse)
-    spans = warehouse.keyed_table("live_alerts_spans", ["deployment_id"], schema=_SPANS)
-    evaluated = warehouse.keyed_table("live_alerts_instances", INSTANCE, schema=_INSTANCES)
-    # How many minutes later a sample can still decide a state.
-    reach = LOOKBACK_SECONDS // MINUTE + max((rule.hold for rule in rules), default=0)
+    states = _alerts(warehouse)
 
-    def write(batch: DataFrame, label: str) -> None:
-        if evaluated.has(label):
-            return
-        kept.add(of_metrics(batch, [rule.metric for rule in rules]), label)
-        # Spans only ever widen, so their outdated layers do no harm and need no merging.
-        spans.upsert(_widened(spans.read_layers(), watched_steps(batch)), label)
-        active = spans.written_as(label)
-        instances = checkpointed(_with_progress(alert_instances(batch, active, rules), evaluated.read_layers(), active))
-        ranges = checkpointed(_outdated_ranges(instances, kept.ranges_added(label), reach))
-        states.upsert(states_in_ranges(kept.within(ranges, reach), ranges, rules), label)
-        evaluated.upsert(instances.select(*_INSTANCES.names), label)
+    def write(instances: DataFrame, outdated: DataFrame, evaluate: _Evaluate, label: str) -> None:
+        states.append(evaluate(outdated), label)
 
-    return start(warehouse, "live_alerts", samples, write, every)
+    return _follow_alerts(warehouse, "live_alerts", samples, rules, write, every)
 
 
 def read_alerts(warehouse: Warehouse) -> DataFrame:
@@ -90,19 +84,94 @@ def read_alerts(warehouse: Warehouse) -> DataFrame:
     return _alerts(warehouse).read()
 
 
-def _widened(known: DataFrame, seen: DataFrame) -> DataFrame:
-    """The watched minutes of the deployments in ``seen``, together with those ``known`` before."""
-    both = stack(seen, known.join(seen, "deployment_id", "left_semi"))
-    return both.groupBy("deployment_id").agg(
-        F.min("first_step").alias("first_step"), F.max("last_step").alias("last_step")
-    )
+def track_alert_events(
+    warehouse: Warehouse, samples: DataFrame, rules: Sequence[Rule], every: str | None = None
+) -> StreamingQuery:
+    """Keep the minutes at which alerts fire or resolve, per deployment, folder and title.
+
+    A batch works out the events of the minutes that it can affect, from the states of all instances
+    in them and in the minute before. An event of those minutes that no longer comes out is withdrawn.
+    """
+    events = _events(warehouse)
+
+    def write(instances: DataFrame, outdated: DataFrame, evaluate: _Evaluate, label: str) -> None:
+        # A state also decides whether something happens in the next minute.
+        longer = outdated.withColumn("to_step", F.col("to_step") + 1)
+        touched = measured(cover_by_slice(longer, ["deployment_id"], HOUR // MINUTE))
+
+        def in_touched(rows: DataFrame) -> DataFrame:
+            hourly = rows.withColumn("slice", events.partitioning.value).join(touched, ["deployment_id", "slice"])
+            return hourly.where(step_floor("tick").between(F.col("from_step"), F.col("to_step"))).select(*rows.columns)
+
+        needed = instances.join(touched, "deployment_id").withColumns(
+            {"from_step": F.greatest(F.col("from_step") - 1, "first_step"), "to_step": F.least("to_step", "last_step")}
+        )
+        found = in_touched(notification_events(evaluate(needed), rules))
+        if events.exists():
+            hours = [hour for hour, in touched.select("slice").distinct().collect()]
+            earlier = in_touched(events.stored(partitions=hours).select(*_EVENT_KEY))
+            found = first_per_key(stack(found, earlier), _EVENT_KEY, [F.asc_nulls_last("status")])
+        events.append(found, label)
+
+    return _follow_alerts(warehouse, "live_events", samples, rules, write, every)
+
 
+def read_alert_events(warehouse: Warehouse) -> DataFrame:
+    """The events that :func:`track_alert_events` keeps."""
+    return _events(warehouse).read().drop("slice")
 
-def _with_progress(seen: DataFrame, evaluated: DataFrame, spans: DataFrame) -> DataFrame:
-    """All instances of the deployments in ``spans``, with the minutes done so far; null if new."""
-    done = evaluated.withColumnsRenamed({"first_step": "first_done", "last_step": "last_done"})
+
+def keyed_tables(warehouse: Warehouse) -> list[KeyedTable]:
+    """The tables of these jobs that gain from compaction."""
+    progress = (_evaluated(warehouse, name) for name in ("live_alerts", "live_events"))
+    return [_gauges(warehouse), _rates(warehouse), _alerts(warehouse), _events(warehouse), *progress]
+
+
+def _follow_alerts(
+    warehouse: Warehouse,
+    name: str,
+    samples: DataFrame,
+    rules: Sequence[Rule],
+    write: Callable[[DataFrame, DataFrame, _Evaluate, str], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Call ``write`` with the instances of a batch's deployments, their outdated ranges and a way to evaluate ranges.
+
+    Progress is stored last, so a batch that stops midway finds the same ranges when it is replayed.
+    """
+    kept, evaluated = KeptRows(warehouse, f"{name}_samples", "ts", ["deployment_id"]), _evaluated(warehouse, name)
+    # How many minutes later a sample can still decide a state.
+    reach = LOOKBACK_SECONDS // MINUTE + max((rule.hold for rule in rules), default=0)
+
+    def evaluate(ranges: DataFrame) -> DataFrame:
+        return states_in_ranges(kept.within(ranges, reach), ranges, rules)
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        if evaluated.has(label):
+            return
+        with cached(batch):
+            watched = of_metrics(batch, [rule.metric for rule in rules])
+            kept.add(watched, label)
+            progress = checkpointed(_with_progress(batch, evaluated, rules))
+            instances = progress.where(F.isnotnull("rule_uid"))
+            outdated = checkpointed(_outdated_ranges(instances, kept.ranges_of(watched), reach))
+        write(instances, outdated, evaluate, label)
+        evaluated.append(progress.select(*_INSTANCES.names), label)
+
+    return start(warehouse, name, samples, write_batch, every)
+
+
+def _with_progress(batch: DataFrame, evaluated: KeyedTable, rules: Sequence[Rule]) -> DataFrame:
+    """The batch's deployments and all their instances, with the minutes watched and those done; null if new."""
+    seen, done = watched_steps(batch), evaluated.stored()
+    if evaluated.exists():
+        done = having_ids(done, seen.select("deployment_id"))
+    # Spans only ever widen, so overridden rows do no harm here.
+    widest = (F.min("first_step").alias("first_step"), F.max("last_step").alias("last_step"))
+    spans = stack(seen, done).groupBy("deployment_id").agg(*widest)
+    earlier = done.withColumnsRenamed({"first_step": "first_done", "last_step": "last_done"})
     return (
-        stack(seen, done)
+        stack(alert_instances(batch, seen, rules), seen, earlier)
         .groupBy(*INSTANCE)
         .agg(F.min("first_done").alias("first_done"), F.max("last_done").alias("last_done"))
         .join(spans, "deployment_id")
@@ -118,7 +187,7 @@ def _outdated_ranges(instances: DataFrame, arrived: DataFrame, reach: int) -> Da
             *INSTANCE, first, F.greatest(begin, first).alias("from_step"), F.least(end, last).alias("to_step")
         )
 
-    sampled = instances.join(measured(arrived), "deployment_id")
+    sampled = instances.join(arrived, "deployment_id")
     return stack(
         ranges(instances, F.col("last_done") + 1, last),
         ranges(instances.where(first < first_done), first, first_done + reach),
@@ -136,3 +205,13 @@ def _rates(warehouse: Warehouse) -> KeyedTable:
 
 def _alerts(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("live_alerts", [*INSTANCE, "tick"])
+
+
+def _events(warehouse: Warehouse) -> KeyedTable:
+    """A withdrawn event is a row without a status."""
+    by_hour = Partitioning("slice", step_floor("tick", HOUR).cast("int"))
+    return warehouse.keyed_table("live_events", _EVENT_KEY, removed=F.isnull("status"), partitioning=by_hour)
+
+
+def _evaluated(warehouse: Warehouse, name: str) -> KeyedTable:
+    return warehouse.keyed_table(f"{name}_instances", ["deployment_id", "rule_uid", "labels"], schema=_INSTANCES)

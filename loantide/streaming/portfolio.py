@@ -2,7 +2,9 @@
 
 An aggregate of latest versions must take back what an update or delete replaces, which a
 streaming aggregation cannot do. So each job stores the newest version of every loan, in the few
-columns it needs, and turns each micro-batch into net changes against those.
+columns it needs, and turns each micro-batch into net changes against those in its ranges of ids.
+
+The ``versions`` are a streaming DataFrame, or a table such as the raw log, whose commits are followed.
 """
 
 from __future__ import annotations
@@ -17,13 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loantide.functions.times import moment, staleness
 from loantide.jobs.marts import read_sector_mart, write_sector_mart
-from loantide.operators.lookup import having_keys
+from loantide.operators.lookup import having_ids
 from loantide.plans.portfolio import MART_KEY, adjusted_totals, dashboard_panels
-from loantide.plans.raw_log import is_live, net_changes
+from loantide.plans.raw_log import VERSION_COLUMNS, is_live, net_changes
 from loantide.schemas import AMOUNT_COLUMNS
 from loantide.session import cached
 from loantide.sources.table import KeyedTable, Table
-from loantide.streaming.runner import start
+from loantide.streaming.runner import start, start_on_table
 from loantide.warehouse import Warehouse
 
 _SECTOR_MART = "live_sector_mart"
@@ -31,7 +33,7 @@ _DASHBOARD = "live_dashboard"
 _RECONCILIATION = "live_reconciliation"
 
 
-def track_sector_mart(warehouse: Warehouse, versions: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_sector_mart(warehouse: Warehouse, versions: DataFrame | Table, every: str | None = None) -> StreamingQuery:
     """Keep a sector mart equal to one rebuilt from all versions so far."""
     mart = warehouse.table(_SECTOR_MART)
 
@@ -46,7 +48,7 @@ def read_live_sector_mart(warehouse: Warehouse) -> DataFrame:
     return read_sector_mart(warehouse.table(_SECTOR_MART))
 
 
-def track_dashboard(warehouse: Warehouse, versions: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_dashboard(warehouse: Warehouse, versions: DataFrame | Table, every: str | None = None) -> StreamingQuery:
     """Keep the five panels of the business dashboard current."""
     totals, panels = warehouse.table(f"{_DASHBOARD}_totals"), warehouse.table(_DASHBOARD)
 
@@ -72,7 +74,7 @@ class _Tally:
 
 
 def track_reconciliation(
-    warehouse: Warehouse, versions: DataFrame, every: str | None = None, now: datetime | None = None
+    warehouse: Warehouse, versions: DataFrame | Table, every: str | None = None, now: datetime | None = None
 ) -> StreamingQuery:
     """Record after each batch how far the target is from the source as it stood at the start.
 
@@ -103,12 +105,17 @@ def track_reconciliation(
 def read_reconciliation(warehouse: Warehouse, latest_only: bool = False) -> DataFrame:
     """The readings that :func:`track_reconciliation` has recorded."""
     readings = warehouse.table(_RECONCILIATION)
-    return readings.read(readings.commit().added() if latest_only else None)
+    return readings.written_as() if latest_only else readings.read()
+
+
+def keyed_tables(warehouse: Warehouse) -> list[KeyedTable]:
+    """The tables of these jobs that gain from compaction."""
+    return [_heads(warehouse, name) for name in (_SECTOR_MART, _DASHBOARD, _RECONCILIATION)]
 
 
 def _count(changes: DataFrame, source: DataFrame) -> dict[int, _Tally]:
     live = changes.where(is_live())
-    in_source = having_keys(source, live.select("id")).withColumn("in_source", F.lit(True))
+    in_source = having_ids(source, live.select("id")).withColumn("in_source", F.lit(True))
     counts = (
         live.join(in_source, "id", "left")
         .groupBy("sign")
@@ -138,13 +145,13 @@ def _adjusted(totals: Table, changes: DataFrame) -> DataFrame:
 
 
 def _heads(warehouse: Warehouse, name: str) -> KeyedTable:
-    return warehouse.keyed_table(f"{name}_loans", ["id"], removed=~is_live())
+    return warehouse.loan_table(f"{name}_loans")
 
 
 def _follow(
     warehouse: Warehouse,
     name: str,
-    versions: DataFrame,
+    versions: DataFrame | Table,
     columns: Sequence[str],
     apply: Callable[[DataFrame, str], None],
     every: str | None,
@@ -154,14 +161,16 @@ def _follow(
     The newest versions are stored last. A batch that stops midway therefore finds the same net
     changes when it is replayed.
     """
-    heads = _heads(warehouse, name)
+    heads, needed = _heads(warehouse, name), [*VERSION_COLUMNS, *columns]
 
     def write(batch: DataFrame, label: str) -> None:
         if heads.has(label):
             return
-        with cached(net_changes(heads.read_layers() if heads.exists() else None, batch)) as changes:
+        known = heads.stored() if heads.exists() else None
+        with cached(net_changes(known, batch.select(*needed))) as changes:
             apply(changes, label)
-            heads.upsert(changes.where(F.col("sign") == 1).drop("sign"), label)
+            heads.append(changes.where(F.col("sign") == 1).drop("sign"), label)
 
-    narrow = versions.select("id", "_version", "topic_partition", "is_deleted", *columns)
-    return start(warehouse, name, narrow, write, every)
+    if isinstance(versions, Table):
+        return start_on_table(warehouse, name, versions, write, every)
+    return start(warehouse, name, versions.select(*needed), write, every)

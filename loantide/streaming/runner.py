@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loantide.sources.table import KeyedTable
+from loantide.sources.table import KeyedTable, Table
 from loantide.warehouse import Warehouse
 
 
@@ -33,14 +34,31 @@ def start(
     )
 
 
+def start_on_table(
+    warehouse: Warehouse, name: str, table: Table, write: Callable[[DataFrame, str], None], every: str | None
+) -> StreamingQuery:
+    """Call ``write`` with the rows that each new commit brings to ``table``, adopted files included.
+
+    The stream is that of the commits, so rows of a stopped write never arrive. After the table was
+    rewritten all its rows come again, which consumers must absorb.
+    """
+
+    def write_rows(commits: DataFrame, label: str) -> None:
+        first, last = commits.agg(F.min("number"), F.max("number")).first()
+        if first is not None:
+            write(table.added(table.commit(first - 1), table.commit(last)), label)
+
+    return start(warehouse, name, table.commits.stream(), write_rows, every)
+
+
 def start_aggregate(
     warehouse: Warehouse, name: str, aggregate: DataFrame, table: KeyedTable, every: str | None
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregation by upserting the groups that change."""
+    """Keep ``table`` equal to a streaming aggregation by appending the groups that change."""
 
     def write(changed: DataFrame, label: str) -> None:
         # No label: a replayed batch has to run again for Spark to store its state, and
-        # upserting the same groups twice does no harm.
-        table.upsert(changed)
+        # writing the same groups twice does no harm.
+        table.append(changed)
 
     return start(warehouse, name, aggregate, write, every)

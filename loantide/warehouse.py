@@ -3,16 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loantide.functions.times import year_month
-from loantide.schemas import CHANGE_MESSAGES, MONITOR_POLLS, RAW_LOG, SOURCE_LOANS
+from loantide.plans.features import days_since_posted
+from loantide.plans.raw_log import is_live, newest_first
+from loantide.schemas import CHANGE_MESSAGES, MONITOR_POLLS, RAW_LOG, REJECTED_MESSAGES, SOURCE_LOANS
 from loantide.session import configure, scratch_folder
+from loantide.sources.commits import Commit
 from loantide.sources.table import KeyedTable, Partitioning, Table
 
 
+class FeatureMart(Table):
+    """Ages are worked out on reading, so moving the mart on to a later date rewrites no month."""
+
+    def as_of(self, commit: Commit | None = None) -> date:
+        """The date that the ages count to."""
+        if not self.exists():
+            raise LookupError(f"{self.path} has not been built yet")
+        return date.fromisoformat((commit or self.commit()).notes["as_of"])
+
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        commit = commit or self.commit()
+        return super().read(commit).withColumn("days_since_posted", days_since_posted(self.as_of(commit)))
+
+
 class Warehouse:
     """A folder on shared storage with one subfolder per table."""
 
@@ -30,9 +48,13 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{name}", **layout)
 
     def keyed_table(self, name: str, keys: Sequence[str], **layout) -> KeyedTable:
-        """Any table that takes upserts, by name."""
+        """Any table with one row per key, by name."""
         return KeyedTable(self.spark, f"{self.root}/{name}", keys, **layout)
 
+    def loan_table(self, name: str, **layout) -> KeyedTable:
+        """A table in which each loan's newest version counts, whenever it was written, and a delete hides it."""
+        return self.keyed_table(name, ["id"], **{"order": newest_first(), "removed": ~is_live(), **layout})
+
     def progress_folder(self, stream: str) -> str:
         """Where a streaming job keeps its checkpoint."""
         return f"{self.root}/streams/{stream}"
@@ -65,28 +87,43 @@ class Warehouse:
     @cached_property
     def rejects(self) -> Table:
         """Messages that could not be landed."""
-        return self.table("rejected_messages")
+        return self.table("rejected_messages", schema=REJECTED_MESSAGES)
+
+    @cached_property
+    def unrepaired(self) -> Table:
+        """After the latest replay, the rejects that are still open and the repairs that did not land."""
+        return self.table("unrepaired_messages")
 
     @cached_property
     def raw_log(self) -> Table:
         """Every landed version, by posting month and sorted by id."""
         return self.table("raw_log", schema=RAW_LOG, partitioning=_by_posting_month(), sort_by=["id", "_version"])
 
+    @cached_property
+    def newest_versions(self) -> KeyedTable:
+        """Each loan's newest version in the few columns that the marts are updated from."""
+        return self.loan_table("newest_versions")
+
     @cached_property
     def sector_mart(self) -> Table:
         """Funding by country and sector. It is too small to gain from partitions."""
         return self.table("sector_mart")
 
     @cached_property
-    def feature_mart(self) -> Table:
+    def feature_mart(self) -> FeatureMart:
         """Features of every live loan, by posting month and sorted by id."""
-        return self.table("feature_mart", partitioning=_by_posting_month(), sort_by=["loan_id"])
+        return FeatureMart(self.spark, f"{self.root}/feature_mart", None, _by_posting_month(), ["loan_id"])
 
     @cached_property
     def check_report(self) -> Table:
         """The results of the latest data checks."""
         return self.table("check_report")
 
+    @cached_property
+    def column_catalog(self) -> Table:
+        """Lineage, tags, checks and fill of every column of the raw log and the models."""
+        return self.table("column_catalog")
+
     @cached_property
     def loan_history(self) -> Table:
         """The validity period of every state of every loan."""

@@ -45,6 +45,7 @@ def write_tables(folder: Path, seed: int = 1) -> Path:
         ("loan_versions", _versions),
         ("monitor_polls", _polls),
         ("metric_samples", _samples),
+        ("message_repairs", lambda dice: _repairs(dice, tables["change_messages"], tables["loan_versions"])),
     ):
         table = list(build(dice))
         table += dice.choices(table, k=len(table) // 5) + [dice.choice(table)] * 20
@@ -131,6 +132,17 @@ def _messages(dice: random.Random):
             yield rows.message(offset, value, topic_partition=partition, message_ts=when, message_key=key)
 
 
+def _repairs(dice: random.Random, messages: list[dict], versions: list[dict]):
+    """Repairs aimed at messages of every kind, at landed versions, and at places that have left the topic."""
+    aims = [(row["topic_partition"], row["message_offset"], _loan_id(dice)) for row in dice.sample(messages, 60)]
+    aims += [(5, row["_version"], row["id"]) for row in dice.sample(versions, 10)]
+    aims += [(dice.choice([3, 4]), dice.randrange(500, 540), dice.choice([*IDS, 77, 78])) for _ in range(40)]
+    for repair_id, (partition, offset, loan_id) in enumerate(aims + dice.sample(aims, 20)):
+        good = rows.change(loan_id, status=dice.choice(STATUSES))
+        value = dice.choice([*[good] * 5, rows.removal(loan_id), None, dice.choice(BROKEN_JSON)])
+        yield rows.message(offset, value, topic_partition=partition, repair_id=repair_id)
+
+
 def _versions(dice: random.Random):
     last = {}
     for number in range(-20, 480):

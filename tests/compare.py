@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loantide.schemas import INPUT_TABLES
 
@@ -62,3 +63,14 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue()
+
+
+def folders_of(rows: DataFrame) -> set[str]:
+    """The partition and write folders that the rows of a partitioned table really come from."""
+    return {"/".join(name.split("/")[-3:-1]) for name, in rows.select(F.input_file_name()).collect()}
+
+
+def spoil_files(folder: Path | str) -> None:
+    """Make the Parquet files that a test has written so far unreadable, to prove that nothing reads them again."""
+    for file in Path(folder).rglob("*.parquet"):
+        file.write_bytes(b"deliberately corrupted by the test")

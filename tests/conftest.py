@@ -10,7 +10,7 @@ import pytest
 
 import loantide
 from loantide.session import build_session
-from loantide.sources.table import Table
+from loantide.sources.commits import Commits
 from loantide.warehouse import Warehouse
 from tests import awkward
 
@@ -65,15 +65,15 @@ def stop_before_commit(monkeypatch):
 
     @contextmanager
     def stopping(table_name: str):
-        publish = Table._publish
+        publish = Commits.publish
 
-        def publish_or_stop(table, commit, label):
-            if Path(table.path).name == table_name:
+        def publish_or_stop(commits, commit):
+            if Path(commits.path).name == table_name:
                 raise OSError("stopped by the test")
-            publish(table, commit, label)
+            publish(commits, commit)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Table, "_publish", publish_or_stop)
+            patch.setattr(Commits, "publish", publish_or_stop)
             yield
 
     return stopping

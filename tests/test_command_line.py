@@ -21,17 +21,20 @@ def test_a_warehouse_from_its_first_start_to_a_repair(run, warehouse, tmp_path,
     stray = rows.message(9, rows.change(3, loan_amount=-5))
     messages = rows.write_file(tmp_path / "messages.parquet", CHANGE_MESSAGES, [stray])
 
-    assert run("init", "--source", source) == run("bootstrap") == 0
+    assert run("init", "--source", source, "--topic-partitions", 3) == run("bootstrap") == 0
     assert run("refresh", "--pages", pages, "--label", "first", "--now", "2026-07-01") == 0
     assert run("refresh", "--pages", pages, "--label", "second", "--incremental") == 0
-    assert warehouse.check_report.commit().number == 1
-    assert warehouse.sector_mart.commit().notes["log_commit"] == warehouse.raw_log.commit().number == 3
+    assert warehouse.check_report.commit().number == 2 and warehouse.feature_mart.commit().base == 1
+    assert warehouse.newest_versions.commit().notes["log_commit"] == warehouse.raw_log.commit().number == 3
     assert run("stream", "--job", "land", "--source", messages) == 0
     assert run("transform") == 1
     assert "non_negative on staged.loan_amount" in capsys.readouterr().err
-    assert run("repair") == run("update-marts") == run("compact") == 0
-    assert run("sql", "--text", "SELECT total_loans FROM sector_mart", "--output", tmp_path / "answer") == 0
-    assert pq.read_table(tmp_path / "answer").to_pylist() == [{"total_loans": 2}]
+    assert (run("reconcile", "--tolerance", 1), run("reconcile", "--tolerance", 0)) == (0, 1)
+    assert "The row drift is -1" in capsys.readouterr().err
+    assert run("repair") == run("update-marts") == run("compact") == run("compact-tables") == 0
+    text = "SELECT total_loans, (SELECT id FROM raw_log ANTI JOIN source_loans USING (id)) AS stray FROM sector_mart"
+    assert run("sql", "--text", text, "--output", tmp_path / "answer") == 0
+    assert pq.read_table(tmp_path / "answer").to_pylist() == [{"total_loans": 2, "stray": 3}]
     assert rows_of(warehouse.raw_log.read().select("id", "is_deleted")) == [(1, 0), (2, 0), (3, 1)]
 
 

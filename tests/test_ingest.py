@@ -11,11 +11,13 @@ import pytest
 from loantide.jobs.ingest import IngestSummary, ingest
 from loantide.jobs.marts import ChecksFailed, read_sector_mart
 from loantide.jobs.refresh import IngestFailed, refresh
-from loantide.plans import pages
+from loantide.plans import pages, upsert
+from loantide.plans.models import personal_columns
 from loantide.plans.reconcile import row_differences
 from loantide.schemas import API_PAGES, RAW_LOG, SOURCE_LOANS
 from loantide.sources.pages import HttpFetch, LivePages
-from tests.compare import rows_of
+from loantide.warehouse import Warehouse
+from tests.compare import assert_same, rows_of
 from tests.rows import at, deletion, frame, record, response, source_row
 
 
@@ -65,6 +67,14 @@ def test_the_first_record_creates_a_loan_and_the_last_updates_it(spark, warehous
         assert rows_of(warehouse.source.read().select(*columns)) == expected
 
 
+def test_a_correction_is_unapplied_even_if_an_earlier_run_of_the_lot_created_the_loan(spark):
+    lot = [response(1, [record(1), record(2)]), response(1, [record(1, name="Bea"), record(2, name=None)], run_id=2)]
+    records = pages.flatten_records(pages.parse_responses(frame(spark, API_PAGES, *lot)))
+    unapplied = upsert.unapplied_values(frame(spark, SOURCE_LOANS, source_row(2, sector=None)), records)
+    assert rows_of(unapplied) == [(1, 2, "name", "Ada", "Bea"), (2, 2, "sector", None, "Agriculture")]
+    assert personal_columns(unapplied) == ["source_value", "api_value"]
+
+
 def test_one_bad_record_quarantines_its_page_and_the_run_goes_on(warehouse):
     bad_page = response(1, [record(1), record(None), record(2, status="x" * 51)])
     given = GivenPages(bad_page, bad_page, response(2, [record(3)]), response(3, []), response(4, [record(4)]))
@@ -142,3 +152,16 @@ def test_the_next_refresh_finishes_an_abandoned_one_and_reports_failed_checks(wa
         ("failed", False, 1),
         ("failed", True, 14),
     ]
+
+
+def test_an_incremental_refresh_fails_reports_and_ages_like_a_full_one(spark, tmp_path):
+    full, updated = Warehouse(spark, tmp_path / "full"), Warehouse(spark, tmp_path / "updated")
+    for warehouse in (full, updated):
+        refresh(warehouse, GivenPages(response(1, [record(1, posted_date="2026-05-01")])), "may", at())
+        lot = GivenPages(response(1, [record(2, loan_amount=-5, posted_date="2026-06-20")]))
+        with pytest.raises(ChecksFailed, match="non_negative on staged.loan_amount"):
+            refresh(warehouse, lot, "june", at(days=31), incremental=warehouse is updated)
+    for name in ("check_report", "sector_mart", "feature_mart"):
+        assert_same(getattr(updated, name).read(), getattr(full, name).read())
+    assert rows_of(updated.feature_mart.read().select("loan_id", "days_since_posted")) == [(1, 62), (2, 12)]
+    assert rows_of(updated.feature_mart.written_as().select("loan_id")) == [(2,)]

@@ -8,9 +8,11 @@ from loantide.jobs import marts, upkeep
 from loantide.plans import models, portfolio, quality
 from loantide.plans.features import LABEL, loan_features
 from loantide.plans.raw_log import live_loans
+from loantide.queries.catalog import expected_sql
+from loantide.queries.models import build_column_catalog
 from loantide.schemas import LONG, RAW_LOG, struct
-from tests.compare import assert_same, rows_of
-from tests.rows import deletion, frame, version
+from tests.compare import assert_same, folders_of, plan_of, rows_of, run_sql, spoil_files
+from tests.rows import EPOCH, deletion, frame, version
 
 AS_OF = date(2026, 8, 11)
 
@@ -24,14 +26,12 @@ def built(spark, warehouse):
     """A warehouse with both marts over one loan in each of January to April."""
     loans = (version(month, 1, sector=f"Sector {month}", **posted(month)) for month in (1, 2, 3, 4))
     warehouse.raw_log.append(frame(spark, RAW_LOG, *loans))
-    marts.rebuild_sector_mart(warehouse)
-    marts.rebuild_feature_mart(warehouse, AS_OF)
+    marts.rebuild_marts(warehouse, AS_OF)
     return warehouse
 
 
 def update_and_compare_with_a_rebuild(warehouse):
-    marts.update_sector_mart(warehouse)
-    marts.update_feature_mart(warehouse)
+    marts.update_marts(warehouse)
     live = live_loans(warehouse.raw_log.read())
     assert_same(warehouse.sector_mart.read(), portfolio.sector_mart(portfolio.loan_totals(live, portfolio.MART_KEY)))
     assert_same(warehouse.feature_mart.read(), loan_features(live, AS_OF, "posted_ym"))
@@ -69,22 +69,35 @@ def test_an_update_equals_a_rebuild_and_leaves_other_months_unwritten(spark, bui
     changes = [deletion(1, 2), version(2, 2, **posted(5)), version(3, 0, sector="Outdated"), version(9, 1, **posted(4))]
     built.raw_log.append(frame(spark, RAW_LOG, *changes))
     update_and_compare_with_a_rebuild(built)
-    folders = ["write=1/posted_ym=202603", "write=2/posted_ym=202604", "write=2/posted_ym=202605"]
-    assert built.feature_mart.commit().folders == folders
+    folders = {"posted_ym=202603/write=1", "posted_ym=202604/write=2", "posted_ym=202605/write=2"}
+    assert folders_of(built.feature_mart.read()) == folders
 
     built.raw_log.append(frame(spark, RAW_LOG, *changes))
     update_and_compare_with_a_rebuild(built)
     update_and_compare_with_a_rebuild(built)
-    assert built.feature_mart.commit().folders == folders
+    assert folders_of(built.feature_mart.read()) == folders
 
 
 def test_an_update_survives_a_stop_and_a_compaction(spark, built, stop_before_commit):
     built.raw_log.append(frame(spark, RAW_LOG, deletion(1, 2)))
     with stop_before_commit("feature_mart"):
-        marts.update_feature_mart(built)
+        marts.update_marts(built)
     assert built.feature_mart.read().count() == 4
-    upkeep.compact(built)
+    built.raw_log.append(frame(spark, RAW_LOG, deletion(2, 2)))
     update_and_compare_with_a_rebuild(built)
+    for loan, compact in ((3, upkeep.compact_keyed_tables), (4, upkeep.compact)):
+        built.raw_log.append(frame(spark, RAW_LOG, version(loan, 2, **posted(6))))
+        compact(built)
+        update_and_compare_with_a_rebuild(built)
+
+
+def test_an_update_reads_neither_the_old_log_nor_untouched_months(spark, built):
+    spoil_files(built.raw_log.path)
+    spoil_files(f"{built.feature_mart.path}/base=1/posted_ym=202603")
+    built.raw_log.append(frame(spark, RAW_LOG, version(1, 2, sector="Sector 2", **posted(2))))
+    marts.update_marts(built)
+    sectors = rows_of(built.sector_mart.read().select("sector", "total_loans"))
+    assert sectors == [("Sector 2", 2), ("Sector 3", 1), ("Sector 4", 1)]
 
 
 def test_a_backfill_touches_one_month_and_a_later_update_tidies_up(spark, built):
@@ -92,7 +105,7 @@ def test_a_backfill_touches_one_month_and_a_later_update_tidies_up(spark, built)
     marts.backfill_feature_month(built, 202601)
     stored = built.feature_mart.read().select("loan_id", "posted_ym")
     assert rows_of(stored) == [(2, 202601), (2, 202602), (3, 202603), (4, 202604)]
-    assert built.feature_mart.commit().added().folders == ["write=2/posted_ym=202601"]
+    assert folders_of(built.feature_mart.written_as()) == {"posted_ym=202601/write=2"}
     built.raw_log.append(frame(spark, RAW_LOG, version(2, 3, **posted(7))))
     update_and_compare_with_a_rebuild(built)
 
@@ -113,3 +126,32 @@ def test_each_kind_of_check_counts_its_own_failures(spark):
         ("not_null", 2, False),
         ("unique", 2, False),
     ]
+
+
+def test_the_row_checks_of_a_model_share_one_filtered_scan(built):
+    own = [check for check in quality.MODEL_CHECKS if check.model == "feature_mart" and check.name != "unique"]
+    plan = plan_of(quality.check_report({"feature_mart": built.feature_mart.read()}, own))
+    assert len(own) == 3 and plan.count("FileScan") == 1 and "IsNull(loan_id)" in plan
+
+
+def test_a_check_may_read_a_column_that_the_marts_do_not(built):
+    checks = [quality.not_null("staged", "activity"), quality.row_check("hill", "staged", ["town"], "town > 'H'")]
+    with pytest.raises(marts.ChecksFailed, match="^hill on staged.town$"):
+        marts.transform(built, AS_OF, checks, incremental=True)
+    assert rows_of(built.check_report.read().select("failures")) == [(0,), (4,)]
+
+
+def test_the_catalog_describes_every_column_of_every_model(spark, folder):
+    catalog = {(row.model, row.column_name): row for row in build_column_catalog(spark, folder).collect()}
+    names = {"staged": "staged_loans", "enriched": "enriched_loans"}
+    names |= {mart: f"build_{mart}" for mart in ("sector_mart", "feature_mart")}
+    statements = {model: expected_sql(name) for model, name in names.items()}
+    for model, statement in {"raw": "SELECT DISTINCT * FROM loan_versions", **statements}.items():
+        for column, values in run_sql(statement, folder).to_pydict().items():
+            entry, defaults = catalog[model, column], sum(value in ("", 0, EPOCH) for value in values)
+            assert entry[6:9] == (len(values), values.count(None), defaults)
+            assert entry.distinct_values == pytest.approx(len(set(values) - {None}), rel=0.03)
+    assert len(catalog) == 67 and sum(entry.checks for entry in catalog.values()) == 15
+    assert catalog["staged", "loan_amount"][2:6] == ("raw", "double", False, 2)
+    personal = [("enriched", "entrepreneur_name"), ("raw", "name"), ("staged", "entrepreneur_name")]
+    assert sorted(key for key, entry in catalog.items() if entry.is_personal) == personal

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loantide.operators import intervals, ordered
 from loantide.operators.combine import snapshot_changes
 from loantide.operators.lookup import BROADCAST_LIMIT_SETTING, having_keys
+from loantide.operators.lookup import BROADCAST_LIMIT_SETTING
 from loantide.operators.median import summarise_with_median
 from loantide.operators.ranking import leaders
 from loantide.schemas import DOUBLE, LONG, TEXT, struct
@@ -32,8 +33,8 @@ def sequences() -> list[tuple]:
     return rows
 
 
-@pytest.fixture(params=["whole", 1, 7, 10_000, "hot keys", "more hot keys than listed"])
-def in_order(request, spark, sequences, setting, monkeypatch):
+@pytest.fixture(params=["whole", 1, 7, 10_000, "hot keys", "too many hot keys to broadcast"])
+def in_order(request, spark, sequences, setting):
     """Applies an ordered operator to the sequences, in every way of slicing them."""
     rows = table(spark, SEQUENCES, sequences).repartition(4)
     if request.param == "whole":
@@ -41,9 +42,8 @@ def in_order(request, spark, sequences, setting, monkeypatch):
     elif isinstance(request.param, int):
         yield lambda operator: operator(rows, ordered.Ordering.in_ranges(["key"], "position", request.param))
     else:
-        if request.param != "hot keys":
-            monkeypatch.setattr(ordered, "MAX_HOT_KEYS", 1)
-        with setting(ordered.HOT_KEY_ROWS_SETTING, 10):
+        limit = 1024 if request.param == "hot keys" else 0
+        with setting(ordered.HOT_KEY_ROWS_SETTING, 10), setting(BROADCAST_LIMIT_SETTING, limit):
             yield partial(ordered.in_key_order, rows.union(rows), "key", "position")
 
 

@@ -1,23 +1,26 @@
 """Publishing, landing and looking after the raw log."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loantide.jobs import replication, upkeep
 from loantide.operators.combine import snapshot_changes
-from loantide.plans import evolution, messages
+from loantide.plans import messages
 from loantide.plans.raw_log import live_loans, net_changes
 from loantide.plans.reconcile import drift_and_lag, row_differences
-from loantide.plans.topic import audit_partitions
+from loantide.plans.topic import audit_keys, audit_partitions, schema_drift
 from loantide.queries.catalog import expected_sql
 from loantide.queries.replication import decode_changes, evolve_log_schema, rejected_changes
-from loantide.schemas import CHANGE_MESSAGES, RAW_LOG, SOURCE_LOANS
+from loantide.schemas import CHANGE_MESSAGES, MESSAGE_REPAIRS, RAW_LOG, SOURCE_LOANS
 from loantide.sources.external import from_kafka_records, read_source_table
 from loantide.sources.inputs import read_table, table_path
-from tests.compare import assert_same, rows_of, run_sql
-from tests.rows import EPOCH, at, change, deletion, frame, message, source_row, version
+from loantide.warehouse import Warehouse
+from tests.compare import assert_same, rows_of, run_sql, spoil_files
+from tests.rows import EPOCH, at, change, deletion, frame, message, removal, source_row, version
 
 
 def test_published_snapshots_land_as_the_newer_one(spark, warehouse, awkward_tables, stop_before_commit):
@@ -39,6 +42,46 @@ def test_published_snapshots_land_as_the_newer_one(spark, warehouse, awkward_tab
     assert tombstones and tombstones == rows_of(deletes.select(*place, F.col("message_offset") + 1))
 
 
+def test_publishing_goes_on_above_all_versions_without_reading_old_ones(spark, warehouse):
+    def publish(label: str) -> list[tuple]:
+        changes = frame(spark, SOURCE_LOANS, source_row(1)).withColumn("op", F.lit("u"))
+        replication.publish(warehouse, changes, label)
+        return rows_of(warehouse.topic.written_as(label).select("topic_partition", "message_offset"))
+
+    replication.create_topic(warehouse, 1)
+    warehouse.raw_log.append(frame(spark, RAW_LOG, version(2, 40)))
+    assert publish("first") == [(0, 41)]
+    spoil_files(warehouse.raw_log.path)
+    assert publish("second") == [(0, 42)]
+    spoil_files(f"{warehouse.topic.path}/base=0/write=2")
+    warehouse.raw_log.append(frame(spark, RAW_LOG, version(1, 90)))
+    assert publish("third") == [(0, 91)]
+    with pytest.raises(ValueError):
+        replication.create_topic(warehouse, 2)
+
+
+def test_the_key_audit_names_the_busiest_loan(spark):
+    ids = [9, 9, 4, 4, 1]
+    batch = [message(offset, change(n), message_key=f'{{"id":{n}}}') for offset, n in enumerate(ids)]
+    batch += [batch[0], message(0, change(1), topic_partition=1), message(1, change(2), topic_partition=1)]
+    batch[-1]["message_key"] = '{"id":3}'
+    audit = audit_keys(frame(spark, CHANGE_MESSAGES, *batch))
+    assert rows_of(audit) == [(0, 5, 0, 0, 3, 1, 4, 2), (1, 2, 1, 1, 2, 1, 1, 1)]
+
+
+def test_drift_tells_null_from_missing_and_new_from_changed(spark):
+    values = [change(1, name=None), change(2, name=7, extra=True), removal(3), "[]"]
+    batch = [message(offset, value) for offset, value in enumerate(values)]
+    drift = schema_drift(frame(spark, CHANGE_MESSAGES, *batch, batch[0])).where("field_name IN ('id', 'name', 'extra')")
+    assert rows_of(drift) == [
+        ("extra", "boolean", "unknown", 1, at(1)),
+        ("id", "number", "ok", 3, at(0)),
+        ("name", "missing", "missing", 1, at(2)),
+        ("name", "null", "ok", 1, at(0)),
+        ("name", "number", "wrong_type", 1, at(1)),
+    ]
+
+
 def test_holes_in_the_offsets_are_found_across_stretches(spark, awkward_tables):
     audit = audit_partitions(read_table(spark, awkward_tables, "change_messages"), width=3)
     assert_same(audit, run_sql(expected_sql("topic_audit"), awkward_tables))
@@ -98,6 +141,58 @@ def test_a_second_repair_appends_nothing(warehouse, awkward_tables):
     assert upkeep.repair(warehouse).isEmpty()
 
 
+def test_repairs_land_once_and_only_in_the_place_of_a_reject(spark, warehouse, stop_before_commit):
+    # The corrupted values are made up for the test.
+    topic = frame(spark, CHANGE_MESSAGES, message(10, "{"), message(11, "{"), message(12, change(6)), message(13, None))
+    values = [(10, change(1)), (10, change(1, status="funded")), (11, "{}"), (12, change(7)), (13, change(7))]
+    values += [(20, removal(2)), (2, change(3, status="old")), (5, change(4)), (21, change(5))]
+    repairs = frame(spark, MESSAGE_REPAIRS, *(message(*pair, repair_id=n) for n, pair in enumerate(values)))
+    warehouse.raw_log.append(frame(spark, RAW_LOG, *(version(n, 5) for n in (1, 2, 3, 4))))
+    replication.land(warehouse, topic, "backlog")
+    with stop_before_commit("raw_log"):
+        replication.replay(warehouse, repairs, topic, "repairs")
+    for _ in range(2):
+        assert rows_of(replication.replay(warehouse, repairs.union(repairs), topic, "repairs")) == [
+            (1, 1, 5, 10, "updated"),
+            (2, 1, 5, 20, "deleted"),
+            (3, 1, 5, 5, "unchanged"),
+            (5, 1, None, 21, "created"),
+        ]
+    assert rows_of(warehouse.unrepaired.read().select("repair_id", "message_offset", "reason")) == [
+        (None, 11, "malformed"),
+        (0, 10, "superseded"),
+        (2, 11, "no_key"),
+        (3, 12, "not_rejected"),
+        (4, 13, "not_rejected"),
+        (7, 5, "already_landed"),
+    ]
+    assert replication.replay(warehouse, repairs, topic, "again").isEmpty()
+    assert warehouse.raw_log.read().count() == 9 and warehouse.unrepaired.read().where("repair_id IS NULL").count() == 1
+
+
+def test_erasure_reaches_every_month_and_leaves_no_file_with_the_name(spark, warehouse, stop_before_commit):
+    history = [version(1, 1, name="Gone", posted_date=datetime(2025, 1, 1)), version(1, 2, name="Gone"), deletion(1, 3)]
+    history += [version(1, 4), version(2, 1), version(3, 1, name="Gone"), deletion(3, 2), version(2, 1)]
+    log = warehouse.raw_log
+    log.append(frame(spark, RAW_LOG, *history))
+    with stop_before_commit("raw_log"):
+        upkeep.erase_deleted_borrowers(warehouse)
+    assert log.read().count() == 8
+    for _ in range(2):
+        upkeep.erase_deleted_borrowers(warehouse)
+        names = [name for _, _, name in rows_of(log.read().select("id", "_version", "name"))]
+        assert names == ["", "", "", "Ada", "Ada", "", ""]
+    files = [pq.ParquetFile(path).read() for path in Path(log.path).rglob("*.parquet")]
+    assert {name for rows in files for name in rows["name"].to_pylist()} == {"", "Ada"}
+
+
+def test_erasure_names_the_files_that_are_not_its_own_to_remove(spark, warehouse, awkward_tables):
+    warehouse.raw_log.adopt(table_path(awkward_tables, "loan_versions"))
+    warehouse.raw_log.append(frame(spark, RAW_LOG, version(1, 1)))
+    with pytest.raises(upkeep.ErasureIncomplete, match="loan_versions.parquet, .*raw_log/base=0$"):
+        upkeep.erase_deleted_borrowers(Warehouse(spark, warehouse.root))
+
+
 def test_only_live_rows_count_for_drift_and_lag(spark):
     source = frame(spark, SOURCE_LOANS)
     log = [version(1, 1, source_updated_at=at(99)), deletion(1, 2), version(2, 1, source_updated_at=at(10))]
@@ -106,43 +201,52 @@ def test_only_live_rows_count_for_drift_and_lag(spark):
     assert rows_of(drift_and_lag(source, undated, at(100))) == [(0, 1, -1, None, None)]
 
 
-def test_compatible_changes_widen_the_log_and_others_are_held_back(spark, warehouse):
+@pytest.fixture
+def land_evolving(spark, warehouse):
     def land(label, *numbered):
         batch = frame(spark, CHANGE_MESSAGES, *(message(n, change(n, **fields)) for n, fields in numbered))
-        replication.land_with_schemas(warehouse, batch, label)
+        replication.land_with_schemas(warehouse, batch.union(batch), label)
+        return sorted(warehouse.raw_log.read().select("id", "schema_version", "added_fields").collect())
+
+    return land
 
+
+def test_compatible_changes_land_exactly_and_changed_types_are_held_back(spark, warehouse, land_evolving):
     warehouse.raw_log.append(frame(spark, RAW_LOG, version(0, 0)))
     first = [(1, {"risk": None}), (2, {"risk": 0.5, "tags": ["a"]}), (3, {"risk": "high"}), (4, {"name": 4})]
-    land("first", *first, (5, {"Odd Name": 1}), (6, {"is_deleted": 1}), (7, {"loan_amount": "x", "junk": 1}))
-    land("first", *first)
-    land("second", (8, {"vetted": True, "risk": 1}), (9, {"tags": "a"}))
-    assert rows_of(warehouse.table(replication.SCHEMA_REGISTRY).read().where("schema_version > 1")) == [
+    unusual = {"__lsn": 2**53 + 1, "riskScore": "7", "Odd `Name`": {}, "is_deleted": 1}
+    land_evolving("first", *first, (5, unusual), (7, {"loan_amount": "x", "junk": 1}))
+    land_evolving("first", *first)
+    assert land_evolving("second", (8, {"vetted": True, "risk": 1}), (9, {"tags": "a", "junk": 1})) == [
+        (0, None, None),
+        (1, 1, {}),
+        (2, 2, {"risk": "0.5", "tags": '["a"]'}),
+        (5, 3, {"__lsn": "9007199254740993", "riskScore": '"7"', "Odd `Name`": "{}", "is_deleted": "1"}),
+        (8, 4, {"risk": "1", "vetted": "true"}),
+    ]
+    assert rows_of(warehouse.table(replication.SCHEMA_REGISTRY).read().where("schema_version IN (2, 4, 5)")) == [
         (2, "risk", "number"),
         (2, "tags", "array"),
-        (3, "vetted", "boolean"),
-    ]
-    assert rows_of(warehouse.raw_log.read().select("id", "schema_version", "risk", "tags", "vetted")) == [
-        (0, None, None, None, None),
-        (1, 1, None, None, None),
-        (2, 2, 0.5, '["a"]', None),
-        (8, 3, 1.0, None, True),
+        (4, "vetted", "boolean"),
     ]
     assert rows_of(warehouse.rejects.read().select(F.get_json_object("message_value", "$.id"), "reason")) == [
         ("3", "type_changed: risk"),
         ("4", "type_changed: name"),
-        ("5", "unregistered_field"),
-        ("6", "unregistered_field"),
         ("7", "bad_type"),
         ("9", "type_changed: tags"),
     ]
 
 
-def test_a_full_registry_holds_messages_back_instead_of_dropping_fields(spark):
-    batch = frame(spark, CHANGE_MESSAGES, message(1, change(1, early=1)), message(2, change(2, late=1)))
-    candidates = evolution.with_deviations(messages.classify_messages(batch))
-    registry = evolution.extend_registry(candidates, evolution.FIRST_SCHEMA, len(evolution.FIRST_SCHEMA) + 1)
-    outcomes = evolution.judge_messages(candidates, registry).select("message_offset", "outcome")
-    assert rows_of(outcomes) == [(1, "accepted"), (2, "unregistered_field")]
+def test_a_message_with_hundreds_of_fields_holds_no_later_one_back(warehouse, land_evolving):
+    land_evolving("junk", (1, {f"field_{n}": n for n in range(600)}))
+    wide, later = land_evolving("later", (2, {"partner_id": 5}))
+    assert len(wide.added_fields) == 600 and later == (2, 3, {"partner_id": "5"})
+    assert warehouse.raw_log.read().columns == [*RAW_LOG.names, "schema_version", "added_fields", "posted_ym"]
+
+
+def test_an_added_field_that_is_named_twice_lands_with_its_last_value(spark, warehouse):
+    replication.land_with_schemas(warehouse, frame(spark, CHANGE_MESSAGES, message(1, '{"id":1,"a":1,"a":2}')), "twice")
+    assert warehouse.raw_log.read().first().added_fields == {"a": "2"}
 
 
 def test_schema_evolution_accounts_for_every_message(spark, sample_tables):

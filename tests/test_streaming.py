@@ -5,9 +5,13 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from loantide.jobs import upkeep
 from loantide.ml import funding
 from loantide.operators.lookup import BROADCAST_LIMIT_SETTING
 from loantide.plans import metric_names as names
+from loantide.plans.portfolio import EXACT_COLUMNS, MART_KEY, dashboard_panels, loan_totals, sector_mart
+from loantide.plans.raw_log import live_loans
+from loantide.plans.reconcile import drift_and_lag
 from loantide.plans.rules import load_rules, row_drift
 from loantide.queries.catalog import expected_sql
 from loantide.queries.common import SNAPSHOT_TIME
@@ -15,7 +19,7 @@ from loantide.schemas import CHANGE_MESSAGES, INPUT_TABLES, METRIC_SAMPLES, MONI
 from loantide.sources.inputs import read_table, stream_parquet, table_path
 from loantide.streaming import changes, monitoring, portfolio
 from tests import rows
-from tests.compare import assert_same, rows_of, run_sql
+from tests.compare import assert_same, rows_of, run_sql, spoil_files
 from tests.rows import at
 
 
@@ -55,6 +59,12 @@ JOBS = {
     "stream_poll_gauges": ("monitor_polls", monitoring.track_gauges, monitoring.read_gauges, "gauges"),
     "stream_counter_rate": ("metric_samples", monitoring.track_rates, monitoring.read_rates, "live_rates"),
     "stream_alerts": ("metric_samples", monitoring.track_alerts, monitoring.read_alerts, "live_alerts_instances"),
+    "stream_alert_events": (
+        "metric_samples",
+        monitoring.track_alert_events,
+        monitoring.read_alert_events,
+        "live_events_instances",
+    ),
 }
 
 
@@ -90,7 +100,7 @@ def test_a_stopped_stream_of_late_rows_reaches_the_batch_result(
     warehouse.source.adopt(table_path(awkward_tables, "source_loans"))
     if name == "stream_current_loans":
         warehouse.raw_log.adopt(table_path(awkward_tables, "loan_versions"))
-    if name == "stream_alerts":
+    if name.startswith("stream_alert"):
         start = partial(start, rules=load_rules(read_table(spark, awkward_tables, "alert_rules")))
     table, arrivals = pq.read_table(table_path(awkward_tables, source)), feed(INPUT_TABLES[source])
     table, size = table.sort_by(order) if order else table, table.num_rows // 4 + 1
@@ -103,6 +113,7 @@ def test_a_stopped_stream_of_late_rows_reaches_the_batch_result(
     run_after(1)
     with stop_before_commit(stop_at):
         run_after(3)
+    upkeep.compact_keyed_tables(warehouse)
     run_after(0, 2)
     assert_same(read(warehouse), run_sql(expected_sql(name), awkward_tables))
 
@@ -142,6 +153,61 @@ def test_a_breach_keeps_its_start_across_restarts_until_a_late_sample_breaks_it(
     assert states_after(rows.sample(names.DRIFT, 59 * 60, 0)) == "pipppppNN"
 
 
+def test_a_late_sample_moves_an_event_and_a_restart_does_not_repeat_one(warehouse, feed):
+    arrivals = feed(METRIC_SAMPLES)
+
+    def events_after(*drifts):
+        stream = arrivals.after(*(rows.sample(names.DRIFT, 60 * minute, drift) for minute, drift in drifts))
+        monitoring.track_alert_events(warehouse, stream, [row_drift(for_seconds=120)]).awaitTermination()
+        return rows_of(monitoring.read_alert_events(warehouse).select("tick", "status", "fired", "resolved", "firing"))
+
+    assert events_after((57, 9), (59, 9)) == events_after((62, 9)) == [(at(minutes=59), "firing", 1, 0, 1)]
+    assert events_after((58, 0), (63, 0)) == [(at(minutes=61), "firing", 1, 0, 1), (at(minutes=63), "resolved", 0, 1, 0)]
+    assert events_after((61, 0)) == []
+
+
+def test_a_batch_of_one_deployment_writes_nothing_for_another(warehouse, feed):
+    arrivals = feed(METRIC_SAMPLES)
+    for deployments, seconds in (([1, 2], 0), ([2], 60)):
+        stream = arrivals.after(*(rows.sample(names.DRIFT, seconds, 9, deployment_id=n) for n in deployments))
+        monitoring.track_alerts(warehouse, stream, [row_drift()]).awaitTermination()
+    for name in ("live_alerts", "live_alerts_instances"):
+        assert rows_of(warehouse.table(name).written_as().select("deployment_id").distinct()) == [(2,)]
+
+
+def test_merging_a_batch_into_the_current_loans_reads_no_stored_loan(warehouse, feed):
+    arrivals = feed(CHANGE_MESSAGES)
+    for offset in (1, 2):
+        spoil_files(warehouse.root)
+        changes.track_current_loans(warehouse, arrivals.after(rows.message(offset, rows.change(1)))).awaitTermination()
+    assert rows_of(warehouse.table("current_loans").written_as().select("id", "_version")) == [(1, 2)]
+
+
+def test_streams_over_the_raw_log_see_exactly_what_is_committed(spark, warehouse, awkward_tables, stop_before_commit):
+    log = warehouse.raw_log
+
+    def assert_streams_equal_the_batch():
+        jobs = (portfolio.track_sector_mart, portfolio.track_dashboard, reconcile)
+        for query in [start(warehouse, log) for start in jobs]:
+            query.awaitTermination()
+        totals = loan_totals(live_loans(log.read()), MART_KEY)
+        assert_same(portfolio.read_live_sector_mart(warehouse), sector_mart(totals).drop(*EXACT_COLUMNS))
+        assert_same(portfolio.read_dashboard(warehouse), dashboard_panels(totals))
+        expected = drift_and_lag(warehouse.source.read(), log.read(), SNAPSHOT_TIME).drop("newest_update")
+        assert_same(read_last_reading(warehouse).select(expected.columns), expected)
+
+    warehouse.source.adopt(table_path(awkward_tables, "source_loans"))
+    log.adopt(table_path(awkward_tables, "loan_versions"))
+    assert_streams_equal_the_batch()
+    with stop_before_commit("raw_log"):
+        log.append(rows.frame(spark, RAW_LOG, rows.version(500, 1)))
+    log.append(rows.frame(spark, RAW_LOG, rows.version(501, 1), rows.version(502, 1)))
+    assert_streams_equal_the_batch()
+    log.append(rows.frame(spark, RAW_LOG, rows.deletion(501, 2)))
+    upkeep.compact(warehouse)
+    assert_streams_equal_the_batch()
+
+
 def test_reconciliation_follows_the_newest_update_down_again(spark, warehouse, feed):
     warehouse.source.replace(rows.frame(spark, SOURCE_LOANS, rows.source_row(1), rows.source_row(2)))
     arrivals = feed(RAW_LOG)
@@ -200,6 +266,6 @@ def test_the_landed_log_feeds_the_live_mart(warehouse, feed):
     # The second batch ends with a corrupted message that is made up for the test.
     for batch in ([(1, rows.change(1)), (2, rows.change(2, sector="Food"))], [(3, rows.removal(2)), (4, '{"id":')]):
         changes.land_changes(warehouse, arrivals.after(*(rows.message(*pair) for pair in batch))).awaitTermination()
-        portfolio.track_sector_mart(warehouse, warehouse.raw_log.stream()).awaitTermination()
+        portfolio.track_sector_mart(warehouse, warehouse.raw_log).awaitTermination()
     assert rows_of(portfolio.read_live_sector_mart(warehouse)) == [("Kenya", "Agriculture", 1, 100, 50, 50, 50)]
     assert rows_of(warehouse.rejects.read().select("message_value", "reason")) == [('{"id":', "malformed")]

@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loantide.operators.lookup import having_ids
 from loantide.schemas import LONG, TEXT, struct
 from loantide.session import scratch_folder, shared_folder
+from loantide.sources.folder import Folder
 from loantide.sources.table import Partitioning
-from tests.compare import rows_of
+from tests.compare import folders_of, plan_of, rows_of
 from tests.rows import frame, write_file
 
 SCHEMA = struct(id=LONG, text=TEXT)
@@ -46,7 +48,7 @@ def test_a_retried_append_doubles_no_row(table, rows, stop_before_commit):
     table.append(rows("b", 2), "second")
     assert rows_of(table.read()) == [(1, "a", 0), (2, "b", 0)]
     assert rows_of(table.written_as("second")) == [(2, "b", 0)]
-    assert table.unused_folders() == [f"{table.path}/write=2"]
+    assert rows_of(table.added(table.commit(1), table.commit())) == [(2, "b", 0)]
 
 
 def test_a_label_outlives_a_rewrite_and_matches_only_itself(table, rows):
@@ -72,9 +74,8 @@ def test_a_rewrite_does_not_bury_what_another_job_appended_meanwhile(table, rows
     rival, write_files = copy.copy(table), table._write_files
 
     def write_while_the_rival_appends(*arguments):
-        folders = write_files(*arguments)
+        write_files(*arguments)
         rival.append(rows("rival", 2))
-        return folders
 
     monkeypatch.setattr(table, "_write_files", write_while_the_rival_appends)
     with pytest.raises(RuntimeError, match="Another job"):
@@ -84,10 +85,10 @@ def test_a_rewrite_does_not_bury_what_another_job_appended_meanwhile(table, rows
 
 def test_replacing_partitions_can_empty_one_and_spares_the_others(table, rows):
     table.replace(rows("old", -1, 1, 11, 21))
-    spared = {name for name in table.read().inputFiles() if "tens=2" in name or "tens=-1" in name}
     table.replace_partitions(rows("new", 2, 22), [0, 1])
     assert rows_of(table.read()) == [(-1, "old", -1), (2, "new", 0), (21, "old", 2)]
-    assert spared < set(table.read().inputFiles())
+    assert folders_of(table.read()) == {"tens=-1/write=1", "tens=0/write=2", "tens=2/write=1"}
+    assert rows_of(table.stored(partitions=[0, 1, 7])) == [(2, "new", 0)]
 
 
 def test_files_are_sorted_and_a_crowded_partition_is_split(spark, table, setting):
@@ -100,12 +101,40 @@ def test_files_are_sorted_and_a_crowded_partition_is_split(spark, table, setting
         assert ids == sorted(ids)
 
 
-def test_scattered_partitions_are_merged_once_appends_move_on(table, rows):
-    for number in (1, 2, 11):
-        table.append(rows("a", number))
-        table.merge_quiet_partitions(min_folders=2)
-    assert table.commit().folders == ["write=3/tens=1", "write=4/tens=0"]
-    assert rows_of(table.read().select("id")) == [(1,), (2,), (11,)]
+def test_markers_and_lookups_stay_small_over_many_appends(warehouse, table, rows, monkeypatch):
+    one, looked_at, resolve = rows("a", 1), [], Folder._resolve
+    monkeypatch.setattr(Folder, "_resolve", lambda folder, name: looked_at.append(name) or resolve(folder, name))
+
+    def cost_of_a_batch(label: str) -> tuple[int, int]:
+        looked_at.clear()
+        before = table.commit()
+        table.append(one, label)
+        return len(table.added(before, table.commit()).inputFiles()), len(looked_at)
+
+    table.append(one, "first")
+    early = cost_of_a_batch("early")
+    with monkeypatch.context() as without_files:
+        without_files.setattr(table, "_write_files", lambda rows, commit: None)
+        for number in range(200):
+            table.append(one, f"batch-{number}")
+    assert cost_of_a_batch("later") == early
+    sizes = [Path(table.path, f"commits/{number}.json").stat().st_size for number in (2, 203)]
+    assert sizes[1] - sizes[0] == 2 * (len("203") - len("2"))
+
+    looked_at.clear()
+    reopened = warehouse.table("numbers")
+    assert reopened.commit().number == 203 and reopened.has("batch-7") and len(looked_at) < 25
+
+
+def test_only_replaced_folders_of_its_own_making_are_discarded(warehouse, rows):
+    warehouse.table("shared").append(rows("earlier run", 1))
+    table = warehouse.table("shared")
+    table.append(rows("same folder", 2))
+    for text in ("own", "current"):
+        table.replace(rows(text, 3))
+    assert table.replaced_folders() == [f"{table.path}/base=0", f"{table.path}/base=3"]
+    table.discard_own_replaced()
+    assert table.replaced_folders() == [f"{table.path}/base=0"] and rows_of(table.read()) == [(3, "current")]
 
 
 def test_an_append_can_add_a_column(table, rows):
@@ -135,16 +164,28 @@ def test_pending_labels_come_oldest_first(warehouse, table, rows):
     assert follower.labels_pending_from(table) == ["a", "b"]
 
 
-@pytest.mark.parametrize(("starting_rows", "bottom_is_kept"), [(3, False), (5000, True)])
-def test_upserts_override_and_their_layers_are_merged(warehouse, rows, starting_rows, bottom_is_kept):
-    table = warehouse.keyed_table("keyed", ["id"], removed=F.col("text") == "gone", max_layers=3)
+def test_the_last_row_of_a_key_counts_and_compaction_changes_nothing(warehouse, rows):
+    table = warehouse.keyed_table("keyed", ["id"], removed=F.col("text") == "gone")
     expected = {}
-    for text, ids in [("a", range(starting_rows)), ("b", [1, -1]), ("gone", [0, 1]), ("c", [1]), ("d", [-1, 2])]:
-        table.upsert(rows(text, *ids))
+    for text, ids in [("a", range(4)), ("b", [1, -1]), ("gone", [0, 1]), ("c", [1]), ("d", [-1, 2])]:
+        table.append(rows(text, *ids))
         expected.update(dict.fromkeys(ids, text))
         assert rows_of(table.read()) == sorted(row for row in expected.items() if row[1] != "gone")
-        assert len(table.commit().folders) <= 3
-    assert ("write=1" in table.commit().folders) == bottom_is_kept
+    assert rows_of(table.read(ids=rows("", 0, 1, 9).select("id"))) == [(1, "c")]
+    before = table.read()
+    table.compact()
+    assert rows_of(table.stored()) == sorted(expected.items()) and rows_of(table.read()) == rows_of(before)
+    assert "Exchange" not in plan_of(table.read())
+
+
+def test_the_ranges_of_wanted_ids_reach_the_scan(table, rows, setting):
+    table.append(rows("a", -(2**33), 5, 6, 7, 1000, 2**33))
+    with setting("spark.sql.maxMetadataStringLength", 10_000):
+        found = having_ids(table.read(), rows("", 5, 7, 2**33, None).select("id"))
+        assert "And(GreaterThanOrEqual(id,5),LessThanOrEqual(id,7))" in plan_of(found)
+    assert rows_of(found.select("id")) == [(5,), (7,), (2**33,)]
+    assert having_ids(table.read(), rows("").select("id")).isEmpty()
+    assert having_ids(table.read(), rows("", -(2**63), 2**63 - 1).select("id")).isEmpty()
 
 
 def session_on(master: str, **settings):
