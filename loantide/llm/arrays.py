@@ -41,16 +41,16 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) ->
             yield batch.slice(begin, end - begin)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_rows: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by ``key`` into batches that split no key. All but the last have ``min_rows``."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Move the cuts between batches that are sorted by ``key``, so that none splits a key."""
     waiting = []
     for batch in filter(len, batches):
-        last = run_starts(batch[key].to_numpy())[-1]
-        continues = last == 0 and bool(waiting) and waiting[-1][key][-1] == batch[key][0]
-        if not continues and sum(map(len, waiting)) + last >= min_rows:
-            yield pa.concat_batches([*waiting, batch.slice(0, last)])
-            waiting, batch = [], batch.slice(last)
-        waiting.append(batch)
+        keys = batch[key].to_numpy()
+        continued = np.count_nonzero(keys == waiting[-1][key][-1].as_py()) if waiting else len(batch)
+        waiting.append(batch.slice(0, continued))
+        if continued < len(batch):
+            yield pa.concat_batches(waiting)
+            waiting = [batch.slice(continued)]
     if waiting:
         yield pa.concat_batches(waiting)
 
@@ -98,10 +98,12 @@ def ragged_range(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal neighbours begins."""
-    begins = np.ones(len(values), bool)
-    begins[1:] = values[1:] != values[:-1]
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of neighbours that are equal in all columns begins."""
+    begins = np.zeros(len(columns[0]), bool)
+    begins[:1] = True
+    for values in columns:
+        begins[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(begins)
 
 

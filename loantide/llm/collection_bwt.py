@@ -1,6 +1,6 @@
 """The Burrows-Wheeler transform and common prefixes of collections of short strings, built column by column.
 
-Step ``j`` inserts the suffix of length ``j`` of every string: one symbol per string. It reads the
+Each step inserts one more symbol of every string, from their ends to their starts. It reads the
 partial transform and prefix lengths from one file, front to back, and writes the next file the same
 way, so only one collection's arrays are in memory at a time (Bauer, Cox and Rosone 2013, "Lightweight
 algorithms for constructing and inverting the BWT of string collections"; Cox et al. 2016, "Lightweight
@@ -28,7 +28,7 @@ MAX_LENGTH = 255
 
 @dataclass(frozen=True)
 class SuffixIndex:
-    """The sorted suffixes of a collection. The empty suffixes of its strings come first, in their order.
+    """The sorted suffixes of a collection. The empty suffixes of its strings come first, longest string first.
 
     ``bwt`` holds the symbol before each suffix, and ``lcp`` the length of its common prefix with the one above.
     """
@@ -43,7 +43,7 @@ class SuffixIndex:
         one_longer = np.empty(len(self.bwt), np.int32)
         one_longer[np.argsort(self.bwt, kind="stable")] = np.arange(count, count + len(self.bwt), dtype=np.int32)
         ranks = np.empty(self.offsets[-1], np.int32)
-        places, positions = np.arange(count), self.offsets[1:]
+        places, positions = np.arange(count), self.offsets[1:][_longest_first(self.offsets)]
         while len(places):
             unfinished = self.bwt[places] != MARKER
             places, positions = one_longer[places[unfinished]], positions[unfinished] - 1
@@ -54,22 +54,20 @@ class SuffixIndex:
 def build_indexes(collections: Sequence[pa.Array], work_folder: str) -> Iterator[SuffixIndex]:
     """The index of each collection. They advance together and share one pair of files in ``work_folder``."""
     builders = [_Builder(strings) for strings in collections]
-    steps = max((builder.longest for builder in builders), default=0)
-    if steps > MAX_LENGTH:
+    longest = max((builder.lengths.max(initial=0) for builder in builders), default=0)
+    if longest > MAX_LENGTH:
         raise ValueError(f"Strings may have at most {MAX_LENGTH} bytes")
     with _own_folder(work_folder) as files:
-        with files.open_output_stream("step-0") as target:
-            for builder in builders:
-                target.write(builder.start())
-        for step in range(steps):
-            old, new = f"step-{step}", f"step-{step + 1}"
+        files.open_output_stream(f"column-{longest + 1}").close()
+        for column in range(longest, -1, -1):
+            old, new = f"column-{column + 1}", f"column-{column}"
             with files.open_input_stream(old) as source, files.open_output_stream(new) as target:
                 for builder in builders:
-                    target.write(builder.insert_column(*builder.read(source)))
+                    target.write(builder.insert_column(column, builder.read(source)))
             files.delete_file(old)
-        with files.open_input_stream(f"step-{steps}") as source:
+        with files.open_input_stream("column-0") as source:
             for builder in builders:
-                yield SuffixIndex(builder.offsets, *builder.read(source))
+                yield SuffixIndex(builder.offsets, *_fields(builder.read(source)))
 
 
 @contextmanager
@@ -89,45 +87,50 @@ class _Builder:
 
     def __init__(self, strings: pa.Array):
         data, self.offsets = flat_bytes(strings)
-        self.count = self.size = len(strings)
-        self.longest = int(np.diff(self.offsets).max(initial=0))
         self.marked = np.insert(data, self.offsets[:-1], MARKER)
-        self.places = np.arange(self.count)
-        self.cursors = self.offsets[1:] + self.places
-
-    def start(self) -> np.ndarray:
-        """The transform and prefix lengths of the empty suffixes."""
-        return np.concatenate((self.marked[self.cursors], np.zeros(self.count, np.uint8)))
+        order = _longest_first(self.offsets)
+        self.lengths, self.last_symbols = np.diff(self.offsets)[order], self.offsets[1:][order] + order
+        self.places = self.cursors = np.empty(0, np.int64)
+        self.begun = self.size = 0
 
     def read(self, source: pa.NativeFile) -> np.ndarray:
-        return np.frombuffer(source.read(2 * self.size), np.uint8).reshape(2, self.size)
+        """A record per suffix so far, with its symbol in the low byte and its common prefix in the high one."""
+        return np.frombuffer(source.read(2 * self.size), "<u2")
 
-    def insert_column(self, bwt: np.ndarray, lcp: np.ndarray) -> np.ndarray:
-        """The transform and prefix lengths once every unfinished string has given one more symbol."""
-        unfinished = bwt[self.places] != MARKER
-        places, cursors = self.places[unfinished], self.cursors[unfinished]
+    def insert_column(self, column: int, records: np.ndarray) -> np.ndarray:
+        """The records with every string's suffix from ``column`` on. A string of just that length begins here."""
+        bwt, lcp = _fields(records)
         # Sorting the transform gives the rank of each suffix with its preceding symbol put in front.
-        order = np.argsort(bwt, kind="stable")
+        order, by_symbol = np.argsort(bwt, kind="stable"), np.argsort(bwt[self.places], kind="stable")
         newest = np.zeros(self.size, bool)
-        newest[places] = True
-        ascending = np.flatnonzero(newest.take(order))
-        by_symbol = np.argsort(bwt[places], kind="stable")
-        ranks = np.empty_like(places)
+        newest[self.places] = True
+        ascending, ranks = np.flatnonzero(newest.take(order, mode="wrap")), np.empty_like(self.places)
         ranks[by_symbol] = ascending
-        above, below = _common_prefixes(bwt, lcp, places, order[ranks - 1], order.take(ranks + 1, mode="clip"))
-
-        self.size += len(places)
-        self.places, self.cursors = self.count + ascending, cursors[by_symbol] - 1
+        above, below = _common_prefixes(bwt, lcp, self.places, order[ranks - 1], order[ranks + 1 - self.size])
+
+        beginners = np.flatnonzero(self.lengths == column)
+        self.begun += len(beginners)
+        self.size += self.begun
+        extended = self.begun + ascending
+        self.places = np.concatenate((beginners, extended))
+        self.cursors = np.concatenate((self.last_symbols[beginners], self.cursors[by_symbol] - 1))
         earlier = np.ones(self.size, bool)
         earlier[self.places] = False
-        merged = np.empty(2 * self.size + 1, np.uint8)
-        new_bwt, new_lcp = merged[: self.size], merged[self.size :]
-        new_bwt[earlier], new_lcp[:-1][earlier] = bwt, lcp
-        new_bwt[self.places] = self.marked[self.cursors]
-        new_lcp[self.count + ranks], new_lcp[self.count + ranks + 1] = above, below
+        merged = np.empty(self.size + 1, "<u2")
+        merged[:-1][earlier], merged[self.places] = records, self.marked[self.cursors]
+        new_lcp = merged.view(np.uint8)[1::2]
+        new_lcp[extended], new_lcp[extended + 1] = above[by_symbol], below[by_symbol]
         return merged[:-1]
 
 
+def _fields(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return records.astype(np.uint8), (records >> 8).astype(np.uint8)
+
+
+def _longest_first(offsets: np.ndarray) -> np.ndarray:
+    return np.argsort(-np.diff(offsets), kind="stable")
+
+
 def _common_prefixes(
     bwt: np.ndarray, lcp: np.ndarray, places: np.ndarray, before: np.ndarray, after: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -173,7 +173,7 @@ def _verify(cells: DataFrame, texts: DataFrame, settings: NearDuplicateSettings)
     """Links from each document to the smallest id that it is connected with inside one of its cells."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(text_blocks(batches), "cell", 1):
+        for rows in whole_groups(text_blocks(batches), "cell"):
             shingles, ids = Shingles.of(rows["text"], settings.shingle_words), rows["doc_id"].to_numpy()
             starts = run_starts(rows["cell"].to_numpy())
             firsts = [

@@ -5,31 +5,37 @@ collections in a way that keeps equal windows together:
 
 1. A window's *anchor* is the smallest hash of the shorter grams in it, so equal windows have equal
    anchors. Neighbouring windows mostly share theirs, and such a run is one *fragment*.
-2. A fragment whose anchor occurs nowhere else holds no repeat and is left out.
-3. The others are shuffled by anchor and indexed by ``collection_bwt``. Equal windows are a run of
-   suffixes with long common prefixes, and all but those of the run's first document are repeats.
-4. A frequent anchor is split into *lanes*. Only the windows that are first in their lane go on, to meet
-   in fewer lanes, like the players of a tournament. No task ever sees all holders of a common passage.
-
-Hashes only decide where fragments meet. What is removed is decided on the bytes.
+2. Fragments are shuffled by anchor, without their bytes. One whose anchor no other document has holds no
+   repeat. The others are told to meet at their anchor's first occurrence. Neighbours in a copied passage get
+   the same *meeting*, so the passage travels there in one piece.
+3. There ``collection_bwt`` indexes the fragments. Equal windows are a run of suffixes with long common
+   prefixes, and all but those of the run's first document are repeats.
+4. The holders of a frequent anchor are split into *lanes*. Only the windows that are first in their lane go
+   on, to meet in fewer lanes, like the players of a tournament. No task sees all holders of a common passage.
+
+Hashes, and the sample that spots frequent anchors, only decide where fragments meet.
+What is removed is decided on the bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loantide.llm.arrays import (
     binary_array,
+    byte_lengths,
     flat_bytes,
     gram_hashes,
     list_array,
+    mix,
     offsets_of,
     owners_of,
     ragged_range,
@@ -40,17 +46,20 @@ from loantide.llm.arrays import (
 from loantide.llm.collection_bwt import SuffixIndex, build_indexes
 from loantide.llm.columns import let, texts_of
 from loantide.llm.tables import stored
+from loantide.operators.lookup import measured
 from loantide.session import shared_folder
 
 WIDTH = 50
 MAX_WIDTH = 128
-# Fragments in one lane, in one collection (whose arrays then fit a processor's cache), and in one pair of files.
 LANE_ROWS = 1024
-COLLECTION_ROWS = 8192
-FILE_ROWS = 131_072
+# How often an anchor that just fills a lane is expected in the sample.
+SAMPLED_ROWS = 16
+# A collection of this many strings fits a processor's cache. This many bytes of passages share a pair of files.
+COLLECTION_STRINGS = 8192
+FILE_BYTES = 2 << 20
 
 VERDICTS = pa.schema(
-    {"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32(), "lanes": pa.int64(), "bytes": pa.binary()}
+    {"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32(), "lanes": pa.int64(), "text": pa.binary()}
 )
 
 
@@ -73,65 +82,87 @@ def remove_repeats(
     if not 2 <= width <= MAX_WIDTH or lane_rows < 2:
         raise ValueError(f"width must be from 2 to {MAX_WIDTH}, and lane_rows at least 2")
     texts = texts_of(documents)
-    fragments = _shared_fragments(texts.dropna(subset="doc_id"), width, lane_rows)
-    found = _tournament(fragments, width, lane_rows, work_folder or shared_folder(documents.sparkSession))
+    passages = _shared_passages(texts.dropna(subset="doc_id"), width, lane_rows)
+    found = _tournament(passages, width, lane_rows, work_folder or shared_folder(documents.sparkSession))
     cuts = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("cuts"))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return texts.join(cuts, "doc_id", "left").mapInArrow(_apply_cuts, schema)
 
 
-def _shared_fragments(texts: DataFrame, width: int, lane_rows: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``bytes`` of the fragments whose ``anchor`` recurs, and its number of ``lanes``."""
-    places = texts.mapInArrow(partial(_fragment_places, width=width), "anchor long, doc_id long, start int, length int")
-    counts = places.groupBy("anchor").count().where(F.col("count") > 1)
-    recurring = stored(counts.select("anchor", F.ceil(F.col("count") / lane_rows).alias("lanes")))
-    wanted = stored(places.join(recurring, "anchor"))
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "lanes", "start", "length")).alias("places"))
+def _shared_passages(texts: DataFrame, width: int, lane_rows: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``text`` of the stretches that may hold a repeat, their ``meeting`` and ``lanes``."""
+
+    def fragments(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(partial(_anchored, width=width), "anchor long, doc_id long, start int, length int")
+
+    thinning = max(lane_rows // SAMPLED_ROWS, 1)
+    sampled = fragments(texts.where(F.pmod(F.hash("doc_id"), thinning) == 0)).groupBy("anchor").count()
+    lanes = F.pow(2, F.ceil(F.log2(F.col("count") * thinning / lane_rows))).cast("long")
+    frequent = measured(sampled.select("anchor", lanes.alias("lanes")).where(F.col("lanes") > 1))
+
+    schema = "doc_id long, start int, length int, lanes long, meeting long"
+    places = stored(
+        fragments(texts)
+        .join(frequent, "anchor", "left")
+        .fillna(1, "lanes")
+        .select("doc_id", "start", "length", "lanes", _lane("anchor"))
+        .transform(_sorted_by, "meeting")
+        .mapInArrow(_at_first_holder, schema)
+        .transform(_sorted_by, "doc_id")
+        .mapInArrow(partial(_joined_up, width=width), schema)
+    )
+    lists = places.groupBy("doc_id").agg(F.collect_list(F.struct(*places.columns[1:])).alias("places"))
 
     def cut(data: Column) -> Column:
-        return F.transform("places", lambda at: at.withField("bytes", F.substring(data, at.start + 1, at.length)))
+        return F.transform("places", lambda at: at.withField("text", F.substring(data, at.start + 1, at.length)))
 
     return texts.join(lists, "doc_id").select("doc_id", F.inline(let(F.col("text").cast("binary"), cut)))
 
 
-def _tournament(fragments: DataFrame, width: int, lane_rows: int, work_folder: str) -> DataFrame:
+def _tournament(passages: DataFrame, width: int, lane_rows: int, work_folder: str) -> DataFrame:
     """``doc_id``, ``start`` and ``length`` of stretches to remove. They may overlap."""
-    judge = partial(_judge_lanes, width=width, work_folder=work_folder)
-    lane = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "lanes")).alias("lane")
+    judge = partial(_judge, width=width, work_folder=work_folder)
     found = []
     while True:
-        dealt = fragments.select(lane, "lanes", "doc_id", "start", "bytes").repartition("lane")
-        schema = "doc_id long, start int, length int, lanes long, bytes binary"
-        verdicts = stored(dealt.sortWithinPartitions("lane").mapInArrow(judge, schema))
-        found.append(verdicts.where(F.isnull("bytes")).select("doc_id", "start", "length"))
-        winners = verdicts.where(F.isnotnull("bytes"))
+        verdicts = stored(_sorted_by(passages, "meeting").mapInArrow(judge, from_arrow_schema(VERDICTS)))
+        found.append(verdicts.where(F.isnull("text")).select("doc_id", "start", "length"))
+        winners = verdicts.where(F.isnotnull("text"))
         if winners.isEmpty():
             return reduce(DataFrame.union, found)
-        fragments = winners.withColumns({"anchor": F.xxhash64("bytes"), "lanes": F.ceil(F.col("lanes") / lane_rows)})
+        passages = winners.withColumn("lanes", F.ceil(F.col("lanes") / lane_rows)).select("*", _lane("text"))
 
 
-def _fragment_places(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Cover every window of every text by exactly one fragment."""
-    gram = max(width // 2 - 1, 1)
-    grams_per_window = width - gram + 1
-    for block in text_blocks(batches, 1 << 16):
-        data, offsets = flat_bytes(block["text"])
+def _lane(key: str) -> Column:
+    return F.xxhash64(key, F.pmod(F.xxhash64("doc_id"), "lanes")).alias("meeting")
+
+
+def _sorted_by(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(key).sortWithinPartitions(key)
+
+
+class _Fragments(NamedTuple):
+    """Fragments that cover every window of some texts exactly once. ``owners`` are the numbers of their texts."""
+
+    anchors: np.ndarray
+    owners: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, width: int) -> _Fragments:
+        gram = max(width // 2 - 1, 1)
+        grams_per_window = width - gram + 1
+        data, offsets = flat_bytes(texts)
         anchors = _sliding_minimum(gram_hashes(data, gram), grams_per_window)
-        starts = np.sort(np.concatenate((run_starts(anchors), offsets[:-1])))
+        starts = np.sort(np.concatenate((run_starts(anchors), offsets[:-1])), kind="stable")
         owners = np.searchsorted(offsets[:-1], starts, "right") - 1
         ends = np.minimum(np.append(starts[1:], len(data)), offsets[owners + 1] - width + 1)
         # Periodic text keeps one anchor for long. Its run is cut, so that all fragments stay short.
         pieces = -(-np.maximum(ends - starts, 0) // grams_per_window)
         runs = owners_of(pieces)
         starts, owners = starts[runs] + grams_per_window * ragged_range(0, pieces), owners[runs]
-        yield pa.record_batch(
-            {
-                "anchor": anchors[starts].view(np.int64),
-                "doc_id": block["doc_id"].to_numpy()[owners],
-                "start": (starts - offsets[owners]).astype(np.int32),
-                "length": (np.minimum(ends[runs] - starts, grams_per_window) + width - 1).astype(np.int32),
-            }
-        )
+        lengths = np.minimum(ends[runs] - starts, grams_per_window) + width - 1
+        return cls(anchors[starts], owners, (starts - offsets[owners]).astype(np.int32), lengths.astype(np.int32))
 
 
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -142,50 +173,90 @@ def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def _judge_lanes(batches: Iterator[pa.RecordBatch], width: int, work_folder: str) -> Iterator[pa.RecordBatch]:
-    """Rows without ``bytes`` are repeats. Rows with them are windows that won one of several lanes."""
-    for rows in map(_contested, whole_groups(batches, "lane", FILE_ROWS)):
-        starts = run_starts(rows["lane"].to_numpy())
-        bounds = [*starts[run_starts(starts // COLLECTION_ROWS)], len(rows)]
-        collections = [rows.slice(begin, end - begin) for begin, end in pairwise(bounds)]
-        # Copies of a fragment are one string of the collection.
-        coded = [collection["bytes"].dictionary_encode() for collection in collections]
-        indexes = build_indexes([strings.dictionary for strings in coded], work_folder)
-        for index, collection, strings in zip(indexes, collections, coded):
-            yield from _verdicts(collection, strings, index, width)
-
-
-def _contested(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Without the anchors that turn out to belong to a single document."""
-    starts, ids = run_starts(rows["lane"].to_numpy()), rows["doc_id"].to_numpy()
-    several = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
-    return rows.filter(np.repeat(several, np.diff(starts, append=len(ids))) | (rows["lanes"].to_numpy() > 1))
-
-
-def _verdicts(
-    fragments: pa.RecordBatch, strings: pa.DictionaryArray, index: SuffixIndex, width: int
-) -> Iterator[pa.RecordBatch]:
-    codes = strings.indices.to_numpy()
-    counts = np.maximum(np.diff(index.offsets)[codes] - width + 1, 0)
-    owners, shifts = owners_of(counts), ragged_range(0, counts)
-    positions = index.offsets[codes][owners] + shifts
-    ids, lanes = fragments["doc_id"].to_numpy()[owners], fragments["lanes"].to_numpy()[owners]
-    starts = fragments["start"].to_numpy()[owners] + shifts
-
-    runs = np.cumsum(index.lcp < width)[index.ranks()[positions]]
-    first_ids = np.full(len(index.lcp) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first_ids, runs, ids)
-    repeated = ids > first_ids[runs]
-
-    begins = run_starts(2 * owners + repeated)
-    lengths = (np.diff(begins, append=len(owners)) + width - 1)[repeated[begins]]
-    lost = begins[repeated[begins]]
-    yield pa.record_batch([ids[lost], starts[lost], lengths, lanes[lost], pa.nulls(len(lost))], schema=VERDICTS)
-
-    won = np.flatnonzero(~repeated & (lanes > 1))
-    widths = np.full(len(won), width)
-    windows = binary_array(flat_bytes(strings.dictionary)[0][ragged_range(positions[won], widths)], offsets_of(widths))
-    yield pa.record_batch([ids[won], starts[won], widths, lanes[won], windows], schema=VERDICTS)
+def _anchored(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, 1 << 17):
+        anchors, owners, starts, lengths = _Fragments.of(block["text"], width)
+        ids = block["doc_id"].to_numpy()[owners]
+        yield pa.record_batch({"anchor": anchors.view(np.int64), "doc_id": ids, "start": starts, "length": lengths})
+
+
+def _at_first_holder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the anchors of a single document. The others meet at the stretch of 2 KB in which they first occur."""
+    for rows in whole_groups(batches, "meeting"):
+        begins, ids = run_starts(rows["meeting"].to_numpy()), rows["doc_id"].to_numpy()
+        sizes, first_ids = np.diff(begins, append=len(ids)), np.minimum.reduceat(ids, begins)
+        stretches = np.maximum.reduceat((rows["start"].to_numpy() >> 11) * (ids == np.repeat(first_ids, sizes)), begins)
+        meetings = np.repeat(mix(first_ids.view(np.uint64)).view(np.int64) ^ stretches, sizes)
+        contested = np.repeat(first_ids < np.maximum.reduceat(ids, begins), sizes) | (rows["lanes"].to_numpy() > 1)
+        yield rows.drop_columns("meeting").append_column("meeting", pa.array(meetings)).filter(contested)
+
+
+def _joined_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Join the consecutive fragments of a document that go to the same meeting."""
+    for unordered in whole_groups(batches, "doc_id"):
+        begins = run_starts(unordered["doc_id"].to_numpy())
+        positions = (owners_of(np.diff(begins, append=len(unordered))) << 32) + unordered["start"].to_numpy()
+        order = np.argsort(positions)
+        rows, windows = unordered.take(order), unordered["length"].to_numpy()[order] - (width - 1)
+        skipped = positions[order] - offsets_of(windows)[:-1]
+        begins = run_starts(skipped, rows["meeting"].to_numpy(), rows["lanes"].to_numpy())
+        lengths = pa.array(np.add.reduceat(windows, begins) + width - 1, pa.int32())
+        yield rows.take(begins).set_column(2, "length", lengths)
+
+
+def _judge(batches: Iterator[pa.RecordBatch], width: int, work_folder: str) -> Iterator[pa.RecordBatch]:
+    """Rows without ``text`` are repeats. Rows with it are windows that won one of several lanes."""
+    for passages in whole_groups(text_blocks(batches, FILE_BYTES), "meeting"):
+        fragments, (data, offsets) = _Fragments.of(passages["text"], width), flat_bytes(passages["text"])
+        bytes_read = data[ragged_range(offsets[fragments.owners] + fragments.starts, fragments.lengths)]
+        # Copies of a fragment are one string of its collection.
+        strings = binary_array(bytes_read, offsets_of(fragments.lengths)).dictionary_encode()
+        codes, ids = strings.indices.to_numpy(), passages["doc_id"].to_numpy()[fragments.owners]
+        anchors = np.empty(len(strings.dictionary), np.uint64)
+        anchors[codes] = fragments.anchors
+        first_ids = _first_holders(strings.dictionary, anchors, _least_by(codes, ids), width, work_folder)
+
+        counts, firsts = fragments.lengths - (width - 1), offsets_of(byte_lengths(strings.dictionary) - (width - 1))
+        yield from _verdicts(passages, np.repeat(ids, counts) > first_ids[ragged_range(firsts[codes], counts)], width)
+
+
+def _first_holders(strings: pa.Array, anchors: np.ndarray, ids: np.ndarray, width: int, work_folder: str) -> np.ndarray:
+    """For every window of the strings, the smallest of the ``ids`` of the strings that hold it."""
+    order, counts = np.argsort(anchors), byte_lengths(strings) - (width - 1)
+    begins = run_starts(anchors[order])
+    collections = np.split(order, begins[run_starts(begins // COLLECTION_STRINGS)][1:])
+    firsts, first_ids = offsets_of(counts), np.empty(counts.sum(), np.int64)
+    for index, own in zip(build_indexes([strings.take(own) for own in collections], work_folder), collections):
+        runs = np.cumsum(index.lcp < width)[index.ranks()[ragged_range(index.offsets[:-1], counts[own])]]
+        first_ids[ragged_range(firsts[own], counts[own])] = _least_by(runs, np.repeat(ids[own], counts[own]))[runs]
+    return first_ids
+
+
+def _least_by(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    least = np.full(groups.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, groups, ids)
+    return least
+
+
+def _verdicts(passages: pa.RecordBatch, repeated: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
+    """``repeated`` has a flag for every window of the passages."""
+    data, offsets = flat_bytes(passages["text"])
+    ids, starts, lanes = (passages[name].to_numpy() for name in ("doc_id", "start", "lanes"))
+    counts = np.maximum(np.diff(offsets) - (width - 1), 0)
+    owners, firsts = owners_of(counts), offsets_of(counts)
+
+    def rows(windows: np.ndarray, lengths: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
+        own = owners[windows]
+        columns = [ids[own], starts[own] + windows - firsts[own], lengths, lanes[own], texts]
+        return pa.record_batch(columns, schema=VERDICTS)
+
+    begins = run_starts(owners, repeated)
+    lost, lengths = repeated[begins], np.diff(begins, append=len(owners)) + width - 1
+    yield rows(begins[lost], lengths[lost], pa.nulls(lost.sum()))
+    won = np.flatnonzero(~repeated & np.repeat(lanes > 1, counts))
+    if len(won):
+        windows = np.lib.stride_tricks.sliding_window_view(data, width)[won + (offsets - firsts)[owners[won]]]
+        yield rows(won, np.full(len(won), width), binary_array(windows.ravel(), width * np.arange(len(won) + 1)))
 
 
 def _apply_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
