@@ -117,7 +117,11 @@ def _circles(sketches: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("circle"), F.max("doc_id").alias("last"))
     shared = entries.join(buckets.where(F.col("circle") < F.col("last")), "bucket")
     members = stored(shared.select("circle", "doc_id", "load").distinct())
-    return stored(members.join(members.groupBy("circle").agg(F.ceil(F.sum("load")).alias("tiles")), "circle"))
+    return stored(members.join(members.groupBy("circle").agg(_tiles_for(F.sum("load")).alias("tiles")), "circle"))
+
+
+def _tiles_for(load: Column) -> Column:
+    return F.ceil(load).cast("long")
 
 
 def _tile(tiles: Column | str, deal: int) -> Column:
@@ -128,7 +132,8 @@ def _tiles(circles: DataFrame) -> DataFrame:
     """A small circle is one cell. A large one is dealt out twice, so that its tiles overlap."""
     twice = F.array(_tile("tiles", 0), F.col("tiles") + _tile("tiles", 1))
     tiles = F.when(F.col("tiles") > 1, twice).otherwise(F.array(F.lit(0)))
-    return circles.select("doc_id", F.explode(F.transform(tiles, lambda tile: F.xxhash64("circle", tile))).alias("cell"))
+    cells = F.transform(tiles, lambda tile: F.xxhash64("circle", tile))
+    return circles.select("doc_id", F.explode(cells).alias("cell"))
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -159,8 +164,8 @@ def _tile_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
     loads = members.groupBy("circle", "class_id").agg(F.sum("load").alias("load"))
     layout = loads.groupBy("circle").agg(
         F.max(F.struct("load", "class_id"))["class_id"].alias("largest"),
-        F.ceil(F.max("load")).alias("inner"),
-        F.ceil(F.sum("load") - F.max("load")).alias("outer"),
+        _tiles_for(F.max("load")).alias("inner"),
+        _tiles_for(F.sum("load") - F.max("load")).alias("outer"),
     )
     inside, outer = F.col("class_id") == F.col("largest"), F.col("outer")
     own = F.when(inside, outer + _tile("inner", 2)).otherwise(_tile("outer", 2))
