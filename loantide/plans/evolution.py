@@ -38,8 +38,8 @@ def with_deviations(messages: DataFrame) -> DataFrame:
         return ~F.is_variant_null(entry["value"]) & ~json_type(entry["value"]).eqNullSafe(expected)
 
     def described(entry: Column) -> Column:
-        value = entry["value"]
-        return F.struct(entry["key"].alias("field_name"), json_type(value).alias("found"), F.to_json(value).alias("json"))
+        name, value = entry["key"], entry["value"]
+        return F.struct(name.alias("field_name"), json_type(value).alias("found"), F.to_json(value).alias("json"))
 
     deviations = F.transform(F.filter(F.map_entries("fields"), deviates), described)
     return with_fields(messages).withColumn("deviations", deviations).drop("fields")

@@ -67,7 +67,8 @@ def encode_changes(changes: DataFrame, offsets: Sequence[int], captured_at: date
         is_delete.cast("string").alias("__deleted"),
     )
     tombstone = F.col("tombstone")
-    own_offset = F.lit(list(offsets)).cast("array<long>")[F.col("topic_partition")] + F.col("sent") - 1 - flag(is_delete)
+    first_free = F.lit(list(offsets)).cast("array<long>")[F.col("topic_partition")]
+    own_offset = first_free + F.col("sent") - 1 - flag(is_delete)
     return (
         numbered.withColumn("tombstone", F.explode(F.sequence(F.lit(0), flag(is_delete))))
         .select(

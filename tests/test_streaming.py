@@ -162,7 +162,8 @@ def test_a_late_sample_moves_an_event_and_a_restart_does_not_repeat_one(warehous
         return rows_of(monitoring.read_alert_events(warehouse).select("tick", "status", "fired", "resolved", "firing"))
 
     assert events_after((57, 9), (59, 9)) == events_after((62, 9)) == [(at(minutes=59), "firing", 1, 0, 1)]
-    assert events_after((58, 0), (63, 0)) == [(at(minutes=61), "firing", 1, 0, 1), (at(minutes=63), "resolved", 0, 1, 0)]
+    moved = [(at(minutes=61), "firing", 1, 0, 1), (at(minutes=63), "resolved", 0, 1, 0)]
+    assert events_after((58, 0), (63, 0)) == moved
     assert events_after((61, 0)) == []
 
 
