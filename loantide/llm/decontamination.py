@@ -149,7 +149,7 @@ class ItemIndex:
     def _enough_walks(
         self, item_windows: np.ndarray, members: np.ndarray, target_recall: float, random: np.random.Generator
     ) -> list[Walk]:
-        """Add walks until they find enough probes: items with their whole budget of edits. Aim a standard error high."""
+        """Add walks until they find enough items with their whole budget of edits. Aim one standard error high."""
         size, probed = item_windows.shape[1] - 1, np.resize(random.permutation(len(members)), PROBES)
         data, offsets = self._joined([edited(self.items[item], self.budgets[item], random) for item in members[probed]])
         sizes, starts, owners = self._windows(data, offsets)

@@ -123,14 +123,14 @@ def _responses(rows: DataFrame) -> DataFrame:
     length = F.coalesce(_field("warc_headers", "Content-Length").try_cast("int"), F.length("rest"))
     blocks = responses.select("row", "warc_headers", F.substring("rest", 1, length).alias("block"))
     messages = blocks.select("*", _message(F.col("block")).alias("status_line", "http_headers", "body"))
-    sums = F.array(F.struct(digest("block").alias("source_block_digest"), digest("body").alias("source_payload_digest")))
+    sums = F.struct(digest("block").alias("source_block_digest"), digest("body").alias("source_payload_digest"))
 
     def agrees(kind: str) -> Column:
         declared = F.upper(_field("warc_headers", f"WARC-{kind}-Digest"))
         return F.when(declared.rlike("^SHA1:[A-Z2-7]{32}$"), declared == F.upper(f"source_{kind.lower()}_digest"))
 
     by_digest = F.concat(F.lit("<urn:"), "source_block_digest", F.lit(">"))
-    return messages.select("*", F.inline(sums)).withColumns(
+    return messages.select("*", F.inline(F.array(sums))).withColumns(
         {
             "refers_to": F.coalesce(_field("warc_headers", "WARC-Record-ID"), by_digest),
             "target_uri": _field("warc_headers", "WARC-Target-URI"),

@@ -58,7 +58,7 @@ def test_stopping_early_changes_no_register():
         hashes, rates = shingles.of_text(text)
         noise = mix(hashes + np.arange(1, 400, dtype=np.uint64)[:, None] * GOLDEN)
         arrivals = np.cumsum(-np.log(((noise >> 24) + 0.5) / 2**40) / rates, axis=0)
-        earliest = [np.where((noise >> 20) % 16 == register, arrivals, np.inf).min(0).argmin() for register in range(16)]
+        earliest = [np.where((noise >> 20) % 16 == own, arrivals, np.inf).min(0).argmin() for own in range(16)]
         assert list(found) == list(hashes[earliest])
 
 

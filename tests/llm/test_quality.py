@@ -81,11 +81,13 @@ def test_the_rules_on_odd_rows_and_on_none(spark):
 
 
 def test_the_classifier_is_accurate_on_held_out_labels(spark, sample_tables):
-    found, quality = by_id(queries.quality_scores(spark, sample_tables)), column_by_id(sample_tables, "quality", "labels")
+    found = by_id(queries.quality_scores(spark, sample_tables))
+    quality = column_by_id(sample_tables, "quality", "labels")
     assert found.keys() == column_by_id(sample_tables).keys()
     assert all(row.held_out == (fold_of(n, 3) == 1) and row.predicted == (row.score >= 0.5) for n, row in found.items())
     for label in (0, 1):
-        assert np.mean([found[n].predicted == label for n in quality if quality[n] == label and found[n].held_out]) > 0.9
+        held_out = [found[n] for n in quality if quality[n] == label and found[n].held_out]
+        assert np.mean([row.predicted == label for row in held_out]) > 0.9
 
 
 def test_scores_equal_the_textbook_discriminant(spark):
