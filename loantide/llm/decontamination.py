@@ -48,6 +48,8 @@ class DecontaminationSettings:
     target_recall: float = 0.95
     # A shorter item, such as "yes", turns up in clean text by chance.
     min_item_bytes: int = 20
+    # A longer item is cut into equal passages, and any of them counts as the item.
+    passage_bytes: int = 512
     shard_bytes: int = 1 << 20
     seed: int = 0
 
@@ -58,9 +60,9 @@ def find_contamination(
     """``doc_id``, ``item_id`` and the ``edit_distance`` of the item's closest occurrence that was found.
 
     No reported pair is false, and an unedited item is always found. A distance exactly at the budget
-    counts. Null, empty and too short texts match nothing, on either side. Texts of any length are read
-    whole. Repeated rows give one pair, a null id is reported as null, other columns are ignored, and
-    an empty table on either side gives no rows.
+    counts. Null, empty and too short texts match nothing, on either side. Documents of any length are read
+    whole, and a long item is sought passage by passage. Repeated rows give one pair, a null id is reported
+    as null, other columns are ignored, and an empty table on either side gives no rows.
     """
     if not 0 < settings.max_edit_ratio <= 0.2 or not 0 < settings.target_recall < 1:
         raise ValueError("max_edit_ratio must be above 0 and at most 0.2, and target_recall between 0 and 1")
@@ -103,8 +105,10 @@ class ItemIndex:
             chosen = np.flatnonzero(piece_sizes == gram)
             pieces = self.budgets[chosen] + 1
             holders, shifts = chosen[owners_of(pieces)], gram * ragged_range(0, pieces)
-            lookup = HashLookup.of(gram_hashes(data, gram)[offsets[holders] + shifts])
-            self.landmarks.append((gram, lookup, shifts, self.sizes[holders]))
+            hashes = gram_hashes(data, gram)[offsets[holders] + shifts].view(np.int64)
+            # Items that follow one template call for the same windows.
+            hashes, shifts, sizes = np.unique([hashes, shifts, self.sizes[holders]], axis=1)
+            self.landmarks.append((gram, HashLookup.of(hashes.astype(np.uint64)), shifts, sizes))
 
         random = np.random.default_rng(settings.seed)
         self.members = {size: np.flatnonzero(self.sizes == size) for size in np.unique(self.sizes).tolist()}
@@ -176,15 +180,20 @@ def edited(item: bytes, edits: int, random: np.random.Generator) -> bytes:
 
 
 def _shards(benchmark: DataFrame, settings: DecontaminationSettings) -> Iterator[tuple[list[int], list[bytes]]]:
-    """The ids and normalised texts of the items, about ``shard_bytes`` at a time."""
+    """The ids and normalised passages of the items, about ``shard_bytes`` at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
     shards = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / settings.shard_bytes)
     for shard in range(shards):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).collect()
-        texts = ((row.item_id, normalised(row.text)) for row in sorted(rows, key=lambda row: row.text))
-        usable = [(item_id, text) for item_id, text in texts if len(text) >= max(settings.min_item_bytes, 8)]
-        if usable:
-            yield [item_id for item_id, _ in usable], [text for _, text in usable]
+        ordered = sorted(rows, key=lambda row: row.text)
+        sought = [(row.item_id, passage) for row in ordered for passage in _passages(normalised(row.text), settings)]
+        if sought:
+            yield [item_id for item_id, _ in sought], [passage for _, passage in sought]
+
+
+def _passages(item: bytes, settings: DecontaminationSettings) -> list[bytes]:
+    count = math.ceil(len(item) / settings.passage_bytes) if len(item) >= max(settings.min_item_bytes, 8) else 0
+    return [item[len(item) * number // count : len(item) * (number + 1) // count] for number in range(count)]
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex, item_ids: Sequence[int]) -> Iterator[pa.RecordBatch]:

@@ -98,6 +98,13 @@ def test_case_spacing_and_the_edge_of_the_budget_across_shards(spark):
     assert rows_of(found) == [(0, 7, 0), (1, 8, 0), (2, 7, 10), (6, 7, 2), (6, 8, 0)]
 
 
+def test_any_passage_of_a_very_long_item_is_a_leak(spark):
+    item = prose(0, 30_000)
+    excerpts = documents(spark, [item[:400], item[-600:], item[90_000:91_100]])
+    found = find_contamination(excerpts, items(spark, (7, item)))
+    assert rows_of(found) == [(1, 7, 0), (2, 7, 0)]
+
+
 def test_odd_rows_and_none(spark):
     rows, leaked = odd_documents(spark), (3, prose(2, 20))
     benchmark = items(spark, (0, None), (1, ""), (2, "one"), leaked, leaked, (None, prose(3, 20)), (4, "x" * 100))
