@@ -88,7 +88,7 @@ def rebuild_history(warehouse: Warehouse) -> None:
 def update_marts(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Apply the loans that changed to the marts that exist, and move all ages on to ``as_of`` if it is given.
 
-    A mart is rebuilt instead if it was built straight from the raw log, or from before a compaction.
+    A mart is rebuilt instead if it was built straight from the raw log, or the log was rewritten since.
     """
     sectors, features = warehouse.sector_mart, warehouse.feature_mart
     if not (sectors.exists() or features.exists()):
@@ -198,7 +198,10 @@ def _lacking_changes(warehouse: Warehouse) -> Iterator[Callable[[Table], DataFra
 
         @cache
         def since(tracked: int | None) -> DataFrame | None:
-            if tracked is None or not now.extends(then := newest.commit(tracked)):
+            if tracked is None:
+                return None
+            then = newest.commit(tracked + 1 if tracked == now.notes.get("compacted") else tracked)
+            if not now.extends(then):
                 return None
             changes = net_changes(newest.stored(then), newest.added(then, now))
             return caches.enter_context(cached(changes.drop("status")))

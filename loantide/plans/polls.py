@@ -21,8 +21,6 @@ MAX_LAG_SECONDS = 120
 # No task sorts more of a deployment's polls than this.
 SLICE_SECONDS = 15 * MINUTE
 
-_LANES = 256
-
 # These keep their last value while their probe fails.
 CARRIED = ("source_rows", "target_rows", "drift", "lag_seconds", "failed_tasks", "last_success_at")
 GAUGES = ("source_rows", "target_rows", "drift", "lag_seconds", "connector_state", "failed_tasks")
@@ -90,10 +88,6 @@ def current_monitor_state(polls: DataFrame) -> DataFrame:
     latest = {name: carried(F.col(name)).summarise("polled_at").alias(name) for name in GAUGES}
     return (
         seen.where(failed)
-        # A stream drops no copy before its shuffle, so a flood of them is first thinned in lanes.
-        .withColumn("lane", F.spark_partition_id() % _LANES)
-        .dropDuplicates(["deployment_id", "polled_at", "lane"])
-        .drop("lane")
         .dropDuplicates(["deployment_id", "polled_at"])
         .unionByName(seen.where(~failed))
         .groupBy("deployment_id")

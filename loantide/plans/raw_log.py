@@ -69,7 +69,7 @@ def known_at(log: DataFrame, when: datetime) -> DataFrame:
 def unexpired_versions(log: DataFrame, cutoff: datetime) -> DataFrame:
     """Each version from ``cutoff`` on, and each loan's newest however old it is, once."""
     recent = F.col("message_ts") >= moment(cutoff)
-    return log.where(recent).distinct().unionByName(latest_versions(log).where(~recent))
+    return log.where(recent).dropDuplicates(list(VERSION_COLUMNS)).unionByName(latest_versions(log).where(~recent))
 
 
 def without_deleted_names(log: DataFrame) -> DataFrame:

@@ -240,6 +240,10 @@ class KeyedTable(Table):
         return rows.drop("write")
 
     def compact(self) -> None:
-        """Drop the overridden rows, and store the others in ranges of their keys."""
-        if self.commit().parts() > 1:
-            self.replace(self.resolved().repartitionByRange(*self.keys))
+        """Drop the overridden rows, and store the others in ranges of their keys.
+
+        The note ``compacted`` tells followers which commit the new one is equal to.
+        """
+        commit = self.commit()
+        if commit.parts() > 1:
+            self.replace(self.resolved(commit).repartitionByRange(*self.keys), compacted=commit.number)

@@ -92,9 +92,12 @@ def test_an_update_survives_a_stop_and_a_compaction(spark, built, stop_before_co
 
 
 def test_an_update_reads_neither_the_old_log_nor_untouched_months(spark, built):
+    built.raw_log.append(frame(spark, RAW_LOG, version(1, 2, **posted(1))))
+    marts.update_marts(built)
+    upkeep.compact_keyed_tables(built)
     spoil_files(built.raw_log.path)
     spoil_files(f"{built.feature_mart.path}/base=1/posted_ym=202603")
-    built.raw_log.append(frame(spark, RAW_LOG, version(1, 2, sector="Sector 2", **posted(2))))
+    built.raw_log.append(frame(spark, RAW_LOG, version(1, 3, sector="Sector 2", **posted(2))))
     marts.update_marts(built)
     sectors = rows_of(built.sector_mart.read().select("sector", "total_loans"))
     assert sectors == [("Sector 2", 2), ("Sector 3", 1), ("Sector 4", 1)]

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from loantide.jobs import replication, upkeep
+from loantide.jobs import marts, replication, upkeep
 from loantide.operators.combine import snapshot_changes
 from loantide.plans import messages
 from loantide.plans.raw_log import live_loans, net_changes
@@ -244,6 +244,17 @@ def test_a_message_with_hundreds_of_fields_holds_no_later_one_back(warehouse, la
     assert warehouse.raw_log.read().columns == [*RAW_LOG.names, "schema_version", "added_fields", "posted_ym"]
 
 
+def test_upkeep_keeps_added_fields_and_the_catalog_lists_them(warehouse, land_evolving):
+    landed = land_evolving("first", (1, {"risk": 1}), (2, {"risk": 2}))
+    upkeep.expire(warehouse, EPOCH)
+    upkeep.compact(warehouse)
+    upkeep.erase_deleted_borrowers(warehouse)
+    assert land_evolving("first") == landed
+    marts.rebuild_marts(warehouse, EPOCH.date())
+    marts.publish_catalog(warehouse)
+    assert warehouse.column_catalog.read().where("column_name = 'added_fields'").first().distinct_values == 2
+
+
 def test_an_added_field_that_is_named_twice_lands_with_its_last_value(spark, warehouse):
     replication.land_with_schemas(warehouse, frame(spark, CHANGE_MESSAGES, message(1, '{"id":1,"a":1,"a":2}')), "twice")
     assert warehouse.raw_log.read().first().added_fields == {"a": "2"}
