@@ -8,10 +8,10 @@ collections in a way that keeps equal windows together:
 2. Fragments are shuffled by anchor, without their bytes. One whose anchor no other document has holds no
    repeat. The others are told to meet at their anchor's first occurrence. Neighbours in a copied passage get
    the same *meeting*, so the passage travels there in one piece.
-3. There ``collection_bwt`` indexes the fragments. Equal windows are a run of suffixes with long common
-   prefixes, and all but those of the run's first document are repeats.
-4. The holders of a frequent anchor are split into *lanes*. Only the windows that are first in their lane go
-   on, to meet in fewer lanes, like the players of a tournament. No task sees all holders of a common passage.
+3. There ``collection_bwt`` indexes the fragments, with a short code in place of each anchor. Equal windows are
+   a run of suffixes with long common prefixes, and all but those of the run's first document are repeats.
+4. The holders of a frequent anchor are split into *lanes*, so that no task sees them all. The windows that are
+   first in their lane go through the same steps again, each as its own anchor and in far fewer lanes.
 
 Hashes, and the sample that spots frequent anchors, only decide where fragments meet.
 What is removed is decided on the bytes.
@@ -21,10 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -43,21 +43,25 @@ from loantide.llm.arrays import (
     text_blocks,
     whole_groups,
 )
-from loantide.llm.collection_bwt import SuffixIndex, build_indexes
+from loantide.llm.collection_bwt import build_indexes
 from loantide.llm.columns import let, texts_of
 from loantide.llm.tables import stored
-from loantide.operators.lookup import measured
+from loantide.operators.lookup import having_keys, measured
 from loantide.session import shared_folder
 
 WIDTH = 50
 MAX_WIDTH = 128
-LANE_ROWS = 1024
+LANE_ROWS = 512
 # How often an anchor that just fills a lane is expected in the sample.
-SAMPLED_ROWS = 16
+SAMPLED_ROWS = 8
 # A collection of this many strings fits a processor's cache. This many bytes of passages share a pair of files.
 COLLECTION_STRINGS = 8192
 FILE_BYTES = 2 << 20
+# An anchor's code is this byte, which UTF-8 never uses, and two digits in base 128: enough for a collection.
+CODE_MARK = 0xFE
+CODE_BYTES = 3
 
+PLACES = "doc_id long, start int, length int, lanes long, meeting long"
 VERDICTS = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32(), "lanes": pa.int64(), "text": pa.binary()}
 )
@@ -82,34 +86,61 @@ def remove_repeats(
     if not 2 <= width <= MAX_WIDTH or lane_rows < 2:
         raise ValueError(f"width must be from 2 to {MAX_WIDTH}, and lane_rows at least 2")
     texts = texts_of(documents)
-    passages = _shared_passages(texts.dropna(subset="doc_id"), width, lane_rows)
-    found = _tournament(passages, width, lane_rows, work_folder or shared_folder(documents.sparkSession))
+    folder = work_folder or shared_folder(documents.sparkSession)
+    found = _repeated_stretches(texts.dropna(subset="doc_id"), width, lane_rows, folder)
     cuts = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("cuts"))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return texts.join(cuts, "doc_id", "left").mapInArrow(_apply_cuts, schema)
 
 
-def _shared_passages(texts: DataFrame, width: int, lane_rows: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``text`` of the stretches that may hold a repeat, their ``meeting`` and ``lanes``."""
-
-    def fragments(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(partial(_anchored, width=width), "anchor long, doc_id long, start int, length int")
-
-    thinning = max(lane_rows // SAMPLED_ROWS, 1)
-    sampled = fragments(texts.where(F.pmod(F.hash("doc_id"), thinning) == 0)).groupBy("anchor").count()
+def _repeated_stretches(texts: DataFrame, width: int, lane_rows: int, work_folder: str) -> DataFrame:
+    """``doc_id``, ``start`` and ``length`` of stretches to remove. They may overlap."""
+    gram, thinning = max(width // 2 - 1, 1), max(lane_rows // SAMPLED_ROWS, 1)
+    pieces = texts.withColumn("start", F.lit(0))
+    sampled = _fragments(pieces.where(F.pmod(F.hash("doc_id"), thinning) == 0), width, gram).groupBy("anchor").count()
     lanes = F.pow(2, F.ceil(F.log2(F.col("count") * thinning / lane_rows))).cast("long")
     frequent = measured(sampled.select("anchor", lanes.alias("lanes")).where(F.col("lanes") > 1))
 
-    schema = "doc_id long, start int, length int, lanes long, meeting long"
+    fragments, holders = _fragments(pieces, width, gram).join(frequent, "anchor", "left").fillna(1, "lanes"), texts
+    judge, found = partial(_judge, width=width, gram=gram, work_folder=work_folder), []
+    while True:
+        passages = _sorted_by(_shared_passages(fragments, holders, width), "meeting")
+        verdicts = stored(passages.mapInArrow(judge, from_arrow_schema(VERDICTS)))
+        found.append(verdicts.where(F.isnull("text")).select("doc_id", "start", "length"))
+        winners = verdicts.where(F.isnotnull("text")).withColumn("lanes", F.ceil(F.col("lanes") / lane_rows))
+        if winners.isEmpty():
+            return reduce(DataFrame.union, found)
+        fragments = _fragments(winners.drop("length"), width, width)
+        holders = having_keys(texts, winners.select("doc_id").distinct())
+
+
+def _fragments(pieces: DataFrame, width: int, gram: int) -> DataFrame:
+    """The fragments of each ``text`` that stands at ``start`` in its document, with the row's other columns."""
+
+    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, 1 << 17):
+            data, offsets = flat_bytes(block["text"])
+            anchors = _sliding_minimum(gram_hashes(data, gram), width - gram + 1)
+            owners, starts, lengths = _window_runs(anchors, offsets, width)
+            in_document = (starts + (block["start"].to_numpy() - offsets[:-1])[owners]).astype(np.int32)
+            carried = {name: block[name].take(owners) for name in others}
+            own = {"start": in_document, "length": lengths.astype(np.int32), "anchor": anchors[starts].view(np.int64)}
+            yield pa.record_batch(carried | own)
+
+    others = pieces.drop("text", "start").columns
+    fields = [*(f"{name} long" for name in others), "start int", "length int", "anchor long"]
+    return pieces.mapInArrow(anchored, ", ".join(fields))
+
+
+def _shared_passages(fragments: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``text`` of the stretches that may hold a repeat, their ``meeting`` and ``lanes``."""
+    lane = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "lanes"))
     places = stored(
-        fragments(texts)
-        .join(frequent, "anchor", "left")
-        .fillna(1, "lanes")
-        .select("doc_id", "start", "length", "lanes", _lane("anchor"))
+        fragments.select("doc_id", "start", "length", "lanes", lane.alias("meeting"))
         .transform(_sorted_by, "meeting")
-        .mapInArrow(_at_first_holder, schema)
+        .mapInArrow(_at_first_holder, PLACES)
         .transform(_sorted_by, "doc_id")
-        .mapInArrow(partial(_joined_up, width=width), schema)
+        .mapInArrow(partial(_joined_up, width=width), PLACES)
     )
     lists = places.groupBy("doc_id").agg(F.collect_list(F.struct(*places.columns[1:])).alias("places"))
 
@@ -119,52 +150,10 @@ def _shared_passages(texts: DataFrame, width: int, lane_rows: int) -> DataFrame:
     return texts.join(lists, "doc_id").select("doc_id", F.inline(let(F.col("text").cast("binary"), cut)))
 
 
-def _tournament(passages: DataFrame, width: int, lane_rows: int, work_folder: str) -> DataFrame:
-    """``doc_id``, ``start`` and ``length`` of stretches to remove. They may overlap."""
-    judge = partial(_judge, width=width, work_folder=work_folder)
-    found = []
-    while True:
-        verdicts = stored(_sorted_by(passages, "meeting").mapInArrow(judge, from_arrow_schema(VERDICTS)))
-        found.append(verdicts.where(F.isnull("text")).select("doc_id", "start", "length"))
-        winners = verdicts.where(F.isnotnull("text"))
-        if winners.isEmpty():
-            return reduce(DataFrame.union, found)
-        passages = winners.withColumn("lanes", F.ceil(F.col("lanes") / lane_rows)).select("*", _lane("text"))
-
-
-def _lane(key: str) -> Column:
-    return F.xxhash64(key, F.pmod(F.xxhash64("doc_id"), "lanes")).alias("meeting")
-
-
 def _sorted_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key)
 
 
-class _Fragments(NamedTuple):
-    """Fragments that cover every window of some texts exactly once. ``owners`` are the numbers of their texts."""
-
-    anchors: np.ndarray
-    owners: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, width: int) -> _Fragments:
-        gram = max(width // 2 - 1, 1)
-        grams_per_window = width - gram + 1
-        data, offsets = flat_bytes(texts)
-        anchors = _sliding_minimum(gram_hashes(data, gram), grams_per_window)
-        starts = np.sort(np.concatenate((run_starts(anchors), offsets[:-1])), kind="stable")
-        owners = np.searchsorted(offsets[:-1], starts, "right") - 1
-        ends = np.minimum(np.append(starts[1:], len(data)), offsets[owners + 1] - width + 1)
-        # Periodic text keeps one anchor for long. Its run is cut, so that all fragments stay short.
-        pieces = -(-np.maximum(ends - starts, 0) // grams_per_window)
-        runs = owners_of(pieces)
-        starts, owners = starts[runs] + grams_per_window * ragged_range(0, pieces), owners[runs]
-        lengths = np.minimum(ends[runs] - starts, grams_per_window) + width - 1
-        return cls(anchors[starts], owners, (starts - offsets[owners]).astype(np.int32), lengths.astype(np.int32))
-
-
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     covered = 1
     while covered < size:
@@ -173,19 +162,21 @@ def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def _anchored(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, 1 << 17):
-        anchors, owners, starts, lengths = _Fragments.of(block["text"], width)
-        ids = block["doc_id"].to_numpy()[owners]
-        yield pa.record_batch({"anchor": anchors.view(np.int64), "doc_id": ids, "start": starts, "length": lengths})
+def _window_runs(keys: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For texts laid end to end, the text, start and length of each run of its windows that have the same key."""
+    starts = np.sort(np.concatenate((run_starts(keys), offsets[:-1])), kind="stable")
+    owners = np.searchsorted(offsets[:-1], starts, "right") - 1
+    lengths = np.minimum(np.append(starts[1:], offsets[-1]) + width - 1, offsets[owners + 1]) - starts
+    whole = lengths >= width
+    return owners[whole], starts[whole], lengths[whole]
 
 
 def _at_first_holder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the anchors of a single document. The others meet at the stretch of 2 KB in which they first occur."""
+    """Drop the anchors of a single document. The others meet at the kilobyte in which they first occur."""
     for rows in whole_groups(batches, "meeting"):
         begins, ids = run_starts(rows["meeting"].to_numpy()), rows["doc_id"].to_numpy()
         sizes, first_ids = np.diff(begins, append=len(ids)), np.minimum.reduceat(ids, begins)
-        stretches = np.maximum.reduceat((rows["start"].to_numpy() >> 11) * (ids == np.repeat(first_ids, sizes)), begins)
+        stretches = np.maximum.reduceat((rows["start"].to_numpy() >> 10) * (ids == np.repeat(first_ids, sizes)), begins)
         meetings = np.repeat(mix(first_ids.view(np.uint64)).view(np.int64) ^ stretches, sizes)
         contested = np.repeat(first_ids < np.maximum.reduceat(ids, begins), sizes) | (rows["lanes"].to_numpy() > 1)
         yield rows.drop_columns("meeting").append_column("meeting", pa.array(meetings)).filter(contested)
@@ -204,20 +195,41 @@ def _joined_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
         yield rows.take(begins).set_column(2, "length", lengths)
 
 
-def _judge(batches: Iterator[pa.RecordBatch], width: int, work_folder: str) -> Iterator[pa.RecordBatch]:
-    """Rows without ``text`` are repeats. Rows with it are windows that won one of several lanes."""
+def _judge(batches: Iterator[pa.RecordBatch], width: int, gram: int, work_folder: str) -> Iterator[pa.RecordBatch]:
+    """Rows without ``text`` are repeats. Rows with it hold windows that won one of several lanes."""
+    coded_width = width - gram + CODE_BYTES
     for passages in whole_groups(text_blocks(batches, FILE_BYTES), "meeting"):
-        fragments, (data, offsets) = _Fragments.of(passages["text"], width), flat_bytes(passages["text"])
-        bytes_read = data[ragged_range(offsets[fragments.owners] + fragments.starts, fragments.lengths)]
+        owners, anchors, fragments = _abbreviated_fragments(passages["text"], width, gram)
         # Copies of a fragment are one string of its collection.
-        strings = binary_array(bytes_read, offsets_of(fragments.lengths)).dictionary_encode()
-        codes, ids = strings.indices.to_numpy(), passages["doc_id"].to_numpy()[fragments.owners]
-        anchors = np.empty(len(strings.dictionary), np.uint64)
-        anchors[codes] = fragments.anchors
-        first_ids = _first_holders(strings.dictionary, anchors, _least_by(codes, ids), width, work_folder)
+        coded, ids = fragments.dictionary_encode(), passages["doc_id"].to_numpy()[owners]
+        strings, which = coded.dictionary, coded.indices.to_numpy()
+        first_ids = _first_holders(strings, _least_by(which, anchors), _least_by(which, ids), coded_width, work_folder)
 
-        counts, firsts = fragments.lengths - (width - 1), offsets_of(byte_lengths(strings.dictionary) - (width - 1))
-        yield from _verdicts(passages, np.repeat(ids, counts) > first_ids[ragged_range(firsts[codes], counts)], width)
+        counts = byte_lengths(strings) - (coded_width - 1)
+        windows = ragged_range(offsets_of(counts)[which], counts[which])
+        yield _verdicts(passages, np.repeat(ids, counts[which]) > first_ids[windows], width)
+
+
+def _abbreviated_fragments(texts: pa.Array, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Per fragment its text's number, its anchor's number, and its bytes with a code in the anchor's place.
+
+    Every window holds its anchor whole, at a place that its own bytes decide. Two windows are therefore
+    equal exactly if their abbreviations are, and the index has a third fewer columns to insert.
+    """
+    data, offsets = flat_bytes(texts)
+    hashes = gram_hashes(data, gram)
+    leftmost = _sliding_minimum(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), width - gram + 1)
+    owners, starts, lengths = _window_runs(leftmost, offsets, width)
+    places, grams = leftmost[starts].astype(np.uint32).astype(np.int64), np.full(len(starts), gram)
+    anchors = binary_array(data[ragged_range(places, grams)], offsets_of(grams)).dictionary_encode().indices.to_numpy()
+
+    codes = np.column_stack((np.full_like(anchors, CODE_MARK), anchors // 128 % 128, anchors % 128))
+    source = np.concatenate((data, codes.astype(np.uint8).ravel()))
+    code_starts = len(data) + CODE_BYTES * np.arange(len(starts))
+    begins = np.column_stack((starts, code_starts, places + gram)).ravel()
+    ends = np.column_stack((places, code_starts + CODE_BYTES, starts + lengths)).ravel()
+    abbreviated = source[ragged_range(begins, ends - begins)]
+    return owners, anchors.astype(np.int64), binary_array(abbreviated, offsets_of(lengths - gram + CODE_BYTES))
 
 
 def _first_holders(strings: pa.Array, anchors: np.ndarray, ids: np.ndarray, width: int, work_folder: str) -> np.ndarray:
@@ -238,25 +250,17 @@ def _least_by(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return least
 
 
-def _verdicts(passages: pa.RecordBatch, repeated: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
+def _verdicts(passages: pa.RecordBatch, repeated: np.ndarray, width: int) -> pa.RecordBatch:
     """``repeated`` has a flag for every window of the passages."""
     data, offsets = flat_bytes(passages["text"])
-    ids, starts, lanes = (passages[name].to_numpy() for name in ("doc_id", "start", "lanes"))
     counts = np.maximum(np.diff(offsets) - (width - 1), 0)
-    owners, firsts = owners_of(counts), offsets_of(counts)
-
-    def rows(windows: np.ndarray, lengths: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
-        own = owners[windows]
-        columns = [ids[own], starts[own] + windows - firsts[own], lengths, lanes[own], texts]
-        return pa.record_batch(columns, schema=VERDICTS)
-
-    begins = run_starts(owners, repeated)
-    lost, lengths = repeated[begins], np.diff(begins, append=len(owners)) + width - 1
-    yield rows(begins[lost], lengths[lost], pa.nulls(lost.sum()))
-    won = np.flatnonzero(~repeated & np.repeat(lanes > 1, counts))
-    if len(won):
-        windows = np.lib.stride_tricks.sliding_window_view(data, width)[won + (offsets - firsts)[owners[won]]]
-        yield rows(won, np.full(len(won), width), binary_array(windows.ravel(), width * np.arange(len(won) + 1)))
+    begins = run_starts(owners := owners_of(counts), repeated)
+    own, lost, lengths = owners[begins], repeated[begins], np.diff(begins, append=len(owners)) + width - 1
+    ids, starts, lanes = (passages[name].to_numpy()[own] for name in ("doc_id", "start", "lanes"))
+    shifts, won = begins - offsets_of(counts)[own], ~lost & (lanes > 1)
+    texts = binary_array(data[ragged_range(offsets[own] + shifts, lengths * won)], offsets_of(lengths * won))
+    columns = [ids, starts + shifts, lengths, lanes, pc.if_else(won, texts, None)]
+    return pa.record_batch(columns, schema=VERDICTS).filter(lost | won)
 
 
 def _apply_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
