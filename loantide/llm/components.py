@@ -29,7 +29,7 @@ def _is_stars(links: DataFrame) -> bool:
 
 
 def _least(links: DataFrame) -> DataFrame:
-    return links.groupBy("doc_id").agg(F.min("class_id").alias("least"))
+    return stored(links.groupBy("doc_id").agg(F.min("class_id").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ class NearDuplicateSettings:
     bands: int = 25
     band_registers: int = 5
     # A tile holds about this many documents or this many shingles, whichever comes first.
-    tile_documents: int = 512
+    tile_documents: int = 192
     tile_shingles: int = 400_000
 
 
@@ -58,7 +58,7 @@ def near_duplicate_classes(
     sketches = stored(texts.mapInArrow(partial(_sketch, settings=settings), schema))
     named = sketches.dropna(subset="doc_id")
     groups = named.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
-    copied = named.join(groups.where(F.col("original") < F.col("last")), "fingerprint")
+    copied = named.join(stored(groups.where(F.col("original") < F.col("last"))), "fingerprint")
     copies = stored(copied.where(F.col("doc_id") > F.col("original")).groupBy("doc_id").agg(_least("original")))
 
     circles = _circles(named.join(copies, "doc_id", "left_anti"), settings)
@@ -115,9 +115,10 @@ def _circles(sketches: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     load = F.least(load, F.lit(0.5)).cast("decimal(8, 7)").alias("load")
     entries = sketches.select("doc_id", load, F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("circle"), F.max("doc_id").alias("last"))
-    shared = entries.join(buckets.where(F.col("circle") < F.col("last")), "bucket")
+    shared = entries.join(stored(buckets.where(F.col("circle") < F.col("last")).drop("last")), "bucket")
     members = stored(shared.select("circle", "doc_id", "load").distinct())
-    return stored(members.join(members.groupBy("circle").agg(_tiles_for(F.sum("load")).alias("tiles")), "circle"))
+    sizes = stored(members.groupBy("circle").agg(_tiles_for(F.sum("load")).alias("tiles")))
+    return stored(members.join(sizes, "circle"))
 
 
 def _tiles_for(load: Column) -> Column:
@@ -171,7 +172,7 @@ def _tile_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
     own = F.when(inside, outer + _tile("inner", 2)).otherwise(_tile("outer", 2))
     others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + F.col("inner")) - 1)
     cells = F.transform(others, lambda other: F.xxhash64("circle", F.least(own, other), F.greatest(own, other)))
-    return members.join(layout.where(outer > 0), "circle").select("doc_id", F.explode(cells).alias("cell"))
+    return members.join(stored(layout.where(outer > 0)), "circle").select("doc_id", F.explode(cells).alias("cell"))
 
 
 def _verify(cells: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:

@@ -28,6 +28,9 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Nothing that led to the rows is needed again, not even after an executor is lost. Spark is
     therefore told to release its shuffle files at once, and a job's steps do not add up on disk.
+
+    Store an aggregate before joining it back on its own key: Spark splits the hot keys of a join only if
+    it shuffles both sides for that join.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
