@@ -51,12 +51,16 @@ from loantide.session import shared_folder
 
 WIDTH = 50
 MAX_WIDTH = 128
-LANE_ROWS = 512
+# A second pass costs a row per window, so a lane takes a hundredth of the documents: no less than is worth
+# splitting off, and no more than a task holds with ease.
+MIN_LANE_ROWS = 512
+MAX_LANE_ROWS = 8192
 # How often an anchor that just fills a lane is expected in the sample.
 SAMPLED_ROWS = 8
 # A collection of this many strings fits a processor's cache. This many bytes of passages share a pair of files.
 COLLECTION_STRINGS = 8192
 FILE_BYTES = 2 << 20
+HASHED_BYTES = 1 << 17
 # An anchor's code is this byte, which UTF-8 never uses, and two digits in base 128: enough for a collection.
 CODE_MARK = 0xFE
 CODE_BYTES = 3
@@ -68,7 +72,7 @@ VERDICTS = pa.schema(
 
 
 def remove_repeats(
-    documents: DataFrame, width: int = WIDTH, lane_rows: int = LANE_ROWS, work_folder: str | None = None
+    documents: DataFrame, width: int = WIDTH, lane_rows: int | None = None, work_folder: str | None = None
 ) -> DataFrame:
     """Cut from each text every byte in a string of ``width`` bytes that a document with a smaller id holds too.
 
@@ -81,11 +85,13 @@ def remove_repeats(
     anything. Other columns are ignored, and no rows give no rows.
 
     Tasks keep their working files under ``work_folder``, by default the session's shared folder. It
-    has to be an absolute path or a URI that PyArrow can open.
+    has to be an absolute path or a URI that PyArrow can open. ``lane_rows`` changes the balance of
+    the tasks, never the result.
     """
-    if not 2 <= width <= MAX_WIDTH or lane_rows < 2:
+    if not 2 <= width <= MAX_WIDTH or (lane_rows is not None and lane_rows < 2):
         raise ValueError(f"width must be from 2 to {MAX_WIDTH}, and lane_rows at least 2")
     texts = texts_of(documents)
+    lane_rows = lane_rows or min(max(texts.count() // 100, MIN_LANE_ROWS), MAX_LANE_ROWS)
     folder = work_folder or shared_folder(documents.sparkSession)
     found = _repeated_stretches(texts.dropna(subset="doc_id"), width, lane_rows, folder)
     cuts = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("cuts"))
@@ -118,7 +124,7 @@ def _fragments(pieces: DataFrame, width: int, gram: int) -> DataFrame:
     """The fragments of each ``text`` that stands at ``start`` in its document, with the row's other columns."""
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 1 << 17):
+        for block in text_blocks(batches, HASHED_BYTES):
             data, offsets = flat_bytes(block["text"])
             anchors = _sliding_minimum(gram_hashes(data, gram), width - gram + 1)
             owners, starts, lengths = _window_runs(anchors, offsets, width)
@@ -176,8 +182,9 @@ def _at_first_holder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for rows in whole_groups(batches, "meeting"):
         begins, ids = run_starts(rows["meeting"].to_numpy()), rows["doc_id"].to_numpy()
         sizes, first_ids = np.diff(begins, append=len(ids)), np.minimum.reduceat(ids, begins)
-        stretches = np.maximum.reduceat((rows["start"].to_numpy() >> 10) * (ids == np.repeat(first_ids, sizes)), begins)
-        meetings = np.repeat(mix(first_ids.view(np.uint64)).view(np.int64) ^ stretches, sizes)
+        is_first = ids == np.repeat(first_ids, sizes)
+        kilobytes = np.maximum.reduceat(rows["start"].to_numpy() // 1024 * is_first, begins)
+        meetings = np.repeat(mix(first_ids.view(np.uint64)).view(np.int64) ^ kilobytes, sizes)
         contested = np.repeat(first_ids < np.maximum.reduceat(ids, begins), sizes) | (rows["lanes"].to_numpy() > 1)
         yield rows.drop_columns("meeting").append_column("meeting", pa.array(meetings)).filter(contested)
 
@@ -197,39 +204,49 @@ def _joined_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 def _judge(batches: Iterator[pa.RecordBatch], width: int, gram: int, work_folder: str) -> Iterator[pa.RecordBatch]:
     """Rows without ``text`` are repeats. Rows with it hold windows that won one of several lanes."""
-    coded_width = width - gram + CODE_BYTES
     for passages in whole_groups(text_blocks(batches, FILE_BYTES), "meeting"):
-        owners, anchors, fragments = _abbreviated_fragments(passages["text"], width, gram)
+        parts = list(text_blocks([passages], HASHED_BYTES))
+        ids, shifts, fragments = zip(*(_cut_at_anchors(part, width, gram) for part in parts))
         # Copies of a fragment are one string of its collection.
-        coded, ids = fragments.dictionary_encode(), passages["doc_id"].to_numpy()[owners]
+        coded = pa.concat_arrays(fragments).dictionary_encode()
         strings, which = coded.dictionary, coded.indices.to_numpy()
-        first_ids = _first_holders(strings, _least_by(which, anchors), _least_by(which, ids), coded_width, work_folder)
+        anchors, abbreviated = _abbreviate(strings, _least_by(which, np.concatenate(shifts)), gram)
+        least_ids = _least_by(which, np.concatenate(ids))
+        first_ids = _first_holders(abbreviated, anchors, least_ids, width - gram + CODE_BYTES, work_folder)
 
-        counts = byte_lengths(strings) - (coded_width - 1)
-        windows = ragged_range(offsets_of(counts)[which], counts[which])
-        yield _verdicts(passages, np.repeat(ids, counts[which]) > first_ids[windows], width)
+        firsts = offsets_of(counts := byte_lengths(strings) - (width - 1))
+        for part, own_ids, own in zip(parts, ids, np.split(which, offsets_of(list(map(len, ids)))[1:-1])):
+            repeated = np.repeat(own_ids, counts[own]) > first_ids[ragged_range(firsts[own], counts[own])]
+            yield _verdicts(part, repeated, width)
 
 
-def _abbreviated_fragments(texts: pa.Array, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Per fragment its text's number, its anchor's number, and its bytes with a code in the anchor's place.
+def _cut_at_anchors(passages: pa.RecordBatch, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Per fragment its document, the offset of its anchor in it, and its bytes. In a tie the leftmost gram wins."""
+    data, offsets = flat_bytes(passages["text"])
+    hashes = gram_hashes(data, gram)
+    leftmost = _sliding_minimum(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), width - gram + 1)
+    owners, starts, lengths = _window_runs(leftmost, offsets, width)
+    shifts = leftmost[starts].astype(np.uint32) - starts
+    return passages["doc_id"].to_numpy()[owners], shifts, _stretches(data, starts, lengths)
+
+
+def _abbreviate(fragments: pa.Array, shifts: np.ndarray, gram: int) -> tuple[np.ndarray, pa.Array]:
+    """A number for each fragment's anchor, and the fragment with a code for that number in the anchor's place.
 
     Every window holds its anchor whole, at a place that its own bytes decide. Two windows are therefore
     equal exactly if their abbreviations are, and the index has a third fewer columns to insert.
     """
-    data, offsets = flat_bytes(texts)
-    hashes = gram_hashes(data, gram)
-    leftmost = _sliding_minimum(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), width - gram + 1)
-    owners, starts, lengths = _window_runs(leftmost, offsets, width)
-    places, grams = leftmost[starts].astype(np.uint32).astype(np.int64), np.full(len(starts), gram)
-    anchors = binary_array(data[ragged_range(places, grams)], offsets_of(grams)).dictionary_encode().indices.to_numpy()
+    data, offsets = flat_bytes(fragments)
+    places = offsets[:-1] + shifts
+    anchors = _stretches(data, places, np.full(len(places), gram)).dictionary_encode().indices.to_numpy()
+    digits = np.column_stack((np.full_like(anchors, CODE_MARK), anchors // 128 % 128, anchors % 128))
+    codes = binary_array(digits.astype(np.uint8).ravel(), CODE_BYTES * np.arange(len(anchors) + 1))
+    before, after = _stretches(data, offsets[:-1], shifts), _stretches(data, places + gram, offsets[1:] - places - gram)
+    return anchors, pc.binary_join_element_wise(before, codes, after, b"")
+
 
-    codes = np.column_stack((np.full_like(anchors, CODE_MARK), anchors // 128 % 128, anchors % 128))
-    source = np.concatenate((data, codes.astype(np.uint8).ravel()))
-    code_starts = len(data) + CODE_BYTES * np.arange(len(starts))
-    begins = np.column_stack((starts, code_starts, places + gram)).ravel()
-    ends = np.column_stack((places, code_starts + CODE_BYTES, starts + lengths)).ravel()
-    abbreviated = source[ragged_range(begins, ends - begins)]
-    return owners, anchors.astype(np.int64), binary_array(abbreviated, offsets_of(lengths - gram + CODE_BYTES))
+def _stretches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return binary_array(data[ragged_range(starts, lengths)], offsets_of(lengths))
 
 
 def _first_holders(strings: pa.Array, anchors: np.ndarray, ids: np.ndarray, width: int, work_folder: str) -> np.ndarray:
@@ -258,7 +275,7 @@ def _verdicts(passages: pa.RecordBatch, repeated: np.ndarray, width: int) -> pa.
     own, lost, lengths = owners[begins], repeated[begins], np.diff(begins, append=len(owners)) + width - 1
     ids, starts, lanes = (passages[name].to_numpy()[own] for name in ("doc_id", "start", "lanes"))
     shifts, won = begins - offsets_of(counts)[own], ~lost & (lanes > 1)
-    texts = binary_array(data[ragged_range(offsets[own] + shifts, lengths * won)], offsets_of(lengths * won))
+    texts = _stretches(data, offsets[own] + shifts, lengths * won)
     columns = [ids, starts + shifts, lengths, lanes, pc.if_else(won, texts, None)]
     return pa.record_batch(columns, schema=VERDICTS).filter(lost | won)
 
