@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantide.llm.columns import WORD_CHARACTER, let
+from loantide.operators.lookup import measured
 
 BOILERPLATE_RATIO = 0.02
 MIN_PAGES = 5
@@ -26,7 +27,7 @@ def boilerplate_lines(
     pages = _pages(documents, host)
     lines = pages.select("host", F.explode(F.array_distinct(_line_hashes())).alias("line_hash")).dropna()
     repeated = lines.groupBy("host", "line_hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    totals = measured(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
     return repeated.join(totals, "host").where(F.col("pages") / F.col("host_pages") > ratio)
 
 

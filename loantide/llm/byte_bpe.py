@@ -40,7 +40,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which a white-space character can begin in UTF-8.
 WHITE_SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 # Text whose chunks are encoded together. The more, the fewer chunks are encoded twice.
-SHARED_BYTES = 32 << 20
+SHARED_BYTES = 20 << 20
 
 
 def byte_characters() -> list[str]:
@@ -127,11 +127,11 @@ def decode_documents(tokens: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 def _encode_block(block: pa.RecordBatch, tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
     parts = list(text_blocks([block]))
-    chunks, bounds = zip(*(_chunks(part["text"]) for part in parts))
-    coded = pa.concat_arrays(chunks).dictionary_encode()
-    counts, ids, starts, ends = _encode_chunks(coded.dictionary, tokenizer)
-    firsts, widths = offsets_of(counts), pc.utf8_length(coded.dictionary).to_numpy()
-    all_codes = np.split(coded.indices.to_numpy(), offsets_of([len(own) for own in chunks])[1:-1])
+    distinct, all_codes, bounds = _distinct_chunks(parts)
+    # Arrow would otherwise hold on to the memory of its hash table while the tokens are laid out.
+    pa.default_memory_pool().release_unused()
+    counts, ids, starts, ends = _encode_chunks(distinct, tokenizer)
+    firsts, widths = offsets_of(counts), pc.utf8_length(distinct).to_numpy()
     for part, codes, text_bounds in zip(parts, all_codes, bounds):
         sizes, reached = counts[codes], offsets_of(widths[codes])
         tokens, lengths = ragged_range(firsts[codes], sizes), np.diff(offsets_of(sizes)[text_bounds])
@@ -142,6 +142,13 @@ def _encode_block(block: pa.RecordBatch, tokenizer: Tokenizer) -> Iterator[pa.Re
         yield pa.record_batch({"doc_id": part["doc_id"], **lists})
 
 
+def _distinct_chunks(parts: list[pa.RecordBatch]) -> tuple[pa.Array, list[np.ndarray], tuple[np.ndarray, ...]]:
+    """The distinct chunks of all parts and, per part, its chunks as indexes into those and where its texts begin."""
+    chunks, bounds = zip(*(_chunks(part["text"]) for part in parts))
+    coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    return coded.dictionary, np.split(coded.indices.to_numpy(), offsets_of([len(own) for own in chunks])[1:-1]), bounds
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and the index of each text's first chunk and of the end.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from loantide.llm.arrays import GOLDEN, list_array, mix, owners_of, run_starts, text_blocks, whole_groups
 from loantide.llm.columns import texts_of
 from loantide.llm.components import connected_components
-from loantide.llm.prob_minhash import TOLERANCE, Shingles, signatures, similar_classes
+from loantide.llm.prob_minhash import Shingles, may_reach, signatures, similar_classes
 from loantide.llm.tables import stored
 from loantide.operators.lookup import having_keys, measured
 
@@ -138,7 +138,11 @@ def _tiles(circles: DataFrame) -> DataFrame:
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """A similarity is at most the weight that a text has in shared shingles, so some members need no comparing."""
+    """Drop the members that provably have no partner among the others.
+
+    A text has at most its weight in shared shingles in common with any partner. The partner has at most
+    the highest weight that anyone gives each of those shingles.
+    """
 
     def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -146,17 +150,15 @@ def _without_loners(members: DataFrame, texts: DataFrame, settings: NearDuplicat
             ids = block["doc_id"].take(owners_of(np.diff(shingles.offsets)))
             yield pa.record_batch({"doc_id": ids, "hash": shingles.hashes.view(np.int64), "weight": shingles.weights()})
 
-    loners = (
-        texts.join(members, "doc_id", "left_semi")
-        .mapInArrow(weights, "doc_id long, hash long, weight double")
-        .groupBy("hash")
-        .agg(F.count("*").alias("holders"), _least("doc_id"), _least("weight"))
-        .where(F.col("holders") == 1)
+    held = texts.join(members, "doc_id", "left_semi").mapInArrow(weights, "doc_id long, hash long, weight double")
+    counted = held.groupBy("hash").agg(F.count("*").alias("holders"), F.max("weight").alias("highest"))
+    hopeful = (
+        held.join(measured(counted.where(F.col("holders") > 1).drop("holders")), "hash")
         .groupBy("doc_id")
-        .agg(F.sum("weight").alias("private"))
-        .where(F.col("private") > 1 - settings.threshold + 2 * TOLERANCE)
+        .agg(F.sum("weight").alias("own"), F.least(F.sum("highest"), F.lit(1)).alias("partners"))
+        .where(may_reach(F.col("own"), F.col("partners"), settings.threshold))
     )
-    return members.join(loners, "doc_id", "left_anti")
+    return members.join(hopeful, "doc_id", "left_semi")
 
 
 def _tile_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:

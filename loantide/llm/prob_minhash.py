@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from loantide.llm.arrays import (
     GOLDEN,
@@ -28,6 +30,8 @@ from loantide.llm.arrays import (
 # Rounding must not cost a pair that is exactly at the threshold.
 TOLERANCE = 1e-9
 
+Shares = TypeVar("Shares", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Shingles:
@@ -110,10 +114,18 @@ def similarity(shingles: Shingles, first: int, second: int) -> float:
     return float(np.sum(1 / ((x_all.sum() - x.sum() + np.cumsum(x)) / x + (y_all.sum() - np.cumsum(y)) / y)))
 
 
+def may_reach(a: Shares, b: Shares, threshold: float) -> Shares:
+    """Whether two texts that have the parts ``a`` and ``b`` of their weight in shared shingles can be that similar.
+
+    Their similarity is at most 1 / (1/a + 1/b - 1), with equality when no shingle repeats.
+    """
+    return (a * b > 0) & (a * b >= (threshold - TOLERANCE) * (a + b - a * b))
+
+
 def similar_classes(shingles: Shingles, threshold: float) -> np.ndarray:
     """For each text, the first one that a chain of similarities of at least ``threshold`` connects it with."""
     classes = np.arange(len(shingles))
-    for text, partners in _possible_partners(shingles, threshold - TOLERANCE):
+    for text, partners in _possible_partners(shingles, threshold):
         while len(partners := partners[classes[partners] != classes[text]]):
             if similarity(shingles, text, partners[0]) >= threshold - TOLERANCE:
                 low, high = sorted(classes[[text, partners[0]]])
@@ -123,11 +135,7 @@ def similar_classes(shingles: Shingles, threshold: float) -> np.ndarray:
 
 
 def _possible_partners(shingles: Shingles, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
-    """Each text with the earlier ones that an upper bound does not rule out.
-
-    If two texts have the parts a and b of their weight in shared shingles, their similarity is at most
-    1 / (1/a + 1/b - 1), with equality when no shingle repeats.
-    """
+    """Each text with the earlier ones that ``may_reach`` does not rule out."""
     owners, weights = owners_of(np.diff(shingles.offsets)), shingles.weights()
     order = np.argsort(shingles.hashes)
     holders = np.diff(run_starts(shingles.hashes[order]), append=len(order))
@@ -135,7 +143,6 @@ def _possible_partners(shingles: Shingles, threshold: float) -> Iterator[tuple[i
     parts = np.zeros((len(shingles), len(shingles)))
     for _, strip in dense_strips(owners[shared], owners_of(holders[holders > 1]), weights[shared], len(shingles)):
         parts += strip @ np.sign(strip).T
-    both = parts * parts.T
-    possible = (both > 0) & (both >= threshold * (parts + parts.T - both))
+    possible = may_reach(parts, parts.T, threshold)
     for text in range(1, len(shingles)):
         yield text, np.flatnonzero(possible[text, :text])
