@@ -62,12 +62,13 @@ def near_duplicate_classes(
     copies = stored(copied.where(F.col("doc_id") > F.col("original")).groupBy("doc_id").agg(_least("original")))
 
     circles = _circles(named.join(copies, "doc_id", "left_anti"), settings)
-    candidates = stored(having_keys(texts, circles.select("doc_id").distinct()))
+    candidates = _texts_of_members(circles, texts)
     classes = connected_components(_verify(_tiles(circles), candidates, settings))
     crowded = circles.where(F.col("tiles") > 1)
     if not crowded.isEmpty():
-        cells = _tile_pairs(_without_loners(crowded, candidates, settings), classes)
-        classes = connected_components(classes.union(_verify(cells, candidates, settings)))
+        crowd = _texts_of_members(crowded, candidates)
+        cells = _tile_pairs(_without_loners(crowded, crowd, settings), classes)
+        classes = connected_components(classes.union(_verify(cells, crowd, settings)))
 
     rows = sketches.join(copies, "doc_id", "left").select("doc_id", F.coalesce("original", "doc_id").alias("original"))
     classed = rows.join(classes.withColumnRenamed("doc_id", "original"), "original", "left")
@@ -121,6 +122,11 @@ def _circles(sketches: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     return stored(members.join(sizes, "circle"))
 
 
+def _texts_of_members(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """A table of just these documents, so that the steps that follow read and shuffle no others."""
+    return stored(having_keys(texts, members.select("doc_id").distinct()))
+
+
 def _tiles_for(load: Column) -> Column:
     return F.ceil(load).cast("long")
 
@@ -138,7 +144,7 @@ def _tiles(circles: DataFrame) -> DataFrame:
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Drop the members that provably have no partner among the others.
+    """Drop the members that provably have no partner among the others. ``texts`` holds the members alone.
 
     A text has at most its weight in shared shingles in common with any partner. The partner has at most
     the highest weight that anyone gives each of those shingles.
@@ -150,7 +156,7 @@ def _without_loners(members: DataFrame, texts: DataFrame, settings: NearDuplicat
             ids = block["doc_id"].take(owners_of(np.diff(shingles.offsets)))
             yield pa.record_batch({"doc_id": ids, "hash": shingles.hashes.view(np.int64), "weight": shingles.weights()})
 
-    held = texts.join(members, "doc_id", "left_semi").mapInArrow(weights, "doc_id long, hash long, weight double")
+    held = texts.mapInArrow(weights, "doc_id long, hash long, weight double")
     counted = held.groupBy("hash").agg(F.count("*").alias("holders"), F.max("weight").alias("highest"))
     hopeful = (
         held.join(measured(counted.where(F.col("holders") > 1).drop("holders")), "hash")
