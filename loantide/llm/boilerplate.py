@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantide.llm.columns import WORD_CHARACTER, let
-from loantide.operators.lookup import measured
+from loantide.operators.lookup import having_keys, measured
 
 BOILERPLATE_RATIO = 0.02
 MIN_PAGES = 5
@@ -46,7 +46,8 @@ def remove_boilerplate(
     """
     pages = _pages(documents, host)
     lines = pages.select("page", "host", F.posexplode(_line_hashes()).alias("at", "line_hash"))
-    doomed = lines.join(boilerplate_lines(documents, host, ratio, min_pages), ["host", "line_hash"], "left_semi")
+    # Joined straight to the aggregate, all holders of a line would meet in one task that Spark cannot split.
+    doomed = having_keys(lines, boilerplate_lines(documents, host, ratio, min_pages).select("host", "line_hash"))
     # Only line numbers travel to the texts, which are shuffled once and evenly.
     numbers = doomed.groupBy("page").agg(F.collect_set("at").alias("dropped"))
     text = F.col("row.text")

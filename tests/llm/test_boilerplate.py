@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from loantide.llm import queries
 from loantide.llm.boilerplate import boilerplate_lines, remove_boilerplate
+from loantide.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.compare import assert_same, rows_of
 from tests.llm.corpus import by_id, frame, odd_documents, read, run_sql
 
@@ -43,6 +44,20 @@ def test_pages_of_very_many_lines(spark):
     assert rows_of(remove_boilerplate(pages, min_pages=2).select("text")) == [("own 0",), ("own 1",)]
 
 
+def test_a_line_on_every_page_is_looked_up_in_place_or_by_a_join_that_can_be_split(spark, capsys):
+    pages = frame(spark, PAGES, [(n, "site", f"menu\nown {n}") for n in range(9)])
+    within_limit = remove_boilerplate(pages)
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    try:
+        beyond_limit = remove_boilerplate(pages)
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    for stripped, shuffled_sides in ((within_limit, 0), (beyond_limit, 2)):
+        stripped.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning(host") == shuffled_sides
+        assert rows_of(stripped.select("text")) == [(f"own {n}",) for n in range(9)]
+
+
 def test_odd_rows_and_none(spark):
     rows = odd_documents(spark)
     stripped = remove_boilerplate(rows, min_pages=2)
