@@ -120,7 +120,7 @@ def transform(
         update_marts(warehouse, as_of)
     else:
         rebuild_marts(warehouse, as_of)
-    report = check_report(_checked_models(warehouse, checks), checks)
+    report = check_report(_checked_models(warehouse, checks), checks, within={"staged": "enriched"})
     results = [row.asDict() for row in report.collect()]
     failed = ["{check_name} on {model}.{column_name}".format(**row) for row in results if not row["passed"]]
     run = {"as_of": F.lit(as_of), "run_status": F.lit("failed" if failed else "passed")}

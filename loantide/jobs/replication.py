@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantide.jobs import JobFailed
-from loantide.operators.combine import snapshot_changes
+from loantide.operators.combine import snapshot_changes, stack
 from loantide.operators.lookup import literal_rows
 from loantide.plans import evolution, messages
 from loantide.plans.reconcile import drift_and_lag
 from loantide.plans.replay import judge_repairs, open_rejects, replay_effects
 from loantide.schemas import CHANGE_MESSAGES
 from loantide.session import cached, checkpointed
+from loantide.sources.commits import Commit
 from loantide.sources.table import Table
 from loantide.warehouse import Warehouse
 
@@ -48,13 +49,23 @@ def publish(warehouse: Warehouse, changes: DataFrame, label: str, captured_at: d
         return
     notes, now = topic.commit().notes, log.commit()
     floors = notes.get("first_offsets", [0] * DEFAULT_TOPIC_PARTITIONS)
-    landed = log.added(log.commit(notes.get("log_commit", 0)), now)
+    landed = _versions_to_outrank(warehouse, log.commit(notes.get("log_commit", 0)), now)
     used = dict(messages.next_offsets(topic.written_as(), landed, len(floors)).collect())
     offsets = [max(floor, used.get(partition, 0)) for partition, floor in enumerate(floors)]
     notes = {"first_offsets": offsets, "log_commit": now.number, "source_commit": warehouse.source.commit().number}
     topic.append(messages.encode_changes(changes, offsets, captured_at), label, **notes)
 
 
+def _versions_to_outrank(warehouse: Warehouse, then: Commit, now: Commit) -> DataFrame:
+    """What landed between two commits. If that is the whole log, the newest versions stand in for their part of it."""
+    log, newest = warehouse.raw_log, warehouse.newest_versions
+    tracked = log.commit(newest.commit().notes.get("log_commit", 0))
+    whole_log = then.number == 0 or not now.extends(then)
+    if whole_log and tracked.number > 0 and now.extends(tracked):
+        return stack(newest.stored(), log.added(tracked, now))
+    return log.added(then, now)
+
+
 def publish_outbox(warehouse: Warehouse, captured_at: datetime | None = None) -> None:
     """Publish what ingests have written since the last time, in their order."""
     for label in warehouse.topic.labels_pending_from(warehouse.outbox):

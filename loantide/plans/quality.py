@@ -118,14 +118,20 @@ MODEL_CHECKS = (
 )
 
 
-def check_report(models: Mapping[str, DataFrame], checks: Sequence[Check] = MODEL_CHECKS) -> DataFrame:
-    """One row per check with its number of failures. The row checks of a model share one filtered scan."""
+def check_report(
+    models: Mapping[str, DataFrame], checks: Sequence[Check] = MODEL_CHECKS, within: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per check with its number of failures. The row checks of a model share one filtered scan.
+
+    A model is ``within`` another that only adds columns to it. Its row checks then join the scan of that one.
+    """
+    within = within or {}
     schema = struct(number=INT, check_name=TEXT, model=TEXT, column_name=TEXT)
     listed, counted, by_model = [], [], {}
     for number, check in enumerate(checks):
         listed.append(dict(zip(schema.names, (number, check.name, check.model, check.columns[0]))))
         if isinstance(check, RowCheck):
-            by_model.setdefault(check.model, {})[number] = check
+            by_model.setdefault(within.get(check.model, check.model), {})[number] = check
         else:
             counted.append(_counts(check.failures(models[check.model]), {number: F.count("*")}))
     for model, own in by_model.items():

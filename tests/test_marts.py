@@ -137,6 +137,32 @@ def test_the_row_checks_of_a_model_share_one_filtered_scan(built):
     assert len(own) == 3 and plan.count("FileScan") == 1 and "IsNull(loan_id)" in plan
 
 
+def test_the_row_checks_of_both_views_resolve_the_loans_once(built, monkeypatch):
+    plans = []
+
+    def recording(*args, **options):
+        report = quality.check_report(*args, **options)
+        plans.append(plan_of(report))
+        return report
+
+    monkeypatch.setattr(marts, "check_report", recording)
+    own = [check for check in quality.MODEL_CHECKS if check.model in ("staged", "enriched") and check.name != "unique"]
+    marts.transform(built, AS_OF, own)
+    assert len(own) == 7 and [plan.count("FileScan") for plan in plans] == [1]
+
+
+@pytest.mark.parametrize("copies, failures", [(0, [0] * 8), (2, [2, 1, 2, 2, 2, 2, 0, 0])])
+def test_a_shared_scan_counts_nulls_and_repeats_as_separate_scans_do(spark, copies, failures):
+    # Made-up rows that break the checks on purpose.
+    odd = [version(None, 1, status=None), version(1, 1, loan_amount=None), version(2, 1, status="", loan_amount=-1.0)]
+    staged = models.stage_loans(frame(spark, RAW_LOG, *odd * copies))
+    views = {"staged": staged, "enriched": models.enrich_loans(staged)}
+    own = [check for check in quality.MODEL_CHECKS if check.model in views]
+    shared = quality.check_report(views, own, within={"staged": "enriched"})
+    assert_same(shared, quality.check_report(views, own))
+    assert sorted(row.failures for row in shared.collect()) == sorted(failures)
+
+
 def test_a_check_may_read_a_column_that_the_marts_do_not(built):
     checks = [quality.not_null("staged", "activity"), quality.row_check("hill", "staged", ["town"], "town > 'H'")]
     with pytest.raises(marts.ChecksFailed, match="^hill on staged.town$"):

@@ -105,6 +105,31 @@ def test_wire_times_are_floored_to_seconds_at_any_magnitude(spark):
     assert rows_of(landed) == list(enumerate([1786453340, 0, -1, -9223372036854, 9223372036854]))
 
 
+def first_offsets(spark, warehouse) -> list[int]:
+    replication.publish(warehouse, frame(spark, SOURCE_LOANS, source_row(1)).withColumn("op", F.lit("u")), "first")
+    return warehouse.topic.commit().notes["first_offsets"]
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_first_publication_skips_the_log_that_the_newest_versions_cover(spark, warehouse, tmp_path, copies):
+    early = [version(1, 5), deletion(1, 40), version(None, 70), version(2, None), version(2, 9, status=None)] * copies
+    untracked = Warehouse(spark, tmp_path / "untracked")
+    untracked.raw_log.append(frame(spark, RAW_LOG, *early, version(3, 20)))
+    warehouse.raw_log.append(frame(spark, RAW_LOG, *early))
+    marts.track_newest_versions(warehouse)
+    spoil_files(warehouse.raw_log.path)
+    warehouse.raw_log.append(frame(spark, RAW_LOG, version(3, 20)))
+    offsets = first_offsets(spark, warehouse)
+    assert offsets == first_offsets(spark, untracked) and max(offsets) == (71 if copies else 21)
+
+
+def test_a_first_publication_reads_a_log_that_was_rewritten_since_it_was_tracked(spark, warehouse):
+    warehouse.raw_log.append(frame(spark, RAW_LOG, version(1, 50)))
+    marts.track_newest_versions(warehouse)
+    warehouse.raw_log.replace(frame(spark, RAW_LOG, version(1, 7)))
+    assert max(first_offsets(spark, warehouse)) == 8
+
+
 def test_net_changes_ignore_outdated_and_repeated_versions(spark):
     known = frame(spark, RAW_LOG, version(1, 5), version(2, 5), version(3, 4), version(3, 5), version(4, 5))
     incoming = [version(1, 4), version(2, 5), version(3, 6), deletion(3, 7)]
