erase_deleted_borrowers: shuffle a loan's versions together

Symptom: Erasing names from a 0.05 GB raw log shuffled 621 MB.
Evidence: Dropping copies hashed rows by id and version, which scattered each loan's near-identical versions; that shuffle took 215 MB and the write's after it 202 MB. The other 204 MB store the input.
Fix: Drop copies in a shuffle by id, so that both shuffles compress well. Hot loans, found by a count over the id column, and rows without an id are still spread by version and lose their copies first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1184 -> 877 s, shuffle 6.56 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.76 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 1174 -> 671 MB; at 6 GB of input CPU 4229 -> 2928 s, shuffle 39.90 -> 28.39 GB, spill 4.46 -> 0.00 GB, read 11.89 -> 10.79 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 1174 -> 1007 MB; with hot keys, at 1 GB of input CPU 1004 -> 768 s, shuffle 6.47 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.78 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 1242 -> 537 MB.

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from loantide.functions.times import MICROS, moment
 from loantide.operators.combine import stack
 from loantide.operators.lookup import having_ids, measured
+from loantide.operators.ordered import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
 from loantide.operators.ranking import first_per_key
 from loantide.schemas import AMOUNT_COLUMNS, BUSINESS_COLUMNS, PERSONAL_DATA, TEXT_COLUMNS
+from loantide.session import checkpointed
 
 # All that it takes to tell which version of a loan counts.
 VERSION_COLUMNS = ("id", "_version", "topic_partition", "is_deleted")
@@ -72,11 +74,24 @@ def unexpired_versions(log: DataFrame, cutoff: datetime) -> DataFrame:
     return log.where(recent).dropDuplicates(list(VERSION_COLUMNS)).unionByName(latest_versions(log).where(~recent))
 
 
+def distinct_versions(log: DataFrame) -> DataFrame:
+    """Each version once, with the versions of a loan next to each other.
+
+    They repeat most of their values, so this shuffle and the next compress far better than if they were
+    scattered. Hot loans and rows without an id are spread by version, and lose their copies before the shuffle.
+    """
+    hot_rows = int(log.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_ids = checkpointed(log.groupBy("id").count().where(F.col("count") > hot_rows).select("id"))
+    short = log.where(F.isnotnull("id")).join(measured(hot_ids), "id", "left_anti").repartition("id")
+    spread = stack(having_ids(log, hot_ids), log.where(F.isnull("id")))
+    return stack(*(first_per_key(rows, VERSION_COLUMNS, newest_first()) for rows in (short, spread)))
+
+
 def without_deleted_names(log: DataFrame) -> DataFrame:
     """Each version once, with an empty name up to its loan's last delete. A loan created again keeps the later ones."""
     deletes = measured(log.where(~is_live()).groupBy("id").agg(F.max("_version").alias("last_delete")))
     name = F.when(F.col("_version") <= F.col("last_delete"), "").otherwise(F.col("name"))
-    erased = log.dropDuplicates(list(VERSION_COLUMNS)).join(deletes, "id", "left").withColumn("name", name)
+    erased = distinct_versions(log).join(deletes, "id", "left").withColumn("name", name)
     return erased.withMetadata("name", PERSONAL_DATA).drop("last_delete")
 
 

@@ -1,5 +1,6 @@
 """Publishing, landing and looking after the raw log."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from loantide.jobs import marts, replication, upkeep
 from loantide.operators.combine import snapshot_changes
+from loantide.operators.lookup import BROADCAST_LIMIT_SETTING
+from loantide.operators.ordered import HOT_KEY_ROWS_SETTING
 from loantide.plans import messages
-from loantide.plans.raw_log import live_loans, net_changes
+from loantide.plans.raw_log import live_loans, net_changes, without_deleted_names
 from loantide.plans.reconcile import drift_and_lag, row_differences
 from loantide.plans.topic import audit_keys, audit_partitions, schema_drift
 from loantide.queries.catalog import expected_sql
@@ -19,7 +22,7 @@ from loantide.schemas import CHANGE_MESSAGES, MESSAGE_REPAIRS, RAW_LOG, SOURCE_L
 from loantide.sources.external import from_kafka_records, read_source_table
 from loantide.sources.inputs import read_table, table_path
 from loantide.warehouse import Warehouse
-from tests.compare import assert_same, rows_of, run_sql, spoil_files
+from tests.compare import assert_same, plan_of, rows_of, run_sql, spoil_files
 from tests.rows import EPOCH, at, change, deletion, frame, message, removal, source_row, version
 
 
@@ -211,6 +214,40 @@ def test_erasure_reaches_every_month_and_leaves_no_file_with_the_name(spark, war
     assert {name for rows in files for name in rows["name"].to_pylist()} == {"", "Ada"}
 
 
+def test_erasure_shuffles_a_loan_together_unless_it_is_hot(spark, setting):
+    history = [version(loan, n) for loan, versions in ((1, 20), (2, 20), (3, 60)) for n in range(versions)]
+    with setting(HOT_KEY_ROWS_SETTING, 20), setting("spark.sql.adaptive.coalescePartitions.enabled", False):
+        erased = without_deleted_names(frame(spark, RAW_LOG, *history))
+        plan, places = plan_of(erased), set(erased.select("id", F.spark_partition_id()).collect())
+    assert sorted(loan for loan, _ in places) == [1, 2, 3, 3, 3]
+    assert re.search(r"Exchange hashpartitioning\(id#\w+, _version.*\n.*WindowGroupLimit .*Partial", plan)
+
+
+@pytest.mark.parametrize("hot_rows, broadcast_bytes", [(100, 10_000), (4, 10_000), (4, 0)])
+def test_erasure_keeps_each_odd_version_once(spark, setting, hot_rows, broadcast_bytes):
+    # Made-up rows that no sound log would hold.
+    history = [version(None, 1), deletion(None, 2), version(1, None), version(1, 1, name=None), deletion(1, 2)]
+    history += [version(1, 1, topic_partition=3), version(2, 1), version(2, 1, posted_date=None)]
+    history += [version(3, 1, name=None), version(3, 2, is_deleted=None), version(4, 1), deletion(4, 1)]
+    with setting(HOT_KEY_ROWS_SETTING, hot_rows), setting(BROADCAST_LIMIT_SETTING, broadcast_bytes):
+        assert without_deleted_names(frame(spark, RAW_LOG)).isEmpty()
+        erased = without_deleted_names(frame(spark, RAW_LOG, *history * 2))
+    assert erased.columns == RAW_LOG.names
+    assert rows_of(erased.select("id", "_version", "name")) == [
+        (None, 1, "Ada"),
+        (None, 2, ""),
+        (1, None, "Ada"),
+        (1, 1, ""),
+        (1, 1, ""),
+        (1, 2, ""),
+        (2, 1, "Ada"),
+        (3, 1, None),
+        (3, 2, "Ada"),
+        (4, 1, ""),
+        (4, 1, ""),
+    ]
+
+
 def test_erasure_names_the_files_that_are_not_its_own_to_remove(spark, warehouse, awkward_tables):
     warehouse.raw_log.adopt(table_path(awkward_tables, "loan_versions"))
     warehouse.raw_log.append(frame(spark, RAW_LOG, version(1, 1)))
