@@ -141,8 +141,7 @@ def replay(warehouse: Warehouse, repairs: DataFrame, topic: DataFrame, label: st
     log = warehouse.raw_log
     if not log.has(label):
         rejects = warehouse.rejects.read()
-        with cached(judge_repairs(repairs, topic, log.read())) as judged:
-            warehouse.unrepaired.replace(open_rejects(rejects, judged, log.read()))
-            log.append(messages.accepted_changes(judged), label)
-    after = log.commits.labelled(label)
-    return replay_effects(log.written_as(label), log.read(log.commit(after.number - 1)), log.read(after))
+        judged = checkpointed(judge_repairs(repairs, topic, log.read()))
+        warehouse.unrepaired.replace(open_rejects(rejects, judged, log.read()))
+        log.append(messages.accepted_changes(judged), label)
+    return replay_effects(log.written_as(label), log.marked(log.commits.labelled(label)))

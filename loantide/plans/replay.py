@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from loantide.operators.combine import side_by_side, stack
 from loantide.operators.lookup import having_ids, having_keys
+from loantide.operators.ranking import first_per_key
 from loantide.plans.messages import ACCEPTED, MESSAGE_KEY, TOMBSTONE, classify_messages
-from loantide.plans.raw_log import latest_versions
+from loantide.plans.raw_log import VERSION_COLUMNS, latest_versions, newest_first
 from loantide.schemas import BUSINESS_COLUMNS, MESSAGE_REPAIRS
+from loantide.session import checkpointed
 
 
 def judge_repairs(repairs: DataFrame, topic: DataFrame, log: DataFrame) -> DataFrame:
@@ -23,9 +25,10 @@ def judge_repairs(repairs: DataFrame, topic: DataFrame, log: DataFrame) -> DataF
     """
     place = list(MESSAGE_KEY)
     last = repairs.groupBy(*place).agg(F.max("repair_id").alias("last_repair"))
-    originals = classify_messages(having_keys(topic, last.select(*place)))
+    parsed = checkpointed(classify_messages(repairs.distinct().join(last, place)))
+    originals = classify_messages(having_keys(topic, parsed.select(*place).distinct()))
     sound = originals.where(F.col("outcome").isin(ACCEPTED, TOMBSTONE)).select(*place, F.lit(True).alias("sound"))
-    classified = classify_messages(repairs.distinct()).withColumn("id", F.col("landed.id"))
+    classified = parsed.withColumn("id", F.col("landed.id"))
     # A version that was loaded from files does not tell its partition, and stands for any.
     versions = (
         having_ids(log, classified.select("id").distinct())
@@ -40,8 +43,7 @@ def judge_repairs(repairs: DataFrame, topic: DataFrame, log: DataFrame) -> DataF
         .otherwise(ACCEPTED)
     )
     return (
-        classified.join(last, place)
-        .join(sound.distinct(), place, "left")
+        classified.join(sound.distinct(), place, "left")
         .join(versions, ["id", "message_offset"], "left")
         .select(*MESSAGE_REPAIRS.names, outcome.alias("outcome"), "landed")
     )
@@ -56,13 +58,19 @@ def open_rejects(rejects: DataFrame, judged: DataFrame, log: DataFrame) -> DataF
     return stack(rejects.distinct().join(repaired, list(MESSAGE_KEY), "left_anti"), refused)
 
 
-def replay_effects(replayed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per loan with ``replayed`` versions, its newest version in the log before and after, and the ``effect``."""
-    counts = replayed.groupBy("id").agg(F.count("*").alias("replayed"))
+def replay_effects(replayed: DataFrame, log: DataFrame) -> DataFrame:
+    """Per loan with ``replayed`` versions, its newest version in the log before and after, and the ``effect``.
 
-    def newest(log: DataFrame) -> DataFrame:
+    ``log`` is the log after the replay, in which ``is_new`` marks those versions. It is read once for both states.
+    """
+    counts = checkpointed(replayed.groupBy("id").agg(F.count("*").alias("replayed")))
+    versions = having_ids(log, counts.select("id")).select(*VERSION_COLUMNS, *BUSINESS_COLUMNS, "is_new")
+    after = checkpointed(first_per_key(versions, ["id", "is_new"], newest_first()))
+    before = after.where(~F.col("is_new"))
+
+    def newest(finalists: DataFrame) -> DataFrame:
         state = F.when(F.col("is_deleted") == 0, F.struct(*BUSINESS_COLUMNS)).alias("state")
-        return latest_versions(having_ids(log, counts.select("id"))).select("id", "_version", state)
+        return latest_versions(finalists).select("id", "_version", state)
 
     old, new = F.col("before.state"), F.col("after.state")
     effect = (

@@ -87,6 +87,10 @@ class Table:
         """The rows just as they were written: all, or those of some partitions without listing the others."""
         return self._numbered(commit or self.commit(), partitions).drop("write")
 
+    def marked(self, commit: Commit) -> DataFrame:
+        """The stored rows as of ``commit``, where ``is_new`` tells those that it wrote from the earlier ones."""
+        return self._numbered(commit).withColumn("is_new", F.col("write") == commit.write).drop("write")
+
     def added(self, earlier: Commit, later: Commit) -> DataFrame:
         """The rows appended between two commits, without listing older files. After a rewrite, all rows."""
         if not later.extends(earlier):

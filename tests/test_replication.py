@@ -198,6 +198,43 @@ def test_repairs_land_once_and_only_in_the_place_of_a_reject(spark, warehouse, s
     assert warehouse.raw_log.read().count() == 9 and warehouse.unrepaired.read().where("repair_id IS NULL").count() == 1
 
 
+def test_a_replay_reads_the_log_once_for_the_states_before_and_after(spark, warehouse, monkeypatch):
+    topic, repairs = frame(spark, CHANGE_MESSAGES), frame(spark, MESSAGE_REPAIRS, message(9, removal(1), repair_id=1))
+    warehouse.raw_log.append(frame(spark, RAW_LOG, version(1, 5)))
+    plans, checkpoint = [], type(topic).checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(topic), "checkpoint", recording)
+    effects = replication.replay(warehouse, repairs, topic, "repairs")
+    plans.append(plan_of(effects))
+    assert len(re.findall(r"FileScan parquet \[id#\w+,name#", "".join(plans))) == 1
+    assert rows_of(effects) == [(1, 1, 5, 9, "deleted")]
+
+
+def test_a_replay_tells_its_own_effect_on_odd_rows_whatever_lands_later(spark, warehouse):
+    # Made-up rows that no sound log or list of repairs would hold.
+    history = [version(None, 1), version(1, None), version(2, 1, name=None), version(3, 1, is_deleted=None)]
+    history += [version(4, 8, topic_partition=1, status="funded"), version(5, 1), deletion(5, 20)]
+    values = [(5, change(1)), (6, change(2)), (7, change(3)), (8, change(4)), (9, change(5)), (10, change(5))]
+    values += [(11, None), (12, change(None)), (None, change(6))]
+    handed_in = (message(0, value, message_offset=offset, repair_id=n) for n, (offset, value) in enumerate(values))
+    topic, repairs = frame(spark, CHANGE_MESSAGES), frame(spark, MESSAGE_REPAIRS, *handed_in)
+    assert replication.replay(warehouse, frame(spark, MESSAGE_REPAIRS), topic, "none").isEmpty()
+    warehouse.raw_log.append(frame(spark, RAW_LOG, *history * 2))
+    for _ in range(2):
+        assert rows_of(replication.replay(warehouse, repairs.union(repairs), topic, "repairs")) == [
+            (1, 1, None, 5, "unchanged"),
+            (2, 1, 1, 6, "updated"),
+            (3, 1, 1, 7, "created"),
+            (4, 1, 8, 8, "unchanged"),
+            (5, 2, 20, 20, "unchanged"),
+        ]
+        warehouse.raw_log.append(frame(spark, RAW_LOG, deletion(1, 30)))
+
+
 def test_erasure_reaches_every_month_and_leaves_no_file_with_the_name(spark, warehouse, stop_before_commit):
     history = [version(1, 1, name="Gone", posted_date=datetime(2025, 1, 1)), version(1, 2, name="Gone"), deletion(1, 3)]
     history += [version(1, 4), version(2, 1), version(3, 1, name="Gone"), deletion(3, 2), version(2, 1)]
